@@ -36,7 +36,7 @@ def top_answered_questions(
     spark: SparkSession, source: Source, output: str | None = None, *, k: int = 20
 ) -> DataFrame:
     """Find the `k` questions with the most answers. Writes `top_questions` as text, in rank order."""
-    top = materialise(posts.most_answered(posts.answer_counts(read_table(spark, source, "qa_posts")), k))
+    top = materialise(posts.most_answered(read_table(spark, source, "qa_posts"), k))
     path = f"{output_folder(spark, output)}/top_questions"
     write_tab_separated(top.orderBy("place"), path, "question_id", "n_answers")
     return top
@@ -58,6 +58,16 @@ def questions_by_tag_year(spark: SparkSession, source: Source, output: str | Non
     return counts
 
 
+def tag_catalogue(spark: SparkSession, source: Source, *, min_questions: int = 1) -> DataFrame:
+    """List the tags that are on at least `min_questions`, with their number of questions."""
+    return tag_plans.tag_totals(read_table(spark, source, "qa_posts")).where(F.col("n_questions") >= min_questions)
+
+
+def tag_pattern_count(spark: SparkSession, source: Source, *, pattern: str = r"java|c\+\+") -> DataFrame:
+    """Count the uses of tags whose whole name matches a regular expression, and the questions with any."""
+    return tag_plans.count_matching(read_table(spark, source, "qa_posts"), pattern)
+
+
 def tag_cooccurrence(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Count how often two tags share a question. Writes `tag_pairs` as text lines of `a,b` and the count."""
     pairs = materialise(tag_plans.pair_counts(read_table(spark, source, "qa_posts")))
@@ -93,6 +103,17 @@ def tag_user_lists(spark: SparkSession, source: Source, output: str | None = Non
     return write_table(lists, f"{output_folder(spark, output)}/tag_users")
 
 
+def tag_user_segments(
+    spark: SparkSession, source: Source, output: str | None = None, *, ids_per_segment: int = tag_plans.SEGMENT_IDS
+) -> DataFrame:
+    """Store each tag's askers in pieces of bounded length, for sites where one list would outgrow a row.
+
+    Writes the table `tag_user_segments`, clustered by tag.
+    """
+    segments = tag_plans.user_list_segments(read_table(spark, source, "qa_posts"), ids_per_segment)
+    return write_table(segments, f"{output_folder(spark, output)}/tag_user_segments", ["tag", "segment"])
+
+
 def question_summary_tables(
     spark: SparkSession,
     source: Source,

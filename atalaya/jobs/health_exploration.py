@@ -26,6 +26,23 @@ def survey_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     return exploration.column_profile(_answers(spark, source), (LABEL, *FEATURES))
 
 
+def survey_value_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """Count every value of every column; refused answers count under null."""
+    return exploration.value_counts(_answers(spark, source), (LABEL, *FEATURES))
+
+
+def survey_band_crosstab(
+    spark: SparkSession,
+    source: Source,
+    *,
+    banded: str = "bmi",
+    cuts: Sequence[int] = (0, 18, 25, 30, 40, 100),
+    against: str = "gen_hlth",
+) -> DataFrame:
+    """Cut one answer into bands and cross-tabulate them with another answer."""
+    return exploration.band_crosstab(_answers(spark, source), banded, cuts, against)
+
+
 def survey_class_quartiles_approx(spark: SparkSession, source: Source) -> DataFrame:
     """Give approximate box-plot figures of every feature for each class."""
     return exploration.class_box_plots(labelled(_answers(spark, source)), FEATURES, LABEL)

@@ -113,6 +113,21 @@ def news_search_page(
     return result
 
 
+def news_best_matches(
+    spark: SparkSession,
+    source: Source,
+    *,
+    query: str = "hipotecas OR vivenda",
+    page: int = 1,
+    size: int = 10,
+    index: str | None = None,
+) -> DataFrame:
+    """Serve one results page over all dates, most relevant first, with highlights and suggestions."""
+    extras = {"scores": True, "highlights": True, "suggestions": True}
+    paging = {"page": page, "n_pages": 1, "size": size, "sort_by": "score"}
+    return news_search_page(spark, source, query=query, first_day=None, last_day=None, index=index, **paging, **extras)
+
+
 def news_fuzzy_search(
     spark: SparkSession,
     source: Source,

@@ -1,5 +1,5 @@
-SELECT *, epoch_ms(first_answer_at) - epoch_ms(asked_at) AS first_answer_ms,
-       epoch_ms(accepted_answer_at) - epoch_ms(asked_at) AS accepted_answer_ms
+SELECT *, epoch_us(first_answer_at) // 1000 - epoch_us(asked_at) // 1000 AS first_answer_ms,
+       epoch_us(accepted_answer_at) // 1000 - epoch_us(asked_at) // 1000 AS accepted_answer_ms
 FROM (
   SELECT q.id AS question_id, q.creation_date AS asked_at, min(a.creation_date) AS first_answer_at,
          min(a.creation_date) FILTER (a.id = q.accepted_answer_id) AS accepted_answer_at

@@ -1,6 +1,9 @@
 """The bus operator's trip facts, their dimensions and the planning department's indicators."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from atalaya.plans.transit import dimensions, trips
 from atalaya.session import materialise, output_folder, run_together
@@ -45,6 +48,23 @@ def line_monthly_indicators(spark: SparkSession, source: Source, output: str | N
     return indicators
 
 
+def line_goal_scorecard(spark: SparkSession, source: Source) -> DataFrame:
+    """Check each line's months against the goals for severe delays, occupancy and trips operated."""
+    return trips.goal_scorecard(_facts(spark, source))
+
+
+def line_delay_comparison(
+    spark: SparkSession, source: Source, *, slots: Sequence[int] | None = None, day_type: str | None = None
+) -> DataFrame:
+    """Compare each line's delay at departure with that at arrival, optionally for some hours or kind of day."""
+    facts = _facts(spark, source)
+    if slots is not None:
+        facts = facts.where(F.col("slot").isin(list(slots)))
+    if day_type is not None:
+        facts = facts.where(F.col("day_type") == day_type)
+    return trips.delays_by_line(facts)
+
+
 def weekly_punctuality_goal(spark: SparkSession, source: Source, *, goal_pct: int = 90) -> DataFrame:
     """Check each line's weekly punctuality against the goal and against the week before."""
     return trips.weekly_goal(_facts(spark, source), goal_pct)
@@ -92,6 +112,12 @@ def driver_dimension_scd4(spark: SparkSession, source: Source, output: str | Non
     return current.read()
 
 
+def vehicle_dimension_scd2(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Build the dimension `vehicles`, with a new row for each change of a vehicle's capacity."""
+    history = dimensions.vehicle_history(trips.latest_reports(read_table(spark, source, "bus_trips")))
+    return write_table(history, f"{output_folder(spark, output)}/vehicles")
+
+
 def itinerary_stop_bridge(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Build the time-varying bridge between itineraries and their stops. Writes `itinerary_stops`."""
     bridge = dimensions.stop_bridge(trips.latest_reports(read_table(spark, source, "bus_trips")))

@@ -1,7 +1,5 @@
 """Questions and answers, which share one posts table, and counts per question."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,9 +47,9 @@ def ordered_by_answers(posts: DataFrame) -> DataFrame:
     return number_rows(answer_counts(posts), [], [F.desc("n_answers"), "question_id"])
 
 
-def most_answered(counts: DataFrame, k: int, per: Sequence[str] = ()) -> DataFrame:
-    """The `k` greatest answer counts, overall or per group. Here a tie goes to the greater id."""
-    return top_rows(counts, per, [F.desc("n_answers"), F.desc("question_id")], k)
+def most_answered(posts: DataFrame, k: int) -> DataFrame:
+    """The `k` questions with the most answers. Here a tie goes to the greater id."""
+    return top_rows(answer_counts(posts), [], [F.desc("n_answers"), F.desc("question_id")], k)
 
 
 def audit_answer_counts(posts: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from atalaya.functions.tags import distinct_tags, tag_names
 from atalaya.plans.community.posts import ANSWER, QUESTION, owned, questions
 
 STUDIED_TAGS = ("python", "java", "javascript", "c#", "php")
+SEGMENT_IDS = 1 << 16
 
 # Labels of a rising, a falling and a level trend.
 GROWING, DECLINING, STABLE = "CRECIMIENTO", "DECLIVE", "ESTABLE"
@@ -24,6 +25,13 @@ def tag_totals(posts: DataFrame) -> DataFrame:
     return uses.groupBy("tag").agg(F.expr("count(*) AS n_questions"))
 
 
+def count_matching(posts: DataFrame, pattern: str) -> DataFrame:
+    """One row: `n_uses` of the tags that match `pattern` as a whole, and `n_questions` with any of them."""
+    matching = F.filter(distinct_tags(), lambda tag: tag.rlike(rf"\A(?:{pattern})\z"))
+    per_question = questions(posts).select(F.array_size(matching).alias("n"))
+    return per_question.selectExpr("coalesce(sum(n), 0) AS n_uses", "count_if(n > 0) AS n_questions")
+
+
 def pair_counts(posts: DataFrame) -> DataFrame:
     """Questions per unordered pair of tags. Pairs form within one question's own few tags, with no join."""
     return (
@@ -95,7 +103,7 @@ def user_profiles(posts: DataFrame) -> DataFrame:
     )
 
 
-def user_list_segments(posts: DataFrame, ids_per_segment: int = 1 << 16) -> DataFrame:
+def user_list_segments(posts: DataFrame, ids_per_segment: int = SEGMENT_IDS) -> DataFrame:
     """Each tag's askers as sorted lists of bounded length, one per range of user ids."""
     return (
         interests(posts)

@@ -1,7 +1,7 @@
 """Profiles, distributions and correlations of integer columns, each from one scan of the table."""
 
 from collections.abc import Sequence
-from itertools import permutations, product
+from itertools import pairwise, permutations, product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -84,6 +84,16 @@ def level_rates(rows: DataFrame, columns: Sequence[str], label: str) -> DataFram
     )
 
 
+def band_crosstab(rows: DataFrame, banded: str, cuts: Sequence[int], other: str) -> DataFrame:
+    """Rows per band of one column and level of another. A band includes its upper cut, not its lower."""
+    if len(cuts) < 2 or any(low >= high for low, high in pairwise(cuts)):
+        raise ValueError("give at least two cuts, in ascending order")
+    bands = " ".join(f"WHEN {banded} <= {high} THEN '({low}, {high}]'" for low, high in pairwise(cuts))
+    pairs = rows.where(f"{banded} > {cuts[0]}").selectExpr(f"CASE {bands} END AS band", f"{other} AS level")
+    counts = pairs.dropna().groupBy("band", "level").agg(F.expr("count(*) AS n_rows"))
+    return counts.selectExpr("*", "n_rows / sum(n_rows) OVER (PARTITION BY band) AS share_of_band")
+
+
 def histograms(rows: DataFrame, columns: Sequence[str], n_bins: int) -> DataFrame:
     """Counts in `n_bins` equal bins between each feature's extremes, empty bins included."""
     counts = materialise(value_counts(rows, columns).where("level IS NOT NULL"))

@@ -53,6 +53,13 @@ def current_employees(history: DataFrame) -> DataFrame:
     )
 
 
+def vehicle_history(trips: DataFrame) -> DataFrame:
+    """Every version of each vehicle's capacity. Trips that report no positive capacity observe nothing."""
+    seen = trips.where("capacity > 0").select("vehicle_id", "planned_departure", "trip_id", "capacity").dropna()
+    ordered = OrderedGroups.of(seen, ["vehicle_id"], ["planned_departure", "trip_id"])
+    return versions(ordered, ["capacity"], "planned_departure")
+
+
 def part_observations(moves: DataFrame) -> DataFrame:
     """The movements that state all tracked attributes of their component."""
     return moves.select("part_id", "moved_at", "move_id", *PART_ATTRIBUTES).dropna()

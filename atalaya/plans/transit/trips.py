@@ -19,6 +19,12 @@ INCIDENTS = {
     "saturated": IS_SATURATED,
 }
 
+GOALS = {
+    "severe_goal_met": "pct_severe <= 1",
+    "occupancy_goal_met": "round(working_day_occupancy, 6) <= 75",
+    "operated_goal_met": "pct_operated >= 99.5",
+}
+
 
 def day_type(day: str) -> str:
     return f"IF(weekday({day}) < 5, 'working', 'non_working')"
@@ -85,6 +91,30 @@ def monthly_indicators(facts: DataFrame) -> DataFrame:
     )
 
 
+def goal_scorecard(facts: DataFrame) -> DataFrame:
+    """Each line's months against the fixed goals. A goal without trips to judge it by is null."""
+    months = facts.groupBy("line_id", F.expr("date_format(service_date, 'yyyy-MM') AS year_month")).agg(
+        percentage(IS_SEVERE).alias("pct_severe"),
+        F.expr("avg(occupancy_pct) FILTER (WHERE day_type = 'working') AS working_day_occupancy"),
+        percentage("operated").alias("pct_operated"),
+    )
+    return months.withColumns({name: F.expr(goal) for name, goal in GOALS.items()})
+
+
+def delays_by_line(facts: DataFrame) -> DataFrame:
+    """Mean delay at departure and at arrival over the trips that have both, and what is lost on the way."""
+    return (
+        facts.dropna(subset=["departure_delay_min", "arrival_delay_min"])
+        .groupBy("line_id")
+        .agg(
+            F.expr("count(*) AS n_trips"),
+            F.expr("avg(departure_delay_min) AS mean_departure_delay"),
+            F.expr("avg(arrival_delay_min) AS mean_arrival_delay"),
+        )
+        .selectExpr("*", "mean_arrival_delay - mean_departure_delay AS minutes_lost_en_route")
+    )
+
+
 def weekly_goal(facts: DataFrame, goal_pct: int) -> DataFrame:
     """Whether each line's week reaches the goal without falling from the week before. Counts are compared."""
     weeks = (

@@ -32,3 +32,15 @@ def comment_labels(labelled_channels: DataFrame) -> DataFrame:
 def label_counts(comments: DataFrame) -> DataFrame:
     """Comments per channel and sentiment; those that were not scored count under null."""
     return comments.groupBy("channel_id", "sentiment").agg(F.expr("count(*) AS n_comments"))
+
+
+def topic_shares(labelled_channels: DataFrame) -> DataFrame:
+    """The number and share of each sentiment among a topic's scored comments."""
+    return (
+        labelled_channels.selectExpr("topic", "explode(videos.comments) AS comments")
+        .selectExpr("topic", "explode(comments.sentiment) AS sentiment")
+        .where("sentiment IS NOT NULL")
+        .groupBy("topic", "sentiment")
+        .agg(F.expr("count(*) AS n_comments"))
+        .selectExpr("*", "n_comments / sum(n_comments) OVER (PARTITION BY topic) AS share_of_topic")
+    )

@@ -6,10 +6,12 @@ _VIDEO = (
     f" duration: string, comment_count: string, comments: array<{_COMMENT}>>"
 )
 
-WEATHER_NUMBERS = tuple(
-    "altitud tmed prec tmin tmax dir velmedia racha sol presmax presmin hrmedia hrmax hrmin".split()
-)
-WEATHER_HOURS = tuple("horatmin horatmax horaracha horapresmax horapresmin horahrmax horahrmin".split())
+# A weather record: its day and station, then measurements and the hours of their extremes.
+_WEATHER_FIELDS = """fecha indicativo nombre provincia
+    altitud tmed prec tmin horatmin tmax horatmax dir velmedia racha horaracha sol
+    presmax horapresmax presmin horapresmin hrmedia hrmax horahrmax hrmin horahrmin""".split()
+WEATHER_HOURS = tuple(name for name in _WEATHER_FIELDS if name.startswith("hora"))
+WEATHER_NUMBERS = tuple(name for name in _WEATHER_FIELDS[4:] if name not in WEATHER_HOURS)
 
 HEALTH_LABEL = "diabetes_binary"
 HEALTH_FEATURES = tuple(
@@ -76,11 +78,7 @@ TABLES: dict[str, dict[str, str]] = {
         "bounty_amount": "int",
     },
     "qa_dump_lines": {"line_id": "bigint", "line": "string"},
-    "weather_raw": {
-        "record_id": "bigint",
-        **dict.fromkeys(("fecha", "indicativo", "nombre", "provincia"), "string"),
-        **dict.fromkeys(WEATHER_NUMBERS + WEATHER_HOURS, "string"),
-    },
+    "weather_raw": {"record_id": "bigint", **dict.fromkeys(_WEATHER_FIELDS, "string")},
     "news_fetches": {
         "fetch_id": "bigint",
         "spider": "string",

@@ -90,14 +90,19 @@ def stream_table(
     return reader.parquet(path) if file_format == "parquet" else reader.json(path, mode="FAILFAST")
 
 
-def read_csv(spark: SparkSession, paths: Sequence[str], table: str, strict: bool = False) -> DataFrame:
-    """Read a CSV export with a header. Malformed records are dropped, or fail the job if `strict`.
+def read_csv(spark: SparkSession, paths: Sequence[str], table: str) -> DataFrame:
+    """Read a CSV export with a header, without the records whose fields don't fit the table.
 
     Quoted fields may span lines, so each file is one split: export large tables as many files.
     """
-    return spark.read.schema(ddl(table)).csv(
-        list(paths), header=True, multiLine=True, escape='"', mode="FAILFAST" if strict else "DROPMALFORMED"
+    columns = TABLES[table]
+    # Spark checks the types of the selected columns only; casting here drops the same records in every job.
+    texts = spark.read.schema(", ".join(f"`{name}` string" for name in columns)).csv(
+        list(paths), header=True, multiLine=True, escape='"', mode="DROPMALFORMED"
     )
+    values = {name: f"try_cast(`{name}` AS {kind})" for name, kind in columns.items()}
+    fits = " AND ".join(f"(`{name}` IS NULL OR {value} IS NOT NULL)" for name, value in values.items())
+    return texts.where(fits).selectExpr(*(f"{value} AS `{name}`" for name, value in values.items()))
 
 
 def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
