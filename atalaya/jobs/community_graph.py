@@ -9,7 +9,7 @@ from atalaya.operators.keys import require_unique
 from atalaya.plans.community import connections, expertise, graph
 from atalaya.plans.community.tags import STUDIED_TAGS
 from atalaya.session import output_folder, run_together
-from atalaya.sources.sinks import write_partitioned, write_table
+from atalaya.sources.sinks import write_table
 from atalaya.sources.tables import Source, read_table
 
 DEFAULT_WEIGHTS = expertise.Weights()
@@ -18,18 +18,21 @@ DEFAULT_WEIGHTS = expertise.Weights()
 def qa_graph_edges(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Turn posts, users, comments and tags into the tables of a property graph.
 
-    Writes `vertices/<kind>`, after checking their keys, and `edges` with a folder per edge type.
+    Writes `vertices/<kind>`, whose keys must prove unique, and `edges` with a folder per edge type.
     """
     folder = output_folder(spark, output)
     tables = [read_table(spark, source, name) for name in ("qa_posts", "qa_users", "qa_comments")]
     vertices, edges = graph.vertices(*tables), graph.edges(*tables)
-    run_together(spark, *(partial(require_unique, rows, "id", kind) for kind, rows in vertices.items()))
-    run_together(
+
+    def store_vertices(kind: str) -> None:
+        require_unique(write_table(vertices[kind], f"{folder}/vertices/{kind}"), "id", kind)
+
+    stored_edges, *_ = run_together(
         spark,
-        partial(write_partitioned, edges, f"{folder}/edges", "edge_type"),
-        *(partial(write_table, rows, f"{folder}/vertices/{kind}") for kind, rows in vertices.items()),
+        lambda: write_table(edges, f"{folder}/edges", folder_per="edge_type"),
+        *(partial(store_vertices, kind) for kind in vertices),
     )
-    return spark.read.schema(edges.schema).parquet(f"{folder}/edges").select("edge_type", "src", "dst")
+    return stored_edges.select("edge_type", "src", "dst")
 
 
 def reciprocal_user_pairs(spark: SparkSession, source: Source) -> DataFrame:

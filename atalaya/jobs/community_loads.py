@@ -13,7 +13,7 @@ from atalaya.session import materialise, output_folder, run_together
 from atalaya.sources.compaction import CompactedTable
 from atalaya.sources.sinks import write_report, write_tab_separated, write_table
 from atalaya.sources.stored import Partitioning, StoredTable
-from atalaya.sources.tables import Source, read_table
+from atalaya.sources.tables import Source, read_table, require_apart
 
 CORE_TABLES = ("qa_posts", "qa_users", "qa_comments", "qa_votes")
 
@@ -77,6 +77,8 @@ def qa_snapshot_load(spark: SparkSession, source: Source, output: str | None = N
     A null or repeated id in any of them fails the load before anything is replaced.
     """
     folder = output_folder(spark, output)
+    for name in CORE_TABLES:
+        require_apart(spark, f"{folder}/{name}", source, name)
     tables = {name: read_table(spark, source, name) for name in CORE_TABLES}
     run_together(spark, *(partial(require_unique, rows, "id", name) for name, rows in tables.items()))
     stored = run_together(spark, *(partial(write_table, tables[name], f"{folder}/{name}") for name in tables))
@@ -102,21 +104,16 @@ def posts_table_compaction(
 ) -> DataFrame:
     """Store the posts, then compact and cluster them by type and owner so that filters read less.
 
-    The table stays readable throughout and is available to SQL as `table_name`. The file counts
-    before and after are reported in `compaction.json`.
+    The table stays readable during the rewrite and is available to SQL as `table_name`. The file
+    counts before and after are reported in `compaction.json`.
     """
     folder = output_folder(spark, output)
     table = CompactedTable(spark, f"{folder}/{table_name}")
-    table.overwrite(read_table(spark, source, "qa_posts"))
+    require_apart(spark, table.path, source, "qa_posts")
+    table.load(read_table(spark, source, "qa_posts"))
     files_before = table.count_files()
     table.compact(["post_type_id", "owner_user_id"], unique="id", z_order=z_order)
-    write_report(
-        spark,
-        f"{folder}/compaction.json",
-        files_before=files_before,
-        files_after=table.count_files(),
-        left_by_earlier_runs=table.superseded_folders(),
-    )
+    write_report(spark, f"{folder}/compaction.json", files_before=files_before, files_after=table.count_files())
     posts = table.read()
     posts.createOrReplaceTempView(table_name)
     return posts.select(*"id post_type_id owner_user_id parent_id creation_date score tags body".split())
@@ -126,9 +123,10 @@ def posts_random_sample(
     spark: SparkSession, source: Source, output: str | None = None, *, fraction: float = 0.1, seed: int = 42
 ) -> DataFrame:
     """Draw a repeatable sample of posts for trial runs. Writes `qa_posts.parquet` with all columns."""
+    path = f"{output_folder(spark, output)}/qa_posts.parquet"
+    require_apart(spark, path, source, "qa_posts")
     sample = bernoulli_sample(read_table(spark, source, "qa_posts"), "id", fraction, seed)
-    stored = write_table(sample, f"{output_folder(spark, output)}/qa_posts.parquet")
-    return stored.select("id", "post_type_id", "owner_user_id", "creation_date")
+    return write_table(sample, path).select("id", "post_type_id", "owner_user_id", "creation_date")
 
 
 def activity_fact_table(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -161,13 +159,14 @@ def answers_by_question_table(spark: SparkSession, source: Source, output: str |
     """
     folder = output_folder(spark, output)
     posts = read_table(spark, source, "qa_posts")
+    order = ["question_id", F.desc("creation_date")]
     stored, *_ = run_together(
         spark,
-        lambda: write_table(lookups.answers_by_question(posts), f"{folder}/answers", ["question_id", "place"]),
+        lambda: write_table(lookups.answers_by_question(posts), f"{folder}/answers", order),
         lambda: write_table(questions(posts).drop("post_type_id", "parent_id"), f"{folder}/questions"),
         lambda: write_table(answers(posts).where("parent_id IS NULL"), f"{folder}/answers_without_question"),
     )
-    return stored.select(*"question_id creation_date answer_id owner_user_id score n_replaced place".split())
+    return lookups.newest_first(stored)
 
 
 def questions_with_user_names(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ results depend neither on batch sizes nor on the order of arrival nor on restart
 from pyspark.sql import DataFrame, SparkSession
 
 from atalaya.jobs.transit_trips import trip_fact_table
-from atalaya.session import output_folder
+from atalaya.session import output_folder, session_settings
 from atalaya.sources.stored import KeyedTable, Partitioning, StoredTable
 from atalaya.sources.tables import Source, stream_table
 from atalaya.streaming import feeds
@@ -47,7 +47,9 @@ def monthly_question_scores_stream(
         "questions_by_month": feeds.append_questions_by_month(posts, f"{folder}/questions_by_month"),
         "monthly_scores": feeds.keep_monthly_scores(posts, f"{folder}/monthly_scores"),
     }
-    run_streams(writers, folder, every)
+    # The only shuffle carries a row per month, and every partition of it costs a state store.
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "4"}):
+        run_streams(writers, folder, every)
     return spark.read.parquet(f"{folder}/monthly_scores")
 
 

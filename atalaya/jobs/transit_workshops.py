@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from atalaya.plans.transit import dimensions, inventory, repairs, shifts
 from atalaya.plans.transit.shifts import LabourRules
 from atalaya.plans.transit.trips import latest_reports
-from atalaya.session import materialise, output_folder, run_together
+from atalaya.session import materialise, output_folder, run_together, session_settings
 from atalaya.sources.files import Location
 from atalaya.sources.sinks import write_partitioned
 from atalaya.sources.stored import KeyedTable, Partitioning, StoredTable
@@ -33,7 +33,9 @@ def inventory_daily_snapshot(
     moves = read_table(spark, source, "stock_moves")
     progress = None if rebuild else note.read_json()
     snapshot = inventory.daily_snapshot(moves, _first_stale_day(moves, progress) if progress else None)
-    write_partitioned(snapshot, path, "snapshot_date", ["part_id", "workshop_id"], keep_others=bool(progress))
+    # Opening hundreds of files is worth all cores even when there is little to put in them.
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        write_partitioned(snapshot, path, "snapshot_date", keep_others=bool(progress))
     reached = moves.selectExpr("max(move_id) AS last_move_id", "date(max(moved_at)) AS last_day").first()
     if reached.last_day:
         note.write_json(reached.asDict())

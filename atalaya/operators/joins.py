@@ -1,21 +1,31 @@
-"""A join for hot keys that multiply rows.
+"""Joins on keys that may be hot.
 
-Adaptive execution splits a join's partitions by the size of their input, which is enough for
-many-to-one lookups. It cannot see a key whose input is modest and whose output is huge.
+Adaptive execution splits the large partitions of a join between two plain inputs. These are the
+two cases that it misses.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atalaya.session import parallelism
+from atalaya.session import materialise, parallelism
 
 MAX_HOT_KEYS = 10_000
 
 
+def join_aggregate(rows: DataFrame, per_key: DataFrame, keys: str | list[str]) -> DataFrame:
+    """Inner join of `rows` with an aggregate by the same keys.
+
+    Spark would fuse the aggregate into the join's stage, and a fused stage cannot be split. Once
+    materialised, the aggregate is a plain input.
+    """
+    return rows.join(materialise(per_key), keys)
+
+
 def salted_join(left: DataFrame, right: DataFrame, key: str, rows_per_salt: int = 1000) -> DataFrame:
-    """Inner join in which the busiest keys of `left` are dealt over many tasks.
+    """Many-to-many inner join, in which a key's input may look modest while its output is huge.
 
-    Their rows in `right` are copied to each of those tasks; all other keys are joined as usual.
+    The busiest keys of `left` are dealt over many tasks, and their rows in `right` are copied to
+    each of those. All other keys are joined as usual.
     """
     n_salts = f"least(ceil(`count` / {rows_per_salt}), {4 * parallelism(left.sparkSession)})"
     busiest = left.groupBy(key).count().where(f"`count` > {rows_per_salt}").orderBy(F.desc("count"), key)

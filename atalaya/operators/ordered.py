@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from atalaya.session import materialise
 
 SLICE, ROW = "_slice", "_row"
+# A piece is the part of one group that lies in one slice. As a struct it also matches on null keys.
+_PIECE = "_piece"
+_WITHIN = f"PARTITION BY {_PIECE} ORDER BY {ROW}"
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -77,30 +80,39 @@ class OrderedGroups:
 
     def with_columns(self, **functions: Running) -> "OrderedGroups":
         """Add one column per function."""
-        several = self.n_slices > 1
-        rows = self._join_other_slices(functions) if several else self.sliced
-        piece = "_piece" if several else ", ".join((SLICE, *self.keys))
-        order = f"PARTITION BY {piece} ORDER BY {ROW}"
-        columns = [
-            F.expr(
-                function.combine.format(
-                    own=function.window.format(value=function.value, order=order),
-                    others=f"_others.{name}" if several else "NULL",
-                )
-            ).alias(name)
-            for name, function in functions.items()
-        ]
-        return replace(self, sliced=rows.select(*self.sliced.columns, *columns))
-
-    def _join_other_slices(self, functions: dict[str, Running]) -> DataFrame:
-        group = f"PARTITION BY {', '.join(self.keys)} " if self.keys else ""
-        summaries = self.sliced.groupBy(SLICE, *self.keys).agg(
-            *(F.expr(f"{function.summary} AS {name}") for name, function in functions.items())
-        )
-        carried = ", ".join(
-            f"{function.window.format(value=name, order=f'{group}ORDER BY {SLICE}')} AS {name}"
-            for name, function in functions.items()
-        )
-        piece = f"struct({', '.join((SLICE, *self.keys))}) AS _piece"
-        others = summaries.selectExpr(piece, f"struct({carried}) AS _others")
-        return self.sliced.selectExpr("*", piece).join(others, "_piece", "left")
+        rows, others = self._with_piece(self.sliced), dict.fromkeys(functions, "NULL")
+        if self.n_slices > 1:
+            others = {name: f"_others_{name}" for name in functions}
+            rows = self._join_summaries(
+                [f"{function.summary} AS {name}" for name, function in functions.items()],
+                [f"{f.window.format(value=name, order=self._across)} {others[name]}" for name, f in functions.items()],
+            )
+        columns = []
+        for name, function in functions.items():
+            own = function.window.format(value=function.value, order=_WITHIN)
+            columns.append(f"{function.combine.format(own=own, others=others[name])} AS {name}")
+        return replace(self, sliced=rows.selectExpr(*self.sliced.columns, *columns))
+
+    @classmethod
+    def numbered(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+        """Number each group's rows from 1. Rows know their places in fresh slices, so none is sorted twice."""
+        groups = cls.of(rows, keys, order)
+        if groups.n_slices <= 1:
+            number = f"bigint(row_number() OVER ({_WITHIN}))"
+            return groups._with_piece(groups.sliced).select(*rows.columns, F.expr(number).alias(name))
+        offset = f"coalesce(sum(_n) OVER ({groups._across} {_EARLIER_ROWS}), 0) - _first + 1 AS _offset"
+        shifted = groups._join_summaries(["count(*) AS _n", f"min({ROW}) AS _first"], [offset])
+        return shifted.select(*rows.columns, F.expr(f"{ROW} + _offset").alias(name))
+
+    @property
+    def _across(self) -> str:
+        """The window over one group's summaries, of which there are at most as many as slices."""
+        return f"PARTITION BY {', '.join(self.keys)} ORDER BY {SLICE}" if self.keys else f"ORDER BY {SLICE}"
+
+    def _with_piece(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_PIECE, F.struct(SLICE, *self.keys))
+
+    def _join_summaries(self, summaries: Sequence[str], carried: Sequence[str]) -> DataFrame:
+        """Summarise each piece, derive `carried` from the summaries, and hand that to the piece's rows."""
+        pieces = self._with_piece(self.sliced.groupBy(SLICE, *self.keys).agg(*map(F.expr, summaries)))
+        return self._with_piece(self.sliced).join(pieces.selectExpr(_PIECE, *carried), _PIECE, "left")

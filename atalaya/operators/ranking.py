@@ -15,8 +15,7 @@ MAX_PRESHUFFLE_LIMIT = 1000
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str = "place") -> DataFrame:
     """Number each group's rows from 1, or all rows if there are no keys. Groups may be of any size."""
-    numbered = OrderedGroups.of(rows, keys, order).with_columns(**{name: sum_before("1")}).rows
-    return numbered.withColumn(name, F.expr(f"{name} + 1"))
+    return OrderedGroups.numbered(rows, keys, order, name)
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, k: int, name: str = "place") -> DataFrame:

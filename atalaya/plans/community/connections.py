@@ -12,7 +12,7 @@ from atalaya.operators.keys import union_all
 from atalaya.operators.ranking import number_rows, top_rows
 from atalaya.plans.community.graph import reciprocal_links
 from atalaya.plans.community.tags import interests
-from atalaya.session import materialise
+from atalaya.session import materialise, run_together
 
 MAX_HOPS = 3
 WORD_BITS = 64
@@ -23,18 +23,20 @@ def closest_pairs(posts: DataFrame, k: int = 20, min_common: int = 2, first_circ
     """The exact first `k` (pair, distance) rows by number of shared interests, distance and ids."""
     if min_common < 1:
         raise ValueError("min_common must be at least 1")
-    links = materialise(reciprocal_links(posts))
-    profiles = (
-        interests(posts)
-        .groupBy("user_id")
-        .agg(F.expr("sort_array(collect_list(tag)) AS tags"), F.expr("count(*) AS n_tags"))
-        .where(f"n_tags >= {min_common}")
-        .join(links.groupBy("user_id").agg(F.expr("IF(count(*) = 1, min(partner_id), NULL) sole")), "user_id")
+    links, asked = run_together(
+        posts.sparkSession, lambda: materialise(reciprocal_links(posts)), lambda: materialise(interests(posts))
     )
-    ranked = number_rows(profiles, [], [F.desc("n_tags"), "user_id"], "seat").withColumn("seat", F.expr("seat - 1"))
+    sole_partners = links.groupBy("user_id").agg(F.expr("IF(count(*) = 1, min(partner_id), NULL) AS sole"))
+    breadths = asked.groupBy("user_id").agg(F.expr("count(*) AS n_tags")).where(f"n_tags >= {min_common}")
+    ranked = number_rows(breadths.join(sole_partners, "user_id"), [], [F.desc("n_tags"), "user_id"])
     circle = first_circle
     while True:
-        best = materialise(_best_within(ranked.where(f"seat < {circle}"), links, k, min_common))
+        members = (
+            asked.join(ranked.where(f"place <= {circle}"), "user_id")
+            .groupBy("user_id", "sole", F.expr("place - 1 AS seat"))
+            .agg(F.expr("sort_array(collect_list(tag)) AS tags"))
+        )
+        best = materialise(_best_within(materialise(members), links, k, min_common))
         n_found, fewest_shared = best.selectExpr("count(*)", "min(n_common)").first()
         contenders = ranked.where(f"n_tags >= {fewest_shared if n_found == k else min_common}").count()
         if contenders <= circle:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from atalaya.functions.columns import computed_once
 from atalaya.functions.parsing import csv_fields, export_timestamp, integer
+from atalaya.operators.joins import join_aggregate
 from atalaya.operators.keys import latest_per_key
 from atalaya.plans.community.posts import answer_counts, questions
 from atalaya.sources.schemas import TABLES
@@ -94,4 +95,4 @@ def question_authors(lines: DataFrame) -> DataFrame:
         "line_id", USER.value("id").alias("user_id"), F.expr(author_text).alias("author_text")
     )
     authors = latest_per_key(profiles, ["user_id"], ["line_id"]).drop("line_id")
-    return asked.join(authors, "user_id").select(*asked.columns, "author_text")
+    return join_aggregate(asked, authors, "user_id").select(*asked.columns, "author_text")

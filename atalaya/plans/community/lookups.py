@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atalaya.functions.text import fold
+from atalaya.operators.joins import join_aggregate
 from atalaya.operators.keys import latest_per_key
 from atalaya.operators.ranking import number_rows, top_rows
 from atalaya.plans.community.posts import QUESTION_ONLY, owned, questions, replies
@@ -16,11 +17,16 @@ from atalaya.plans.community.reports import user_names
 
 
 def answers_by_question(posts: DataFrame) -> DataFrame:
-    """Answers keyed by question and time, newest first. On one key the greatest id replaces the others."""
+    """Answers keyed by question and time. On one key the greatest id replaces the others."""
     keys = ["question_id", "creation_date"]
     written = replies(posts).drop("post_type_id", *QUESTION_ONLY).withColumnRenamed("id", "answer_id")
-    survivors = latest_per_key(written, keys, ["answer_id"], F.expr("count(*) - 1 AS n_replaced"))
-    placed = number_rows(survivors, ["question_id"], [F.desc("creation_date")])
+    return latest_per_key(written, keys, ["answer_id"], F.expr("count(*) - 1 AS n_replaced"))
+
+
+def newest_first(keyed_answers: DataFrame) -> DataFrame:
+    """An outline of `answers_by_question`, without the texts, numbered within each question."""
+    outline = keyed_answers.select("question_id", "creation_date", "answer_id", "owner_user_id", "score", "n_replaced")
+    placed = number_rows(outline, ["question_id"], [F.desc("creation_date")])
     return placed.withColumn("place", F.expr("int(place)"))
 
 
@@ -58,7 +64,7 @@ def author_histories(dated_questions: DataFrame) -> DataFrame:
     )
     instant = ["owner_user_id", "creation_date"]
     means = rows.groupBy(*instant).agg(F.expr("avg(score) AS mean_score_at_time"))
-    placed = number_rows(rows.join(means, instant), ["owner_user_id"], ["creation_date", "question_id"])
+    placed = number_rows(join_aggregate(rows, means, instant), ["owner_user_id"], ["creation_date", "question_id"])
     return placed.select(*rows.columns, "place", "mean_score_at_time")
 
 

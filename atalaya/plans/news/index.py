@@ -2,20 +2,17 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass, fields
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atalaya.functions.columns import computed_once
 from atalaya.functions.text import STOP_WORDS, fold, spell_out_hangul, stem, tokens
-from atalaya.session import prepare, run_together
+from atalaya.session import materialise, prepare, run_together
 from atalaya.sources.sinks import write_table
 
 FIELDS = ("title", "content")
 
-_CLUSTERING = {"postings": ["term", "file_id"], "frequencies": ["term"]}
-
 
 @dataclass(frozen=True)
 class SearchIndex:
@@ -54,19 +51,18 @@ class SearchIndex:
     def save(self, path: str) -> "SearchIndex":
         """Store the index in term order, so a search reads only the row groups of its terms."""
 
-        def store(name: str, rows: DataFrame) -> DataFrame:
-            return write_table(rows, f"{path}/{name}", _CLUSTERING.get(name, ()))
+        def store(name: str, rows: DataFrame, *cluster_by: str) -> DataFrame:
+            return write_table(rows, f"{path}/{name}", cluster_by)
 
-        spark = self.articles.sparkSession
-        articles, postings = run_together(
-            spark, partial(store, "articles", self.articles), partial(store, "postings", self.postings)
-        )
-        lengths, frequencies = run_together(
-            spark,
-            partial(store, "lengths", postings.groupBy("file_id", "field").agg(F.expr("sum(tf) AS length"))),
-            partial(store, "frequencies", _frequencies(postings)),
+        postings = materialise(self.postings)
+        stored = run_together(
+            postings.sparkSession,
+            lambda: store("articles", self.articles),
+            lambda: store("postings", postings, "term", "file_id"),
+            lambda: store("lengths", postings.groupBy("file_id", "field").agg(F.expr("sum(tf) AS length"))),
+            lambda: store("frequencies", _frequencies(postings), "term"),
         )
-        return SearchIndex(articles, postings, lengths, frequencies)
+        return SearchIndex(*stored)
 
     def postings_of(self, terms: Collection[str], in_fields: Collection[str] = FIELDS) -> DataFrame:
         unknown = set(in_fields).difference(FIELDS)

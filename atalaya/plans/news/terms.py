@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from atalaya.functions.text import STOP_WORDS, mining_terms, words
 from atalaya.functions.weights import smooth_idf
+from atalaya.operators.joins import join_aggregate
 from atalaya.operators.ranking import top_rows
 
 
@@ -38,7 +39,7 @@ def tfidf_weights(counts: DataFrame, n_articles: int, min_articles: int) -> Data
     """The TF-IDF matrix in long form; each article's weights have Euclidean length 1."""
     idf = vocabulary(counts, min_articles).select("term", smooth_idf("n_articles", n_articles).alias("idf"))
     length = "sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY file_id))"
-    return counts.join(idf, "term").selectExpr("file_id", "term", f"tf * idf / {length} AS weight")
+    return join_aggregate(counts, idf, "term").selectExpr("file_id", "term", f"tf * idf / {length} AS weight")
 
 
 def most_important(weights: DataFrame, n_articles: int, k: int) -> DataFrame:

@@ -16,7 +16,7 @@ MIN_FILE_BYTES = 8 << 20
 
 
 class CompactedTable:
-    """Each write goes to a new folder, and a pointer file moves to it once it is complete."""
+    """A rewrite goes to a new folder, and a pointer file moves to it once it is complete."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -31,19 +31,14 @@ class CompactedTable:
     def count_files(self) -> int:
         return len(self._current().data_files())
 
-    def superseded_folders(self) -> list[str]:
-        """Folders left by earlier runs. Their owner can drop them once no reader uses them."""
-        current = self._pointer.read_json()["folder"]
-        return [path for path in Location(self.spark, self.path).data_files() if not path.endswith(current)]
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the content, then remove the superseded files if this same object wrote them."""
-        folder = OwnFolder(self.spark, self.path, "data")
-        rows.write.parquet(folder.path)
-        self._pointer.write_json({"folder": folder.name, "schema": rows.schema.jsonValue()})
-        if self._own:
-            self._own.remove()
-        self._own = folder
+    def load(self, rows: DataFrame) -> None:
+        """Overwrite the whole table with `rows`, in whatever files they come."""
+        folder = OwnFolder(self.spark, self.path, "version=loaded")
+        versioned = rows.withColumn("version", F.lit(folder.name.removeprefix("version=")))
+        versioned.write.option("partitionOverwriteMode", "static").parquet(self.path, "overwrite", "version")
+        if not folder.exists():
+            rows.limit(0).write.parquet(folder.path)
+        self._publish(folder, rows.schema)
 
     def compact(
         self, cluster_by: Sequence[str], unique: str, z_order: bool = False, file_bytes: int | None = None
@@ -59,7 +54,17 @@ class CompactedTable:
         rows, order = self.read(), [*cluster_by, unique]
         if z_order:
             rows, order = with_z_value(rows, cluster_by, "_z"), [F.col("_z"), *order]
-        self.overwrite(rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order).drop("_z"))
+        clustered = rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order).drop("_z")
+        folder = OwnFolder(self.spark, self.path, "version=compacted")
+        clustered.write.parquet(folder.path)
+        self._publish(folder, clustered.schema)
+
+    def _publish(self, folder: OwnFolder, schema: StructType) -> None:
+        """Point at `folder`. Superseded files go at once if this object wrote them, else with the next load."""
+        self._pointer.write_json({"folder": folder.name, "schema": schema.jsonValue()})
+        if self._own:
+            self._own.remove()
+        self._own = folder
 
     def _current(self) -> Location:
         return Location(self.spark, f"{self.path}/{self._pointer.read_json()['folder']}")

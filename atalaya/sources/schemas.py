@@ -1,10 +1,20 @@
 """Declared columns and types of every input table, in file order. Nothing is inferred at run time."""
 
-_COMMENT = "struct<author: string, comment_text: string>"
-_VIDEO = (
-    "struct<video_id: string, title: string, published: string, description: string,"
-    f" duration: string, comment_count: string, comments: array<{_COMMENT}>>"
-)
+VIDEO_FIELDS = {
+    "video_id": "string",
+    "title": "string",
+    "published": "string",
+    "description": "string",
+    "duration": "string",
+    "comment_count": "string",
+    "comments": "array<struct<author: string, comment_text: string>>",
+}
+
+
+def video_list(*fields: str) -> str:
+    """The type of a channel's list of videos, with only the given fields."""
+    return f"array<struct<{', '.join(f'{name}: {VIDEO_FIELDS[name]}' for name in fields)}>>"
+
 
 # A weather record: its day and station, then measurements and the hours of their extremes.
 _WEATHER_FIELDS = """fecha indicativo nombre provincia
@@ -102,7 +112,7 @@ TABLES: dict[str, dict[str, str]] = {
         "channel_id": "bigint",
         "channel_name": "string",
         "topic": "string",
-        "videos": f"array<{_VIDEO}>",
+        "videos": video_list(*VIDEO_FIELDS),
     },
     "health_survey": {"respondent_id": "bigint", **dict.fromkeys((HEALTH_LABEL, *HEALTH_FEATURES), "int")},
     "bus_trips": {
@@ -143,6 +153,6 @@ TABLES: dict[str, dict[str, str]] = {
 }
 
 
-def ddl(table: str) -> str:
-    """The table's schema as a DDL string."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in TABLES[table].items())
+def ddl(table: str, **narrowed: str) -> str:
+    """The table's schema as a DDL string, with other types for the `narrowed` columns."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in (TABLES[table] | narrowed).items())

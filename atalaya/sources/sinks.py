@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from atalaya.sources.files import Location, OwnFolder
@@ -14,40 +14,42 @@ logger = logging.getLogger(__name__)
 MAX_SINGLE_FILE_BYTES = 4 << 30
 
 
-def write_table(rows: DataFrame, path: str, cluster_by: Sequence[Column | str] = ()) -> DataFrame:
+def _replacing(rows: DataFrame, folder_per: str | None = None, keep_others: bool = False) -> DataFrameWriter:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    return writer.partitionBy(folder_per) if folder_per else writer
+
+
+def write_table(
+    rows: DataFrame, path: str, cluster_by: Sequence[Column | str] = (), folder_per: str | None = None
+) -> DataFrame:
     """Store `rows` as Parquet and return the stored table.
 
     `cluster_by` sorts across files, so a lookup reads few row groups. End it with a column that
     varies within a key: a hot key then continues over several files instead of filling one task.
     """
-    (rows.orderBy(*cluster_by) if cluster_by else rows).write.parquet(path, mode="overwrite")
+    _replacing(rows.orderBy(*cluster_by) if cluster_by else rows, folder_per).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_partitioned(
     rows: DataFrame, path: str, partition: str, sort_by: Sequence[str] = (), keep_others: bool = False
 ) -> None:
-    """Store `rows` in one folder per value of `partition`; large folders are written by several tasks.
+    """Store `rows` in few files per value of `partition`; a large folder is written by several tasks.
 
     With `keep_others`, only the folders for which there are rows are replaced.
     """
-    (
-        rows.hint("rebalance", partition)
-        .sortWithinPartitions(partition, *sort_by)
-        .write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        .parquet(path, mode="overwrite", partitionBy=partition)
-    )
+    gathered = rows.hint("rebalance", partition).sortWithinPartitions(partition, *sort_by)
+    _replacing(gathered, partition, keep_others).parquet(path)
 
 
 def write_tab_separated(rows: DataFrame, path: str, *fields: Column | str) -> None:
     """Write one text line per row. The order of sorted rows is kept across the files."""
-    rows.select(F.concat_ws("\t", *fields)).write.mode("overwrite").text(path)
+    _replacing(rows.select(F.concat_ws("\t", *fields))).text(path)
 
 
 def write_json_lines(rows: DataFrame, path: str, folder_per: str | None = None) -> None:
     """Write one UTF-8 JSON document per line, optionally in a folder per value of a column."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    (writer.partitionBy(folder_per) if folder_per else writer).json(path)
+    _replacing(rows, folder_per).json(path)
 
 
 def write_report(spark: SparkSession, path: str, **figures) -> None:

@@ -48,13 +48,17 @@ def require_apart(spark: SparkSession, target: str, source: Source, table: str)
             raise ValueError(f"writing to {target} would overwrite the input {path}")
 
 
-def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """Read one input table with its declared schema."""
+def read_table(spark: SparkSession, source: Source, table: str, **narrowed: str) -> DataFrame:
+    """Read one input table with its declared schema.
+
+    Spark cannot prune the fields of an exploded list. To keep it from reading them from Parquet,
+    give that column a `narrowed` type.
+    """
     prepare(spark)
     paths, file_format = locate(source, table)
     match file_format, table:
         case "parquet", _:
-            return spark.read.schema(ddl(table)).parquet(*paths)
+            return spark.read.schema(ddl(table, **narrowed)).parquet(*paths)
         case "csv", _:
             return read_csv(spark, paths, table)
         case "jsonl", _:
@@ -132,25 +136,36 @@ def read_weather_downloads(spark: SparkSession, paths: Sequence[str]) -> DataFra
     )
 
 
+def _read_json_documents(spark: SparkSession, paths: Sequence[str], columns: str) -> DataFrame:
+    """Files that hold one document each, and the `part-` files that jobs write, which hold one per line."""
+
+    def read(one_per_file: bool) -> DataFrame:
+        reader = spark.read.schema(f"{columns}, _corrupt string").option("columnNameOfCorruptRecord", "_corrupt")
+        return (
+            reader.json(list(paths), multiLine=one_per_file)
+            .where(f"startswith(_metadata.file_name, 'part-') != {one_per_file}")
+            .selectExpr("*", "_metadata.file_modification_time AS saved_at", "_metadata.file_path")
+        )
+
+    return read(True).unionByName(read(False))
+
+
 def read_story_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Stories saved as one JSON file each. Files without a url, date, title or content are skipped."""
-    files = spark.read.schema(_STORY_FILE).json(list(paths), multiLine=True)
+    """Stories saved as JSON. Those without a url, date, title or content are skipped."""
     stories = (
-        files.selectExpr("*", "_metadata.file_modification_time AS saved_at", "_metadata.file_path")
+        _read_json_documents(spark, paths, _STORY_FILE)
         .withColumn("folder", F.expr("split_part(file_path, '/', -2)"))
         .withColumn("pub_date", iso_date(F.coalesce("pub_date", "date")))
         .dropna(subset=["url", "pub_date", "title", "content"])
     )
-    return _with_arrival_id(stories, ["file_path", "url"], "file_id").select(*TABLES["news_docs"])
+    return _with_arrival_id(stories, ["file_path", "url", "title", "content"], "file_id").select(*TABLES["news_docs"])
 
 
 def read_channel_files(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Channels saved as one nested JSON file each, and the `file_path` of every unreadable file."""
-    files = materialise(
-        spark.read.schema(f"{ddl('video_channels')}, _corrupt string")
-        .json(list(paths), multiLine=True, columnNameOfCorruptRecord="_corrupt")
-        .select("*", "_metadata.file_path")
-    )
+    """Channels saved as nested JSON, and the `file_path` of every one that is unreadable."""
+    folder_topic = F.expr("nullif(try_url_decode(regexp_extract(file_path, '/topic=([^/]+)/')), '')")
+    documents = _read_json_documents(spark, paths, ddl("video_channels"))
+    files = materialise(documents.withColumn("topic", F.coalesce("topic", folder_topic)))
     readable = F.expr("_corrupt IS NULL AND channel_id IS NOT NULL AND topic IS NOT NULL")
     return files.where(readable).select(*TABLES["video_channels"]), files.where(~readable).select("file_path")
 

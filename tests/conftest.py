@@ -3,13 +3,19 @@ from pathlib import Path
 
 import pytest
 
-from atalaya.session import create_session
-from tests.rows import session_settings, write_tables
+from atalaya.session import create_session, session_settings
+from tests.rows import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = create_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Tests run many short queries, for which the optimising compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
+    session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,7 +1,6 @@
 """Build small input tables and read outputs back."""
 
 import json
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -54,18 +53,6 @@ def report(path: Path) -> dict:
     return json.loads(path.read_text())
 
 
-@contextmanager
-def session_settings(spark, settings: dict[str, str]):
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def question(post_id, owner=None, tags=None, when="2024-01-02", **more) -> dict:
     return {"id": post_id, "post_type_id": 1, "owner_user_id": owner, "tags": tags, "creation_date": at(when), **more}
 

@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from atalaya.jobs.community_loads import posts_random_sample
 from atalaya.jobs.community_reports import top_answered_questions
-from atalaya.jobs.news_loads import corpus_word_count, news_index_load
-from atalaya.jobs.video import video_selection
+from atalaya.jobs.news_loads import corpus_word_count, news_index_load, rss_item_extract
+from atalaya.jobs.video import comment_sentiment_scoring, video_selection
 from atalaya.jobs.weather import weather_clean_load
 from atalaya.session import shared_folder
 from atalaya.sources.schemas import TABLES
@@ -127,3 +128,20 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_json_written_by_one_job_is_read_by_the_next(spark, sample_data, source_of, tmp_path):
+    items = rss_item_extract(spark, sample_data, str(tmp_path))
+    articles = news_index_load(spark, {"news_docs": f"{tmp_path}/rss/*.json"})
+    assert tuples(articles, "url", "n_copies") == tuples(items.groupBy("url").count())
+
+    source = source_of(video_channels=awkward.CHANNELS)
+    comment_sentiment_scoring(spark, source, str(tmp_path))
+    reread = video_selection(spark, {"video_channels": f"{tmp_path}/scored_channels/*/*.json"})
+    assert tuples(reread) == tuples(video_selection(spark, source))
+
+
+def test_a_sample_never_replaces_its_own_input(spark, source_of):
+    source = source_of(qa_posts=awkward.POSTS)
+    with pytest.raises(ValueError, match="overwrite the input"):
+        posts_random_sample(spark, source, source)

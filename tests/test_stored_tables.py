@@ -69,20 +69,22 @@ def test_compaction_merges_files_and_registers_the_table(spark, tmp_path):
 
 def test_a_stopped_compaction_leaves_the_table_whole(spark, tmp_path, monkeypatch):
     table = CompactedTable(spark, str(tmp_path))
-    table.overwrite(spark.range(0, 100, 1, 5))
+    table.load(spark.range(0, 100, 1, 5))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Location, "write_json", stop)
         table.compact(["id"], "id")
     reopened = CompactedTable(spark, str(tmp_path))
     assert (reopened.read().count(), reopened.count_files()) == (100, 5)
     reopened.compact(["id"], "id")
-    assert (reopened.read().count(), reopened.count_files(), len(reopened.superseded_folders())) == (100, 1, 2)
+    assert (reopened.read().count(), reopened.count_files()) == (100, 1)
+    reopened.load(spark.range(0))
+    assert reopened.read().count() == 0 and len(list(tmp_path.glob("version=*"))) == 1
 
 
 def test_z_order_lets_a_filter_on_either_column_skip_files(spark, tmp_path):
     grid = spark.range(4096).selectExpr("id", "id % 64 AS x", "nullif(pow(id DIV 64, 3), 0) AS y")
     table = CompactedTable(spark, str(tmp_path))
-    table.overwrite(grid)
+    table.load(grid)
     table.compact(["x", "y"], "id", z_order=True, file_bytes=Location(spark, str(tmp_path)).size() // 16)
     assert tuples(table.read()) == tuples(grid)
     for condition in ("x = 5", "y = 125"):
