@@ -1,5 +1,7 @@
 """General-purpose column expressions."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ def computed_once(**values: Column) -> Column:
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
 
 
+def looked_up(key: Column | str, numbers: Mapping[str, float]) -> Column:
+    """The number that a small mapping holds for each key; null for other keys."""
+    return F.create_map(*(F.lit(x) for name, number in numbers.items() for x in (name, float(number))))[as_column(key)]
+
+
 def rounded_ratio(numerator: str, denominator: str, decimals: int = 0) -> Column:
     """The ratio of two integer expressions, rounded half away from zero in exact integer arithmetic."""
     scale = 10**decimals

@@ -1,7 +1,9 @@
 """Mark the tokens of a text that match a query, in their original spelling."""
 
-from collections.abc import Callable, Collection, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Collection, Sequence
 from functools import cache
+from operator import itemgetter
 
 import pyarrow as pa
 import regex
@@ -14,6 +16,9 @@ OPEN_MARK, CLOSE_MARK = "<mark>", "</mark>"
 
 Span = tuple[int, int]
 
+_RESULT = "title_marked string, n_content_hits int, fragments array<string>"
+_ARROW_RESULT = {"title_marked": pa.string(), "n_content_hits": pa.int32(), "fragments": pa.list_(pa.string())}
+
 
 def highlight(
     title: str, content: str, terms: Collection[str], fragment_chars: int = 160, max_fragments: int = 3
@@ -23,32 +28,29 @@ def highlight(
 
     def run(titles: pa.Array, contents: pa.Array) -> pa.Array:
         is_hit = cache(lambda token: term_of(token) in wanted)
-        results = []
-        for heading, body in zip(titles.to_pylist(), contents.to_pylist(), strict=True):
-            hits = _hits(body, is_hit)
-            passages = _passages(hits, len(body), fragment_chars, max_fragments)
-            marked = _mark(heading, _hits(heading, is_hit), (0, len(heading)))
-            results.append((marked, len(hits), [_mark(body, hits, passage) for passage in passages]))
-        fields = {"title_marked": pa.string(), "n_content_hits": pa.int32(), "fragments": pa.list_(pa.string())}
-        return pa.array(results, pa.struct(fields))
 
-    return F.arrow_udf(run, "title_marked string, n_content_hits int, fragments array<string>")(title, content)
+        def tokens_and_hits(text: str) -> tuple[list[Span], list[Span]]:
+            found = list(regex.finditer(TOKEN_PATTERN, text))
+            return [token.span() for token in found], [token.span() for token in found if is_hit(token[0])]
 
+        results = []
+        for heading, body in zip(titles.to_pylist(), contents.to_pylist(), strict=True):
+            spans, hits = tokens_and_hits(body)
+            fragments = [_mark(body, hits, part) for part in _passages(spans, hits, fragment_chars, max_fragments)]
+            results.append((_mark(heading, tokens_and_hits(heading)[1], (0, len(heading))), len(hits), fragments))
+        return pa.array(results, pa.struct(_ARROW_RESULT))
 
-def _hits(text: str, is_hit: Callable[[str], bool]) -> list[Span]:
-    return [token.span() for token in regex.finditer(TOKEN_PATTERN, text) if is_hit(token[0])]
+    return F.arrow_udf(run, _RESULT)(title, content)
 
 
-def _passages(hits: Sequence[Span], text_length: int, size: int, limit: int) -> list[Span]:
-    """Passages centred on the first uncovered hits; each ends before a hit that it would cut."""
+def _passages(tokens: Sequence[Span], hits: Sequence[Span], size: int, limit: int) -> list[Span]:
+    """Runs of whole tokens, each centred on the first hit that no earlier passage holds."""
     passages, covered = [], 0
     for first, last in hits:
-        if len(passages) == limit:
-            break
-        if first >= covered:
-            start = max(covered, first - max(0, size - (last - first)) // 2)
-            end = max(last, min(text_length, start + size))
-            covered = next((begin for begin, finish in hits if begin < end < finish), end)
+        if first >= covered and len(passages) < limit:
+            earliest = max(covered, first - max(0, size - (last - first)) // 2)
+            start = tokens[bisect_left(tokens, earliest, key=itemgetter(0))][0]
+            covered = tokens[bisect_right(tokens, max(last, start + size), key=itemgetter(1)) - 1][1]
             passages.append((start, covered))
     return passages
 

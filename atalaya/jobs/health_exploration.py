@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atalaya.functions.columns import looked_up
 from atalaya.learning.metrics import binary_metrics
 from atalaya.learning.scaling import Standardiser
 from atalaya.operators.sampling import stratified_split
@@ -95,6 +96,6 @@ def survey_standard_scaling(spark: SparkSession, source: Source, output: str | N
 
 def classifier_metrics(spark: SparkSession, source: Source, *, thresholds: Mapping = RISK_THRESHOLDS) -> DataFrame:
     """Evaluate single answers as risk scores: a value at or above its threshold predicts diabetes."""
-    threshold = F.create_map(*(F.lit(x) for entry in thresholds.items() for x in entry))[F.col("score_name")]
+    threshold = looked_up("score_name", thresholds)
     scores = _answers(spark, source).unpivot(LABEL, list(thresholds), "score_name", "score")
     return binary_metrics(scores.withColumn("predicted", F.col("score") >= threshold), "score", ["score_name"], LABEL)

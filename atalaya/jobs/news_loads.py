@@ -7,7 +7,7 @@ from atalaya.functions.text_models import ARTICLE_ENCODER
 from atalaya.operators.inference import BATCH_SIZE, Encoder, encode
 from atalaya.plans.news import extraction, terms
 from atalaya.plans.news.articles import current_articles, with_doc_key
-from atalaya.plans.news.index import SearchIndex
+from atalaya.plans.news.index import LiveIndex
 from atalaya.session import materialise, output_folder, run_together, spread
 from atalaya.sources.sinks import write_json_lines, write_report, write_tab_separated, write_table
 from atalaya.sources.stored import KeyedTable, Partitioning, StoredTable
@@ -56,7 +56,7 @@ def _merge_articles(stories: DataFrame, folder: str) -> KeyedTable:
     table = KeyedTable(
         stories.sparkSession,
         f"{folder}/articles",
-        Partitioning.by_month("pub_date"),
+        Partitioning.by_time("pub_date", "month"),
         keys=["doc_key"],
         version=["file_id", "is_embedded"],
     )
@@ -115,10 +115,10 @@ def news_embedding_backfill(
 def news_term_index(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Analyse titles and contents into the inverted index. Searches take `output` as their `index`.
 
-    Writes `postings` and `frequencies` in term order, `lengths` and `articles`.
+    Writes `postings` and `frequencies` in term order, `lengths`, `articles` and `corpus.json`.
     """
-    index = SearchIndex.of(current_articles(read_table(spark, source, "news_docs")))
-    return index.save(output_folder(spark, output)).postings
+    index = LiveIndex(current_articles(read_table(spark, source, "news_docs")))
+    return index.save(output_folder(spark, output)).postings.drop("length")
 
 
 def news_top_terms(spark: SparkSession, source: Source, *, k: int = 100, min_articles: int = 2) -> DataFrame:

@@ -14,7 +14,7 @@ from atalaya.operators.neighbours import nearest_neighbours, nearest_to_queries
 from atalaya.operators.ranking import pages
 from atalaya.plans.news import search, semantic
 from atalaya.plans.news.articles import current_articles
-from atalaya.plans.news.index import SearchIndex
+from atalaya.plans.news.index import LiveIndex, SearchIndex, StoredIndex
 from atalaya.session import materialise
 from atalaya.sources.tables import Source, read_table
 
@@ -32,7 +32,7 @@ def _articles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _open_index(spark: SparkSession, source: Source, index: str | None) -> SearchIndex:
-    return SearchIndex.load(spark, index) if index else SearchIndex.of(_articles(spark, source))
+    return StoredIndex(spark, index) if index else LiveIndex(_articles(spark, source))
 
 
 def news_boolean_search(

@@ -3,6 +3,8 @@
 Each processes what has arrived since its last run in `output`, and returns the stored result. With
 `every`, such as '1 minute', it keeps running instead. `files_per_batch` bounds a micro-batch. The
 results depend neither on batch sizes nor on the order of arrival nor on restarts.
+
+A batch rewrites the table folders that it touches; for a large feed set `folder_per` to 'day'.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ def weather_resumable_stream(
     """Merge arriving weather records into `weather_days`, the last download of each station and day."""
     folder = output_folder(spark, output)
     keys = ["station", "obs_date"]
-    days = KeyedTable(spark, f"{folder}/weather_days", Partitioning.by_year("obs_date"), keys, ["record_id"])
+    days = KeyedTable(spark, f"{folder}/weather_days", Partitioning.by_time("obs_date", "year"), keys, ["record_id"])
     records = stream_table(spark, source, "weather_raw", files_per_batch)
     run_streams({"weather_days": feeds.merge_weather(records, days)}, folder, every)
     return days.read().select(*keys, "record_id", *feeds.DAILY_MEASURES)
@@ -60,11 +62,12 @@ def news_crawl_index_stream(
     *,
     files_per_batch: int | None = None,
     every: str | None = None,
+    folder_per: str = "month",
 ) -> DataFrame:
     """Extract all crawlers' responses as they arrive into `crawled_articles`, the latest version of each URL."""
     folder = output_folder(spark, output)
     path, version = f"{folder}/crawled_articles", ["fetch_id", "part_no"]
-    articles = KeyedTable(spark, path, Partitioning.by_month("pub_date"), ["doc_key"], version)
+    articles = KeyedTable(spark, path, Partitioning.by_time("pub_date", folder_per), ["doc_key"], version)
     fetches = stream_table(spark, source, "news_fetches", files_per_batch)
     run_streams({"crawled_articles": feeds.merge_articles(fetches, articles)}, folder, every)
     return articles.read().select("doc_key", "url", "fetch_id", "pub_date", "title", "content", "document_type")
@@ -77,10 +80,11 @@ def trips_punctuality_stream(
     *,
     files_per_batch: int | None = None,
     every: str | None = None,
+    folder_per: str = "month",
 ) -> DataFrame:
     """Keep `trip_facts` and each line's `daily_punctuality` up to date from the live feed of reports."""
     folder = output_folder(spark, output)
-    facts = trip_fact_table(spark, folder)
+    facts = trip_fact_table(spark, folder, folder_per)
     daily = StoredTable(spark, f"{folder}/daily_punctuality", facts.partitioning, ["line_id", "service_date"])
     reports = stream_table(spark, source, "bus_trips", files_per_batch)
     run_streams({"trip_facts": feeds.merge_trips(reports, facts, daily)}, folder, every)

@@ -12,22 +12,26 @@ from atalaya.sources.stored import KeyedTable, Partitioning, StoredTable
 from atalaya.sources.tables import Source, read_table
 
 
-def trip_fact_table(spark: SparkSession, folder: str) -> KeyedTable:
+def trip_fact_table(spark: SparkSession, folder: str, folder_per: str) -> KeyedTable:
     """The stored trip fact, which the batch load and the live feed keep in the same form."""
-    return KeyedTable(spark, f"{folder}/trip_facts", Partitioning.by_month("service_date"), ["trip_id"], ["report_id"])
+    partitioning = Partitioning.by_time("service_date", folder_per)
+    return KeyedTable(spark, f"{folder}/trip_facts", partitioning, keys=["trip_id"], version=["report_id"])
 
 
 def _facts(spark: SparkSession, source: Source) -> DataFrame:
     return trips.trip_facts(read_table(spark, source, "bus_trips"))
 
 
-def trips_fact_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def trips_fact_load(
+    spark: SparkSession, source: Source, output: str | None = None, *, folder_per: str = "month"
+) -> DataFrame:
     """Merge a feed of repeated and corrected reports into `trip_facts`, one row per trip.
 
-    Also writes the dimensions `calendar` and `time_of_day`.
+    A load rewrites the folders that it touches, so a large feed should have one per 'day'. Also
+    writes the dimensions `calendar` and `time_of_day`.
     """
     folder = output_folder(spark, output)
-    table = trip_fact_table(spark, folder)
+    table = trip_fact_table(spark, folder, folder_per)
     table.upsert(trips.measured(read_table(spark, source, "bus_trips")))
     facts = table.read().drop("report_id")
     run_together(

@@ -59,7 +59,7 @@ def part_dimension_scd2(spark: SparkSession, source: Source, output: str | None
     and the components that a load touches are worked out again from there.
     """
     folder = output_folder(spark, output)
-    by_year, by_supplier = Partitioning.by_year("moved_at"), Partitioning.by_id_range("supplier_id")
+    by_year, by_supplier = Partitioning.by_time("moved_at", "year"), Partitioning.by_id_range("supplier_id")
     log = KeyedTable(spark, f"{folder}/part_observations", by_year, ["part_id", "moved_at"], ["move_id"])
     parts = StoredTable(spark, f"{folder}/parts", Partitioning.by_id_range("part_id"), ["part_id", "version_no"])
     suppliers = KeyedTable(spark, f"{folder}/suppliers", by_supplier, ["supplier_id"], ["moved_at", "move_id"])

@@ -27,6 +27,8 @@ DECIMALS = 12
 SLACK = 1e-9
 NO_FLOOR = -2.0
 
+_PAIRS = "id bigint, neighbour_id bigint, cosine double"
+
 
 def nearest_to_queries(
     rows: DataFrame, key: str, vector: str, queries: Mapping[int, Sequence[float]], k: int
@@ -60,36 +62,40 @@ def nearest_neighbours(
     value searches only cells within that share of the radius, which trades recall for work.
     """
     points = materialise(rows.selectExpr(f"bigint({key}) AS id", f"{vector} AS vector"))
-    pivots = _choose_pivots(points, cell_rows)
-    if len(pivots) < 2:
-        homed = points.withColumn("cell", F.lit(0))
-    else:
-        cells = _Cells(rows.sparkSession.sparkContext.broadcast(pivots), reach)
-        homed = materialise(points.withColumn("cell", F.arrow_udf(cells.home, "int")("vector")))
-    # Of any number of equal vectors, only those with the k + 1 smallest ids can be anyone's neighbour.
-    candidates = materialise(top_rows(homed, ["vector"], ["id"], k + 1).drop("place"))
-    nearest = _best(_search(homed.withColumn("floor", F.lit(NO_FLOOR)), candidates, k, block_rows), k)
-    if len(pivots) > 1:
-        nearest = materialise(nearest)
-        floors = nearest.where(f"place = {k}").selectExpr("id", "cosine AS floor")
-        bounded = homed.join(floors, "id", "left").fillna({"floor": NO_FLOOR})
-        others = F.arrow_udf(cells.within_reach, "array<int>")("vector", "cell", "floor")
-        visitors = materialise(bounded.withColumn("cell", others)).withColumn("cell", F.explode("cell"))
-        nearest = _best(nearest.drop("place").unionByName(_search(visitors, candidates, k, block_rows)), k)
-    return nearest.withColumnRenamed("id", key)
+    n_rows, n_dimensions = points.selectExpr("count(*)", "max(size(vector))").first()
+    unbounded = points.withColumn("floor", F.lit(NO_FLOOR))
+    if n_rows <= block_rows:
+        block = unbounded.withColumn("cell", F.lit(0)).groupBy("cell")
+        pairs = block.applyInArrow(lambda table: _compare_block(table, table, k), _PAIRS)
+        return _best(pairs, k).withColumnRenamed("id", key)
+
+    # Beyond a few times the root of the row count, finding a row's cell costs more than searching it.
+    n_cells = min(math.ceil(n_rows / cell_rows), 4 * math.isqrt(n_rows), MAX_PIVOT_VALUES // n_dimensions)
+    cells = _Cells(rows.sparkSession.sparkContext.broadcast(_choose_pivots(points, n_cells)), reach)
+    homed = materialise(unbounded.withColumn("cell", F.arrow_udf(cells.home, "int")("vector")))
+    candidates = materialise(_first_copies(homed, k + 1))
+    at_home = materialise(_best(_search(homed, candidates, k, block_rows), k))
+
+    radii = at_home.where(f"place = {k}").select("id", "cosine")
+    bounded = homed.join(radii, "id", "left").withColumn("floor", F.coalesce("cosine", "floor"))
+    others = F.arrow_udf(cells.within_reach, "array<int>")("vector", "cell", "floor")
+    visitors = materialise(bounded.withColumn("cell", others)).withColumn("cell", F.explode("cell"))
+    pairs = at_home.drop("place").unionByName(_search(visitors, candidates, k, block_rows))
+    return _best(pairs, k).withColumnRenamed("id", key)
+
+
+def _first_copies(points: DataFrame, n: int) -> DataFrame:
+    """Of equal vectors, those with the `n` smallest ids. The others would lose every tie."""
+    fingerprinted = points.withColumn("fingerprint", F.expr("sha2(string(vector), 256)"))
+    return top_rows(fingerprinted, ["fingerprint"], ["id"], n).select(*points.columns)
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:
     return top_rows(pairs, ["id"], [F.desc("cosine"), "neighbour_id"], k)
 
 
-def _choose_pivots(points: DataFrame, cell_rows: int) -> np.ndarray:
-    """Random rows as unit vectors, so cells are small where the data is dense. Their size is bounded."""
-    n_rows, n_dimensions = points.selectExpr("count(*)", "max(size(vector))").first()
-    if n_rows < 2 * cell_rows:
-        return np.empty((0, 0))
-    # Beyond a few times the root of the row count, finding a row's cell costs more than searching it.
-    n_cells = min(n_rows // cell_rows, 4 * math.isqrt(n_rows), MAX_PIVOT_VALUES // n_dimensions)
+def _choose_pivots(points: DataFrame, n_cells: int) -> np.ndarray:
+    """Random rows as unit vectors, so cells are small where the data is dense."""
     sample = points.orderBy(F.xxhash64("id")).limit(n_cells).toArrow()
     return np.unique(unit_rows(as_matrix(sample["vector"])), axis=0)
 
@@ -135,12 +141,10 @@ class _Cells:
 
 def _search(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int) -> DataFrame:
     """Compare queries with the candidates of their `cell`. A crowded cell becomes a grid of blocks."""
-
-    def blocks_per_cell(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.expr(f"ceil(count(*) / {block_rows}) AS {name}"))
-
+    roles = queries.selectExpr("cell", "true AS asks").unionByName(candidates.selectExpr("cell", "false AS asks"))
+    sides = (f"ceil(count_if(asks) / {block_rows}) AS n_across", f"ceil(count_if(NOT asks) / {block_rows}) AS n_down")
     # One row per cell, and the number of cells is bounded.
-    grid = F.broadcast(blocks_per_cell(queries, "n_across").join(blocks_per_cell(candidates, "n_down"), "cell"))
+    grid = F.broadcast(roles.groupBy("cell").agg(*map(F.expr, sides)).where("n_across * n_down > 0"))
 
     def deal(rows: DataFrame, own: str, copied: str, *values: str):
         return (
@@ -160,7 +164,7 @@ def _search(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int)
     return (
         deal(queries, "across", "down", "id", "vector", "floor")
         .cogroup(deal(candidates, "down", "across", "id", "vector"))
-        .applyInArrow(compare, "id bigint, neighbour_id bigint, cosine double")
+        .applyInArrow(compare, _PAIRS)
     )
 
 
@@ -183,4 +187,5 @@ def _compare_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
             order = np.lexsort((candidate_ids[column], -score, row))
             best = order[np.arange(len(row)) - np.searchsorted(row, row) < k]
             found.append((ids[row[best]], candidate_ids[column[best]], score[best]))
-    return pa.table([np.concatenate(part) for part in zip(*found)], names=["id", "neighbour_id", "cosine"])
+    columns = [np.concatenate(part) for part in zip(*found, strict=True)]
+    return pa.table(columns, names=["id", "neighbour_id", "cosine"])

@@ -19,7 +19,7 @@ WORD_BITS = 64
 WIDENING = 4
 
 
-def closest_pairs(posts: DataFrame, k: int = 20, min_common: int = 2, first_circle: int = 128) -> DataFrame:
+def closest_pairs(posts: DataFrame, k: int = 20, min_common: int = 2, first_circle: int = WORD_BITS) -> DataFrame:
     """The exact first `k` (pair, distance) rows by number of shared interests, distance and ids."""
     if min_common < 1:
         raise ValueError("min_common must be at least 1")

@@ -1,74 +1,134 @@
-"""The inverted index behind all news searches."""
+"""The inverted index behind all news searches, either stored or analysed as a search needs it."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Collection
-from dataclasses import dataclass, fields
+from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atalaya.functions.columns import computed_once
 from atalaya.functions.text import STOP_WORDS, fold, spell_out_hangul, stem, tokens
 from atalaya.session import materialise, prepare, run_together
+from atalaya.sources.files import Location
 from atalaya.sources.sinks import write_table
 
 FIELDS = ("title", "content")
 
 
-@dataclass(frozen=True)
-class SearchIndex:
-    """Four tables, either stored or still to be computed from the articles.
+class Corpus(NamedTuple):
+    """The number of articles, and of term occurrences in each field."""
+
+    n_articles: int
+    field_lengths: dict[str, int]
+
+
+class SearchIndex(ABC):
+    """What searches read.
 
     postings: file_id, field, term, tf, positions
-    lengths: file_id, field, length (term occurrences; no row for a field without terms)
     frequencies: field, term, n_articles
     """
 
     articles: DataFrame
     postings: DataFrame
-    lengths: DataFrame
     frequencies: DataFrame
 
-    @classmethod
-    def of(cls, articles: DataFrame) -> "SearchIndex":
-        """Analyse the articles. Nothing is computed until a search, whose terms Spark filters early."""
-        texts = articles.unpivot("file_id", list(FIELDS), "field", "text")
-        occurrences = (
-            texts.select("file_id", "field", F.posexplode(tokens(spell_out_hangul("text"))).alias("at", "token"))
+    def postings_of(self, terms: Collection[str], fields: Collection[str] = FIELDS) -> DataFrame:
+        return self.postings.where(F.col("term").isin(sorted(terms)) & _is_in(fields))
+
+    @abstractmethod
+    def hits(self, terms: Collection[str], fields: Collection[str]) -> tuple[DataFrame, Corpus]:
+        """What ranking needs: `file_id`, `field`, `term`, `tf` and the field's `length`, and the totals."""
+
+
+class LiveIndex(SearchIndex):
+    """Analyses the articles for each search. Only the search's terms are grouped, and no token is shuffled."""
+
+    def __init__(self, articles: DataFrame):
+        self.articles = articles
+        self._occurrences = (
+            articles.unpivot("file_id", list(FIELDS), "field", "text")
+            .select("file_id", "field", F.posexplode(tokens(spell_out_hangul("text"))).alias("at", "token"))
             .select("file_id", "field", "at", computed_once(word=fold("token")))
             .where(~F.col("word").isin(*STOP_WORDS))
             .withColumn("term", stem("word"))
         )
-        postings = occurrences.groupBy("file_id", "field", "term").agg(
+
+    @cached_property
+    def postings(self) -> DataFrame:
+        return self._occurrences.groupBy("file_id", "field", "term").agg(
             F.expr("int(count(*)) AS tf"), F.expr("sort_array(collect_list(at + 1)) AS positions")
         )
-        lengths = occurrences.groupBy("file_id", "field").agg(F.expr("count(*) AS length"))
-        return cls(articles, postings, lengths, _frequencies(postings))
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "SearchIndex":
-        return cls(*(prepare(spark).read.parquet(f"{path}/{table.name}") for table in fields(cls)))
+    @cached_property
+    def frequencies(self) -> DataFrame:
+        return _frequencies(self.postings)
+
+    def hits(self, terms: Collection[str], fields: Collection[str]) -> tuple[DataFrame, Corpus]:
+        # All other terms count under null, so that one pass also gives the length of every field.
+        wanted = F.when(F.col("term").isin(sorted(terms)), F.col("term")).alias("term")
+        counts = self._occurrences.where(_is_in(fields)).groupBy("file_id", "field", wanted)
+        counted, n_articles = run_together(
+            self.articles.sparkSession,
+            lambda: materialise(_with_length(counts.agg(F.expr("count(*) AS tf")))),
+            self.articles.count,
+        )
+        return counted.where("term IS NOT NULL"), Corpus(n_articles, _field_lengths(counted))
 
-    def save(self, path: str) -> "SearchIndex":
+    def save(self, path: str) -> "StoredIndex":
         """Store the index in term order, so a search reads only the row groups of its terms."""
+        spark, postings = self.articles.sparkSession, materialise(_with_length(self.postings))
+        n_articles, field_lengths, *_ = run_together(
+            spark,
+            lambda: write_table(self.articles, f"{path}/articles").count(),
+            lambda: _field_lengths(postings),
+            lambda: write_table(postings, f"{path}/postings", ["term", "file_id"]),
+            lambda: write_table(_frequencies(postings), f"{path}/frequencies", ["term"]),
+            lambda: write_table(postings.select("file_id", "field", "length").distinct(), f"{path}/lengths"),
+        )
+        Location(spark, f"{path}/corpus.json").write_json(Corpus(n_articles, field_lengths)._asdict())
+        return StoredIndex(spark, path)
 
-        def store(name: str, rows: DataFrame, *cluster_by: str) -> DataFrame:
-            return write_table(rows, f"{path}/{name}", cluster_by)
 
-        postings = materialise(self.postings)
-        stored = run_together(
-            postings.sparkSession,
-            lambda: store("articles", self.articles),
-            lambda: store("postings", postings, "term", "file_id"),
-            lambda: store("lengths", postings.groupBy("file_id", "field").agg(F.expr("sum(tf) AS length"))),
-            lambda: store("frequencies", _frequencies(postings), "term"),
-        )
-        return SearchIndex(*stored)
+class StoredIndex(SearchIndex):
+    """An index written by `LiveIndex.save`. Postings carry their field's length, so ranking needs no join."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = prepare(spark), path
+
+    def _table(self, name: str) -> DataFrame:
+        return self._spark.read.parquet(f"{self._path}/{name}")
+
+    @cached_property
+    def articles(self) -> DataFrame:
+        return self._table("articles")
+
+    @cached_property
+    def postings(self) -> DataFrame:
+        return self._table("postings")
+
+    @cached_property
+    def frequencies(self) -> DataFrame:
+        return self._table("frequencies")
+
+    def hits(self, terms: Collection[str], fields: Collection[str]) -> tuple[DataFrame, Corpus]:
+        return self.postings_of(terms, fields), Corpus(**Location(self._spark, f"{self._path}/corpus.json").read_json())
+
+
+def _is_in(fields: Collection[str]) -> Column:
+    if unknown := set(fields).difference(FIELDS):
+        raise ValueError(f"not an indexed field: {', '.join(sorted(unknown))}")
+    return F.col("field").isin(sorted(fields))
+
+
+def _with_length(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("length", F.expr("sum(tf) OVER (PARTITION BY file_id, field)"))
+
 
-    def postings_of(self, terms: Collection[str], in_fields: Collection[str] = FIELDS) -> DataFrame:
-        unknown = set(in_fields).difference(FIELDS)
-        if unknown:
-            raise ValueError(f"not an indexed field: {', '.join(sorted(unknown))}")
-        return self.postings.where(F.col("term").isin(sorted(terms)) & F.col("field").isin(sorted(in_fields)))
+def _field_lengths(counts: DataFrame) -> dict[str, int]:
+    return dict(counts.groupBy("field").sum("tf").collect())
 
 
 def _frequencies(postings: DataFrame) -> DataFrame:

@@ -8,12 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from atalaya.functions.columns import looked_up
 from atalaya.functions.highlight import highlight
 from atalaya.functions.text import query_terms
 from atalaya.functions.weights import bm25_saturation
 from atalaya.operators.ranking import number_rows, top_rows
 from atalaya.plans.news.index import SearchIndex
-from atalaya.session import materialise, run_together
+from atalaya.session import materialise
 
 FIELD_WEIGHTS = {"title": 2.0, "content": 1.0}
 MIN_SUGGESTED_LENGTH = 3
@@ -41,9 +42,7 @@ def published_between(first: date | None, last: date | None) -> Column:
 
 def _each(**columns: Sequence) -> Column:
     """Repeat a row once per entry of a few equally long lists of constants."""
-    entries = zip(*columns.values(), strict=True)
-    structs = (F.struct(*(F.lit(value).alias(name) for name, value in zip(columns, entry))) for entry in entries)
-    return F.inline(F.array(*structs))
+    return F.inline(F.arrays_zip(*(F.lit(list(values)) for values in columns.values()))).alias(*columns)
 
 
 def boolean_search(
@@ -81,11 +80,15 @@ def boolean_search(
     return number_rows(materialise(matches), [], [F.desc("pub_date"), "file_id"])
 
 
+def _satisfies(query: str, found: Column | str) -> Column:
+    """Whether an array of terms holds all terms of one of the query's alternatives."""
+    return reduce(operator.or_, (F.size(F.array_except(F.lit(group), found)) == 0 for group in alternatives(query)))
+
+
 def matching_ids(index: SearchIndex, query: str) -> DataFrame:
-    """The `file_id` of every article that has all terms of one alternative, in any of its fields."""
+    """The `file_id` of every article that matches the query, with its terms in any fields."""
     found = index.postings_of(terms_of(query)).groupBy("file_id").agg(F.expr("collect_set(term) AS found"))
-    complete = (F.size(F.array_except(F.lit(group), "found")) == 0 for group in alternatives(query))
-    return found.where(reduce(operator.or_, complete)).select("file_id")
+    return found.where(_satisfies(query, "found")).select("file_id")
 
 
 def ranked_search(
@@ -94,43 +97,27 @@ def ranked_search(
     """The BM25 `score` of every article that matches a query. Each term counts in its best field."""
     if not queries or not field_weights:
         raise ValueError("give at least one query and one field")
-    wanted = {term for query in queries for term in terms_of(query)}
-    hits, lengths, n_articles = run_together(
-        index.articles.sparkSession,
-        lambda: materialise(index.postings_of(wanted, field_weights).drop("positions")),
-        lambda: materialise(index.lengths),
-        index.articles.count,
-    )
-    # Both have at most one row per field and query term.
-    frequencies = F.broadcast(hits.groupBy("field", "term").agg(F.expr("count(*) AS df")))
-    mean_lengths = F.broadcast(lengths.groupBy("field").agg(F.expr(f"sum(length) / {n_articles} AS mean")))
-    weight = F.create_map(*(F.lit(x) for name, w in field_weights.items() for x in (name, float(w))))
-    idf = F.expr(f"ln(1 + ({n_articles} - df + 0.5D) / (df + 0.5D))")
-    score = weight[F.col("field")] * idf * bm25_saturation("tf", "length / mean")
+    hits, corpus = index.hits({term for query in queries for term in terms_of(query)}, field_weights)
+    mean_lengths = {name: corpus.field_lengths.get(name, 0) / max(1, corpus.n_articles) for name in field_weights}
+    per_field_and_term = hits.groupBy("field", "term").agg(F.expr("count(*) AS df"))
+    idf = F.expr(f"ln(1 + ({corpus.n_articles} - df + 0.5D) / (df + 0.5D))")
+    score = looked_up("field", field_weights) * idf * bm25_saturation("tf", "length / mean_length")
     term_scores = (
-        hits.join(lengths, ["file_id", "field"])
-        .join(frequencies, ["field", "term"])
-        .join(mean_lengths, "field")
+        hits.join(F.broadcast(per_field_and_term), ["field", "term"])
+        .withColumn("mean_length", looked_up("field", mean_lengths))
+        .repartition("file_id")
+        .groupBy("file_id", "term")
+        .agg(F.max(score).alias("score"))
         .groupBy("file_id")
-        .agg(*(F.max(F.when(F.col("term") == term, score)).alias(_column_of(term)) for term in wanted))
+        .agg(F.expr("map_from_entries(collect_list((term, score))) AS scores"))
     )
-    per_query = (
-        F.struct(F.lit(query).alias("query_text"), _query_score(query).alias("score"))
-        for query in dict.fromkeys(queries)
-    )
-    scored = term_scores.select("file_id", F.inline(F.array(*per_query)))
-    return scored.where("score IS NOT NULL").select("query_text", "file_id", "score")
-
-
-def _column_of(term: str) -> str:
-    return f"term_{term.encode().hex()}"
 
+    def result(query: str) -> Column:
+        total = F.expr(" + ".join(f"coalesce(scores['{term}'], 0)" for term in terms_of(query)))
+        matched = _satisfies(query, F.map_keys("scores"))
+        return F.struct(F.lit(query).alias("query_text"), "file_id", F.when(matched, total).alias("score"))
 
-def _query_score(query: str) -> Column:
-    """The sum of a query's term scores, or null unless all terms of one alternative are present."""
-    complete = " OR ".join(f"({' + '.join(map(_column_of, group))}) IS NOT NULL" for group in alternatives(query))
-    total = " + ".join(f"coalesce({_column_of(term)}, 0)" for term in terms_of(query))
-    return F.expr(f"IF({complete}, {total}, NULL)")
+    return term_scores.select(F.inline(F.array(*map(result, dict.fromkeys(queries))))).where("score IS NOT NULL")
 
 
 def allowed_edits(term: str) -> int:

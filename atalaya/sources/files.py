@@ -61,7 +61,9 @@ class Location:
         draft.publish_as(self)
 
     def publish_as(self, target: "Location") -> None:
-        """Give a finished file its final name."""
+        """Give a finished file its final name, in place of any older version."""
+        if not target.exists() and self._fs.rename(self._path, target._path):
+            return
         rename = self._java("org.apache.hadoop.fs.Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE

@@ -8,6 +8,7 @@ The files are plain Hive-style Parquet that any tool can read. A table has one w
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from pyspark.sql.types import StructType
 from atalaya.operators.keys import latest_per_key
 from atalaya.session import materialise
 from atalaya.sources.files import Location, OwnFolder
-from atalaya.sources.sinks import write_partitioned
+from atalaya.sources.sinks import write_partitioned, write_table
+
+_TIME_FORMATS = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 
 class Partitioning(NamedTuple):
@@ -26,12 +29,11 @@ class Partitioning(NamedTuple):
     expression: str
 
     @classmethod
-    def by_month(cls, time: str) -> "Partitioning":
-        return cls("year_month", f"date_format({time}, 'yyyy-MM')")
-
-    @classmethod
-    def by_year(cls, time: str) -> "Partitioning":
-        return cls("year", f"year({time})")
+    def by_time(cls, time: str, unit: str) -> "Partitioning":
+        """A folder per year, month or day. The finer the unit, the less a merge rewrites."""
+        if unit not in _TIME_FORMATS:
+            raise ValueError(f"the unit must be one of {', '.join(_TIME_FORMATS)}, not {unit!r}")
+        return cls(unit, f"date_format({time}, '{_TIME_FORMATS[unit]}')")
 
     @classmethod
     def by_id_range(cls, key: str, ids_per_range: int = 1_000_000, n_folders: int = 1024) -> "Partitioning":
@@ -60,13 +62,7 @@ class StoredTable:
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions, without the derived partition column."""
-        note = self._note.read_json()
-        if note is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        schema = StructType.fromJson(note["schema"])
-        if "staged" in note:
-            self._replace_from(note["staged"], note["partitions"], schema)
-        rows = self.spark.read.schema(schema).parquet(self.path)
+        rows = self.spark.read.schema(self._open()).parquet(self.path)
         if partitions is not None:
             rows = rows.where(F.col(self.partitioning.column).cast("string").isin(list(partitions)))
         return rows.drop(self.partitioning.column)
@@ -75,20 +71,18 @@ class StoredTable:
         """Create the table, or replace all of it by rows that do not come from it."""
         rows = self._with_partition(rows)
         write_partitioned(rows, self.path, self.partitioning.column, self.keys)
-        self._note.write_json({"schema": rows.schema.jsonValue()})
+        self._write_note(rows.schema)
 
     def apply(self, rewrite: Rewrite) -> None:
         """Replace partitions by rows that may be computed from those same partitions."""
         if rewrite.partitions is None:
             self.overwrite(rewrite.rows)
         elif rewrite.partitions:
-            self.read()
+            self._open()
             rows = self._with_partition(rewrite.rows)
             staged = OwnFolder(self.spark, self.path, "_staged")
             rows.write.parquet(f"{staged.path}/rows")
-            self._note.write_json(
-                {"schema": rows.schema.jsonValue(), "staged": staged.name, "partitions": rewrite.partitions}
-            )
+            self._write_note(rows.schema, staged=staged.name, partitions=rewrite.partitions)
             self._replace_from(staged.name, rewrite.partitions, rows.schema)
             staged.remove()
 
@@ -99,12 +93,33 @@ class StoredTable:
             return
         touched = self._partitions_touched(rows, groups)
         kept = self.read(touched).join(groups, groups.columns, "left_anti")
-        self.apply(Rewrite(rows.unionByName(kept, allowMissingColumns=True), touched))
+        self.apply(Rewrite(rows.unionByName(kept), touched))
 
     @property
     def _note(self) -> Location:
         return Location(self.spark, f"{self.path}/_table.json")
 
+    def _open(self) -> StructType:
+        """Finish any merge that was stopped, and give the table's schema."""
+        note = self._note.read_json()
+        if note is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        if Partitioning(*note["partitioning"]) != self.partitioning:
+            raise ValueError(f"the table at {self.path} is partitioned by {note['partitioning'][1]}")
+        schema = StructType.fromJson(note["schema"])
+        if "staged" in note:
+            self._replace_from(note["staged"], note["partitions"], schema)
+        return schema
+
+    def _write_note(self, schema: StructType, **pending) -> None:
+        self._note.write_json({"schema": schema.jsonValue(), "partitioning": self.partitioning, **pending})
+
+    def _matching(self, groups: DataFrame) -> DataFrame:
+        """The stored rows that match a row of `groups`. Row groups outside their key range are not read."""
+        key = groups.columns[0]
+        low, high = groups.agg(F.min(key), F.max(key)).first()
+        return self.read().where(F.col(key).between(low, high)).join(groups, groups.columns, "left_semi")
+
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partitioning.column, F.expr(self.partitioning.expression))
 
@@ -114,16 +129,15 @@ class StoredTable:
 
     def _partitions_touched(self, rows: DataFrame, groups: DataFrame) -> list[str]:
         """Where the new rows go, and where the rows that they replace are now."""
-        replaced = self.read().join(groups, groups.columns, "left_semi")
-        return self._partitions_of(rows.unionByName(replaced, allowMissingColumns=True))
+        return self._partitions_of(rows.unionByName(self._matching(groups)))
 
     def _replace_from(self, staged: str, partitions: Sequence[str], schema: StructType) -> None:
         column = self.partitioning.column
         rows = self.spark.read.schema(schema).parquet(f"{self.path}/{staged}/rows")
         write_partitioned(rows, self.path, column, self.keys, keep_others=True)
         for emptied in set(partitions).difference(self._partitions_of(rows)):
-            rows.drop(column).limit(0).write.parquet(f"{self.path}/{column}={emptied}", mode="overwrite")
-        self._note.write_json({"schema": schema.jsonValue()})
+            write_table(rows.drop(column).limit(0), f"{self.path}/{column}={quote(emptied, safe='')}")
+        self._write_note(schema)
 
 
 @dataclass
@@ -152,10 +166,10 @@ class KeyedTable(StoredTable):
         incoming = latest_per_key(rows, self.keys, self.version)
         if not self.exists():
             return incoming.select(group).dropna().distinct(), incoming
-        stored = self.read()
-        replaced = stored.join(incoming, list(self.keys), "left_semi")
+        incoming = materialise(incoming)
+        replaced = self._matching(incoming.select(*self.keys))
         groups = materialise(incoming.unionByName(replaced).select(group).dropna().distinct())
-        merged = self._merge(stored.join(groups, group, "left_semi").unionByName(replaced), incoming)
+        merged = self._merge(self.read().join(groups, group, "left_semi").unionByName(replaced), incoming)
         return groups, merged
 
     def _merge(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:

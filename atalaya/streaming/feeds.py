@@ -43,17 +43,17 @@ def keep_monthly_scores(posts: DataFrame, path: str) -> DataStreamWriter:
 
 
 def merge_trips(reports: DataFrame, facts: KeyedTable, daily: StoredTable) -> DataStreamWriter:
-    """Merge reports into the facts, and recompute the daily figures of the months that this rewrites.
+    """Merge reports into the facts, and recompute the daily figures of the periods that this rewrites.
 
     That takes back whatever a replaced report had added. The figures are written first: until the
-    facts follow, a replayed batch still finds the month that a corrected trip has left.
+    facts follow, a replayed batch still finds the period that a corrected trip has left.
     """
 
     def merge(batch: DataFrame) -> None:
-        rows, months = facts.plan_upsert(batch)
+        rows, periods = facts.plan_upsert(batch)
         rows = materialise(rows)
-        daily.apply(Rewrite(trips.daily_punctuality(rows), months))
-        facts.apply(Rewrite(rows, months))
+        daily.apply(Rewrite(trips.daily_punctuality(rows), periods))
+        facts.apply(Rewrite(rows, periods))
 
     if facts.exists() and not daily.exists():
         daily.overwrite(trips.daily_punctuality(facts.read()))

@@ -16,7 +16,7 @@ POSTS = [
     question(4, None, "<python><Diseño>", "2024-03-01", score=0),
     question(5, 4, "", "2019-08-31", answer_count=1),
     question(6, 5, None, "2024-05-01", score=2),
-    question(7, 99, "<DISEÑO>", score=-1),
+    question(7, 99, "<DISEN\u0303O>", score=-1),
     question(8, 2, "<java><python><php><c++>", "2022-06-01", comment_count=2, answer_count=0),
     question(9, 3, "<Expresión-regular><python><java><😀><ｚ>", "2024-01-03", score=None),
     question(30, 7, "<a><b>"),
@@ -97,7 +97,7 @@ STORIES = [
     story(1, "old", "banca finanzas", url="https://news.example/2"),
     story(2, "ZORVIA y Quelmar", "La banca, el Banco de Ulmeda y las finanzas", vector=[1, 2], day="2025-12-15"),
     story(3, "Zorvias", "Banco... ¡Ulmeda! meses luces intereses año_2025", vector=[1, 2], day="2026-01-02"),
-    story(4, "Hipotecas", "precio vivienda viviéndas hipoteca luz", vector=[0.0], day="2026-01-03"),
+    story(4, "Hipotecas", "precio vivienda vivie\u0301ndas hipoteca luz", vector=[0.0], day="2026-01-03"),
     story(5, "", "¿?", vector=[math.nan, 1]),
     story(6, "Quelmar finanzas", "BANCA banca año_2025 luz x", vector=[-1, 0.5, 3]),
     story(7, "banka", "viviendas", vector=[math.inf]),

@@ -30,7 +30,8 @@ def discriminant(x, y) -> np.ndarray:
     negative, positive = np.asarray(x)[y == 0], np.asarray(x)[y == 1]
     centred = np.vstack([negative - negative.mean(0), positive - positive.mean(0)])
     slopes = np.linalg.solve(centred.T @ centred / (len(x) - 2), positive.mean(0) - negative.mean(0))
-    return np.array([np.log(len(positive) / len(negative)) - slopes @ (negative.mean(0) + positive.mean(0)) / 2, *slopes])
+    midpoint = (negative.mean(0) + positive.mean(0)) / 2
+    return np.array([np.log(len(positive) / len(negative)) - slopes @ midpoint, *slopes])
 
 
 def auc(y, scores) -> float:

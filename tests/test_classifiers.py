@@ -134,7 +134,7 @@ def test_auc_of_continuous_scores_over_many_partitions(spark, like_a_cluster):
     draw = np.random.default_rng(0)
     labels = draw.integers(2, size=2000)
     scores = (labels + draw.normal(size=2000)).round(2)
-    rows = small_frame(spark, zip(labels, scores, strict=True), "label int, s double").selectExpr("*", "s > 0 predicted")
+    rows = small_frame(spark, zip(labels, scores, scores > 0, strict=True), "label int, s double, predicted boolean")
     assert binary_metrics(rows, "s").first().auc == pytest.approx(local.auc(labels, scores))
     one_class = binary_metrics(rows.where("label = 0"), "s").first()
     assert (one_class.auc, one_class.recall, one_class.precision) == (None, None, 0)

@@ -28,7 +28,7 @@ def test_a_job_runs_with_paths_and_options(spark, source_of, tmp_path):
         (["news_search_page", "--last-day", ""], "last_day", None),
         (["news_ranked_search", "--field-weights", '{"title": 3}'], "field_weights", {"title": 3}),
         (["dump_posts_ingest", "--strict"], "strict", True),
-        (["similar_channels", "--encoder", "atalaya.functions.text_models:ARTICLE_ENCODER"], "encoder", ARTICLE_ENCODER),
+        (["similar_channels", "--encoder=atalaya.functions.text_models:ARTICLE_ENCODER"], "encoder", ARTICLE_ENCODER),
     ],
 )
 def test_options_follow_the_parameter_types(arguments, name, value):

@@ -108,7 +108,8 @@ def test_text_outputs(spark, site, tmp_path, job, line):
 
 
 def test_ordered_counts_are_in_total_order_across_files(spark, sample_data, tmp_path, like_a_cluster):
-    ordered = tuples(reports.answer_counts_ordered(spark, sample_data, str(tmp_path)), "place", "question_id", "n_answers")
+    counts = reports.answer_counts_ordered(spark, sample_data, str(tmp_path))
+    ordered = tuples(counts, "place", "question_id", "n_answers")
     assert len(list(tmp_path.rglob("part-*"))) > 1
     assert text_lines(tmp_path) == [f"{question_id}\t{count}" for _, question_id, count in ordered]
 

@@ -49,7 +49,8 @@ def day_of(text: str) -> date | None:
 
 def parse_feed(fetch: dict):
     for number, xml in enumerate(re.findall("(?s)<item>.*?</item>", fetch["body"]), 1):
-        link, day, title, text = (ElementTree.fromstring(xml).findtext(tag, "") for tag in ("link", "pubDate", "title", "description"))
+        item = ElementTree.fromstring(xml)
+        link, day, title, text = (item.findtext(tag, "") for tag in ("link", "pubDate", "title", "description"))
         yield number, link.strip(), day_of(day), text_of(Page(title).root), text_of(Page(text).root)
 
 
@@ -68,7 +69,8 @@ def parse_article(fetch: dict):
     paragraphs = [p for body in page.with_class("div", "story-body") for p in body.iter("p")]
     texts = [text_of(p) for p in paragraphs if not {"script", "style"} & {inner.tag for inner in p.iter()}]
     if titles and time is not None:
-        yield 1, fetch["url"], day_of(time.get("datetime")), text_of(titles[0]), "\n".join(t for t in texts if len(t) > 10)
+        content = "\n".join(text for text in texts if len(text) > 10)
+        yield 1, fetch["url"], day_of(time.get("datetime")), text_of(titles[0]), content
 
 
 PARSERS = {"rss": parse_feed, "json-ld": parse_json_ld, "html": parse_article}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from atalaya.functions import parsing
 from atalaya.functions.columns import rounded_ratio
 from atalaya.functions.text import query_terms, term_of
-from atalaya.plans.news.index import SearchIndex
+from atalaya.plans.news.index import LiveIndex
 from atalaya.session import small_frame
 
 few_large_examples = settings(max_examples=4, deadline=None, derandomize=True, database=None)
@@ -73,11 +73,11 @@ def test_stemming_rules():
 
 
 @few_large_examples
-@given(st.lists(st.text(established | st.sampled_from(" aesoÑéİß́한"), max_size=30), min_size=80))
+@given(st.lists(st.text(established | st.sampled_from(" aesoÑéİß\u0301한"), max_size=30), min_size=80))
 def test_texts_and_query_words_are_analysed_alike(spark, texts):
-    texts = [*texts, "Créditos y CRÉDITOS, 한국어 ΟΔΟΣ"]
-    articles = small_frame(spark, [(n, "", text) for n, text in enumerate(texts)], "file_id long, title string, content string")
+    texts = [*texts, "Cre\u0301ditos y CRÉDITOS, 한국어 ΟΔΟΣ"]
+    articles = small_frame(spark, enumerate(texts), "file_id long, content string").withColumn("title", F.lit(""))
     indexed = [{} for _ in texts]
-    for posting in SearchIndex.of(articles).postings.collect():
+    for posting in LiveIndex(articles).postings.collect():
         indexed[posting.file_id] |= {position - 1: posting.term for position in posting.positions}
     assert indexed == [query_terms(text) for text in texts]

@@ -62,7 +62,7 @@ def test_one_month_of_questions_can_be_read_alone(spark, source_of, tmp_path):
 
 def test_a_batch_that_fails_between_its_two_tables_is_repaired_on_restart(spark, tmp_path, monkeypatch):
     def run():
-        return streams.trips_punctuality_stream(spark, str(tmp_path), str(tmp_path / "out"))
+        return streams.trips_punctuality_stream(spark, str(tmp_path), str(tmp_path / "out"), folder_per="day")
 
     def stop(*args):
         raise RuntimeError("stopped")
@@ -85,7 +85,8 @@ def test_an_employee_whose_only_trip_is_reassigned_leaves_the_dimension(spark, s
 
 
 def test_calendar_has_no_gaps_and_time_of_day_is_separate(spark, source_of, tmp_path):
-    trips.trips_fact_load(spark, source_of(bus_trips=[trip(1, 1, "2024-02-28"), trip(2, 2, "2024-03-02")]), str(tmp_path))
+    source = source_of(bus_trips=[trip(1, 1, "2024-02-28"), trip(2, 2, "2024-03-02")])
+    trips.trips_fact_load(spark, source, str(tmp_path))
     assert pq.read_table(tmp_path / "calendar")["day_type"].to_pylist() == ["working"] * 3 + ["non_working"]
     assert pq.read_table(tmp_path / "time_of_day").num_rows == 1440
 

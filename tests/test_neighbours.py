@@ -20,7 +20,9 @@ def brute_force(vectors: np.ndarray, k: int) -> list[tuple]:
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     found = []
     for row, unit in enumerate(units):
-        order = np.argsort(-(units @ unit).round(10), kind="stable")
+        distances = -(units @ unit).round(10)
+        close = np.flatnonzero(distances <= np.sort(distances)[: k + 1][-1])
+        order = close[np.argsort(distances[close], kind="stable")]
         found += [(row, place, other) for place, other in enumerate(order[order != row][:k], 1)]
     return found
 
@@ -43,9 +45,9 @@ def test_fewer_rows_than_k(spark, n):
     assert search(spark, vectors, 5) == brute_force(vectors, 5)
 
 
-@pytest.mark.parametrize("n_clusters", [8, 5000])
+@pytest.mark.parametrize("n_clusters", [8, 12_000])
 def test_approximate_search_finds_nine_in_ten(spark, source_of, n_clusters):
-    vectors = clustered(5000, 16, n_clusters).astype(np.float32).astype(float)
+    vectors = clustered(12_000, 16, n_clusters).astype(np.float32).astype(float)
     source = source_of(news_docs=[story(number, vector=vector) for number, vector in enumerate(vectors.tolist())])
     found = set(tuples(news_nearest_approx(spark, source), "file_id", "neighbour_id"))
     exact = {(row, other) for row, _, other in brute_force(vectors, 5)}

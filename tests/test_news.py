@@ -48,8 +48,8 @@ def test_backfill_feeds_batches_and_encodes_only_new_articles(spark, source_of,
             assert len(texts) <= 2
             return [[mark, len(text)] for text in texts]
 
-        source = source_of(news_docs=stories)
-        stored = news_loads.news_embedding_backfill(spark, source, str(tmp_path), encoder=encoder, batch_size=2, **options)
+        options |= {"encoder": encoder, "batch_size": 2}
+        stored = news_loads.news_embedding_backfill(spark, source_of(news_docs=stories), str(tmp_path), **options)
         return tuples(stored, "file_id", "content_embedding")
 
     first = [story(number, content="x" * number, vector=[1.0]) for number in (1, 2, 3)]
@@ -76,16 +76,18 @@ def test_highlights_mark_exactly_the_indexed_hits(spark, sample_data):
         assert re.search("(?s)" + ".*".join(re.escape(unmarked(f)) for f in fragments), stories[file_id]["content"])
 
 
-def test_fragments_cut_no_hit_and_keep_the_spelling(spark, source_of):
-    source = source_of(news_docs=[story(1, "<CRÉDITOS> & acreditado", "hipoteca " * 4)])
+def test_fragments_cut_no_word_and_keep_the_spelling(spark, source_of):
+    content = "microcrédito hipoteca hipotecario " + "hipoteca " * 5
+    source = source_of(news_docs=[story(1, "<CRE\u0301DITOS> & acreditado", content)])
     marked = news_search.news_search_highlights(spark, source, fragment_chars=21)
-    fragments = ["<mark>hipoteca</mark> <mark>hipoteca</mark> "] * 2
-    assert tuples(marked) == [(1, "<<mark>CRÉDITOS</mark>> & acreditado", 4, fragments)]
+    fragments = ["<mark>hipoteca</mark> hipotecario"] + ["<mark>hipoteca</mark> <mark>hipoteca</mark>"] * 2
+    assert tuples(marked) == [(1, "<<mark>CRE\u0301DITOS</mark>> & acreditado", 6, fragments)]
 
 
 def test_boolean_clauses_are_parameters(spark, source_of):
     def found(clauses, **options):
-        return [row.file_id for row in news_search.news_boolean_search(spark, source, clauses=clauses, **options).collect()]
+        hits = news_search.news_boolean_search(spark, source, clauses=clauses, **options)
+        return [hit.file_id for hit in hits.collect()]
 
     source = source_of(news_docs=awkward.STORIES)
     assert found({"optional": {"title": ["zorvia", "quelmar"]}}, min_optional=2) == [2]

@@ -76,7 +76,8 @@ def test_pages_are_disjoint_and_end(spark):
 
 
 def test_latest_row_wins_as_a_whole(spark):
-    rows = small_frame(spark, [(1, 1, "a", "b"), (1, 2, None, "c"), (None, 1, "d", None)], "k int, v int, x string, y string")
+    values = [(1, 1, "a", "b"), (1, 2, None, "c"), (None, 1, "d", None)]
+    rows = small_frame(spark, values, "k int, v int, x string, y string")
     assert tuples(latest_per_key(rows, ["k"], ["v"])) == [(None, 1, "d", None), (1, 2, None, "c")]
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from atalaya.jobs import community_graph, community_reports, news_loads, news_search, transit_trips, video
 from atalaya.operators.joins import join_aggregate
-from atalaya.plans.news.index import SearchIndex
+from atalaya.plans.news.index import StoredIndex
 from atalaya.session import session_settings
 from tests.rows import answer, question, write_rows
 
@@ -64,7 +64,7 @@ def test_top_lists_are_cut_before_their_shuffle(spark, sample_data, plan_of, job
 
 def test_a_stored_index_is_searched_by_a_pushed_term_filter(spark, sample_data, tmp_path, plan_of):
     news_loads.news_term_index(spark, sample_data, str(tmp_path))
-    assert "In(term, [banc,luz])" in plan_of(SearchIndex.load(spark, str(tmp_path)).postings_of(["luz", "banc"]))
+    assert "In(term, [banc,luz])" in plan_of(StoredIndex(spark, str(tmp_path)).postings_of(["luz", "banc"]))
 
 
 def test_the_answers_of_a_hot_question_are_joined_by_several_tasks(spark, tmp_path, plan_of, kilobytes_are_large):
