@@ -14,7 +14,7 @@ from atalaya.session import output_folder, session_settings
 from atalaya.sources.stored import KeyedTable, Partitioning, StoredTable
 from atalaya.sources.tables import Source, stream_table
 from atalaya.streaming import feeds
-from atalaya.streaming.runner import run_streams
+from atalaya.streaming.runner import Streams
 
 
 def weather_resumable_stream(
@@ -30,7 +30,8 @@ def weather_resumable_stream(
     keys = ["station", "obs_date"]
     days = KeyedTable(spark, f"{folder}/weather_days", Partitioning.by_time("obs_date", "year"), keys, ["record_id"])
     records = stream_table(spark, source, "weather_raw", files_per_batch)
-    run_streams({"weather_days": feeds.merge_weather(records, days)}, folder, every)
+    with Streams(folder, every) as streams:
+        streams.start("weather_days", feeds.merge_weather(records, days))
     return days.read().select(*keys, "record_id", *feeds.DAILY_MEASURES)
 
 
@@ -45,13 +46,10 @@ def monthly_question_scores_stream(
     """Keep `questions_by_month`, with a folder per month, and their statistics in `monthly_scores`."""
     folder = output_folder(spark, output)
     posts = stream_table(spark, source, "qa_posts", files_per_batch)
-    writers = {
-        "questions_by_month": feeds.append_questions_by_month(posts, f"{folder}/questions_by_month"),
-        "monthly_scores": feeds.keep_monthly_scores(posts, f"{folder}/monthly_scores"),
-    }
     # The only shuffle carries a row per month, and every partition of it costs a state store.
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "4"}):
-        run_streams(writers, folder, every)
+    with Streams(folder, every) as streams, session_settings(spark, {"spark.sql.shuffle.partitions": "4"}):
+        streams.start("questions_by_month", feeds.append_questions_by_month(posts, f"{folder}/questions_by_month"))
+        streams.start("monthly_scores", feeds.keep_monthly_scores(posts, f"{folder}/monthly_scores"))
     return spark.read.parquet(f"{folder}/monthly_scores")
 
 
@@ -69,7 +67,8 @@ def news_crawl_index_stream(
     path, version = f"{folder}/crawled_articles", ["fetch_id", "part_no"]
     articles = KeyedTable(spark, path, Partitioning.by_time("pub_date", folder_per), ["doc_key"], version)
     fetches = stream_table(spark, source, "news_fetches", files_per_batch)
-    run_streams({"crawled_articles": feeds.merge_articles(fetches, articles)}, folder, every)
+    with Streams(folder, every) as streams:
+        streams.start("crawled_articles", feeds.merge_articles(fetches, articles))
     return articles.read().select("doc_key", "url", "fetch_id", "pub_date", "title", "content", "document_type")
 
 
@@ -87,5 +86,6 @@ def trips_punctuality_stream(
     facts = trip_fact_table(spark, folder, folder_per)
     daily = StoredTable(spark, f"{folder}/daily_punctuality", facts.partitioning, ["line_id", "service_date"])
     reports = stream_table(spark, source, "bus_trips", files_per_batch)
-    run_streams({"trip_facts": feeds.merge_trips(reports, facts, daily)}, folder, every)
+    with Streams(folder, every) as streams:
+        streams.start("trip_facts", feeds.merge_trips(reports, facts, daily))
     return daily.read()

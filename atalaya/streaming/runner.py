@@ -1,9 +1,9 @@
 """Run streaming queries from a checkpoint, until they have caught up or for good."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 POLL_SECONDS = 1
 
@@ -13,19 +13,29 @@ def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame], object]) -> Da
     return rows.writeStream.foreachBatch(lambda batch, _: handle(batch))
 
 
-def run_streams(writers: Mapping[str, DataStreamWriter], folder: str, every: str | None) -> None:
-    """Run the named queries, with their progress saved under `folder`.
+class Streams:
+    """A block that starts queries and waits for them at its end. If one fails, all are stopped.
 
-    Without `every` they process what has arrived and end. With an interval such as '1 minute' they
-    keep running. If one fails, all are stopped and its error is raised.
+    Their progress is saved under `folder`. Without `every` they process what has arrived and end;
+    with an interval such as '1 minute' they keep running.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    running = []
-    try:
-        for name, writer in writers.items():
-            running.append(writer.option("checkpointLocation", f"{folder}/progress/{name}").trigger(**trigger).start())
-        while running:
-            running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
-    finally:
-        for query in running:
-            query.stop()
+
+    def __init__(self, folder: str, every: str | None):
+        self._folder = folder
+        self._trigger = {"processingTime": every} if every else {"availableNow": True}
+        self._running: list[StreamingQuery] = []
+
+    def start(self, name: str, writer: DataStreamWriter) -> None:
+        resumable = writer.option("checkpointLocation", f"{self._folder}/progress/{name}")
+        self._running.append(resumable.trigger(**self._trigger).start())
+
+    def __enter__(self) -> "Streams":
+        return self
+
+    def __exit__(self, error_type, *details) -> None:
+        try:
+            while self._running and error_type is None:
+                self._running = [query for query in self._running if not query.awaitTermination(POLL_SECONDS)]
+        finally:
+            for query in self._running:
+                query.stop()

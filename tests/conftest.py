@@ -12,8 +12,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Tests run many short queries, for which the optimising compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.broadcast.blockSize": "256k",
+        "spark.buffer.pageSize": "1m",
     }
     session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
