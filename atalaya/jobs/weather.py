@@ -50,6 +50,17 @@ def answer_score_by_temperature(
     return weather.score_by_temperature(*_posts_and_weather(spark, source), station, band_width)
 
 
+def weather_activity_correlations(
+    spark: SparkSession,
+    source: Source,
+    *,
+    station: str = MAIN_STATION,
+    measures: Sequence[str] = ("tmed", "prec", "sol", "velmedia", "hrmedia"),
+) -> DataFrame:
+    """Correlate daily weather measures with the day's questions, answers and mean answer score."""
+    return weather.activity_correlations(*_posts_and_weather(spark, source), station, measures)
+
+
 def workday_response_by_weather(
     spark: SparkSession, source: Source, *, heavy_mm: float = HEAVY_RAIN_MM, holidays: Sequence[str] = HOLIDAYS
 ) -> DataFrame:

@@ -7,7 +7,7 @@ two cases that it misses.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atalaya.session import materialise, parallelism
+from atalaya.session import stage
 
 MAX_HOT_KEYS = 10_000
 
@@ -15,19 +15,21 @@ MAX_HOT_KEYS = 10_000
 def join_aggregate(rows: DataFrame, per_key: DataFrame, keys: str | list[str]) -> DataFrame:
     """Inner join of `rows` with an aggregate by the same keys.
 
-    Spark would fuse the aggregate into the join's stage, and a fused stage cannot be split. Once
-    materialised, the aggregate is a plain input.
+    Spark would fuse the aggregate into the join, and a fused join cannot be split. Once staged, the
+    aggregate is a plain input of known size: it is broadcast if it is below the session's threshold,
+    and otherwise joined with the hot partitions split.
     """
-    return rows.join(materialise(per_key), keys)
+    return rows.join(stage(per_key), keys)
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: str, rows_per_salt: int = 1000) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, key: str, rows_per_salt: int = 100) -> DataFrame:
     """Many-to-many inner join, in which a key's input may look modest while its output is huge.
 
     The busiest keys of `left` are dealt over many tasks, and their rows in `right` are copied to
     each of those. All other keys are joined as usual.
     """
-    n_salts = f"least(ceil(`count` / {rows_per_salt}), {4 * parallelism(left.sparkSession)})"
+    n_tasks = left.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    n_salts = f"least(ceil(`count` / {rows_per_salt}), 4 * {n_tasks})"
     busiest = left.groupBy(key).count().where(f"`count` > {rows_per_salt}").orderBy(F.desc("count"), key)
     hot = F.broadcast(busiest.limit(MAX_HOT_KEYS).selectExpr(key, f"{n_salts} AS _n_salts"))
     salts = F.expr("coalesce(_n_salts, 1)")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from atalaya.operators.joins import join_aggregate
 from atalaya.operators.ordered import OrderedGroups, sum_before
 
 Order = Sequence[Column | str]
@@ -38,7 +39,7 @@ def dense_rank_descending(rows: DataFrame, keys: Sequence[str], count: str, name
     """
     rank = F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.desc(count)))
     ranks = rows.select(*keys, count).distinct().withColumn(name, rank)
-    return rows.join(ranks, [*keys, count])
+    return join_aggregate(rows, ranks, [*keys, count])
 
 
 def percent_rank(rows: DataFrame, value: str, name: str) -> DataFrame:

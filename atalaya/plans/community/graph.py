@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from atalaya.functions.tags import distinct_tags
 from atalaya.operators.joins import salted_join
 from atalaya.operators.keys import union_all
-from atalaya.operators.ranking import number_rows
 from atalaya.plans.community.posts import ANSWER, QUESTION, owned, questions, replies
 from atalaya.plans.community.tags import interests, tag_totals
 from atalaya.session import materialise
@@ -101,5 +100,5 @@ def recommend_tags(posts: DataFrame, user_id: int | None = None) -> DataFrame:
         .agg(F.expr("count(*) AS n_friends"))
         .join(asked, ["user_id", "tag"], "left_anti")
     )
-    placed = number_rows(suggested, ["user_id"], [F.desc("n_friends"), "tag"])
-    return placed.withColumn("place", F.expr("int(place)"))
+    # A user has at most one row per tag, however many partners and posts they have.
+    return suggested.selectExpr("*", "row_number() OVER (PARTITION BY user_id ORDER BY n_friends DESC, tag) AS place")

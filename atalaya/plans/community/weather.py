@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from atalaya.functions.parsing import plain_date, plain_decimal, time_on_day
 from atalaya.functions.tags import distinct_tags
 from atalaya.operators.keys import latest_per_key
-from atalaya.plans.community.posts import answers, questions
+from atalaya.plans.community.posts import ANSWER, QUESTION, answers, questions
 from atalaya.plans.community.waits import first_answer_times
 from atalaya.sources.schemas import WEATHER_HOURS, WEATHER_NUMBERS
 
@@ -113,6 +113,28 @@ def score_by_temperature(posts: DataFrame, raw: DataFrame, station: str, band_wi
     )
 
 
+def activity_correlations(posts: DataFrame, raw: DataFrame, station: str, measures: Sequence[str]) -> DataFrame:
+    """Pearson's r between each weather measure and each figure of activity, over the days that have both."""
+    days = latest_per_key(clean_records(raw, measures, []), ["station", "obs_date"], ["record_id"])
+    activity = _per_day(
+        posts,
+        F.expr(f"count_if(post_type_id = {QUESTION}) AS n_questions"),
+        F.expr(f"count_if(post_type_id = {ANSWER}) AS n_answers"),
+        F.expr(f"avg(score) FILTER (WHERE post_type_id = {ANSWER}) AS mean_answer_score"),
+    ).drop("n")
+    figures = activity.unpivot("obs_date", None, "activity", "figure")
+    readings = days.where(F.col("station") == station).unpivot("obs_date", list(measures), "measure", "reading")
+    return (
+        figures.join(readings, "obs_date")
+        .dropna()
+        .groupBy("measure", "activity")
+        .agg(
+            F.expr("count(*) AS n_days"),
+            F.expr("try_divide(covar_pop(figure, reading), stddev_pop(figure) * stddev_pop(reading)) AS correlation"),
+        )
+    )
+
+
 def working_day_weather(raw: DataFrame, heavy_mm: float, holidays: Sequence[str]) -> DataFrame:
     """Each working day's `weather`, from the mean rain over all stations that measured it."""
     is_holiday = F.date_format("obs_date", "MM-dd").isin(list(holidays))

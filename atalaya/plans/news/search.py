@@ -14,11 +14,12 @@ from atalaya.functions.text import query_terms
 from atalaya.functions.weights import bm25_saturation
 from atalaya.operators.ranking import number_rows, top_rows
 from atalaya.plans.news.index import SearchIndex
-from atalaya.session import materialise
+from atalaya.session import materialise, stage
 
 FIELD_WEIGHTS = {"title": 2.0, "content": 1.0}
 MIN_SUGGESTED_LENGTH = 3
 MAX_SUGGESTION_EDITS = 2
+MAX_FILTER_TERMS = 1000
 
 Clauses = Mapping[str, Sequence[str]]
 
@@ -139,14 +140,17 @@ def fuzzy_search(index: SearchIndex, queries: Sequence[str]) -> DataFrame:
         max_edits=[allowed_edits(term) for term in terms],
         n_terms=[texts.count(text) for text in texts],
     )
-    near = (
+    near = stage(
         index.frequencies.select("field", "term", each_probe)
         .where("abs(length(term) - length(wanted)) <= max_edits")
         .withColumn("edits", F.levenshtein("term", "wanted"))
         .where("edits <= max_edits")
     )
+    # A short list of terms reaches the scan as a filter. A long one is left to the join alone.
+    listed = [term for (term,) in near.select("term").take(MAX_FILTER_TERMS + 1)]
+    postings = index.postings_of(listed) if len(listed) <= MAX_FILTER_TERMS else index.postings
     return (
-        index.postings.join(materialise(near), ["field", "term"])
+        postings.join(near, ["field", "term"])
         .groupBy("file_id", "query_text", "field", "n_terms", "wanted")
         .agg(F.expr("min(edits) AS edits"))
         .groupBy("file_id", "query_text", "field", "n_terms")
@@ -162,9 +166,10 @@ def suggest_terms(index: SearchIndex, query_words: Sequence[str], k: int = 5) ->
     if not query_words:
         raise ValueError("give at least one word")
     terms = {word: next(iter(query_terms(word).values()), "") for word in query_words}
+    same_initial = reduce(operator.or_, (F.col("term").startswith(term[:1] or " ") for term in terms.values()))
     own_count = "max(IF(distance = 0, n_articles, 0)) OVER (PARTITION BY query_word, field)"
     candidates = (
-        index.frequencies.where(F.expr("left(term, 1)").isin([term[:1] for term in terms.values()]))
+        index.frequencies.where(same_initial)
         .select("*", _each(query_word=list(terms), wanted=list(terms.values())))
         .where(f"length(wanted) >= {MIN_SUGGESTED_LENGTH} AND left(term, 1) = left(wanted, 1)")
         .where(f"abs(length(term) - length(wanted)) <= {MAX_SUGGESTION_EDITS}")

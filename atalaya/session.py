@@ -44,7 +44,7 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the session to UTC, in which all days and months are defined, and fill in preferred settings."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(32, parallelism(spark)))}
     for key, value in (PREFERRED_SETTINGS | listing).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -94,6 +94,13 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """Like `materialise`, but as Parquet, whose true size Spark knows when it plans a join."""
+    path = output_folder(rows.sparkSession, None)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(schema or rows.schema).parquet(path)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of few splits over all cores before costly per-row work. Large scans stay as they are."""
     cores = parallelism(scan.sparkSession)

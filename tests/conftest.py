@@ -16,7 +16,8 @@ def spark():
         "spark.broadcast.blockSize": "256k",
         "spark.buffer.pageSize": "1m",
     }
-    session = create_session("local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = create_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,12 +1,16 @@
 """Loading, embedding and searching articles."""
 
+import os
 import re
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
+from atalaya.functions.text_models import ARTICLE_ENCODER
 from atalaya.jobs import news_loads, news_search
 from atalaya.jobs.sql import equivalent_sql
+from atalaya.plans.news import search
 from tests import awkward
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import json_lines, read_rows, report, story, tuples
@@ -123,3 +127,18 @@ def test_empty_queries_are_rejected(spark, sample_data, query):
     ]:
         with pytest.raises(ValueError, match="no searchable words"):
             job(spark, sample_data, **options)
+
+
+def test_tasks_that_die_while_encoding_lose_and_double_nothing(spark, sample_data):
+    def dies_at_first(texts):
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return ARTICLE_ENCODER(texts)
+
+    stored = news_loads.news_embedding_backfill(spark, sample_data, encoder=dies_at_first)
+    assert_same_rows(stored, run_sql(SQL["news_embedding_backfill"], sample_data))
+
+
+def test_fuzzy_search_is_whole_when_too_many_terms_are_near_for_a_filter(spark, sample_data, monkeypatch):
+    monkeypatch.setattr(search, "MAX_FILTER_TERMS", 2)
+    assert_same_rows(news_search.news_fuzzy_search(spark, sample_data), run_sql(SQL["news_fuzzy_search"], sample_data))
