@@ -104,8 +104,8 @@ def posts_table_compaction(
 ) -> DataFrame:
     """Store the posts, then compact and cluster them by type and owner so that filters read less.
 
-    The table stays readable during the rewrite and is available to SQL as `table_name`. The file
-    counts before and after are reported in `compaction.json`.
+    The table stays readable during the rewrite. SQL finds it as `table_name`, and other jobs take
+    its folder as their `qa_posts`. The file counts before and after go to `compaction.json`.
     """
     folder = output_folder(spark, output)
     table = CompactedTable(spark, f"{folder}/{table_name}")

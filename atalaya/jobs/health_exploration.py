@@ -15,6 +15,7 @@ from atalaya.session import output_folder
 from atalaya.sources.tables import Source, read_table
 
 SPLIT_FRACTIONS = {"train": 0.6, "validation": 0.2, "test": 0.2}
+# The general health, body mass index and age band from which a respondent counts as at risk.
 RISK_THRESHOLDS = {"gen_hlth": 3, "bmi": 30, "age": 9}
 
 

@@ -18,13 +18,14 @@ from atalaya.plans.news.index import LiveIndex, SearchIndex, StoredIndex
 from atalaya.session import materialise
 from atalaya.sources.tables import Source, read_table
 
-EXAMPLE_CLAUSES = {
+# The standing searches on banking news, which run when the caller gives no others.
+STANDING_CLAUSES = {
     "required": {"content": ["banca"]},
     "optional": {"title": ["Zorvia", "Quelmar"]},
     "excluded": {"content": ["Banco Ulmeda"]},
 }
-EXAMPLE_FIRST_DAY, EXAMPLE_LAST_DAY = date(2025, 12, 15), date(2026, 1, 2)
-EXAMPLE_VECTOR = (4.0, 3.0, 2.0, 1.0) + (0.0,) * 12
+STANDING_FIRST_DAY, STANDING_LAST_DAY = date(2025, 12, 15), date(2026, 1, 2)
+STANDING_VECTOR = (4.0, 3.0, 2.0, 1.0) + (0.0,) * 12
 
 
 def _articles(spark: SparkSession, source: Source) -> DataFrame:
@@ -39,7 +40,7 @@ def news_boolean_search(
     spark: SparkSession,
     source: Source,
     *,
-    clauses: Mapping = EXAMPLE_CLAUSES,
+    clauses: Mapping = STANDING_CLAUSES,
     min_optional: int | None = None,
     index: str | None = None,
 ) -> DataFrame:
@@ -48,7 +49,7 @@ def news_boolean_search(
     `clauses` lists them per field, as in `{"required": {"content": ["banca"]}}`. If there are
     optional clauses, one of them must match unless `min_optional` says otherwise.
     """
-    if unknown := set(clauses).difference(EXAMPLE_CLAUSES):
+    if unknown := set(clauses).difference(STANDING_CLAUSES):
         raise ValueError(f"unknown kind of clause: {', '.join(sorted(unknown))}")
     required, optional, excluded = (clauses.get(kind, {}) for kind in ("required", "optional", "excluded"))
     if min_optional is None:
@@ -73,8 +74,8 @@ def news_search_page(
     source: Source,
     *,
     query: str = "banca OR finanzas",
-    first_day: date | None = EXAMPLE_FIRST_DAY,
-    last_day: date | None = EXAMPLE_LAST_DAY,
+    first_day: date | None = STANDING_FIRST_DAY,
+    last_day: date | None = STANDING_LAST_DAY,
     page: int = 1,
     n_pages: int = 2,
     size: int = 5,
@@ -197,9 +198,9 @@ def news_hybrid_search(
     source: Source,
     *,
     query: str = "banca finanzas",
-    vector: Sequence[float] = EXAMPLE_VECTOR,
-    first_day: date | None = EXAMPLE_FIRST_DAY,
-    last_day: date | None = EXAMPLE_LAST_DAY,
+    vector: Sequence[float] = STANDING_VECTOR,
+    first_day: date | None = STANDING_FIRST_DAY,
+    last_day: date | None = STANDING_LAST_DAY,
     k: int = 50,
     lexical_weight: float = 0.7,
     vector_weight: float = 0.3,

@@ -28,11 +28,13 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, rows_per_salt: int
     The busiest keys of `left` are dealt over many tasks, and their rows in `right` are copied to
     each of those. All other keys are joined as usual.
     """
-    n_tasks = left.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_salts = f"least(ceil(`count` / {rows_per_salt}), 4 * {n_tasks})"
     busiest = left.groupBy(key).count().where(f"`count` > {rows_per_salt}").orderBy(F.desc("count"), key)
     hot = F.broadcast(busiest.limit(MAX_HOT_KEYS).selectExpr(key, f"{n_salts} AS _n_salts"))
     salts = F.expr("coalesce(_n_salts, 1)")
     dealt = left.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), salts))
     copied = right.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("_n_salts").join(copied.drop("_n_salts"), [key, "_salt"]).drop("_salt")
+    # A fixed number of tasks, as Spark would merge them by the size of the input.
+    dealt, copied = (side.drop("_n_salts").repartition(n_tasks, key, "_salt") for side in (dealt, copied))
+    return dealt.join(copied, [key, "_salt"]).drop("_salt")

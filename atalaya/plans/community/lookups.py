@@ -99,6 +99,7 @@ class Search:
         return reduce(operator.and_, conditions, F.lit(True))
 
 
+# The lookups that run when the caller names none.
 STANDARD_SEARCHES = {
     "high_score": Search(above={"score": 20}),
     "score_band": Search(between={"score": (15, 50)}),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from atalaya.functions.tags import distinct_tags, tag_names
 from atalaya.plans.community.posts import ANSWER, QUESTION, owned, questions
 
+# The technologies that rankings and expertise scores look at by default.
 STUDIED_TAGS = ("python", "java", "javascript", "c#", "php")
 SEGMENT_IDS = 1 << 16
 

@@ -10,6 +10,7 @@ from atalaya.learning.linear import Discriminant, GroupedExamples, fit_discrimin
 from atalaya.learning.moments import moments_by_group, pooled
 from atalaya.plans.health.respondents import IS_TEST, LABEL, complete, fold_no
 
+# The strongest single predictor, and a small model that is still easy to read.
 FEATURE_SETS = {"single": ("gen_hlth",), "triple": ("gen_hlth", "bmi", "age")}
 
 FeatureSets = Mapping[str, Sequence[str]]

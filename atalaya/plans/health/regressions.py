@@ -13,6 +13,7 @@ from atalaya.plans.health.respondents import FEATURES, IS_TEST, LABEL, complete,
 
 TARGET = "bmi"
 PREDICTORS = tuple(name for name in (LABEL, *FEATURES) if name != TARGET)
+# A hundred ridge and lasso penalties, from almost none to enough to remove every predictor.
 PENALTIES = np.logspace(-3, 6.5, 100)
 N_FOLDS = 10
 

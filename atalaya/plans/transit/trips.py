@@ -19,6 +19,7 @@ INCIDENTS = {
     "saturated": IS_SATURATED,
 }
 
+# The planning department's monthly targets.
 GOALS = {
     "severe_goal_met": "pct_severe <= 1",
     "occupancy_goal_met": "round(working_day_occupancy, 6) <= 75",

@@ -24,6 +24,9 @@ class CompactedTable:
         self._pointer = Location(spark, f"{path}/_current.json")
         self._own: OwnFolder | None = None
 
+    def exists(self) -> bool:
+        return Location(self.spark, self.path).is_folder() and self._pointer.exists()
+
     def read(self) -> DataFrame:
         schema = StructType.fromJson(self._pointer.read_json()["schema"])
         return self.spark.read.schema(schema).parquet(self._current().path)

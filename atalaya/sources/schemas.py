@@ -31,6 +31,7 @@ HEALTH_FEATURES = tuple(
 )
 
 TABLES: dict[str, dict[str, str]] = {
+    # Questions (type 1), answers (type 2) and other pages of a question-and-answer site.
     "qa_posts": {
         "id": "bigint",
         "accepted_answer_id": "bigint",
@@ -87,8 +88,11 @@ TABLES: dict[str, dict[str, str]] = {
         "user_id": "bigint",
         "bounty_amount": "int",
     },
+    # The site's text export in arrival order: `P|` or `U|` and a CSV record of a post or a user.
     "qa_dump_lines": {"line_id": "bigint", "line": "string"},
+    # Daily station records in download order; a day may be downloaded again with corrections.
     "weather_raw": {"record_id": "bigint", **dict.fromkeys(_WEATHER_FIELDS, "string")},
+    # Raw responses of the crawlers.
     "news_fetches": {
         "fetch_id": "bigint",
         "spider": "string",
@@ -97,6 +101,7 @@ TABLES: dict[str, dict[str, str]] = {
         "status": "int",
         "body": "string",
     },
+    # Stories saved by crawls, in load order; a url may be saved many times.
     "news_docs": {
         "file_id": "bigint",
         "folder": "string",
@@ -107,14 +112,18 @@ TABLES: dict[str, dict[str, str]] = {
         "document_type": "string",
         "title_embedding": "array<float>",
     },
+    # Any collection of plain texts.
     "documents": {"doc_id": "bigint", "text": "string"},
+    # One nested record per channel.
     "video_channels": {
         "channel_id": "bigint",
         "channel_name": "string",
         "topic": "string",
         "videos": video_list(*VIDEO_FIELDS),
     },
+    # Coded answers, null where one was refused.
     "health_survey": {"respondent_id": "bigint", **dict.fromkeys((HEALTH_LABEL, *HEALTH_FEATURES), "int")},
+    # Trip reports. They may be delivered twice, and a later report of a trip corrects an earlier one.
     "bus_trips": {
         "report_id": "bigint",
         "trip_id": "bigint",
@@ -135,6 +144,7 @@ TABLES: dict[str, dict[str, str]] = {
         "max_passengers": "int",
         "min_passengers": "int",
     },
+    # Components entering and leaving workshops, in booking order; a row may be exported twice.
     "stock_moves": {
         "move_id": "bigint",
         "moved_at": "timestamp",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from atalaya.functions.parsing import iso_date
 from atalaya.operators.ranking import number_rows
 from atalaya.session import materialise, prepare
+from atalaya.sources.compaction import CompactedTable
 from atalaya.sources.files import Location
 from atalaya.sources.schemas import TABLES, ddl
 
@@ -57,6 +58,8 @@ def read_table(spark: SparkSession, source: Source, table: str, **narrowed: str)
     prepare(spark)
     paths, file_format = locate(source, table)
     match file_format, table:
+        case "parquet", _ if len(paths) == 1 and (compacted := CompactedTable(spark, paths[0])).exists():
+            return compacted.read()
         case "parquet", _:
             return spark.read.schema(ddl(table, **narrowed)).parquet(*paths)
         case "csv", _:

@@ -87,7 +87,7 @@ def test_repeated_or_null_keys_are_refused(spark, ids):
         require_unique(small_frame(spark, zip(ids), "id int"), "id", "things")
 
 
-def test_salted_join_equals_a_join_and_spreads_the_hot_key(spark, skewed, like_a_cluster):
+def test_salted_join_equals_a_join_and_spreads_the_hot_key(spark, skewed):
     right = small_frame(spark, [("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("z", 5)], "key string, extra int")
     salted = salted_join(skewed, right, "key", rows_per_salt=200)
     assert tuples(salted) == tuples(skewed.join(right, "key"))

@@ -9,6 +9,7 @@ from atalaya.sources import stored
 from atalaya.sources.compaction import CompactedTable
 from atalaya.sources.files import Location
 from atalaya.sources.stored import KeyedTable, Partitioning
+from atalaya.sources.tables import read_table
 from tests.rows import question, report, tuples, write_rows
 
 
@@ -64,7 +65,8 @@ def test_compaction_merges_files_and_registers_the_table(spark, tmp_path):
     assert report(tmp_path / "compaction.json")["files_before"] > report(tmp_path / "compaction.json")["files_after"]
     [file] = (tmp_path / "tidy").rglob("part-*")
     assert pq.read_table(file)["id"].to_pylist() == [5, 4, 3, 2, 1, 0]
-    assert len(spark.sql("SELECT * FROM tidy").columns) == 22
+    as_input = read_table(spark, {"qa_posts": str(tmp_path / "tidy")}, "qa_posts")
+    assert len(as_input.columns) == 22 and tuples(as_input) == tuples(spark.sql("SELECT * FROM tidy"))
 
 
 def test_a_stopped_compaction_leaves_the_table_whole(spark, tmp_path, monkeypatch):
