@@ -49,19 +49,10 @@ def html_article_extract(
 
 
 def _merge_articles(stories: DataFrame, folder: str) -> KeyedTable:
-    """Merge stories into the table `articles`.
-
-    A stored row outranks a reloaded copy of itself by its `is_embedded`, so vectors survive a reload.
-    """
-    table = KeyedTable(
-        stories.sparkSession,
-        f"{folder}/articles",
-        Partitioning.by_time("pub_date", "month"),
-        keys=["doc_key"],
-        version=["file_id", "is_embedded"],
-    )
-    no_vector = "CAST(NULL AS array<double>) AS content_embedding"
-    table.upsert(with_doc_key(stories).selectExpr("*", no_vector, "false AS is_embedded"))
+    """Merge stories into the table `articles`. A new or newer story has no content vector yet."""
+    by_month = Partitioning.by_time("pub_date", "month")
+    table = KeyedTable(stories.sparkSession, f"{folder}/articles", by_month, keys=["doc_key"], version=["file_id"])
+    table.upsert(with_doc_key(stories).withColumn("content_embedding", F.lit(None).cast("array<double>")))
     return table
 
 
@@ -78,7 +69,7 @@ def news_index_load(spark: SparkSession, source: Source, output: str | None = No
     table, _, n_files = run_together(
         spark, lambda: _merge_articles(stories, folder), lambda: ledger.replace_groups(files, files), stories.count
     )
-    articles = table.read().drop("is_embedded")
+    articles = table.read()
     _, n_articles = run_together(spark, lambda: write_json_lines(articles, f"{folder}/export"), articles.count)
     write_report(spark, f"{folder}/load.json", n_files_read=n_files, n_articles_stored=n_articles)
     copies = ledger.read().groupBy("doc_key").agg(F.expr("count(*) AS n_copies"))
@@ -103,11 +94,10 @@ def news_embedding_backfill(
     """
     folder = output_folder(spark, output)
     table = _merge_articles(read_table(spark, source, "news_docs"), folder)
-    pending = table.read() if encode_all else table.read().where("NOT is_embedded")
-    vectors = {"content_embedding": encode("content", encoder, batch_size), "is_embedded": F.lit(True)}
-    encoded = materialise(pending.withColumns(vectors))
+    pending = table.read() if encode_all else table.read().where("content_embedding IS NULL")
+    encoded = materialise(pending.withColumn("content_embedding", encode("content", encoder, batch_size)))
     table.replace_groups(encoded, encoded.select("doc_key"))
-    articles = table.read().drop("is_embedded")
+    articles = table.read()
     write_json_lines(articles, f"{folder}/export")
     return articles.select("file_id", "url", "title", "content_embedding")
 

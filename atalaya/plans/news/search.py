@@ -46,27 +46,28 @@ def _each(**columns: Sequence) -> Column:
     return F.inline(F.arrays_zip(*(F.lit(list(values)) for values in columns.values()))).alias(*columns)
 
 
+def _occurs(field: str, text: str) -> Column:
+    """Whether `found`, a map from field and term to positions, has all terms of `text` from one start."""
+    terms = query_terms(text)
+    if not terms:
+        raise ValueError(f"the clause {text!r} has no searchable words")
+    starts = (F.expr(f"transform(found['{field}:{term}'], at -> at - {gap})") for gap, term in terms.items())
+    return F.coalesce(F.array_size(reduce(F.array_intersect, starts)) > 0, F.lit(False))
+
+
 def boolean_search(
     index: SearchIndex, required: Clauses, optional: Clauses, excluded: Clauses, min_optional: int
 ) -> DataFrame:
     """Articles with all required clauses, enough optional ones and no excluded one, newest first.
 
-    Clauses are listed per field. One of several words is a phrase: its terms must keep their distances.
+    Clauses are listed per field. A clause of several words is a phrase, whose terms must keep their distances.
     """
-    wanted: set[str] = set()
-
-    def occurs(field: str, text: str) -> Column:
-        terms = query_terms(text)
-        if not terms:
-            raise ValueError(f"the clause {text!r} has no searchable words")
-        wanted.update(terms.values())
-        starts = (F.expr(f"transform(found['{field}:{term}'], at -> at - {gap})") for gap, term in terms.items())
-        return F.coalesce(F.array_size(reduce(F.array_intersect, starts)) > 0, F.lit(False))
-
-    must, should, must_not = (
-        [occurs(field, text) for field, texts in clauses.items() for text in texts]
+    kinds = [
+        [(field, text) for field, texts in clauses.items() for text in texts]
         for clauses in (required, optional, excluded)
-    )
+    ]
+    must, should, must_not = ([_occurs(*clause) for clause in kind] for kind in kinds)
+    wanted = {term for kind in kinds for _, text in kind for term in query_terms(text).values()}
     found = (
         index.postings_of(wanted, {*required, *optional, *excluded})
         .groupBy("file_id")

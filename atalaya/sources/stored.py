@@ -10,11 +10,11 @@ from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from atalaya.operators.keys import latest_per_key
+from atalaya.operators.keys import latest_per_key, union_all
 from atalaya.session import materialise
 from atalaya.sources.files import Location, OwnFolder
 from atalaya.sources.sinks import write_partitioned, write_table
@@ -91,7 +91,7 @@ class StoredTable:
         if not self.exists():
             self.overwrite(rows)
             return
-        touched = self._partitions_touched(rows, groups)
+        touched = self._partitions_of(rows.unionByName(self._matching(groups)))
         kept = self.read(touched).join(groups, groups.columns, "left_anti")
         self.apply(Rewrite(rows.unionByName(kept), touched))
 
@@ -123,13 +123,12 @@ class StoredTable:
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partitioning.column, F.expr(self.partitioning.expression))
 
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        names = rows.selectExpr(f"string({self.partitioning.expression})").distinct()
-        return sorted(name for (name,) in names.collect())
+    def _partition_name(self) -> Column:
+        return F.expr(self.partitioning.expression).cast("string")
 
-    def _partitions_touched(self, rows: DataFrame, groups: DataFrame) -> list[str]:
-        """Where the new rows go, and where the rows that they replace are now."""
-        return self._partitions_of(rows.unionByName(self._matching(groups)))
+    def _partitions_of(self, rows: DataFrame, *further_names: Column) -> list[str]:
+        names = rows.select(F.explode(F.array(self._partition_name(), *further_names))).dropna().distinct()
+        return sorted(name for (name,) in names.collect())
 
     def _replace_from(self, staged: str, partitions: Sequence[str], schema: StructType) -> None:
         column = self.partitioning.column
@@ -144,7 +143,7 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table with one row per key: the one with the greatest `version` ever merged into it.
 
-    The content therefore depends neither on how the rows are cut into loads nor on repeated loads.
+    The content therefore doesn't depend on how the rows are cut into loads, and a repeated load writes nothing.
     """
 
     version: Sequence[str]
@@ -157,9 +156,15 @@ class KeyedTable(StoredTable):
         incoming = latest_per_key(rows, self.keys, self.version)
         if not self.exists():
             return Rewrite(incoming, None)
-        incoming = materialise(incoming)
-        touched = self._partitions_touched(incoming, incoming.select(*self.keys))
-        return Rewrite(self._merge(self.read(touched), incoming), touched)
+        incoming, keys, version = materialise(incoming), list(self.keys), F.struct(*self.version)
+        held = self._matching(incoming.select(*keys)).select(
+            *keys, version.alias("_held_version"), self._partition_name().alias("_held_in")
+        )
+        is_newer = F.coalesce(version > F.col("_held_version"), F.lit(True))
+        newer = materialise(incoming.join(held, keys, "left").where(is_newer))
+        touched = self._partitions_of(newer, F.col("_held_in"))
+        kept = self.read(touched).join(newer, keys, "left_anti")
+        return Rewrite(newer.select(*incoming.columns).unionByName(kept), touched)
 
     def groups_after_upsert(self, rows: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
         """The groups that may gain or lose a row by merging `rows`, and all their rows afterwards."""
@@ -169,8 +174,5 @@ class KeyedTable(StoredTable):
         incoming = materialise(incoming)
         replaced = self._matching(incoming.select(*self.keys))
         groups = materialise(incoming.unionByName(replaced).select(group).dropna().distinct())
-        merged = self._merge(self.read().join(groups, group, "left_semi").unionByName(replaced), incoming)
-        return groups, merged
-
-    def _merge(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return latest_per_key(incoming.unionByName(stored), self.keys, self.version)
+        their_rows = union_all([incoming, replaced, self.read().join(groups, group, "left_semi")])
+        return groups, latest_per_key(their_rows, self.keys, self.version)

@@ -21,6 +21,7 @@ from atalaya.sources.schemas import TABLES, ddl
 Source = str | Mapping[str, str | Sequence[str]]
 
 _RAW_SUFFIX = re.compile(r"\.(csv|jsonl|json|txt)(?:\.gz|\.bz2)?/?$")
+_BETWEEN_DOCUMENTS = r"(?<=[}\]])\s*\n\s*(?=[{\[])"
 _STORY_FILE = (
     "date string, pub_date string, url string, title string, content string,"
     " document_type string, title_embedding array<float>"
@@ -64,18 +65,18 @@ def read_table(spark: SparkSession, source: Source, table: str, **narrowed: str)
             return spark.read.schema(ddl(table, **narrowed)).parquet(*paths)
         case "csv", _:
             return read_csv(spark, paths, table)
-        case "jsonl", _:
-            return spark.read.schema(ddl(table)).json(paths, mode="FAILFAST")
         case "txt", "qa_dump_lines":
             return read_numbered_lines(spark, paths)
         case "txt", "documents":
             return spark.read.text(paths).selectExpr("monotonically_increasing_id() doc_id", "value text")
-        case "json", "weather_raw":
+        case "json" | "jsonl", "weather_raw":
             return read_weather_downloads(spark, paths)
         case "json", "news_docs":
             return read_story_files(spark, paths)
         case "json", "video_channels":
             return read_channel_files(spark, paths)[0]
+        case "jsonl", _:
+            return spark.read.schema(ddl(table)).json(paths, mode="FAILFAST")
     raise ValueError(f"{table} cannot be read from {file_format} files")
 
 
@@ -125,55 +126,67 @@ def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return number_rows(lines, [], ["position"], "line_id").select("line_id", "line")
 
 
-def read_weather_downloads(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Weather downloads, each a JSON array of records whose field names may be in any case."""
-    records = spark.read.text(list(paths), wholetext=True).selectExpr(
-        "_metadata.file_modification_time AS saved_at",
-        "_metadata.file_path",
-        "posexplode(from_json(value, 'array<map<string,string>>', map('mode', 'FAILFAST'))) (position, raw)",
-    )
-    numbered = _with_arrival_id(records, ["file_path", "position"], "record_id")
-    fields = [f"raw['{name}'] AS {name}" for name in TABLES["weather_raw"] if name != "record_id"]
-    return numbered.withColumn("raw", F.transform_keys("raw", lambda name, _: F.lower(name))).selectExpr(
-        "coalesce(try_cast(raw['record_id'] AS bigint), record_id) AS record_id", *fields
-    )
-
+def _json_documents(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The `text` of every top-level JSON value, with its `file_path`, `saved_at` and `position`.
 
-def _read_json_documents(spark: SparkSession, paths: Sequence[str], columns: str) -> DataFrame:
-    """Files that hold one document each, and the `part-` files that jobs write, which hold one per line."""
+    The `part-` files that jobs write hold one per line and may be large. Other files are read whole.
+    """
 
-    def read(one_per_file: bool) -> DataFrame:
-        reader = spark.read.schema(f"{columns}, _corrupt string").option("columnNameOfCorruptRecord", "_corrupt")
+    def read(whole: bool) -> DataFrame:
         return (
-            reader.json(list(paths), multiLine=one_per_file)
-            .where(f"startswith(_metadata.file_name, 'part-') != {one_per_file}")
-            .selectExpr("*", "_metadata.file_modification_time AS saved_at", "_metadata.file_path")
+            spark.read.text(list(paths), wholetext=whole)
+            .where(f"startswith(_metadata.file_name, 'part-') != {whole}")
+            .select("_metadata", F.explode(F.split("value", _BETWEEN_DOCUMENTS)).alias("text"))
+            .selectExpr(
+                "text",
+                "_metadata.file_path",
+                "_metadata.file_modification_time AS saved_at",
+                "struct(_metadata.file_block_start, monotonically_increasing_id() AS row_no) AS position",
+            )
         )
 
     return read(True).unionByName(read(False))
 
 
+def read_weather_downloads(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Weather records saved as JSON, singly or in arrays, whose field names may be in any case."""
+    as_array = F.when(F.col("text").rlike(r"\A\s*\{"), F.expr("'[' || text || ']'")).otherwise(F.col("text"))
+    parsed = F.from_json(as_array, "array<map<string, string>>", {"mode": "FAILFAST"})
+    records = (
+        _json_documents(spark, paths)
+        .select("saved_at", "file_path", "position", F.posexplode(parsed).alias("entry_no", "raw"))
+        .withColumn("raw", F.transform_keys("raw", lambda name, _: F.lower(name)))
+    )
+    fields = [f"raw['{name}'] AS {name}" for name in TABLES["weather_raw"] if name != "record_id"]
+    return _with_arrival_id(records, "record_id", "entry_no").selectExpr(
+        "coalesce(try_cast(raw['record_id'] AS bigint), record_id) AS record_id", *fields
+    )
+
+
 def read_story_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Stories saved as JSON. Those without a url, date, title or content are skipped."""
     stories = (
-        _read_json_documents(spark, paths, _STORY_FILE)
+        _json_documents(spark, paths)
+        .select("saved_at", "file_path", "position", F.inline(F.array(F.from_json("text", _STORY_FILE))))
         .withColumn("folder", F.expr("split_part(file_path, '/', -2)"))
         .withColumn("pub_date", iso_date(F.coalesce("pub_date", "date")))
         .dropna(subset=["url", "pub_date", "title", "content"])
     )
-    return _with_arrival_id(stories, ["file_path", "url", "title", "content"], "file_id").select(*TABLES["news_docs"])
+    return _with_arrival_id(stories, "file_id").select(*TABLES["news_docs"])
 
 
 def read_channel_files(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Channels saved as nested JSON, and the `file_path` of every one that is unreadable."""
+    parsed = F.from_json("text", f"{ddl('video_channels')}, corrupt string", {"columnNameOfCorruptRecord": "corrupt"})
     folder_topic = F.expr("nullif(try_url_decode(regexp_extract(file_path, '/topic=([^/]+)/')), '')")
-    documents = _read_json_documents(spark, paths, ddl("video_channels"))
+    documents = _json_documents(spark, paths).select("file_path", F.inline(F.array(parsed)))
     files = materialise(documents.withColumn("topic", F.coalesce("topic", folder_topic)))
-    readable = F.expr("_corrupt IS NULL AND channel_id IS NOT NULL AND topic IS NOT NULL")
+    readable = F.expr("corrupt IS NULL AND channel_id IS NOT NULL AND topic IS NOT NULL")
     return files.where(readable).select(*TABLES["video_channels"]), files.where(~readable).select("file_path")
 
 
-def _with_arrival_id(rows: DataFrame, tie_breakers: Sequence[str], name: str) -> DataFrame:
+def _with_arrival_id(documents: DataFrame, name: str, *within_document: str) -> DataFrame:
     """Add a unique id that grows with `saved_at`, so later downloads also outrank those of earlier loads."""
-    numbered = number_rows(rows, [], ["saved_at", *tie_breakers], name)
-    return numbered.withColumn(name, F.expr(f"shiftleft(unix_seconds(saved_at), 31) + {name}"))
+    second = documents.withColumn("second", F.unix_seconds("saved_at"))
+    numbered = number_rows(second, ["second"], ["saved_at", "file_path", "position", *within_document], name)
+    return numbered.withColumn(name, F.expr(f"shiftleft(second, 31) + {name}"))

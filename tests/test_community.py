@@ -166,3 +166,21 @@ def test_recommendations_for_one_user(spark, site):
 def test_tags_and_weights_of_expertise_are_parameters(spark, site):
     experts = graph.top_experts_per_tag(spark, site, k=1, tags=["a"], weights=(1, 0, 0, 0))
     assert tuples(experts) == [("a", 7, 2.0, 1)]
+
+
+def test_missing_counts_can_be_reported_as_zero(spark, site):
+    shares = reports.user_answer_share(spark, site, missing_as_zero=True)
+    assert tuples(shares.where("user_id IN (5, 6)")) == [(5, 1, 0, 0), (6, 0, 0, 0)]
+
+
+def test_searches_and_their_limit_are_parameters(spark, site):
+    searches = {"listed": {"among": {"id": [1, 2, 3, 10]}}, "design": {"equals": {"tags": "<diséño>"}}}
+    found = reports.question_filter_searches(spark, site, searches=searches, limit=2)
+    assert tuples(found, "search_name", "question_id") == [("design", 7), ("listed", 1), ("listed", 3)]
+
+
+def test_the_comment_report_is_sorted_by_best_answered_then_name_and_year(spark, site, tmp_path, like_a_cluster):
+    reports.user_year_comment_report(spark, site, str(tmp_path))
+    with (tmp_path / "user_year_report.csv").open() as file:
+        order = [(-int(row["max_answers"]), row["user_name"], row["ask_year"]) for row in csv.DictReader(file)]
+    assert order == sorted(order) and order[0] == (-3, "Ana", "2024")

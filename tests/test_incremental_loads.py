@@ -1,5 +1,9 @@
 """Loads and streams give the same tables however their input is cut, ordered, repeated or interrupted."""
 
+import json
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +15,7 @@ from atalaya.jobs.sql import equivalent_sql
 from atalaya.sources.stored import KeyedTable
 from tests import awkward
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import move, trip, tuples, write_rows
+from tests.rows import move, reading, trip, tuples, write_rows
 
 SQL = equivalent_sql()
 
@@ -111,3 +115,20 @@ def test_a_late_booking_rewrites_the_snapshot_only_from_its_day(spark, source_of
     assert refresh() == untouched
     moves.append(move(4, "2024-01-09", 1, part=2))
     assert refresh() == refresh() == untouched
+
+
+def test_a_running_stream_takes_in_files_as_they_arrive(spark, tmp_path):
+    source = {"weather_raw": f"{tmp_path}/*.jsonl"}
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(streams.weather_resumable_stream, spark, source, str(tmp_path / "out"), every="1 second")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for record_id in (1, 2):
+                (tmp_path / "draft").write_text(json.dumps(reading(record_id, "2024-01-02", prec=f"{record_id},5")))
+                (tmp_path / "draft").rename(tmp_path / f"{record_id}.jsonl")
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(job.result(), "record_id", "prec") == [(2, 2.5)]

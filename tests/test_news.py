@@ -142,3 +142,15 @@ def test_tasks_that_die_while_encoding_lose_and_double_nothing(spark, sample_dat
 def test_fuzzy_search_is_whole_when_too_many_terms_are_near_for_a_filter(spark, sample_data, monkeypatch):
     monkeypatch.setattr(search, "MAX_FILTER_TERMS", 2)
     assert_same_rows(news_search.news_fuzzy_search(spark, sample_data), run_sql(SQL["news_fuzzy_search"], sample_data))
+
+
+def test_hybrid_pages_run_from_the_best_score_down(spark, sample_data, stored_index):
+    ranked = run_sql(f"FROM ({SQL['news_hybrid_search']}) ORDER BY score DESC, file_id", sample_data)
+    second = news_search.news_hybrid_search(spark, {}, index=stored_index, page=2, size=3)
+    assert tuples(second, "place", "file_id") == list(enumerate(ranked["file_id"].to_pylist(), 1))[3:6]
+
+
+def test_the_written_tfidf_matrix_has_rows_of_length_one(spark, sample_data, tmp_path):
+    news_loads.news_tfidf_top_terms(spark, sample_data, str(tmp_path))
+    squares = spark.read.parquet(str(tmp_path / "tfidf")).selectExpr("file_id", "weight * weight AS square")
+    assert {round(total, 9) for _, total in squares.groupBy("file_id").sum("square").collect()} == {1}

@@ -58,8 +58,10 @@ def test_word_count_of_text_files(spark, tmp_path):
 def test_weather_downloads_with_field_names_in_any_case(spark, tmp_path):
     save(tmp_path / "b.json", [{"FECHA": "2024-01-02", "indicativo": "1", "presMax": "1,5"}, {"fecha": "?"}])
     save(tmp_path / "a.json", [{"fecha": "2024-01-02", "Indicativo": "1", "presmax": 2.5}], seconds=60)
+    save(tmp_path / "c.json", '{"fecha": "2024-01-03"}\n{"fecha": "2024-01-04", "presmax": "3"}\n', seconds=61)
     stored = weather_clean_load(spark, {"weather_raw": f"{tmp_path}/*.json"}, str(tmp_path / "out"))
-    assert [row[1:] for row in tuples(stored, "record_id", "station", "presmax")] == [("1", 1.5), ("1", 2.5)]
+    in_download_order = [row[1:] for row in tuples(stored, "record_id", "station", "presmax")]
+    assert in_download_order == [("1", 1.5), ("1", 2.5), (None, None), (None, 3)]
     assert pq.read_table(tmp_path / "out" / "quarantine")["fecha"].to_pylist() == ["?"]
 
 
@@ -68,7 +70,8 @@ def test_story_files_load_in_the_order_they_were_saved(spark, tmp_path):
     save(tmp_path / "in" / "rss" / "1.json", story | {"document_type": "rss"})
     save(tmp_path / "in" / "html" / "1.json", story, seconds=60)
     save(tmp_path / "in" / "html" / "2.json", "{")
-    stored = news_index_load(spark, {"news_docs": f"{tmp_path}/in/*/*.json"})
+    for folders in ("html", "*"):
+        stored = news_index_load(spark, {"news_docs": f"{tmp_path}/in/{folders}/*.json"}, str(tmp_path / "out"))
     assert tuples(stored, "folder", "content", "document_type", "n_copies") == [("html", "año", None, 2)]
 
 
@@ -145,3 +148,11 @@ def test_a_sample_never_replaces_its_own_input(spark, source_of):
     source = source_of(qa_posts=awkward.POSTS)
     with pytest.raises(ValueError, match="overwrite the input"):
         posts_random_sample(spark, source, source)
+
+
+@pytest.mark.parametrize("in_use", [None, "file:/elsewhere/1"])
+def test_the_named_shared_folder_is_used(in_use):
+    chosen = [in_use]
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///scratch"})
+    assert shared_folder(session) == shared_folder(session) == "hdfs:///scratch" and len(chosen) == 2

@@ -38,10 +38,10 @@ def test_the_greatest_version_wins_even_if_its_row_moves(table):
     assert tuples(table.read()) == [(1, 2, "b"), (2, 5, "b"), (3, 1, "c")]
 
 
-def test_untouched_partitions_are_not_rewritten(table, tmp_path):
+def test_partitions_without_newer_rows_are_not_rewritten(table, tmp_path):
     load(table, (1, 1, "a"), (2, 1, "b"))
     files = sorted((tmp_path / "part=a").iterdir())
-    load(table, (2, 2, "b"))
+    load(table, (1, 1, "a"), (2, 2, "b"))
     assert sorted((tmp_path / "part=a").iterdir()) == files
     assert not list(tmp_path.glob("_staged*"))
 
@@ -92,3 +92,9 @@ def test_z_order_lets_a_filter_on_either_column_skip_files(spark, tmp_path):
     for condition in ("x = 5", "y = 125"):
         n_files = table.read().where(condition).select("_metadata.file_path").distinct().count()
         assert n_files <= table.count_files() / 2
+
+
+def test_a_table_cannot_be_opened_with_another_partitioning(spark, table):
+    load(table, (1, 1, "a"))
+    with pytest.raises(ValueError, match="partitioned by shelf"):
+        KeyedTable(spark, table.path, Partitioning.by_id_range("id"), ["id"], ["version"]).read()
