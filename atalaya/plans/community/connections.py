@@ -1,13 +1,15 @@
 """The pairs of users, at most three reciprocal hops apart, who share the most interests.
 
-One well-connected user puts nearly everybody within three hops of everybody, so the pairs are never
-all listed. Two users share at most as many interests as either has. The search therefore starts with
-the users who have the most, and widens only while someone outside could still enter the result.
+One well-connected user puts nearly everybody within three hops of everybody, so listing the pairs
+would be quadratic. But two users share at most as many interests as either has. The search therefore
+starts with a circle of the users who have the most, and widens it only while someone outside could
+still enter the result.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atalaya.functions.columns import computed_once
 from atalaya.operators.keys import union_all
 from atalaya.operators.ranking import number_rows, top_rows
 from atalaya.plans.community.graph import reciprocal_links
@@ -29,44 +31,63 @@ def closest_pairs(posts: DataFrame, k: int = 20, min_common: int = 2, first_circ
     sole_partners = links.groupBy("user_id").agg(F.expr("IF(count(*) = 1, min(partner_id), NULL) AS sole"))
     breadths = asked.groupBy("user_id").agg(F.expr("count(*) AS n_tags")).where(f"n_tags >= {min_common}")
     ranked = number_rows(breadths.join(sole_partners, "user_id"), [], [F.desc("n_tags"), "user_id"])
-    circle = first_circle
+
+    def best_of(*candidates: DataFrame) -> DataFrame:
+        order = [F.desc("n_common"), "distance", "user_a", "user_b"]
+        return materialise(top_rows(union_all(candidates).where(f"n_common >= {min_common}"), [], order, k))
+
+    circle, direct = first_circle, None
     while True:
-        members = (
-            asked.join(ranked.where(f"place <= {circle}"), "user_id")
-            .groupBy("user_id", "sole", F.expr("place - 1 AS seat"))
-            .agg(F.expr("sort_array(collect_list(tag)) AS tags"))
-        )
-        best = materialise(_best_within(materialise(members), links, k, min_common))
-        n_found, fewest_shared = best.selectExpr("count(*)", "min(n_common)").first()
-        contenders = ranked.where(f"n_tags >= {fewest_shared if n_found == k else min_common}").count()
-        if contenders <= circle:
+        routes = _routes_within(_profiles(ranked.where(f"place <= {circle}"), asked), links)
+        best = best_of(routes) if direct is None else best_of(direct, routes.where("distance > 1"))
+        last = best.where(f"place = {k}").first()
+        needed = last.n_common if last else min_common
+        # Once all direct links are known, only a longer route with more in common can displace one.
+        # That ends the search even if very many users tie.
+        if direct is not None and last and last.distance == 1:
+            needed += 1
+        contenders = ranked.where(f"n_tags >= {needed}")
+        if (n_contenders := contenders.count()) <= circle:
             return best
-        circle = min(contenders, circle * WIDENING)
+        if direct is None:
+            neighbours = links.selectExpr("user_id AS user_a", "partner_id AS user_b", "array(1) AS distances")
+            direct = best_of(_candidates(neighbours, _profiles(contenders, asked))).drop("place")
+        circle = min(n_contenders, circle * WIDENING)
 
 
-def _best_within(members: DataFrame, links: DataFrame, k: int, min_common: int) -> DataFrame:
-    """The best pairs with both ends among `members`. Routes may pass through anyone."""
-    start = members.selectExpr("seat AS start_seat", "user_id AS user_a", "tags AS tags_a", "sole AS sole_a")
-    end = members.selectExpr("user_id AS user_b", "tags AS tags_b", "sole AS sole_b")
-    set_bits = f"filter(sequence(0, {WORD_BITS - 1}), bit -> getbit(starts, bit) = 1)"
-    pairs = (
-        _arrivals(members, links)
-        .withColumnRenamed("user_id", "user_b")
-        .join(end.select("user_b"), "user_b")
-        .selectExpr("user_b", "distance", "word", f"explode({set_bits}) AS bit")
-        .groupBy("user_b", F.expr(f"word * {WORD_BITS} + bit AS start_seat"))
-        .agg(F.expr("collect_list(distance) AS distances"))
-        .join(start, "start_seat")
-        .where("user_a < user_b")
-        .join(end, "user_b")
-        .selectExpr("*", "explode(array(array_intersect(tags_a, tags_b))) AS common_tags")
-        .where(f"size(common_tags) >= {min_common}")
+def _profiles(ranked: DataFrame, asked: DataFrame) -> DataFrame:
+    """These users with their sorted `tags`, their `seat` from 0, and their `sole` partner if they have only one."""
+    users = asked.join(ranked, "user_id").groupBy("user_id", "sole", F.expr("place - 1 AS seat"))
+    return materialise(users.agg(F.expr("sort_array(collect_list(tag)) AS tags")))
+
+
+def _candidates(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row per pair and entry of its `distances`, with the interests that the two share."""
+    a, b = (profiles.selectExpr(f"user_id AS user_{x}", f"tags AS tags_{x}", f"sole AS sole_{x}") for x in "ab")
+    return (
+        pairs.where("user_a < user_b")
+        .join(a, "user_a")
+        .join(b, "user_b")
+        .select("*", computed_once(common_tags=F.array_intersect("tags_a", "tags_b")))
         .selectExpr("*", "explode(distances) AS distance")
         # No link is used three times, which is the only three-hop route between two users linked to no one else.
         .where("NOT (distance = 3 AND sole_a <=> user_b AND sole_b <=> user_a)")
         .selectExpr("user_a", "user_b", "distance", "common_tags", "size(common_tags) AS n_common")
     )
-    return top_rows(pairs, [], [F.desc("n_common"), "distance", "user_a", "user_b"], k)
+
+
+def _routes_within(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The candidates with both ends among `members`. Routes may pass through anyone."""
+    set_bits = f"filter(sequence(0, {WORD_BITS - 1}), bit -> getbit(starts, bit) = 1)"
+    pairs = (
+        _arrivals(members, links)
+        .join(members.select("user_id"), "user_id")
+        .selectExpr("user_id AS user_b", "distance", "word", f"explode({set_bits}) AS bit")
+        .groupBy("user_b", F.expr(f"word * {WORD_BITS} + bit AS seat"))
+        .agg(F.expr("collect_list(distance) AS distances"))
+        .join(members.selectExpr("seat", "user_id AS user_a"), "seat")
+    )
+    return _candidates(pairs, members)
 
 
 def _arrivals(members: DataFrame, links: DataFrame) -> DataFrame:

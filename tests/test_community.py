@@ -158,6 +158,15 @@ def test_widening_search_finds_the_same_pairs_as_listing_all(spark, source_of, n
     assert_same_rows(pairs, run_sql(SQL["connected_users_common_tags"], source))
 
 
+def test_a_hub_of_users_with_equal_interests_is_searched_without_listing_its_pairs(spark, source_of):
+    n_users = 30_000
+    posts = [question(owner, owner, "<a><b>") for owner in range(n_users)]
+    for other in range(1, n_users):
+        posts += [answer(n_users + other, 0, other), answer(2 * n_users + other, other, 0)]
+    pairs = graph.connected_users_common_tags(spark, source_of(qa_posts=posts))
+    assert tuples(pairs) == [(0, other, 1, ["a", "b"], 2, other) for other in range(1, 21)]
+
+
 def test_recommendations_for_one_user(spark, site):
     expected = run_sql(f"FROM ({SQL['tag_recommendations']}) WHERE user_id = 1", site)
     assert_same_rows(graph.tag_recommendations(spark, site, user_id=1), expected)
