@@ -19,7 +19,7 @@ from atalaya import jobs
 from atalaya.session import create_session
 from atalaya.sources.schemas import TABLES
 from atalaya.sources.sinks import write_table
-from atalaya.sources.tables import Source, locate
+from atalaya.sources.tables import Source, paths_of
 
 Job = Callable[..., DataFrame]
 
@@ -61,6 +61,7 @@ def _table_path(text: str) -> tuple[str, str]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="atalaya", description="Run one analytics job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
@@ -89,11 +90,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _source(folder: str | None, overrides: list[tuple[str, str]]) -> Source:
-    paths = {table: locate(folder, table)[0] for table in TABLES} if folder else {}
+    paths = {table: paths_of(folder, table) for table in TABLES} if folder else {}
     return paths | {table: [path for name, path in overrides if name == table] for table, _ in overrides}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show or store its result."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result")

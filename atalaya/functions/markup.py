@@ -1,7 +1,7 @@
 """Find elements in crawled XML and HTML, which is often too broken for a validating parser.
 
-Elements are located by Spark's regular expressions. All repetitions are possessive, so long pages
-cause neither backtracking nor deep recursion. Only entity decoding runs in Python.
+Elements are located by Spark's regular expressions. Their repeated groups are possessive, so long
+pages cannot overflow the matcher's stack. Only entity decoding runs in Python.
 """
 
 import html
@@ -102,7 +102,7 @@ def _decode_xml(text: str) -> str:
 
 
 def _decode_html(text: str) -> str:
-    return html.unescape(_OVERLONG_NUMBER.sub("�", text)).strip()
+    return html.unescape(_OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text)).strip()
 
 
 def _decoded(text: Column, decode: Callable[[str], str]) -> Column:

@@ -81,7 +81,7 @@ def _base_characters() -> tuple[str, str]:
 
 
 def _hangul_letters(char: Column) -> Column:
-    """Hangul syllables decompose by arithmetic instead of by table."""
+    """Hangul syllables decompose by arithmetic instead of by table (Unicode Standard, section 3.12)."""
 
     def letter(first: int, offset: Column) -> Column:
         return F.decode(F.unhex(F.hex(offset + first)), "UTF-16BE")

@@ -23,6 +23,7 @@ def _standardised(moments: Moments, scales: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def intercepts(path: np.ndarray, trained_on: Moments) -> np.ndarray:
+    """The intercept of each fit, which takes it through the means of its training rows."""
     return trained_on.means[-1] - path @ trained_on.means[:-1]
 
 

@@ -73,6 +73,7 @@ def check_lines(lines: DataFrame, kind: RecordKind) -> DataFrame:
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
+    """The invalid lines of `check_lines`, as written and with their reason."""
     return checked.where("reason IS NOT NULL").select("line_id", "reason", "line")
 
 

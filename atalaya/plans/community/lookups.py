@@ -42,6 +42,7 @@ def questions_with_names(posts: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def with_calendar_columns(posts: DataFrame) -> DataFrame:
+    """Add the year and month in which each post was created."""
     return posts.selectExpr(
         "*",
         "year(creation_date) AS ask_year",

@@ -29,6 +29,7 @@ def first_question_waits(posts: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def first_answer_times(posts: DataFrame) -> DataFrame:
+    """When each answered `question_id` got its earliest answer."""
     return replies(posts).groupBy("question_id").agg(F.expr("min(creation_date) AS first_answer_at"))
 
 

@@ -123,6 +123,7 @@ def ranked_search(
 
 
 def allowed_edits(term: str) -> int:
+    """The longer a term, the more typing errors it may hold."""
     return 0 if len(term) <= 2 else 1 if len(term) <= 5 else 2
 
 

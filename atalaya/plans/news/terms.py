@@ -32,6 +32,7 @@ def vocabulary(counts: DataFrame, min_articles: int) -> DataFrame:
 
 
 def most_frequent(counts: DataFrame, min_articles: int, k: int) -> DataFrame:
+    """The `k` terms of the `vocabulary` that occur most often."""
     return top_rows(vocabulary(counts, min_articles), [], [F.desc("n_occurrences"), "term"], k)
 
 

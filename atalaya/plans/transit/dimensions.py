@@ -48,6 +48,7 @@ def employee_history(trip_assignments: DataFrame) -> DataFrame:
 
 
 def current_employees(history: DataFrame) -> DataFrame:
+    """Each employee's last version in `employee_history`, and how many they have had."""
     return history.where("is_current").selectExpr(
         "driver_id", *EMPLOYEE_ATTRIBUTES, "valid_from AS current_since", "bigint(version_no) AS n_versions"
     )
@@ -71,6 +72,7 @@ def part_history(observations: DataFrame) -> DataFrame:
 
 
 def supplier_observations(moves: DataFrame) -> DataFrame:
+    """The movements that name their supplier."""
     return moves.select("supplier_id", "supplier_name", "moved_at", "move_id").dropna()
 
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atalaya.operators.joins import salted_join
 from atalaya.session import materialise
 
 CRITICAL_CLASS = "A"
@@ -38,13 +39,13 @@ def _revaluations(flows: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
         f"({a} IS NOT NULL AND NOT ({a} <=> lag({a}) IGNORE NULLS OVER (PARTITION BY part_id ORDER BY start)))"
         for a in attributes
     )
-    return (
+    changes = (
         flows.groupBy("part_id", "start")
         .agg(*(F.expr(f"max({a}).{a} AS {a}") for a in attributes))
         .withColumn("differs", F.expr(differs))
         .where("differs")
-        .join(flows.select(*_PLACE).distinct(), "part_id")
     )
+    return salted_join(flows.select(*_PLACE).distinct(), changes, "part_id")
 
 
 def _positions(moves: DataFrame, unit: str, attributes: tuple[str, ...], since: date | None = None) -> DataFrame:

@@ -28,6 +28,7 @@ GOALS = {
 
 
 def day_type(day: str) -> str:
+    """SQL for a day's kind: 'working' from Monday to Friday, else 'non_working'."""
     return f"IF(weekday({day}) < 5, 'working', 'non_working')"
 
 
@@ -62,10 +63,12 @@ def measured(reports: DataFrame) -> DataFrame:
 
 
 def trip_facts(reports: DataFrame) -> DataFrame:
+    """One measured row per trip."""
     return measured(latest_reports(reports)).drop("report_id")
 
 
 def daily_punctuality(facts: DataFrame) -> DataFrame:
+    """Counts of operated, timed, punctual and severely late trips per line and day."""
     return facts.groupBy("line_id", "service_date").agg(
         F.expr("count(*) AS n_trips"),
         F.expr("count_if(operated) AS n_operated"),

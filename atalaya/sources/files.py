@@ -8,6 +8,7 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 COPY_BUFFER_BYTES = 1 << 20
+_HIDDEN = ("_", ".")
 
 
 class Location:
@@ -44,7 +45,16 @@ class Location:
     def data_files(self) -> list[str]:
         """The folder's entries in name order, without markers and hidden files."""
         paths = (status.getPath().toString() for status in self._fs.listStatus(self._path))
-        return sorted(path for path in paths if not path.rpartition("/")[2].startswith(("_", ".")))
+        return sorted(path for path in paths if not path.rpartition("/")[2].startswith(_HIDDEN))
+
+    def first_data_file(self) -> str | None:
+        """The name of one data file directly in the folder, found without listing them all."""
+        if self.is_folder():
+            files = self._fs.listFiles(self._path, False)
+            while files.hasNext():
+                if not (name := files.next().getPath().getName()).startswith(_HIDDEN):
+                    return name
+        return None
 
     def read_json(self) -> dict | None:
         """The content of a small JSON file, or None if there is no such file."""

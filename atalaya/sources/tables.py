@@ -1,8 +1,8 @@
 """Read input tables from Parquet or from the raw formats in which they are exported.
 
 A job's `source` is either a folder that holds `<table>.parquet` for each table, or a mapping from
-table names to one or several paths. A path's suffix tells its format; for a folder of raw files use
-a pattern such as `crawl/*/*.json`.
+table names to one or several paths. Each is a file, a folder or a pattern such as `crawl/*/*.json`.
+Its suffix, or else that of the files in it, tells its format.
 """
 
 import re
@@ -20,7 +20,7 @@ from atalaya.sources.schemas import TABLES, ddl
 
 Source = str | Mapping[str, str | Sequence[str]]
 
-_RAW_SUFFIX = re.compile(r"\.(csv|jsonl|json|txt)(?:\.gz|\.bz2)?/?$")
+_SUFFIX = re.compile(r"\.(parquet|csv|jsonl|json|txt)(?:\.gz|\.bz2)?/?$")
 _BETWEEN_DOCUMENTS = r"(?<=[}\]])\s*\n\s*(?=[{\[])"
 _STORY_FILE = (
     "date string, pub_date string, url string, title string, content string,"
@@ -28,15 +28,25 @@ _STORY_FILE = (
 )
 
 
-def locate(source: Source, table: str) -> tuple[list[str], str]:
-    """The table's paths and their common format."""
+def paths_of(source: Source, table: str) -> list[str]:
+    """Where the source keeps a table."""
     if not isinstance(source, Mapping):
-        return [f"{source}/{table}.parquet"], "parquet"
+        return [f"{source}/{table}.parquet"]
     if not source.get(table):
         raise ValueError(f"no path given for table {table}")
     given = source[table]
-    paths = [str(path) for path in given] if isinstance(given, list | tuple) else [str(given)]
-    formats = {found[1] if (found := _RAW_SUFFIX.search(path)) else "parquet" for path in paths}
+    return [str(path) for path in given] if isinstance(given, list | tuple) else [str(given)]
+
+
+def locate(spark: SparkSession, source: Source, table: str) -> tuple[list[str], str]:
+    """The table's paths and their common format."""
+
+    def format_of(path: str) -> str:
+        found = _SUFFIX.search(path) or _SUFFIX.search(Location(spark, path).first_data_file() or "")
+        return found[1] if found else "parquet"
+
+    paths = paths_of(source, table)
+    formats = set(map(format_of, paths))
     if len(formats) > 1:
         raise ValueError(f"the paths of {table} mix formats: {', '.join(sorted(formats))}")
     return paths, formats.pop()
@@ -45,7 +55,7 @@ def locate(source: Source, table: str) -> tuple[list[str], str]:
 def require_apart(spark: SparkSession, target: str, source: Source, table: str) -> None:
     """Refuse a target folder that holds the table's input files, which writing would replace."""
     folder = f"{Location(spark, target).uri}/"
-    for path in locate(source, table)[0]:
+    for path in paths_of(source, table):
         if f"{Location(spark, path).uri}/".startswith(folder):
             raise ValueError(f"writing to {target} would overwrite the input {path}")
 
@@ -57,7 +67,7 @@ def read_table(spark: SparkSession, source: Source, table: str, **narrowed: str)
     give that column a `narrowed` type.
     """
     prepare(spark)
-    paths, file_format = locate(source, table)
+    paths, file_format = locate(spark, source, table)
     match file_format, table:
         case "parquet", _ if len(paths) == 1 and (compacted := CompactedTable(spark, paths[0])).exists():
             return compacted.read()
@@ -84,7 +94,7 @@ def stream_table(
     spark: SparkSession, source: Source, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table's Parquet or JSON-lines files as they arrive in one folder."""
-    paths, file_format = locate(source, table)
+    paths, file_format = locate(spark, source, table)
     if len(paths) != 1 or file_format not in ("parquet", "jsonl"):
         raise ValueError(f"a stream of {table} needs one path of Parquet or JSON-lines files")
     reader = prepare(spark).readStream.schema(ddl(table))

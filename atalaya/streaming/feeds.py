@@ -21,10 +21,12 @@ DAILY_MEASURES = ("tmed", "prec", "tmin", "tmax")
 
 
 def merge_weather(raw: DataFrame, days: KeyedTable) -> DataStreamWriter:
+    """Clean arriving records and merge them into the table of days."""
     return for_each_batch(weather.clean_records(raw, DAILY_MEASURES, hours=()), days.upsert)
 
 
 def merge_articles(fetches: DataFrame, articles: KeyedTable) -> DataStreamWriter:
+    """Extract the documents of arriving responses and merge them into the table of articles."""
     return for_each_batch(fetches, lambda batch: articles.upsert(with_doc_key(all_documents(batch))))
 
 

@@ -70,8 +70,8 @@ def test_story_files_load_in_the_order_they_were_saved(spark, tmp_path):
     save(tmp_path / "in" / "rss" / "1.json", story | {"document_type": "rss"})
     save(tmp_path / "in" / "html" / "1.json", story, seconds=60)
     save(tmp_path / "in" / "html" / "2.json", "{")
-    for folders in ("html", "*"):
-        stored = news_index_load(spark, {"news_docs": f"{tmp_path}/in/{folders}/*.json"}, str(tmp_path / "out"))
+    for paths in (f"{tmp_path}/in/html/*.json", [tmp_path / "in" / "html", tmp_path / "in" / "rss"]):
+        stored = news_index_load(spark, {"news_docs": paths}, str(tmp_path / "out"))
     assert tuples(stored, "folder", "content", "document_type", "n_copies") == [("html", "año", None, 2)]
 
 

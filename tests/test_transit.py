@@ -43,6 +43,16 @@ def test_rework_equals_a_comparison_of_all_repairs(spark, source_of):
     assert_same_rows(workshops.repair_indicators(spark, source), run_sql(equivalent_sql()["repair_indicators"], source))
 
 
+def test_a_component_held_in_very_many_workshops_is_revalued_in_all(spark, source_of):
+    moves = [
+        move(number, f"2024-{number % 12 + 1:02}-15", workshop=number % 450, cost=f"{number % 7}.50", abc_class="A")
+        for number in range(1000)
+    ]
+    source = source_of(stock_moves=moves)
+    expected = run_sql(equivalent_sql()["inventory_monthly_indicators"], source)
+    assert_same_rows(workshops.inventory_monthly_indicators(spark, source), expected)
+
+
 def test_delays_can_be_narrowed_to_hours_and_kinds_of_day(spark, source_of):
     times = {"2024-01-01T08:00": 4, "2024-01-01T09:00": 20, "2024-01-06T08:00": 30}
     source = source_of(bus_trips=[trip(late, late, when, late) for when, late in times.items()])
