@@ -10,13 +10,15 @@ import json
 import pkgutil
 import types
 import typing
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from atalaya import jobs
 from atalaya.session import create_session
+from atalaya.sources.csv_exports import CsvExport
 from atalaya.sources.schemas import TABLES
 from atalaya.sources.sinks import write_table
 from atalaya.sources.tables import Source, paths_of
@@ -24,9 +26,8 @@ from atalaya.sources.tables import Source, paths_of
 Job = Callable[..., DataFrame]
 
 
-def all_jobs() -> dict[str, Job]:
-    """The public functions of `atalaya.jobs` that take a session and a source, by name."""
-    modules = (importlib.import_module(info.name) for info in pkgutil.iter_modules(jobs.__path__, "atalaya.jobs."))
+def jobs_in(*modules: types.ModuleType) -> dict[str, Job]:
+    """The modules' public functions that take a session and a source, by name."""
     return {
         name: function
         for module in modules
@@ -38,6 +39,12 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
+def all_jobs() -> dict[str, Job]:
+    """The jobs of `atalaya.jobs`."""
+    names = (info.name for info in pkgutil.iter_modules(jobs.__path__, "atalaya.jobs."))
+    return jobs_in(*map(importlib.import_module, names))
+
+
 def _reader(annotation) -> tuple[Callable[[str], object], str]:
     """How to read an option of that type, and how to show it in the help."""
     origin, arguments = typing.get_origin(annotation) or annotation, typing.get_args(annotation)
@@ -53,35 +60,39 @@ def _reader(annotation) -> tuple[Callable[[str], object], str]:
     return special.get(origin, (origin, origin.__name__.upper()))
 
 
-def _table_path(text: str) -> tuple[str, str]:
+def _table_path(tables: Collection[str], text: str) -> tuple[str, str]:
     table, _, path = text.partition("=")
-    if table not in TABLES or not path:
-        raise argparse.ArgumentTypeError(f"expected TABLE=PATH with one of: {', '.join(TABLES)}")
+    if table not in tables or not path:
+        raise argparse.ArgumentTypeError(f"expected TABLE=PATH with one of: {', '.join(tables)}")
     return table, path
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(offered: Mapping[str, Job] | None = None, tables: Collection[str] = TABLES) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, by default for all of `atalaya.jobs`."""
     parser = argparse.ArgumentParser(prog="atalaya", description="Run one analytics job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (offered or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("--source", metavar="FOLDER", help="folder with a <table>.parquet for each input")
         command.add_argument(
             "--table",
-            type=_table_path,
+            type=partial(_table_path, tables),
             action="append",
             default=[],
             metavar="TABLE=PATH",
             help="another path for one input; may be repeated",
         )
         command.add_argument("--result", metavar="FOLDER", help="store the result as Parquet instead of showing it")
+        csv = command.add_argument_group("CSV inputs")
+        csv.add_argument("--csv-strict", action="store_true", help="fail on a bad record instead of setting it aside")
+        csv.add_argument("--csv-multi-line", action="store_true", help="let quoted fields span lines")
+        csv.add_argument("--csv-quarantine", metavar="FOLDER", help="where bad records are set aside")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag = f"--{parameter.name.replace('_', '-')}"
             if parameter.annotation is bool:
-                command.add_argument(flag, action="store_true")
+                command.add_argument(flag, action=argparse.BooleanOptionalAction, default=argparse.SUPPRESS)
             else:
                 read, shape = _reader(parameter.annotation)
                 default = None if parameter.default is None else f"default: {parameter.default}"
@@ -89,17 +100,23 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _source(folder: str | None, overrides: list[tuple[str, str]]) -> Source:
-    paths = {table: paths_of(folder, table) for table in TABLES} if folder else {}
-    return paths | {table: [path for name, path in overrides if name == table] for table, _ in overrides}
+def _source(folder: str | None, overrides: list[tuple[str, str]], tables: Collection[str], **csv) -> Source:
+    source = {table: paths_of(folder, table) for table in tables} if folder else {}
+    for table, _ in overrides:
+        paths = [path for name, path in overrides if name == table]
+        source[table] = CsvExport(paths, **csv) if any(csv.values()) else paths
+    return source
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None, tables: Collection[str] = TABLES
+) -> None:
     """Run the job that the arguments name, and show or store its result."""
-    parser = build_parser()
+    parser = build_parser(offered, tables)
     options = vars(parser.parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result")
-    source = _source(options.pop("source"), options.pop("table"))
+    csv = {name: options.pop(f"csv_{name}") for name in ("strict", "multi_line", "quarantine")}
+    source = _source(options.pop("source"), options.pop("table"), tables, **csv)
     if not source:
         parser.error("give --source or --table")
     result = job(create_session(), source, **options)

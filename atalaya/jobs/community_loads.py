@@ -12,7 +12,7 @@ from atalaya.plans.community.posts import answers, questions
 from atalaya.session import materialise, output_folder, run_together
 from atalaya.sources.compaction import CompactedTable
 from atalaya.sources.sinks import write_report, write_tab_separated, write_table
-from atalaya.sources.stored import Partitioning, StoredTable
+from atalaya.sources.stored import KeyedTable, Partitioning
 from atalaya.sources.tables import Source, read_table, require_apart
 
 CORE_TABLES = ("qa_posts", "qa_users", "qa_comments", "qa_votes")
@@ -55,17 +55,21 @@ def user_profile_upsert(spark: SparkSession, source: Source, output: str | None
     """Merge exported user records into the stored users, updating known ids and adding new ones.
 
     The table `users` starts from the snapshot, plus a stub for each unknown post owner. A record
-    replaces all of a user's values, nulls included. Invalid lines go to `quarantine`.
+    replaces all of a user's values, nulls included, unless a later one is stored already: one with a
+    greater `line_id`, or for text files one from a newer file. Invalid lines go to `quarantine`.
     """
     folder = output_folder(spark, output)
-    table = StoredTable(spark, f"{folder}/users", Partitioning.by_id_range("id"), ["id"])
+    table = KeyedTable(spark, f"{folder}/users", Partitioning.by_id_range("id"), ["id"], ["saved_at", "line_id"])
+    no_version = {"line_id": F.expr("bigint(NULL)"), "saved_at": F.expr("timestamp(NULL)")}
     if not table.exists():
         posts, users = (read_table(spark, source, name) for name in ("qa_posts", "qa_users"))
-        table.overwrite(graph.all_users(posts, users))
-    checked = materialise(dump.check_lines(read_table(spark, source, "qa_dump_lines"), dump.USER))
+        table.overwrite(graph.all_users(posts, users).withColumns(no_version))
+    lines = read_table(spark, source, "qa_dump_lines")
+    if "saved_at" not in lines.columns:
+        lines = lines.withColumn("saved_at", no_version["saved_at"])
+    checked = materialise(dump.check_lines(lines, dump.USER, "saved_at"))
     write_table(dump.rejected_lines(checked), f"{folder}/quarantine")
-    updates = materialise(graph.label_user_updates(dump.newest_records(checked).drop("line_id"), table.read()))
-    table.replace_groups(updates, updates.select("id"))
+    table.upsert(graph.label_user_updates(dump.newest_records(checked, table.version), table.read()))
     return table.read().selectExpr(
         "id AS user_id", "display_name", "reputation", "location", "creation_date", "origin"
     )
@@ -105,7 +109,8 @@ def posts_table_compaction(
     """Store the posts, then compact and cluster them by type and owner so that filters read less.
 
     The table stays readable during the rewrite. SQL finds it as `table_name`, and other jobs take
-    its folder as their `qa_posts`. The file counts before and after go to `compaction.json`.
+    its folder as their `qa_posts`. The small files are removed. `compaction.json` gives the file counts
+    before and after, and lists the versions of earlier runs, which readers may still be using.
     """
     folder = output_folder(spark, output)
     table = CompactedTable(spark, f"{folder}/{table_name}")
@@ -113,7 +118,8 @@ def posts_table_compaction(
     table.load(read_table(spark, source, "qa_posts"))
     files_before = table.count_files()
     table.compact(["post_type_id", "owner_user_id"], unique="id", z_order=z_order)
-    write_report(spark, f"{folder}/compaction.json", files_before=files_before, files_after=table.count_files())
+    counts = {"files_before": files_before, "files_after": table.count_files()}
+    write_report(spark, f"{folder}/compaction.json", **counts, superseded=table.superseded())
     posts = table.read()
     posts.createOrReplaceTempView(table_name)
     return posts.select(*"id post_type_id owner_user_id parent_id creation_date score tags body".split())

@@ -1,4 +1,8 @@
-"""Counts, rankings and waiting times of the question-and-answer site."""
+"""Counts, rankings and waiting times of the question-and-answer site.
+
+Reports that are one file by default have a single writer in their last step. Turn `one_file` off to
+have all tasks write a folder of parts under the same name.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,14 +12,9 @@ from pyspark.sql import functions as F
 from atalaya.plans.community import facts, lookups, participation, posts, reports, waits
 from atalaya.plans.community import tags as tag_plans
 from atalaya.session import materialise, output_folder, prepare, run_together
-from atalaya.sources.sinks import (
-    write_report,
-    write_single_csv,
-    write_single_parquet,
-    write_tab_separated,
-    write_table,
-)
-from atalaya.sources.tables import Source, read_table
+from atalaya.sources.files import Location
+from atalaya.sources.sinks import write_csv_report, write_gzip_parquet, write_report, write_tab_separated, write_table
+from atalaya.sources.tables import Source, read_table, require_apart
 
 ANSWERS_FILE, QUESTIONS_FILE = "answers.parquet", "questions.parquet"
 
@@ -98,9 +97,13 @@ def user_tag_counts(spark: SparkSession, source: Source, output: str | None = No
 
 
 def tag_user_lists(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """List for each tag its number of questions and all who asked them. Writes the table `tag_users`."""
-    lists = tag_plans.user_lists(tag_plans.user_list_segments(read_table(spark, source, "qa_posts")))
-    return write_table(lists, f"{output_folder(spark, output)}/tag_users")
+    """List for each tag its number of questions and all who asked them.
+
+    The table `tag_users` stores the lists in segments of bounded length. They are joined up only in
+    the returned rows, so a filter on the result spares that work for all other tags.
+    """
+    segments = tag_plans.user_list_segments(read_table(spark, source, "qa_posts"))
+    return tag_plans.user_lists(write_table(segments, f"{output_folder(spark, output)}/tag_users", ["tag", "segment"]))
 
 
 def tag_user_segments(
@@ -121,6 +124,7 @@ def question_summary_tables(
     *,
     answers_path: str | None = None,
     questions_path: str | None = None,
+    one_file: bool = True,
 ) -> DataFrame:
     """Derive the base tables of the yearly reports: answers and score, and owner and year, per question.
 
@@ -129,46 +133,54 @@ def question_summary_tables(
     folder = output_folder(spark, output)
     answers_path = answers_path or f"{folder}/{ANSWERS_FILE}"
     questions_path = questions_path or f"{folder}/{QUESTIONS_FILE}"
-    if answers_path == questions_path:
+    if Location(spark, answers_path).uri == Location(spark, questions_path).uri:
         raise ValueError("the answers table and the questions table need different paths")
+    for path in (answers_path, questions_path):
+        require_apart(spark, path, source, "qa_posts")
     summaries = materialise(posts.question_summaries(read_table(spark, source, "qa_posts")))
+    totals = summaries.select("question_id", "n_answers", "score_total")
+    owners = summaries.select("question_id", "owner_user_id", "ask_year")
     run_together(
         spark,
-        lambda: write_single_parquet(summaries.select("question_id", "n_answers", "score_total"), answers_path),
-        lambda: write_single_parquet(summaries.select("question_id", "owner_user_id", "ask_year"), questions_path),
+        lambda: write_gzip_parquet(totals, answers_path, one_file),
+        lambda: write_gzip_parquet(owners, questions_path, one_file),
     )
     return summaries
 
 
 def _summary_tables(spark: SparkSession, source: Source, folder: str | None) -> tuple[DataFrame, DataFrame]:
-    """Read the questions and answers tables of `question_summary_tables`, running it if need be."""
+    """Read the questions and answers tables of `question_summary_tables`, writing them in parts if need be."""
     if folder is None:
         folder = output_folder(spark, None)
-        question_summary_tables(spark, source, folder)
+        question_summary_tables(spark, source, folder, one_file=False)
     owners = spark.read.schema("question_id bigint, owner_user_id bigint, ask_year string")
     totals = spark.read.schema("question_id bigint, n_answers bigint, score_total bigint")
     return owners.parquet(f"{folder}/{QUESTIONS_FILE}"), totals.parquet(f"{folder}/{ANSWERS_FILE}")
 
 
-def user_year_question_stats(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def user_year_question_stats(
+    spark: SparkSession, source: Source, output: str | None = None, *, one_file: bool = True
+) -> DataFrame:
     """Report questions, answers and comments per user name and year, by the site's stored counters.
 
     Writes `user_year_stats.csv`.
     """
     stats = materialise(reports.stored_counters_by_name(*_posts_and_users(spark, source)))
-    write_single_csv(stats, f"{output_folder(spark, output)}/user_year_stats.csv")
+    write_csv_report(stats, f"{output_folder(spark, output)}/user_year_stats.csv", one_file=one_file)
     return stats
 
 
-def user_year_comment_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def user_year_comment_report(
+    spark: SparkSession, source: Source, output: str | None = None, *, one_file: bool = True
+) -> DataFrame:
     """Report per user and year the answers and comments that their questions really received.
 
-    Writes `user_year_report.csv`, the best-answered first.
+    Writes `user_year_report.csv`, the best-answered first. Any unreadable record fails the job.
     """
-    comments = read_table(spark, source, "qa_comments")
-    report = materialise(reports.real_counts_by_user(*_posts_and_users(spark, source), comments))
-    in_order = report.orderBy(F.desc("max_answers"), "user_name", "ask_year", "user_id")
-    write_single_csv(in_order, f"{output_folder(spark, output)}/user_year_report.csv")
+    inputs = (read_table(spark, source, table, strict=True) for table in ("qa_posts", "qa_users", "qa_comments"))
+    report = materialise(reports.real_counts_by_user(*inputs))
+    order = [F.desc("max_answers"), "user_name", "ask_year", "user_id"]
+    write_csv_report(report, f"{output_folder(spark, output)}/user_year_report.csv", order, one_file)
     return report
 
 
@@ -179,15 +191,17 @@ def tag_year_question_ranking(
     *,
     tags: Sequence[str] = tag_plans.STUDIED_TAGS,
     summaries: str | None = None,
+    one_file: bool = True,
 ) -> DataFrame:
     """Rank the questions of the chosen tags within each year by their number of answers.
 
     `summaries` is the output folder of `question_summary_tables`. Writes `tag_year_ranking.csv`.
     """
     owners, totals = _summary_tables(spark, source, summaries)
-    ranking = reports.rank_questions_by_tag_year(read_table(spark, source, "qa_posts"), owners, totals, tags)
-    ranking = materialise(ranking.orderBy("tag", "ask_year", "place"))
-    write_single_csv(ranking, f"{output_folder(spark, output)}/tag_year_ranking.csv")
+    all_posts = read_table(spark, source, "qa_posts")
+    ranking = materialise(reports.rank_questions_by_tag_year(all_posts, owners, totals, tags))
+    path = f"{output_folder(spark, output)}/tag_year_ranking.csv"
+    write_csv_report(ranking, path, ["tag", "ask_year", "place"], one_file)
     return ranking
 
 
@@ -198,6 +212,7 @@ def user_tag_yearly_change(
     *,
     min_questions: int = 0,
     summaries: str | None = None,
+    one_file: bool = True,
 ) -> DataFrame:
     """Show questions per user name, tag and year, and the change from the previous active year.
 
@@ -205,9 +220,9 @@ def user_tag_yearly_change(
     """
     owners, _ = _summary_tables(spark, source, summaries)
     all_posts, users = _posts_and_users(spark, source)
-    changes = reports.yearly_change_by_name_and_tag(all_posts, owners, users, min_questions)
-    changes = materialise(changes.orderBy("user_name", "tag", "ask_year"))
-    write_single_csv(changes, f"{output_folder(spark, output)}/user_tag_changes.csv")
+    changes = materialise(reports.yearly_change_by_name_and_tag(all_posts, owners, users, min_questions))
+    path = f"{output_folder(spark, output)}/user_tag_changes.csv"
+    write_csv_report(changes, path, ["user_name", "tag", "ask_year"], one_file)
     return changes
 
 

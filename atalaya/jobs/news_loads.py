@@ -10,8 +10,8 @@ from atalaya.plans.news.articles import current_articles, with_doc_key
 from atalaya.plans.news.index import LiveIndex
 from atalaya.session import materialise, output_folder, run_together, spread
 from atalaya.sources.sinks import write_json_lines, write_report, write_tab_separated, write_table
-from atalaya.sources.stored import KeyedTable, Partitioning, StoredTable
-from atalaya.sources.tables import Source, read_table
+from atalaya.sources.stored import KeyedTable, Partitioning
+from atalaya.sources.tables import Source, read_stories, read_table
 
 
 def _save_stories(documents: DataFrame, output: str | None, spider: str) -> DataFrame:
@@ -51,7 +51,7 @@ def html_article_extract(
 def _merge_articles(stories: DataFrame, folder: str) -> KeyedTable:
     """Merge stories into the table `articles`. A new or newer story has no content vector yet."""
     by_month = Partitioning.by_time("pub_date", "month")
-    table = KeyedTable(stories.sparkSession, f"{folder}/articles", by_month, keys=["doc_key"], version=["file_id"])
+    table = KeyedTable(stories.sparkSession, f"{folder}/articles", by_month, keys=["doc_key"], version=["origin"])
     table.upsert(with_doc_key(stories).withColumn("content_embedding", F.lit(None).cast("array<double>")))
     return table
 
@@ -60,18 +60,27 @@ def news_index_load(spark: SparkSession, source: Source, output: str | None = No
     """Merge saved stories into one article table with a stable key per URL, and export it.
 
     Writes `articles`; `loaded_files`, which remembers every file so that none is counted twice;
-    `export` as JSON lines; and the counts in `load.json`.
+    `export` as JSON lines; `skipped_files` with those that hold no whole story; and the counts in
+    `load.json`, where each document of a file with several counts as a file.
     """
     folder = output_folder(spark, output)
-    stories = read_table(spark, source, "news_docs")
-    files = with_doc_key(stories).select("doc_key", "file_id")
-    ledger = StoredTable(spark, f"{folder}/loaded_files", Partitioning.by_id_range("file_id"), ["doc_key"])
-    table, _, n_files = run_together(
-        spark, lambda: _merge_articles(stories, folder), lambda: ledger.replace_groups(files, files), stories.count
+    stories, skipped = read_stories(spark, source)
+    arrival = "coalesce(unix_seconds(origin.saved_at), origin.place) AS arrival"
+    files = with_doc_key(stories).selectExpr(arrival, "origin", "doc_key")
+    by_arrival = Partitioning.by_id_range("arrival")
+    ledger = KeyedTable(spark, f"{folder}/loaded_files", by_arrival, ["arrival", "origin"], ["doc_key"])
+    table, n_stories, n_skipped, *_ = run_together(
+        spark,
+        lambda: _merge_articles(stories, folder),
+        stories.count,
+        skipped.count,
+        lambda: ledger.upsert(files),
+        lambda: write_json_lines(skipped, f"{folder}/skipped_files"),
     )
-    articles = table.read()
+    articles = table.read().drop("origin")
     _, n_articles = run_together(spark, lambda: write_json_lines(articles, f"{folder}/export"), articles.count)
-    write_report(spark, f"{folder}/load.json", n_files_read=n_files, n_articles_stored=n_articles)
+    counts = {"n_files_read": n_stories + n_skipped, "n_files_skipped": n_skipped, "n_articles_stored": n_articles}
+    write_report(spark, f"{folder}/load.json", **counts)
     copies = ledger.read().groupBy("doc_key").agg(F.expr("count(*) AS n_copies"))
     return articles.join(copies, "doc_key").select(
         *"doc_key url file_id folder pub_date title content document_type n_copies".split()
@@ -93,11 +102,11 @@ def news_embedding_backfill(
     unless `encode_all` is set, as after a change of model. Updates `articles` and writes `export`.
     """
     folder = output_folder(spark, output)
-    table = _merge_articles(read_table(spark, source, "news_docs"), folder)
+    table = _merge_articles(read_stories(spark, source)[0], folder)
     pending = table.read() if encode_all else table.read().where("content_embedding IS NULL")
     encoded = materialise(pending.withColumn("content_embedding", encode("content", encoder, batch_size)))
     table.replace_groups(encoded, encoded.select("doc_key"))
-    articles = table.read()
+    articles = table.read().drop("origin")
     write_json_lines(articles, f"{folder}/export")
     return articles.select("file_id", "url", "title", "content_embedding")
 

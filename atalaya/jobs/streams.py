@@ -4,13 +4,14 @@ Each processes what has arrived since its last run in `output`, and returns the
 `every`, such as '1 minute', it keeps running instead. `files_per_batch` bounds a micro-batch. The
 results depend neither on batch sizes nor on the order of arrival nor on restarts.
 
-A batch rewrites the table folders that it touches; for a large feed set `folder_per` to 'day'.
+A batch rewrites only the table folders that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from atalaya.jobs.transit_trips import trip_fact_table
 from atalaya.session import output_folder, session_settings
+from atalaya.sources.sinks import MANY_SMALL_FOLDERS
 from atalaya.sources.stored import KeyedTable, Partitioning, StoredTable
 from atalaya.sources.tables import Source, stream_table
 from atalaya.streaming import feeds
@@ -60,12 +61,15 @@ def news_crawl_index_stream(
     *,
     files_per_batch: int | None = None,
     every: str | None = None,
-    folder_per: str = "month",
+    n_buckets: int = 64,
 ) -> DataFrame:
-    """Extract all crawlers' responses as they arrive into `crawled_articles`, the latest version of each URL."""
+    """Extract all crawlers' responses as they arrive into `crawled_articles`, the latest version of each URL.
+
+    A batch reads and rewrites only the buckets of its URLs, so a large table should have many.
+    """
     folder = output_folder(spark, output)
     path, version = f"{folder}/crawled_articles", ["fetch_id", "part_no"]
-    articles = KeyedTable(spark, path, Partitioning.by_time("pub_date", folder_per), ["doc_key"], version)
+    articles = KeyedTable(spark, path, Partitioning.by_hash("doc_key", n_buckets), ["doc_key"], version)
     fetches = stream_table(spark, source, "news_fetches", files_per_batch)
     with Streams(folder, every) as streams:
         streams.start("crawled_articles", feeds.merge_articles(fetches, articles))
@@ -79,13 +83,14 @@ def trips_punctuality_stream(
     *,
     files_per_batch: int | None = None,
     every: str | None = None,
-    folder_per: str = "month",
+    folder_per: str = "day",
 ) -> DataFrame:
     """Keep `trip_facts` and each line's `daily_punctuality` up to date from the live feed of reports."""
     folder = output_folder(spark, output)
     facts = trip_fact_table(spark, folder, folder_per)
-    daily = StoredTable(spark, f"{folder}/daily_punctuality", facts.partitioning, ["line_id", "service_date"])
+    by_month = Partitioning.by_time("service_date", "month")
+    daily = StoredTable(spark, f"{folder}/daily_punctuality", by_month, ["line_id", "service_date"])
     reports = stream_table(spark, source, "bus_trips", files_per_batch)
-    with Streams(folder, every) as streams:
+    with Streams(folder, every) as streams, session_settings(spark, MANY_SMALL_FOLDERS):
         streams.start("trip_facts", feeds.merge_trips(reports, facts, daily))
     return daily.read()

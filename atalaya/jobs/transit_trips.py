@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atalaya.plans.transit import dimensions, trips
-from atalaya.session import materialise, output_folder, run_together
-from atalaya.sources.sinks import write_partitioned, write_single_csv, write_table
+from atalaya.session import materialise, output_folder, run_together, session_settings
+from atalaya.sources.sinks import MANY_SMALL_FOLDERS, write_csv_report, write_partitioned, write_table
 from atalaya.sources.stored import KeyedTable, Partitioning, StoredTable
 from atalaya.sources.tables import Source, read_table
 
@@ -23,16 +23,17 @@ def _facts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def trips_fact_load(
-    spark: SparkSession, source: Source, output: str | None = None, *, folder_per: str = "month"
+    spark: SparkSession, source: Source, output: str | None = None, *, folder_per: str = "day"
 ) -> DataFrame:
     """Merge a feed of repeated and corrected reports into `trip_facts`, one row per trip.
 
-    A load rewrites the folders that it touches, so a large feed should have one per 'day'. Also
+    A load rewrites the folders that it touches, of which there is one per 'day', 'month' or 'year'. Also
     writes the dimensions `calendar` and `time_of_day`.
     """
     folder = output_folder(spark, output)
     table = trip_fact_table(spark, folder, folder_per)
-    table.upsert(trips.measured(read_table(spark, source, "bus_trips")))
+    with session_settings(spark, MANY_SMALL_FOLDERS):
+        table.upsert(trips.measured(read_table(spark, source, "bus_trips")))
     facts = table.read().drop("report_id")
     run_together(
         spark,
@@ -81,8 +82,8 @@ def line_yearly_comparison(spark: SparkSession, source: Source) -> DataFrame:
 
 def slot_incident_table(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Give each hour's percentages of punctual, late, operated and saturated trips. Writes `slots.csv`."""
-    table = materialise(trips.slot_answers(_facts(spark, source)).orderBy("slot", "answer"))
-    write_single_csv(table, f"{output_folder(spark, output)}/slots.csv")
+    table = materialise(trips.slot_answers(_facts(spark, source)))
+    write_csv_report(table, f"{output_folder(spark, output)}/slots.csv", ["slot", "answer"])
     return table
 
 
@@ -117,8 +118,8 @@ def driver_dimension_scd4(spark: SparkSession, source: Source, output: str | Non
 
 
 def vehicle_dimension_scd2(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Build the dimension `vehicles`, with a new row for each change of a vehicle's capacity."""
-    history = dimensions.vehicle_history(trips.latest_reports(read_table(spark, source, "bus_trips")))
+    """Build the dimension `vehicles` from the register, with a row for each change of depot, status or capacity."""
+    history = dimensions.vehicle_history(read_table(spark, source, "vehicle_register"))
     return write_table(history, f"{output_folder(spark, output)}/vehicles")
 
 

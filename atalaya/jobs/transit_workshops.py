@@ -4,12 +4,13 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from atalaya.plans.transit import dimensions, inventory, repairs, shifts
+from atalaya.plans.transit import dimensions, inventory, repairs, roster, shifts
+from atalaya.plans.transit.roster import RosterRules
 from atalaya.plans.transit.shifts import LabourRules
 from atalaya.plans.transit.trips import latest_reports
 from atalaya.session import materialise, output_folder, run_together, session_settings
 from atalaya.sources.files import Location
-from atalaya.sources.sinks import write_partitioned
+from atalaya.sources.sinks import MANY_SMALL_FOLDERS, write_partitioned
 from atalaya.sources.stored import KeyedTable, Partitioning, StoredTable
 from atalaya.sources.tables import Source, read_table
 
@@ -33,8 +34,7 @@ def inventory_daily_snapshot(
     moves = read_table(spark, source, "stock_moves")
     progress = None if rebuild else note.read_json()
     snapshot = inventory.daily_snapshot(moves, _first_stale_day(moves, progress) if progress else None)
-    # Opening hundreds of files is worth all cores even when there is little to put in them.
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+    with session_settings(spark, MANY_SMALL_FOLDERS):
         write_partitioned(snapshot, path, "snapshot_date", keep_others=bool(progress))
     reached = moves.selectExpr("max(move_id) AS last_move_id", "date(max(moved_at)) AS last_day").first()
     if reached.last_day:
@@ -102,3 +102,23 @@ def fleet_and_shift_indicators(
     both = fleet.join(shifts.monthly_indicators(shifts.planned_shifts(trips), rules), "month", "full")
     counts = [name for name in both.columns if name.startswith("n_")]
     return both.fillna(0, counts).selectExpr("date_format(month, 'yyyy-MM') AS year_month", "* EXCEPT (month)")
+
+
+def roster_labour_indicators(
+    spark: SparkSession,
+    source: Source,
+    *,
+    max_duty_minutes: int = RosterRules.max_duty,
+    min_rest_minutes: int = RosterRules.min_rest,
+    break_due_after_minutes: int = RosterRules.break_due_after,
+    min_break_minutes: int = RosterRules.min_break,
+) -> DataFrame:
+    """Report per depot and month the roster's paid overtime, long shifts, missed breaks, short rests and overlaps."""
+    rules = RosterRules(max_duty_minutes, min_rest_minutes, break_due_after_minutes, min_break_minutes)
+    return roster.labour_indicators(read_table(spark, source, "driver_shifts"), rules)
+
+
+def depot_fleet_availability(spark: SparkSession, source: Source) -> DataFrame:
+    """Report per depot and month the share of its registered vehicles' days that were not spent in repair."""
+    vehicles = dimensions.vehicle_history(read_table(spark, source, "vehicle_register"))
+    return roster.depot_availability(vehicles, materialise(repairs.repairs(read_table(spark, source, "stock_moves"))))

@@ -48,6 +48,12 @@ def sum_before(value: str) -> Running:
     return Running(value, f"sum({value})", window, "coalesce({own}, 0) + coalesce({others}, 0)")
 
 
+def max_before(value: str) -> Running:
+    """The greatest `value` among the group's earlier rows, null if there are none."""
+    window = f"max({{value}}) OVER ({{order}} {_EARLIER_ROWS})"
+    return Running(value, f"max({value})", window, "greatest({own}, {others})")
+
+
 def sum_after(value: str) -> Running:
     """The sum of `value` over the group's later rows, 0 if there are none."""
     return sum_before(value)._replace(window=f"sum({{value}}) OVER ({{order}} DESC {_EARLIER_ROWS})")

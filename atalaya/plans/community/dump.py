@@ -1,5 +1,6 @@
 """Read the site's text export: one CSV record per line, prefixed `P|` for a post or `U|` for a user."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -42,16 +43,14 @@ USER = RecordKind("U|", TABLES["qa_users"], ("id", "creation_date"))
 
 def _split(lines: DataFrame, kind: RecordKind) -> DataFrame:
     record = F.expr(f"substring(line, {len(kind.prefix) + 1})")
-    return lines.where(F.col("line").startswith(kind.prefix)).select(
-        "line_id", "line", computed_once(fields=csv_fields(record))
-    )
+    return lines.where(F.col("line").startswith(kind.prefix)).select("*", computed_once(fields=csv_fields(record)))
 
 
 def _complete(lines: DataFrame, kind: RecordKind) -> DataFrame:
     return _split(lines, kind).where(f"size(fields) = {len(kind.columns)}")
 
 
-def check_lines(lines: DataFrame, kind: RecordKind) -> DataFrame:
+def check_lines(lines: DataFrame, kind: RecordKind, *kept: str) -> DataFrame:
     """The lines of one kind, headers aside, with typed columns and a `reason` that is null if valid."""
     faults = [
         ("fields IS NULL", "quotes do not close"),
@@ -68,7 +67,7 @@ def check_lines(lines: DataFrame, kind: RecordKind) -> DataFrame:
         _split(lines.where(~F.col("line").startswith(f"{kind.prefix}Id,")), kind)
         .select("*", kind.values(*kind.columns))
         .withColumn("reason", F.expr(f"CASE {reason} END"))
-        .selectExpr(*kind.columns, "line_id", "reason", "IF(reason IS NULL, NULL, line) AS line")
+        .selectExpr(*kind.columns, "line_id", *kept, "reason", "IF(reason IS NULL, NULL, line) AS line")
     )
 
 
@@ -77,9 +76,9 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL").select("line_id", "reason", "line")
 
 
-def newest_records(checked: DataFrame) -> DataFrame:
+def newest_records(checked: DataFrame, arrival: Sequence[str] = ("line_id",)) -> DataFrame:
     """For each id, its valid line that arrived last."""
-    return latest_per_key(checked.where("reason IS NULL").drop("reason", "line"), ["id"], ["line_id"])
+    return latest_per_key(checked.where("reason IS NULL").drop("reason", "line"), ["id"], arrival)
 
 
 def count_answer_lines(lines: DataFrame) -> DataFrame:

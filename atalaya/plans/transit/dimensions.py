@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atalaya.operators.history import changes, versions
+from atalaya.operators.keys import latest_per_key
 from atalaya.operators.ordered import OrderedGroups, following, sum_after
 from atalaya.plans.transit.trips import day_type
 
 EMPLOYEE_ATTRIBUTES = ("driver_depot", "driver_contract")
+VEHICLE_ATTRIBUTES = ("depot", "in_fleet", "capacity")
 PART_ATTRIBUTES = ("abc_class", "unit_cost", "supplier_id")
 
 
@@ -54,11 +56,10 @@ def current_employees(history: DataFrame) -> DataFrame:
     )
 
 
-def vehicle_history(trips: DataFrame) -> DataFrame:
-    """Every version of each vehicle's capacity. Trips that report no positive capacity observe nothing."""
-    seen = trips.where("capacity > 0").select("vehicle_id", "planned_departure", "trip_id", "capacity").dropna()
-    ordered = OrderedGroups.of(seen, ["vehicle_id"], ["planned_departure", "trip_id"])
-    return versions(ordered, ["capacity"], "planned_departure")
+def vehicle_history(register: DataFrame) -> DataFrame:
+    """Every version of each vehicle in the register. Of a day's entries the last holds."""
+    daily = latest_per_key(register, ["vehicle_id", "valid_from"], ["entry_id"])
+    return versions(OrderedGroups.of(daily, ["vehicle_id"], ["valid_from"]), VEHICLE_ATTRIBUTES, "valid_from")
 
 
 def part_observations(moves: DataFrame) -> DataFrame:

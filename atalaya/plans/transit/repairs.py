@@ -67,22 +67,30 @@ def monthly_indicators(all_repairs: DataFrame, rework_days: int) -> DataFrame:
     )
 
 
-def fleet_availability(trips: DataFrame, all_repairs: DataFrame) -> DataFrame:
-    """Per month, the fleet's size and the percentage of its vehicle-days not spent in a workshop.
-
-    A vehicle is in the fleet from the month in which it is first seen to that in which it is last
-    seen. A repair without a closing time lasts until its last component was issued.
-    """
-    stays = all_repairs.selectExpr(
+def _stays(all_repairs: DataFrame) -> DataFrame:
+    return all_repairs.selectExpr(
         "vehicle_id",
         "date(opened_at) AS first_day",
         "date(greatest(opened_at, coalesce(closed_at, last_issue_at))) AS last_day",
     )
+
+
+def days_in_repair(all_repairs: DataFrame) -> DataFrame:
+    """A `vehicle_id` and `day` per day of each repair. An open repair lasts until its last component was issued."""
+    return _stays(all_repairs).selectExpr("vehicle_id", "explode(sequence(first_day, last_day)) AS day")
+
+
+def fleet_availability(trips: DataFrame, all_repairs: DataFrame) -> DataFrame:
+    """Per month, the fleet's size and the percentage of its vehicle-days not spent in a workshop.
+
+    A vehicle is in the fleet from the month in which it is first seen to that in which it is last seen.
+    """
     in_service = trips.where("vehicle_id IS NOT NULL").selectExpr(
         "vehicle_id", "date(planned_departure) AS first_day", "date(planned_departure) AS last_day"
     )
     fleet = (
-        stays.unionByName(in_service)
+        _stays(all_repairs)
+        .unionByName(in_service)
         .groupBy("vehicle_id")
         .agg(F.expr("sequence(trunc(min(first_day), 'month'), max(last_day), INTERVAL 1 MONTH) AS months"))
         .selectExpr("explode(months) AS month")
@@ -90,7 +98,7 @@ def fleet_availability(trips: DataFrame, all_repairs: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS n_vehicles"))
     )
     days_off = (
-        stays.selectExpr("vehicle_id", "explode(sequence(first_day, last_day)) AS day")
+        days_in_repair(all_repairs)
         .distinct()
         .groupBy(F.expr("trunc(day, 'month') AS month"))
         .agg(F.expr("count(*) AS n_days_in_repair"))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from atalaya.sources.files import OwnFolder
+
 MAX_CONCURRENT_ACTIONS = 8
 
 # Applied only where the session's owner has not chosen a value.
@@ -98,10 +100,12 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
-    """Like `materialise`, but as Parquet, whose true size Spark knows when it plans a join."""
-    path = output_folder(rows.sparkSession, None)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(schema or rows.schema).parquet(path)
+    """Like `materialise`, but as Parquet, whose true size Spark knows. The files go when the application ends."""
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, shared_folder(spark), "staged")
+    rows.write.parquet(folder.path)
+    folder.remove_at_exit()
+    return spark.read.schema(schema or rows.schema).parquet(folder.path)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ MIN_FILE_BYTES = 8 << 20
 
 
 class CompactedTable:
-    """A rewrite goes to a new folder, and a pointer file moves to it once it is complete."""
+    """Every load and rewrite goes to a new folder, and a pointer file moves to it once it is complete."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -34,14 +34,13 @@ class CompactedTable:
     def count_files(self) -> int:
         return len(self._current().data_files())
 
+    def superseded(self) -> list[str]:
+        """The version folders that earlier runs left. They can be expired once no reader uses them."""
+        return [path for path in Location(self.spark, self.path).data_files() if path != self._current().uri]
+
     def load(self, rows: DataFrame) -> None:
-        """Overwrite the whole table with `rows`, in whatever files they come."""
-        folder = OwnFolder(self.spark, self.path, "version=loaded")
-        versioned = rows.withColumn("version", F.lit(folder.name.removeprefix("version=")))
-        versioned.write.option("partitionOverwriteMode", "static").parquet(self.path, "overwrite", "version")
-        if not folder.exists():
-            rows.limit(0).write.parquet(folder.path)
-        self._publish(folder, rows.schema)
+        """Replace the whole table by `rows`, in whatever files they come."""
+        self._publish(rows, "version=loaded")
 
     def compact(
         self, cluster_by: Sequence[str], unique: str, z_order: bool = False, file_bytes: int | None = None
@@ -58,13 +57,13 @@ class CompactedTable:
         if z_order:
             rows, order = with_z_value(rows, cluster_by, "_z"), [F.col("_z"), *order]
         clustered = rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order).drop("_z")
-        folder = OwnFolder(self.spark, self.path, "version=compacted")
-        clustered.write.parquet(folder.path)
-        self._publish(folder, clustered.schema)
+        self._publish(clustered, "version=compacted")
 
-    def _publish(self, folder: OwnFolder, schema: StructType) -> None:
-        """Point at `folder`. Superseded files go at once if this object wrote them, else with the next load."""
-        self._pointer.write_json({"folder": folder.name, "schema": schema.jsonValue()})
+    def _publish(self, rows: DataFrame, prefix: str) -> None:
+        """Write a new version and point at it. The one before is removed if this object wrote it."""
+        folder = OwnFolder(self.spark, self.path, prefix)
+        rows.write.parquet(folder.path)
+        self._pointer.write_json({"folder": folder.name, "schema": rows.schema.jsonValue()})
         if self._own:
             self._own.remove()
         self._own = folder

@@ -2,12 +2,10 @@
 
 import json
 import uuid
-from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-COPY_BUFFER_BYTES = 1 << 20
 _HIDDEN = ("_", ".")
 
 
@@ -80,28 +78,6 @@ class Location:
         context = self._java("org.apache.hadoop.fs.FileContext").getFileContext(self._fs.getUri(), self._conf)
         context.rename(self._fs.makeQualified(self._path), self._fs.makeQualified(target._path), options)
 
-    def join_text(self, parts: Sequence[str], header: str) -> None:
-        """Create this file from a header line and the bytes of `parts`."""
-        copy = self._java("org.apache.hadoop.io.IOUtils").copyBytes
-        with closing(self._fs.create(self._path)) as joined:
-            joined.write(bytearray(f"{header}\n".encode()))
-            for part in parts:
-                with closing(self._fs.open(Location(self.spark, part)._path)) as stream:
-                    copy(stream, joined, COPY_BUFFER_BYTES)
-
-    def join_parquet(self, parts: Sequence[str]) -> None:
-        """Create this file from the row groups of `parts`, which are neither decoded nor compressed again."""
-        input_file = self._java("org.apache.parquet.hadoop.util.HadoopInputFile")
-        files = [input_file.fromPath(Location(self.spark, part)._path, self._conf) for part in parts]
-        with closing(self._java("org.apache.parquet.hadoop.ParquetFileReader").open(files[0])) as reader:
-            footer = reader.getFileMetaData()
-        new_writer = self._java("org.apache.parquet.hadoop.ParquetFileWriter")
-        writer = new_writer(self._conf, footer.getSchema(), self._path)
-        writer.start()
-        for file in files:
-            writer.appendFile(file)
-        writer.end(footer.getKeyValueMetaData())
-
 
 class OwnFolder(Location):
     """A folder under a new, unique name. It is the only kind of location that can be removed."""
@@ -113,6 +89,10 @@ class OwnFolder(Location):
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 
+    def remove_at_exit(self) -> None:
+        """Remove the folder, which must exist by now, when the application ends."""
+        self._fs.deleteOnExit(self._path)
+
     def __enter__(self) -> "OwnFolder":
         return self
 

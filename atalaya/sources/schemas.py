@@ -160,6 +160,26 @@ TABLES: dict[str, dict[str, str]] = {
         "repair_opened_at": "timestamp",
         "repair_closed_at": "timestamp",
     },
+    # The roster, one shift per row; a row may be exported twice.
+    "driver_shifts": {
+        "shift_id": "bigint",
+        "driver_id": "bigint",
+        "depot": "string",
+        "starts_at": "timestamp",
+        "ends_at": "timestamp",
+        "break_minutes": "int",
+        "paid_minutes": "int",
+        "agreed_minutes": "int",
+    },
+    # Dated entries on vehicles; each holds until the vehicle's next one.
+    "vehicle_register": {
+        "entry_id": "bigint",
+        "vehicle_id": "bigint",
+        "valid_from": "date",
+        "depot": "string",
+        "in_fleet": "boolean",
+        "capacity": "int",
+    },
 }
 
 

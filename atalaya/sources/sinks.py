@@ -10,8 +10,8 @@ from atalaya.sources.files import Location, OwnFolder
 
 logger = logging.getLogger(__name__)
 
-# One file has one writer. Beyond this size a report is left as a folder of parts under the same name.
-MAX_SINGLE_FILE_BYTES = 4 << 30
+# Session settings for writing a folder per day: opening hundreds of files is worth all cores, however small they are.
+MANY_SMALL_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 def _replacing(rows: DataFrame, folder_per: str | None = None, keep_others: bool = False) -> DataFrameWriter:
@@ -58,51 +58,39 @@ def write_report(spark: SparkSession, path: str, **figures) -> None:
     logger.info("report written to %s", path)
 
 
-def write_single_csv(rows: DataFrame, path: str, max_bytes: int = MAX_SINGLE_FILE_BYTES) -> None:
-    """Write one uncompressed CSV file with a header, in the order of `rows`."""
+def write_csv_report(rows: DataFrame, path: str, order: Sequence[Column | str] = (), one_file: bool = True) -> None:
+    """Write uncompressed CSV with a header, as one file or else as a folder of parts."""
 
-    def write_parts(folder: str) -> None:
-        rows.write.csv(
-            folder,
-            mode="overwrite",
-            header=folder == path,
-            compression="none",
-            escape='"',
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
+    def write(writer: DataFrameWriter, folder: str) -> None:
+        untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        writer.csv(folder, header=True, compression="none", escape='"', **untrimmed)
 
-    def join(file: Location, parts: list[str]) -> None:
-        file.join_text(parts, ",".join(rows.columns))
+    _export(rows, path, write, order, one_file)
 
-    _write_single_file(Location(rows.sparkSession, path), write_parts, join, max_bytes)
 
+def write_gzip_parquet(rows: DataFrame, path: str, one_file: bool = True) -> None:
+    """Write gzip-compressed Parquet, as one file or else as a folder of parts."""
+    _export(rows, path, lambda writer, folder: writer.parquet(folder, compression="gzip"), (), one_file)
 
-def write_single_parquet(rows: DataFrame, path: str, max_bytes: int = MAX_SINGLE_FILE_BYTES) -> None:
-    """Write one gzip-compressed Parquet file."""
 
-    def write_parts(folder: str) -> None:
-        rows.write.parquet(folder, mode="overwrite", compression="gzip")
-
-    _write_single_file(Location(rows.sparkSession, path), write_parts, Location.join_parquet, max_bytes)
-
-
-def _write_single_file(
-    target: Location,
-    write_parts: Callable[[str], None],
-    join: Callable[[Location, list[str]], None],
-    max_bytes: int,
+def _export(
+    rows: DataFrame,
+    path: str,
+    write: Callable[[DataFrameWriter, str], None],
+    order: Sequence[Column | str],
+    one_file: bool,
 ) -> None:
-    """Compute, encode and compress in parallel; only finished bytes of a checked size are joined."""
-    if not target.is_folder():
-        with OwnFolder(target.spark, target.parent, "_parts") as parts:
-            write_parts(parts.path)
-            if parts.size() <= max_bytes:
-                joined = Location(target.spark, f"{parts.path}/_joined")
-                join(joined, parts.data_files())
-                joined.publish_as(target)
-                return
-    elif not all(file.rpartition("/")[2].startswith("part-") for file in target.data_files()):
-        raise ValueError(f"{target.path} is a folder with other content, not an earlier report")
-    logger.warning("%s is written as a folder of parts", target.path)
-    write_parts(target.path)
+    """The rows are computed in parallel either way. One file then has one writer: a last task on an executor."""
+    target = Location(rows.sparkSession, path)
+    if target.is_folder():
+        holds_parts = all(file.rpartition("/")[2].startswith("part-") for file in target.data_files())
+        if one_file or not holds_parts:
+            raise ValueError(f"{path} is a folder that this report must not replace")
+    if not one_file:
+        write(_replacing(rows.orderBy(*order) if order else rows), path)
+        return
+    gathered = rows.repartition(1).sortWithinPartitions(*order) if order else rows.repartition(1)
+    with OwnFolder(rows.sparkSession, target.parent, "_export") as draft:
+        write(gathered.write.option("maxRecordsPerFile", 0), draft.path)
+        [file] = draft.data_files()
+        Location(rows.sparkSession, file).publish_as(target)

@@ -1,8 +1,9 @@
 """Partitioned Parquet tables that jobs merge into.
 
 A merge rewrites only the partitions that it touches. The new rows are staged and noted before any
-partition is replaced, so a merge that is stopped half-way is finished by the table's next use.
-The files are plain Hive-style Parquet that any tool can read. A table has one writer at a time.
+partition is replaced. Readers take noted partitions from the staged rows and never write; a merge that
+was stopped half-way is finished by the next one. The files are plain Hive-style Parquet that any tool
+can read. A table has one writer at a time.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,29 +24,39 @@ _TIME_FORMATS = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 
 class Partitioning(NamedTuple):
-    """A partition column and the SQL expression, never null, that derives it."""
+    """A partition column, the SQL expression, never null, that derives it, and the column that this reads."""
 
     column: str
     expression: str
+    source: str | None = None
 
     @classmethod
     def by_time(cls, time: str, unit: str) -> "Partitioning":
         """A folder per year, month or day. The finer the unit, the less a merge rewrites."""
         if unit not in _TIME_FORMATS:
             raise ValueError(f"the unit must be one of {', '.join(_TIME_FORMATS)}, not {unit!r}")
-        return cls(unit, f"date_format({time}, '{_TIME_FORMATS[unit]}')")
+        return cls(unit, f"date_format({time}, '{_TIME_FORMATS[unit]}')", time)
 
     @classmethod
     def by_id_range(cls, key: str, ids_per_range: int = 1_000_000, n_folders: int = 1024) -> "Partitioning":
         """Neighbouring ids share a folder; the ranges wrap around, which bounds the number of folders."""
-        return cls("id_range", f"int(pmod({key} DIV {ids_per_range}, {n_folders}))")
+        return cls("id_range", f"int(pmod({key} DIV {ids_per_range}, {n_folders}))", key)
+
+    @classmethod
+    def by_hash(cls, key: str, n_buckets: int) -> "Partitioning":
+        """For keys without any order: a key never moves, and a merge reads only the buckets of its keys."""
+        return cls("bucket", f"int(pmod(xxhash64({key}), {n_buckets}))", key)
 
 
 class Rewrite(NamedTuple):
-    """The whole new content of the listed partitions, or of the table if `partitions` is None."""
+    """The whole new content of the listed partitions, or of the table if `partitions` is None.
+
+    `changed` holds the rows that this adds and those that it removes.
+    """
 
     rows: DataFrame
     partitions: list[str] | None
+    changed: DataFrame
 
 
 @dataclass
@@ -62,9 +73,13 @@ class StoredTable:
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions, without the derived partition column."""
-        rows = self.spark.read.schema(self._open()).parquet(self.path)
+        note, name = self._open(), F.col(self.partitioning.column).cast("string")
+        reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
+        rows = reader.parquet(self.path)
+        if "staged" in note:
+            rows = rows.where(~name.isin(note["partitions"])).unionByName(reader.parquet(self._staged_rows(note)))
         if partitions is not None:
-            rows = rows.where(F.col(self.partitioning.column).cast("string").isin(list(partitions)))
+            rows = rows.where(name.isin(list(partitions)))
         return rows.drop(self.partitioning.column)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -78,12 +93,12 @@ class StoredTable:
         if rewrite.partitions is None:
             self.overwrite(rewrite.rows)
         elif rewrite.partitions:
-            self._open()
+            self._finish_merge()
             rows = self._with_partition(rewrite.rows)
             staged = OwnFolder(self.spark, self.path, "_staged")
             rows.write.parquet(f"{staged.path}/rows")
             self._write_note(rows.schema, staged=staged.name, partitions=rewrite.partitions)
-            self._replace_from(staged.name, rewrite.partitions, rows.schema)
+            self._finish_merge()
             staged.remove()
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
@@ -91,48 +106,49 @@ class StoredTable:
         if not self.exists():
             self.overwrite(rows)
             return
-        touched = self._partitions_of(rows.unionByName(self._matching(groups)))
+        changed = rows.unionByName(self._matching(groups))
+        touched = self._partitions_of(changed)
         kept = self.read(touched).join(groups, groups.columns, "left_anti")
-        self.apply(Rewrite(rows.unionByName(kept), touched))
+        self.apply(Rewrite(rows.unionByName(kept), touched, changed))
 
     @property
     def _note(self) -> Location:
         return Location(self.spark, f"{self.path}/_table.json")
 
-    def _open(self) -> StructType:
-        """Finish any merge that was stopped, and give the table's schema."""
+    def _open(self) -> dict:
         note = self._note.read_json()
         if note is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        if Partitioning(*note["partitioning"]) != self.partitioning:
+        if tuple(note["partitioning"][:2]) != self.partitioning[:2]:
             raise ValueError(f"the table at {self.path} is partitioned by {note['partitioning'][1]}")
-        schema = StructType.fromJson(note["schema"])
-        if "staged" in note:
-            self._replace_from(note["staged"], note["partitions"], schema)
-        return schema
+        return note
+
+    def _staged_rows(self, note: dict) -> str:
+        return f"{self.path}/{note['staged']}/rows"
 
     def _write_note(self, schema: StructType, **pending) -> None:
         self._note.write_json({"schema": schema.jsonValue(), "partitioning": self.partitioning, **pending})
 
     def _matching(self, groups: DataFrame) -> DataFrame:
-        """The stored rows that match a row of `groups`. Row groups outside their key range are not read."""
+        """The stored rows that match a row of `groups`. Folders and row groups that cannot hold one are not read."""
         key = groups.columns[0]
         low, high = groups.agg(F.min(key), F.max(key)).first()
-        return self.read().where(F.col(key).between(low, high)).join(groups, groups.columns, "left_semi")
+        partitions = self._partitions_of(groups) if self.partitioning.source in groups.columns else None
+        return self.read(partitions).where(F.col(key).between(low, high)).join(groups, groups.columns, "left_semi")
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partitioning.column, F.expr(self.partitioning.expression))
 
-    def _partition_name(self) -> Column:
-        return F.expr(self.partitioning.expression).cast("string")
-
-    def _partitions_of(self, rows: DataFrame, *further_names: Column) -> list[str]:
-        names = rows.select(F.explode(F.array(self._partition_name(), *further_names))).dropna().distinct()
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        names = rows.selectExpr(f"string({self.partitioning.expression})").dropna().distinct()
         return sorted(name for (name,) in names.collect())
 
-    def _replace_from(self, staged: str, partitions: Sequence[str], schema: StructType) -> None:
-        column = self.partitioning.column
-        rows = self.spark.read.schema(schema).parquet(f"{self.path}/{staged}/rows")
+    def _finish_merge(self) -> None:
+        """Move the rows of a noted merge, if there is one, into their partitions."""
+        if "staged" not in (note := self._open()):
+            return
+        column, schema, partitions = self.partitioning.column, StructType.fromJson(note["schema"]), note["partitions"]
+        rows = self.spark.read.schema(schema).parquet(self._staged_rows(note))
         write_partitioned(rows, self.path, column, self.keys, keep_others=True)
         for emptied in set(partitions).difference(self._partitions_of(rows)):
             write_table(rows.drop(column).limit(0), f"{self.path}/{column}={quote(emptied, safe='')}")
@@ -155,16 +171,15 @@ class KeyedTable(StoredTable):
         """What merging `rows` will rewrite, so that dependent tables can be brought up to date first."""
         incoming = latest_per_key(rows, self.keys, self.version)
         if not self.exists():
-            return Rewrite(incoming, None)
-        incoming, keys, version = materialise(incoming), list(self.keys), F.struct(*self.version)
-        held = self._matching(incoming.select(*keys)).select(
-            *keys, version.alias("_held_version"), self._partition_name().alias("_held_in")
-        )
-        is_newer = F.coalesce(version > F.col("_held_version"), F.lit(True))
-        newer = materialise(incoming.join(held, keys, "left").where(is_newer))
-        touched = self._partitions_of(newer, F.col("_held_in"))
-        kept = self.read(touched).join(newer, keys, "left_anti")
-        return Rewrite(newer.select(*incoming.columns).unionByName(kept), touched)
+            return Rewrite(incoming, None, incoming)
+        incoming, keys = materialise(incoming), list(self.keys)
+        held = self._matching(incoming.select(*keys)).select(*keys, F.struct(*incoming.columns).alias("_held"))
+        is_newer = F.isnull("_held") | (F.struct(*self.version) > F.struct(*(f"_held.{name}" for name in self.version)))
+        winners = materialise(incoming.join(held, keys, "left").where(is_newer))
+        newer = winners.select(*incoming.columns)
+        changed = newer.unionByName(winners.where("_held IS NOT NULL").select("_held.*"))
+        touched = self._partitions_of(changed)
+        return Rewrite(newer.unionByName(self.read(touched).join(newer, keys, "left_anti")), touched, changed)
 
     def groups_after_upsert(self, rows: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
         """The groups that may gain or lose a row by merging `rows`, and all their rows afterwards."""

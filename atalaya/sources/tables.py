@@ -2,23 +2,32 @@
 
 A job's `source` is either a folder that holds `<table>.parquet` for each table, or a mapping from
 table names to one or several paths. Each is a file, a folder or a pattern such as `crawl/*/*.json`.
-Its suffix, or else that of the files in it, tells its format.
+Its suffix, or else that of the files in it, tells its format. In place of paths, a `CsvExport` also
+says how to treat line breaks and bad records.
 """
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atalaya.functions.parsing import iso_date
+from atalaya.operators.joins import join_aggregate
 from atalaya.operators.ranking import number_rows
-from atalaya.session import materialise, prepare
+from atalaya.session import materialise, output_folder, prepare, stage
 from atalaya.sources.compaction import CompactedTable
+from atalaya.sources.csv_exports import CsvExport
 from atalaya.sources.files import Location
 from atalaya.sources.schemas import TABLES, ddl
+from atalaya.sources.sinks import write_json_lines
 
-Source = str | Mapping[str, str | Sequence[str]]
+logger = logging.getLogger(__name__)
+
+Source = str | Mapping[str, str | Sequence[str] | CsvExport]
 
 _SUFFIX = re.compile(r"\.(parquet|csv|jsonl|json|txt)(?:\.gz|\.bz2)?/?$")
 _BETWEEN_DOCUMENTS = r"(?<=[}\]])\s*\n\s*(?=[{\[])"
@@ -34,7 +43,7 @@ def paths_of(source: Source, table: str) -> list[str]:
         return [f"{source}/{table}.parquet"]
     if not source.get(table):
         raise ValueError(f"no path given for table {table}")
-    given = source[table]
+    given = source[table].paths if isinstance(source[table], CsvExport) else source[table]
     return [str(path) for path in given] if isinstance(given, list | tuple) else [str(given)]
 
 
@@ -53,15 +62,16 @@ def locate(spark: SparkSession, source: Source, table: str) -> tuple[list[str],
 
 
 def require_apart(spark: SparkSession, target: str, source: Source, table: str) -> None:
-    """Refuse a target folder that holds the table's input files, which writing would replace."""
-    folder = f"{Location(spark, target).uri}/"
+    """Refuse a target that holds the table's input, is that input or lies within it."""
+    written = Location(spark, target).uri.split("/")
     for path in paths_of(source, table):
-        if f"{Location(spark, path).uri}/".startswith(folder):
+        steps = zip(written, Location(spark, path).uri.split("/"), strict=False)
+        if all(name == pattern or fnmatchcase(name, pattern) for name, pattern in steps):
             raise ValueError(f"writing to {target} would overwrite the input {path}")
 
 
-def read_table(spark: SparkSession, source: Source, table: str, **narrowed: str) -> DataFrame:
-    """Read one input table with its declared schema.
+def read_table(spark: SparkSession, source: Source, table: str, strict: bool = False, **narrowed: str) -> DataFrame:
+    """Read one input table with its declared schema. Unreadable records are set aside, or fail the read if `strict`.
 
     Spark cannot prune the fields of an exploded list. To keep it from reading them from Parquet,
     give that column a `narrowed` type.
@@ -74,7 +84,8 @@ def read_table(spark: SparkSession, source: Source, table: str, **narrowed: str)
         case "parquet", _:
             return spark.read.schema(ddl(table, **narrowed)).parquet(*paths)
         case "csv", _:
-            return read_csv(spark, paths, table)
+            export = source[table] if isinstance(source[table], CsvExport) else CsvExport(paths)
+            return replace(export, paths=paths, strict=strict or export.strict).read(spark, table)
         case "txt", "qa_dump_lines":
             return read_numbered_lines(spark, paths)
         case "txt", "documents":
@@ -82,9 +93,9 @@ def read_table(spark: SparkSession, source: Source, table: str, **narrowed: str)
         case "json" | "jsonl", "weather_raw":
             return read_weather_downloads(spark, paths)
         case "json", "news_docs":
-            return read_story_files(spark, paths)
+            return _readable(*read_story_files(spark, paths), table, strict).drop("origin")
         case "json", "video_channels":
-            return read_channel_files(spark, paths)[0]
+            return _readable(*read_channel_files(spark, paths), table, strict)
         case "jsonl", _:
             return spark.read.schema(ddl(table)).json(paths, mode="FAILFAST")
     raise ValueError(f"{table} cannot be read from {file_format} files")
@@ -108,32 +119,28 @@ def stream_table(
     return reader.parquet(path) if file_format == "parquet" else reader.json(path, mode="FAILFAST")
 
 
-def read_csv(spark: SparkSession, paths: Sequence[str], table: str) -> DataFrame:
-    """Read a CSV export with a header, without the records whose fields don't fit the table.
-
-    Quoted fields may span lines, so each file is one split: export large tables as many files.
-    """
-    columns = TABLES[table]
-    # Spark checks the types of the selected columns only; casting here drops the same records in every job.
-    texts = spark.read.schema(", ".join(f"`{name}` string" for name in columns)).csv(
-        list(paths), header=True, multiLine=True, escape='"', mode="DROPMALFORMED"
-    )
-    values = {name: f"try_cast(`{name}` AS {kind})" for name, kind in columns.items()}
-    fits = " AND ".join(f"(`{name}` IS NULL OR {value} IS NOT NULL)" for name, value in values.items())
-    return texts.where(fits).selectExpr(*(f"{value} AS `{name}`" for name, value in values.items()))
+def _readable(rows: DataFrame, unreadable: DataFrame, table: str, strict: bool) -> DataFrame:
+    if n_unreadable := unreadable.count():
+        if strict:
+            raise ValueError(f"{n_unreadable} unreadable document(s) of {table}, as in {unreadable.first().file_path}")
+        path = f"{output_folder(rows.sparkSession, None)}/{table}_unreadable"
+        write_json_lines(unreadable, path)
+        logger.warning("%d unreadable document(s) of %s are listed in %s", n_unreadable, table, path)
+    return rows
 
 
 def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Text lines with a `line_id` that follows the order of `paths`, of file names and of lines."""
+    """Text lines with their file's `saved_at`, and a `line_id` in the order of `paths`, file names and lines."""
     lines = None
     for input_no, path in enumerate(paths):
         part = spark.read.text(path).selectExpr(
             "value AS line",
+            "_metadata.file_modification_time AS saved_at",
             f"""struct({input_no} AS input_no, _metadata.file_path, _metadata.file_block_start,
                        monotonically_increasing_id() AS row_no) AS position""",
         )
         lines = part if lines is None else lines.unionByName(part)
-    return number_rows(lines, [], ["position"], "line_id").select("line_id", "line")
+    return number_rows(lines, [], ["position"], "line_id").select("line_id", "line", "saved_at")
 
 
 def _json_documents(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -173,16 +180,36 @@ def read_weather_downloads(spark: SparkSession, paths: Sequence[str]) -> DataFra
     )
 
 
-def read_story_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Stories saved as JSON. Those without a url, date, title or content are skipped."""
-    stories = (
+def read_story_files(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Stories saved as JSON, and the `file_path` of every one that lacks a url, date, title or content.
+
+    A `file_id` is unique within one read only. A story's `origin`, the time and path of its file and
+    its place there, is the same in every read, and sorts later versions after earlier ones.
+    """
+    documents = stage(
         _json_documents(spark, paths)
         .select("saved_at", "file_path", "position", F.inline(F.array(F.from_json("text", _STORY_FILE))))
         .withColumn("folder", F.expr("split_part(file_path, '/', -2)"))
         .withColumn("pub_date", iso_date(F.coalesce("pub_date", "date")))
-        .dropna(subset=["url", "pub_date", "title", "content"])
     )
-    return _with_arrival_id(stories, "file_id").select(*TABLES["news_docs"])
+    is_whole = " AND ".join(f"{name} IS NOT NULL" for name in ("url", "pub_date", "title", "content"))
+    stories = _with_arrival_id(documents.where(is_whole), "file_id")
+    firsts = stories.groupBy("file_path").agg(F.min("file_id").alias("first_id"))
+    origin = "struct(saved_at, file_path, file_id - first_id AS place) AS origin"
+    return (
+        join_aggregate(stories, firsts, "file_path").selectExpr(*TABLES["news_docs"], origin),
+        documents.where(f"NOT ({is_whole})").select("file_path"),
+    )
+
+
+def read_stories(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
+    """Like `read_story_files`, from any format. In a table, a story's `file_id` is all its origin."""
+    paths, file_format = locate(spark, source, "news_docs")
+    if file_format == "json":
+        return read_story_files(prepare(spark), paths)
+    origin = "struct(timestamp(NULL) AS saved_at, string(NULL) AS file_path, file_id AS place) AS origin"
+    stories = read_table(spark, source, "news_docs").selectExpr("*", origin)
+    return stories, stories.limit(0).select("origin.file_path")
 
 
 def read_channel_files(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:

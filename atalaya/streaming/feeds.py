@@ -14,7 +14,7 @@ from atalaya.plans.news.extraction import all_documents
 from atalaya.plans.transit import trips
 from atalaya.session import materialise
 from atalaya.sources.sinks import write_table
-from atalaya.sources.stored import KeyedTable, Rewrite, StoredTable
+from atalaya.sources.stored import KeyedTable, StoredTable
 from atalaya.streaming.runner import for_each_batch
 
 DAILY_MEASURES = ("tmed", "prec", "tmin", "tmax")
@@ -45,17 +45,18 @@ def keep_monthly_scores(posts: DataFrame, path: str) -> DataStreamWriter:
 
 
 def merge_trips(reports: DataFrame, facts: KeyedTable, daily: StoredTable) -> DataStreamWriter:
-    """Merge reports into the facts, and recompute the daily figures of the periods that this rewrites.
+    """Merge reports into the facts, and recompute the figures of each line and day that gains or loses a trip.
 
     That takes back whatever a replaced report had added. The figures are written first: until the
-    facts follow, a replayed batch still finds the period that a corrected trip has left.
+    facts follow, a replayed batch still finds the line and day that a corrected trip has left.
     """
 
     def merge(batch: DataFrame) -> None:
-        rows, periods = facts.plan_upsert(batch)
-        rows = materialise(rows)
-        daily.apply(Rewrite(trips.daily_punctuality(rows), periods))
-        facts.apply(Rewrite(rows, periods))
+        rewrite = facts.plan_upsert(batch)
+        touched = materialise(rewrite.changed.select(*daily.keys).distinct())
+        figures = trips.daily_punctuality(rewrite.rows.join(touched, touched.columns, "left_semi"))
+        daily.replace_groups(materialise(figures), touched)
+        facts.apply(rewrite)
 
     if facts.exists() and not daily.exists():
         daily.overwrite(trips.daily_punctuality(facts.read()))

@@ -175,6 +175,33 @@ MOVES = [
     _issue(16, 6, "2024-02-19", vehicle=3),
 ]
 
+REGISTER = [
+    dict(zip(TABLES["vehicle_register"], (number, vehicle, at(day).date(), *state), strict=True))
+    for number, (vehicle, day, *state) in enumerate(
+        [
+            (1, "2024-01-01", "norte", True, 50),
+            (1, "2024-02-12", "este", True, 50),
+            (1, "2024-02-12", "sur", True, 50),
+            (1, "2024-02-22", "sur", False, 50),
+            (1, "2024-02-15", "sur", True, 50),
+            (1, "2024-03-03", "sur", True, None),
+            (1, "2024-03-31", "sur", True, None),
+            (2, "2030-01-01", "sur", True, None),
+        ]
+    )
+]
+SHIFTS = [
+    dict(zip(TABLES["driver_shifts"], (*who, at(f"2024-04-{start}"), at(f"2024-04-{end}"), *minutes), strict=True))
+    for *who, start, end, minutes in [
+        (1, 1, "norte", "01T06:00", "01T19:00", (20, 760, 480)),
+        (1, 1, "norte", "01T06:00", "01T19:00", (20, 760, 480)),
+        (2, 1, "norte", "01T08:00", "01T15:00", (None, None, 480)),
+        (3, 1, "sur", "02T05:00", "02T09:00", (0, 240, 480)),
+        (4, None, "sur", "02T05:00", "02T09:00", (0, 240, None)),
+        (5, None, "sur", "02T05:00", "02T09:00", (0, 240, 240)),
+    ]
+]
+
 ALL_TABLES = {
     "qa_posts": POSTS,
     "qa_users": USERS,
@@ -188,4 +215,6 @@ ALL_TABLES = {
     "health_survey": [_respondent(number) for number in range(-10, 60)],
     "bus_trips": TRIPS,
     "stock_moves": MOVES,
+    "vehicle_register": REGISTER,
+    "driver_shifts": SHIFTS,
 }

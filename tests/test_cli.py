@@ -28,6 +28,7 @@ def test_a_job_runs_with_paths_and_options(spark, source_of, tmp_path):
         (["news_search_page", "--last-day", ""], "last_day", None),
         (["news_ranked_search", "--field-weights", '{"title": 3}'], "field_weights", {"title": 3}),
         (["dump_posts_ingest", "--strict"], "strict", True),
+        (["user_year_question_stats", "--no-one-file"], "one_file", False),
         (["similar_channels", "--encoder=atalaya.functions.text_models:ARTICLE_ENCODER"], "encoder", ARTICLE_ENCODER),
     ],
 )

@@ -15,7 +15,7 @@ from atalaya.jobs.sql import equivalent_sql
 from atalaya.sources.stored import KeyedTable
 from tests import awkward
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import move, reading, trip, tuples, write_rows
+from tests.rows import at, move, reading, trip, tuples, write_rows
 
 SQL = equivalent_sql()
 
@@ -57,6 +57,36 @@ def test_restarted_streams_equal_one_batch(spark, tmp_path, job, table):
     assert_same_rows(stored, run_sql(SQL[job.__name__], str(tmp_path)))
 
 
+def feed(fetch_id: int, *numbers: int) -> dict:
+    item = "<title>t</title><description>d</description><pubDate>2025-12-01</pubDate>"
+    items = "".join(f"<item><link>https://news.example/{number}</link>{item}</item>" for number in numbers)
+    response = {"status": 200, "body": f"<rss><channel>{items}</channel></rss>"}
+    return {"fetch_id": fetch_id, "spider": "rss", "url": "feed", "fetched_at": at("2025-12-01"), **response}
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "first", "second", "stored"),
+    [
+        (
+            streams.trips_punctuality_stream,
+            "bus_trips",
+            [trip(day, day, f"2024-01-{day:02}") for day in range(1, 9)],
+            [trip(9, 3, "2024-01-03", late=20)],
+            "trip_facts",
+        ),
+        (streams.news_crawl_index_stream, "news_fetches", [feed(1, *range(9))], [feed(2, 3)], "crawled_articles"),
+    ],
+)
+def test_a_batch_of_one_row_rewrites_one_small_folder(spark, tmp_path, job, table, first, second, stored):
+    files = []
+    for number, rows in enumerate([first, second]):
+        write_rows(tmp_path / f"{table}.parquet" / f"{number}.parquet", table, rows)
+        job(spark, str(tmp_path), str(tmp_path / "out"))
+        files.append(set((tmp_path / "out" / stored).rglob("part-*")))
+    [rewritten] = files[1] - files[0]
+    assert len(files[1]) == len(files[0]) > 5 and pq.read_table(rewritten).num_rows <= 2
+
+
 def test_one_month_of_questions_can_be_read_alone(spark, source_of, tmp_path):
     source = source_of(qa_posts=awkward.POSTS)
     for _ in range(2):

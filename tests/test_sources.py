@@ -9,17 +9,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from atalaya.jobs.community_loads import posts_random_sample
-from atalaya.jobs.community_reports import top_answered_questions
+from atalaya.jobs.community_loads import posts_random_sample, user_profile_upsert
+from atalaya.jobs.community_reports import question_summary_tables, top_answered_questions, user_year_comment_report
 from atalaya.jobs.news_loads import corpus_word_count, news_index_load, rss_item_extract
 from atalaya.jobs.video import comment_sentiment_scoring, video_selection
 from atalaya.jobs.weather import weather_clean_load
-from atalaya.session import shared_folder
+from atalaya.session import session_settings, shared_folder
+from atalaya.sources.csv_exports import CsvExport
 from atalaya.sources.schemas import TABLES
-from atalaya.sources.sinks import write_single_csv, write_single_parquet
+from atalaya.sources.sinks import write_csv_report, write_gzip_parquet
 from atalaya.sources.tables import read_table
 from tests import awkward
-from tests.rows import json_lines, text_lines, tuples
+from tests.rows import json_lines, report, text_lines, tuples
 
 
 def visible(folder) -> list[str]:
@@ -32,21 +33,57 @@ def save(path, content, seconds=0) -> None:
     os.utime(path, (1_700_000_000 + seconds,) * 2)
 
 
-def test_posts_from_a_csv_export(spark, tmp_path):
+def test_posts_from_a_csv_export_with_line_breaks(spark, tmp_path):
     answers = [awkward.post_line(n, post_type_id=2, parent_id=7, body='"two\nlines ""q"" \\"')[2:] for n in (1, 2)]
     malformed = awkward.post_line(3, post_type_id=2, parent_id=7, score="x")[2:]
     save(tmp_path / "Posts.csv", "\n".join([",".join(TABLES["qa_posts"]), *answers, malformed, "4,5"]))
-    source = {"qa_posts": str(tmp_path / "Posts.csv")}
+    source = {"qa_posts": CsvExport([tmp_path / "Posts.csv"], multi_line=True, quarantine=str(tmp_path))}
     assert tuples(top_answered_questions(spark, source)) == [(7, 2, 1)]
     posts = read_table(spark, source, "qa_posts").selectExpr("body", "string(creation_date)")
     assert tuples(posts.distinct()) == [('two\nlines "q" \\', "2025-11-14 20:39:39.214")]
+    reasons = pq.read_table(tmp_path / "qa_posts_rejected")["reason"].to_pylist()
+    assert reasons == ["bad score", "wrong number of fields"]
+
+
+def test_an_open_quote_costs_one_line_of_a_file_that_several_tasks_read(spark, tmp_path):
+    # The sixth record is corrupted on purpose.
+    records = [awkward.post_line(n, body='"never closed' if n == 5 else '"a, b"')[2:] for n in range(1000)]
+    save(tmp_path / "Posts.csv", "\n".join(["Id,AcceptedAnswerId", *records]))
+    paths = [tmp_path / "Posts.csv"]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        posts = read_table(spark, {"qa_posts": CsvExport(paths, quarantine=str(tmp_path))}, "qa_posts")
+    assert tuples(posts, "id", "body") == [(n, "a, b") for n in range(1000) if n != 5]
+    assert len(posts.inputFiles()) > 1
+    [rejected] = pq.read_table(tmp_path / "qa_posts_rejected").to_pylist()
+    assert (rejected["reason"], rejected["line"]) == ("quotes do not close", records[5])
+    for options in ({"strict": True}, {"multi_line": True}):
+        with pytest.raises(ValueError, match="not close"):
+            read_table(spark, {"qa_posts": CsvExport(paths, **options)}, "qa_posts")
+
+
+def test_the_comment_report_fails_on_unreadable_input(spark, source_of, tmp_path):
+    folder = source_of(qa_posts=awkward.POSTS, qa_users=awkward.USERS)
+    save(tmp_path / "Comments.csv", "not,a\ntable,at all")
+    source = {table: f"{folder}/{table}.parquet" for table in ("qa_posts", "qa_users")}
+    with pytest.raises(ValueError, match="2 bad record"):
+        user_year_comment_report(spark, source | {"qa_comments": str(tmp_path / "Comments.csv")})
+
+
+def test_user_lines_of_a_newer_text_file_win_in_whichever_order_files_are_loaded(spark, source_of, tmp_path):
+    folder = source_of(qa_posts=[], qa_users=awkward.USERS[:1])
+    source = {table: f"{folder}/{table}.parquet" for table in ("qa_posts", "qa_users")}
+    for seconds in (1, 2, 0):
+        path = tmp_path / f"{seconds}.txt"
+        save(path, "\n" * (5 - seconds) + awkward.user_line(1, reputation=seconds), seconds)
+        users = user_profile_upsert(spark, source | {"qa_dump_lines": str(path)}, str(tmp_path / "out"))
+    assert tuples(users, "user_id", "reputation", "origin") == [(1, 2, "updated")]
 
 
 def test_lines_of_several_inputs_are_numbered_in_order(spark, tmp_path, like_a_cluster):
     save(tmp_path / "z.txt", "".join(f"{number}\n" for number in range(1, 501)))
     save(tmp_path / "a.txt", "501\n502\n")
     lines = read_table(spark, {"qa_dump_lines": [tmp_path / "z.txt", tmp_path / "a.txt"]}, "qa_dump_lines")
-    assert tuples(lines) == [(number, str(number)) for number in range(1, 503)]
+    assert tuples(lines, "line_id", "line") == [(number, str(number)) for number in range(1, 503)]
 
 
 def test_word_count_of_text_files(spark, tmp_path):
@@ -73,6 +110,16 @@ def test_story_files_load_in_the_order_they_were_saved(spark, tmp_path):
     for paths in (f"{tmp_path}/in/html/*.json", [tmp_path / "in" / "html", tmp_path / "in" / "rss"]):
         stored = news_index_load(spark, {"news_docs": paths}, str(tmp_path / "out"))
     assert tuples(stored, "folder", "content", "document_type", "n_copies") == [("html", "año", None, 2)]
+    assert report(tmp_path / "out" / "load.json") == {"n_files_read": 3, "n_files_skipped": 1, "n_articles_stored": 1}
+    assert json_lines(tmp_path / "out" / "skipped_files")[0]["file_path"].endswith("html/2.json")
+
+
+def test_a_story_counts_once_whatever_else_was_saved_in_the_same_second(spark, tmp_path):
+    for folder in ("rss", "html"):
+        save(tmp_path / folder / "1.json", {"date": "2025-12-01", "url": folder, "title": "t", "content": "c"})
+    for paths in ([tmp_path / "rss"], [tmp_path / "rss", tmp_path / "html"]):
+        stored = news_index_load(spark, {"news_docs": paths}, str(tmp_path / "out"))
+    assert tuples(stored, "url", "n_copies") == [("html", 1), ("rss", 1)]
 
 
 def test_unreadable_channel_files_are_reported(spark, tmp_path):
@@ -94,9 +141,9 @@ def test_missing_and_mixed_inputs_fail(spark, tmp_path):
 
 def test_one_csv_file_keeps_order_and_text(spark, tmp_path, like_a_cluster):
     path = tmp_path / "report.csv"
-    write_single_csv(spark.range(0), str(path))
+    write_csv_report(spark.range(0), str(path))
     assert path.read_text() == "id\n"
-    write_single_csv(spark.range(500).selectExpr("-id AS n", """' a,"b" ñ\\\\ ' AS text""").orderBy("n"), str(path))
+    write_csv_report(spark.range(500).selectExpr("-id AS n", """' a,"b" ñ\\\\ ' AS text"""), str(path), ["n"])
     with path.open(encoding="utf-8") as file:
         assert list(csv.reader(file)) == [["n", "text"], *([str(n), ' a,"b" ñ\\ '] for n in range(-499, 1))]
     assert visible(tmp_path) == ["report.csv"]
@@ -106,27 +153,44 @@ def test_one_csv_file_keeps_order_and_text(spark, tmp_path, like_a_cluster):
 def test_one_gzip_parquet_file(spark, tmp_path, n_rows):
     path = tmp_path / "table.parquet"
     for count in (9, n_rows):
-        write_single_parquet(spark.range(0, count, 1, 4), str(path))
+        write_gzip_parquet(spark.range(0, count, 1, 4), str(path))
     file = pq.ParquetFile(path)
     assert file.read()["id"].to_pylist() == list(range(n_rows)) and spark.read.parquet(str(path)).count() == n_rows
     assert all(file.metadata.row_group(at).column(0).compression == "GZIP" for at in range(file.num_row_groups))
     assert visible(tmp_path) == ["table.parquet"]
 
 
-def test_a_report_too_large_for_one_file_stays_whole_as_parts(spark, tmp_path):
+def test_a_report_is_a_folder_of_parts_only_on_request(spark, tmp_path):
     path = tmp_path / "report.csv"
     for _ in range(2):
-        write_single_csv(spark.range(0, 500, 1, 4), str(path), max_bytes=100)
-    assert path.is_dir() and spark.read.csv(str(path), header=True).count() == 500
+        write_csv_report(spark.range(0, 500, 1, 4), str(path), one_file=False)
+    assert len(list(path.glob("part-*"))) == 4 and spark.read.csv(str(path), header=True).count() == 500
+    with pytest.raises(ValueError, match="is a folder"):
+        write_csv_report(spark.range(1), str(path))
 
 
-def test_a_folder_with_other_content_is_not_replaced_by_a_report(spark, tmp_path):
+@pytest.mark.parametrize("one_file", [True, False])
+def test_a_folder_with_other_content_is_not_replaced_by_a_report(spark, tmp_path, one_file):
     save(tmp_path / "notes.txt", "keep me")
     with pytest.raises(ValueError):
-        write_single_csv(spark.range(1), str(tmp_path))
+        write_csv_report(spark.range(1), str(tmp_path), one_file=one_file)
     assert visible(tmp_path) == ["notes.txt"]
 
 
+def test_summary_tables_replace_neither_their_input_nor_each_other(spark, source_of, tmp_path):
+    source = source_of(qa_posts=awkward.POSTS)
+    for paths in (
+        {"answers_path": f"{source}/qa_posts.parquet"},
+        {"questions_path": f"file://{source}/./qa_posts.parquet"},
+        {"answers_path": f"{tmp_path}/a", "questions_path": f"file:{tmp_path}/a"},
+    ):
+        with pytest.raises(ValueError):
+            question_summary_tables(spark, source, **paths)
+    with pytest.raises(ValueError, match="overwrite the input"):
+        question_summary_tables(spark, {"qa_posts": f"{source}/*.parquet"}, answers_path=f"{source}/qa_posts.parquet")
+    assert pq.read_table(f"{source}/qa_posts.parquet").num_columns == 22
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -46,16 +46,21 @@ def test_partitions_without_newer_rows_are_not_rewritten(table, tmp_path):
     assert not list(tmp_path.glob("_staged*"))
 
 
-def test_a_merge_stopped_after_clearing_a_partition_is_finished_by_the_next_read(spark, table, monkeypatch):
+def test_a_stopped_merge_is_read_whole_and_finished_only_by_the_next_merge(table, tmp_path, monkeypatch):
     def clear_and_stop(rows, path, partition, *args, **kwargs):
         rows.drop(partition).limit(0).write.parquet(f"{path}/part=a", mode="overwrite")
         raise Stopped
 
-    load(table, (1, 1, "a"), (2, 1, "a"))
+    load(table, (1, 1, "a"), (2, 1, "a"), (3, 1, "b"))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(stored, "write_partitioned", clear_and_stop)
         load(table, (2, 2, "a"))
-    assert tuples(table.read()) == [(1, 1, "a"), (2, 2, "a")]
+    files = sorted(tmp_path.rglob("*"))
+    assert tuples(table.read()) == [(1, 1, "a"), (2, 2, "a"), (3, 1, "b")]
+    assert sorted(tmp_path.rglob("*")) == files
+    load(table, (1, 2, "a"), (3, 2, "b"))
+    assert tuples(table.read()) == [(1, 2, "a"), (2, 2, "a"), (3, 2, "b")]
+    assert pq.read_table(tmp_path / "part=a")["id"].to_pylist() == [1, 2]
 
 
 def test_compaction_merges_files_and_registers_the_table(spark, tmp_path):
@@ -80,7 +85,15 @@ def test_a_stopped_compaction_leaves_the_table_whole(spark, tmp_path, monkeypatc
     reopened.compact(["id"], "id")
     assert (reopened.read().count(), reopened.count_files()) == (100, 1)
     reopened.load(spark.range(0))
-    assert reopened.read().count() == 0 and len(list(tmp_path.glob("version=*"))) == 1
+    assert reopened.read().count() == 0
+    assert len(reopened.superseded()) == len(list(tmp_path.glob("version=*"))) - 1 == 2
+
+
+def test_a_second_load_that_fails_leaves_the_table_whole(spark, tmp_path):
+    CompactedTable(spark, str(tmp_path)).load(spark.range(100))
+    with pytest.raises(Exception, match="unreadable"):
+        CompactedTable(spark, str(tmp_path)).load(spark.range(1).selectExpr("bigint(raise_error('unreadable')) AS id"))
+    assert CompactedTable(spark, str(tmp_path)).read().count() == 100
 
 
 def test_z_order_lets_a_filter_on_either_column_skip_files(spark, tmp_path):
