@@ -1,15 +1,20 @@
 """The pairs of users, at most three reciprocal hops apart, who share the most interests.
 
 One well-connected user puts nearly everybody within three hops of everybody, so listing the pairs
-would be quadratic. But two users share at most as many interests as either has. The search therefore
-starts with a circle of the users who have the most, and widens it only while someone outside could
-still enter the result.
+would be quadratic. The search is exact, but avoids that in three steps.
+
+1. Two users share at most as many interests as either has. The routes within a small circle of the
+   users who have the most give a number of shared interests to reach. Mostly nobody else has that many.
+2. Otherwise, the users who share more than that with anyone are found by joining on their rarest tags.
+3. Routes are followed from growing batches of users, those who could do best first, until no pair of
+   the remaining ones can enter the result.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from atalaya.functions.columns import computed_once
+from atalaya.operators.joins import join_aggregate, salted_join
 from atalaya.operators.keys import union_all
 from atalaya.operators.ranking import number_rows, top_rows
 from atalaya.plans.community.graph import reciprocal_links
@@ -36,28 +41,63 @@ def closest_pairs(posts: DataFrame, k: int = 20, min_common: int = 2, first_circ
         order = [F.desc("n_common"), "distance", "user_a", "user_b"]
         return materialise(top_rows(union_all(candidates).where(f"n_common >= {min_common}"), [], order, k))
 
-    circle, direct = first_circle, None
-    while True:
-        routes = _routes_within(_profiles(ranked.where(f"place <= {circle}"), asked), links)
-        best = best_of(routes) if direct is None else best_of(direct, routes.where("distance > 1"))
+    circle = _profiles(ranked.where(f"place <= {first_circle}"), asked)
+    best = best_of(_routes(circle, circle, links))
+    last = best.where(f"place = {k}").first()
+    needed = last.n_common if last else min_common
+    contenders = ranked.where(f"n_tags >= {needed}").drop("place")
+    if contenders.count() <= first_circle:
+        return best
+
+    bounded = _with_overlap_bounds(contenders, asked, needed)
+    queue = _profiles(number_rows(materialise(bounded), [], [F.desc("bound"), "user_id"]), asked)
+    direct = links.where("user_id < partner_id").selectExpr("user_id user_a", "partner_id user_b", "array(1) distances")
+    best, n_done, batch = best_of(_candidates(direct, queue)), 0, first_circle
+    while upcoming := queue.where(f"place = {n_done + 1}").first():
         last = best.where(f"place = {k}").first()
-        needed = last.n_common if last else min_common
-        # Once all direct links are known, only a longer route with more in common can displace one.
-        # That ends the search even if very many users tie.
-        if direct is not None and last and last.distance == 1:
-            needed += 1
-        contenders = ranked.where(f"n_tags >= {needed}")
-        if (n_contenders := contenders.count()) <= circle:
-            return best
-        if direct is None:
-            neighbours = links.selectExpr("user_id AS user_a", "partner_id AS user_b", "array(1) AS distances")
-            direct = best_of(_candidates(neighbours, _profiles(contenders, asked))).drop("place")
-        circle = min(n_contenders, circle * WIDENING)
+        if last and _outranks_all_from(last, upcoming):
+            break
+        waiting = queue.where(f"place > {n_done} AND bound >= {max(needed, last.n_common if last else 0)}")
+        routes = _routes(waiting.where(f"place <= {n_done + batch}"), waiting, links)
+        best = best_of(best.drop("place"), routes.where("distance > 1"))
+        n_done, batch = n_done + batch, batch * WIDENING
+    return best
+
+
+def _outranks_all_from(last: Row, upcoming: Row) -> bool:
+    """Whether a result comes before the best indirect pair that the users from `upcoming` on could form."""
+    return (-last.n_common, last.distance, last.user_a) < (-upcoming.bound, 2, upcoming.user_id)
+
+
+def _with_overlap_bounds(users: DataFrame, asked: DataFrame, floor: int) -> DataFrame:
+    """Add a `bound` on the interests that each shares with any other, and drop users who cannot reach `floor`.
+
+    With tags in order of rarity, two users who share more than `floor` tags share one that is not among
+    the last `floor` of either. So the most popular tags, which would pair everybody, are not joined on.
+    """
+    held = asked.join(users, "user_id", "left_semi")
+    holders = held.groupBy("tag").agg(F.expr("count(*) AS n_holders")).where("n_holders > 1")
+    by_rarity = F.expr("sort_array(collect_list(struct(n_holders, tag))).tag AS tags")
+    lists = materialise(join_aggregate(held, holders, "tag").groupBy("user_id").agg(by_rarity))
+    lists = lists.where(f"size(tags) >= {floor}")
+    rarest = lists.selectExpr("user_id", f"explode(slice(tags, 1, size(tags) - {floor})) AS tag")
+    overlaps = (
+        salted_join(rarest, rarest.toDF("other_id", "tag"), "tag")
+        .where("user_id != other_id")
+        .select("user_id", "other_id")
+        .distinct()
+        .join(lists.toDF("other_id", "other_tags"), "other_id")
+        .join(lists, "user_id")
+        .groupBy("user_id")
+        .agg(F.expr("max(size(array_intersect(tags, other_tags))) AS overlap"))
+    )
+    bounds = lists.join(overlaps, "user_id", "left").selectExpr("user_id", f"greatest(overlap, {floor}) AS bound")
+    return users.join(bounds, "user_id")
 
 
 def _profiles(ranked: DataFrame, asked: DataFrame) -> DataFrame:
-    """These users with their sorted `tags`, their `seat` from 0, and their `sole` partner if they have only one."""
-    users = asked.join(ranked, "user_id").groupBy("user_id", "sole", F.expr("place - 1 AS seat"))
+    """These users, who have a `place` and a `sole` partner if they have only one, with their sorted `tags`."""
+    users = asked.join(ranked, "user_id").groupBy(*ranked.columns)
     return materialise(users.agg(F.expr("sort_array(collect_list(tag)) AS tags")))
 
 
@@ -65,8 +105,7 @@ def _candidates(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per pair and entry of its `distances`, with the interests that the two share."""
     a, b = (profiles.selectExpr(f"user_id AS user_{x}", f"tags AS tags_{x}", f"sole AS sole_{x}") for x in "ab")
     return (
-        pairs.where("user_a < user_b")
-        .join(a, "user_a")
+        pairs.join(a, "user_a")
         .join(b, "user_b")
         .select("*", computed_once(common_tags=F.array_intersect("tags_a", "tags_b")))
         .selectExpr("*", "explode(distances) AS distance")
@@ -76,18 +115,21 @@ def _candidates(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def _routes_within(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The candidates with both ends among `members`. Routes may pass through anyone."""
+def _routes(starts: DataFrame, ends: DataFrame, links: DataFrame) -> DataFrame:
+    """The candidates between any of `starts`, who are among `ends`, and one placed later. Routes may pass anyone."""
     set_bits = f"filter(sequence(0, {WORD_BITS - 1}), bit -> getbit(starts, bit) = 1)"
     pairs = (
-        _arrivals(members, links)
-        .join(members.select("user_id"), "user_id")
-        .selectExpr("user_id AS user_b", "distance", "word", f"explode({set_bits}) AS bit")
-        .groupBy("user_b", F.expr(f"word * {WORD_BITS} + bit AS seat"))
+        _arrivals(starts, links)
+        .join(ends.select("user_id", "place"), "user_id")
+        .selectExpr("user_id AS end_id", "place", "distance", "word", f"explode({set_bits}) AS bit")
+        .withColumn("start_place", F.expr(f"word * {WORD_BITS} + bit + 1"))
+        .where("start_place < place")
+        .groupBy("end_id", "start_place")
         .agg(F.expr("collect_list(distance) AS distances"))
-        .join(members.selectExpr("seat", "user_id AS user_a"), "seat")
+        .join(starts.selectExpr("place AS start_place", "user_id"), "start_place")
+        .selectExpr("least(user_id, end_id) AS user_a", "greatest(user_id, end_id) AS user_b", "distances")
     )
-    return _candidates(pairs, members)
+    return _candidates(pairs, ends)
 
 
 def _arrivals(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -96,7 +138,7 @@ def _arrivals(members: DataFrame, links: DataFrame) -> DataFrame:
     The members are bits in `starts`, 64 to a `word`, so a hop costs one row per link and word.
     """
     reached = members.selectExpr(
-        "user_id", f"seat DIV {WORD_BITS} AS word", f"shiftleft(1L, int(seat % {WORD_BITS})) AS starts"
+        "user_id", f"(place - 1) DIV {WORD_BITS} AS word", f"shiftleft(1L, int((place - 1) % {WORD_BITS})) AS starts"
     )
     hops = []
     for distance in range(1, MAX_HOPS + 1):

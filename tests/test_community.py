@@ -60,6 +60,14 @@ def test_user_updates_can_be_applied_twice(spark, site, tmp_path):
     assert stored_rows(tmp_path / "quarantine", "reason") == [("bad reputation",)]
 
 
+def test_an_older_user_line_never_replaces_a_newer_one(spark, source_of, tmp_path):
+    for line_id in (9, 1):
+        lines = [{"line_id": line_id, "line": awkward.user_line(7, reputation=line_id)}]
+        source = source_of(qa_posts=[], qa_users=[], qa_dump_lines=lines)
+        users = loads.user_profile_upsert(spark, source, str(tmp_path))
+    assert tuples(users, "user_id", "reputation", "origin") == [(7, 9, "inserted")]
+
+
 def test_a_repeated_id_fails_the_snapshot_before_anything_is_written(spark, source_of, tmp_path):
     source = source_of(**awkward.ALL_TABLES | {"qa_votes": awkward.VOTES * 2})
     with pytest.raises(KeyViolation, match="qa_votes"):
@@ -167,6 +175,21 @@ def test_a_hub_of_users_with_equal_interests_is_searched_without_listing_its_pai
     assert tuples(pairs) == [(0, other, 1, ["a", "b"], 2, other) for other in range(1, 21)]
 
 
+@pytest.mark.parametrize("ring", [False, True])
+def test_a_hub_of_users_with_many_interests_of_their_own_is_searched_without_listing_its_pairs(spark, source_of, ring):
+    def tags(owner):
+        with_neighbours = [f"ring{owner}", f"ring{owner + 1}"] if ring else []
+        return "".join(f"<{tag}>" for tag in ["a", "b", *with_neighbours, *(f"own{owner}-{n}" for n in range(5))])
+
+    n_users = 20_000
+    posts = [question(0, 0), *(question(owner, owner, tags(owner)) for owner in range(1, n_users))]
+    for other in range(1, n_users):
+        posts += [answer(n_users + other, 0, other), answer(2 * n_users + other, other, 0)]
+    pairs = graph.connected_users_common_tags(spark, source_of(qa_posts=posts))
+    expected = [(place if ring else 1, place + 1, 2, 2 + ring) for place in range(1, 21)]
+    assert tuples(pairs, "user_a", "user_b", "distance", "n_common") == expected
+
+
 def test_recommendations_for_one_user(spark, site):
     expected = run_sql(f"FROM ({SQL['tag_recommendations']}) WHERE user_id = 1", site)
     assert_same_rows(graph.tag_recommendations(spark, site, user_id=1), expected)
