@@ -1,9 +1,10 @@
 """Mark the tokens of a text that match a query, in their original spelling."""
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Collection, Sequence
+from collections.abc import Mapping, Sequence
 from functools import cache
 from operator import itemgetter
+from os.path import commonprefix
 
 import pyarrow as pa
 import regex
@@ -21,13 +22,18 @@ _ARROW_RESULT = {"title_marked": pa.string(), "n_content_hits": pa.int32(), "fra
 
 
 def highlight(
-    title: str, content: str, terms: Collection[str], fragment_chars: int = 160, max_fragments: int = 3
+    title: str, content: str, terms: Mapping[str, int], fragment_chars: int = 160, max_fragments: int = 3
 ) -> Column:
-    """A struct of `title_marked`, `n_content_hits` and the first marked `fragments` of the content."""
-    wanted = frozenset(terms)
+    """A struct of `title_marked`, `n_content_hits` and the first marked `fragments` of the content.
+
+    `terms` gives for each wanted term the number of edits by which a hit may differ from it.
+    """
+
+    def is_wanted(term: str | None) -> bool:
+        return term is not None and any(_within_edits(term, wanted, edits) for wanted, edits in terms.items())
 
     def run(titles: pa.Array, contents: pa.Array) -> pa.Array:
-        is_hit = cache(lambda token: term_of(token) in wanted)
+        is_hit = cache(lambda token: is_wanted(term_of(token)))
 
         def tokens_and_hits(text: str) -> tuple[list[Span], list[Span]]:
             found = list(regex.finditer(TOKEN_PATTERN, text))
@@ -43,6 +49,14 @@ def highlight(
     return F.arrow_udf(run, _RESULT)(title, content)
 
 
+def _within_edits(a: str, b: str, edits: int) -> bool:
+    """Whether a few insertions, deletions and substitutions can turn one word into the other."""
+    if a == b or not edits or abs(len(a) - len(b)) > edits:
+        return a == b
+    agreed = len(commonprefix([a, b]))
+    return any(_within_edits(a[agreed + i :], b[agreed + j :], edits - 1) for i, j in ((0, 1), (1, 0), (1, 1)))
+
+
 def _passages(tokens: Sequence[Span], hits: Sequence[Span], size: int, limit: int) -> list[Span]:
     """Runs of whole tokens, each centred on the first hit that no earlier passage holds."""
     passages, covered = [], 0

@@ -63,3 +63,4 @@ class LexiconScorer:
 ARTICLE_ENCODER = HashingEncoder(32, LETTERS_AND_DIGITS, lower_case=True)
 CHANNEL_ENCODER = HashingEncoder(64, WORD_PATTERN, lower_case=False)
 SENTIMENT_SCORER = LexiconScorer()
+WHOLE_TEXT_SCORER = LexiconScorer(max_tokens=None)

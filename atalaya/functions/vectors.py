@@ -7,14 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _dot(left: str, right: str) -> str:
-    return f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (total, x) -> total + x)"
-
-
-def cosine(left: str, right: str) -> Column:
-    """The cosine of two array columns in double precision; null if either has no direction."""
-    lengths = f"sqrt({_dot(left, left)}) * sqrt({_dot(right, right)})"
-    return F.expr(f"try_divide({_dot(left, right)}, {lengths})")
+def dot(left: str, right: str) -> Column:
+    """The inner product of two array columns in double precision."""
+    return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (total, x) -> total + x)")
 
 
 def has_direction(vector: str) -> Column:

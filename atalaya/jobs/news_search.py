@@ -10,12 +10,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atalaya.functions.text_models import ARTICLE_ENCODER
+from atalaya.operators.inference import Encoder
 from atalaya.operators.neighbours import nearest_neighbours, nearest_to_queries
 from atalaya.operators.ranking import pages
 from atalaya.plans.news import search, semantic
 from atalaya.plans.news.articles import current_articles
-from atalaya.plans.news.index import LiveIndex, SearchIndex, StoredIndex
-from atalaya.session import materialise
+from atalaya.plans.news.index import FIELDS, LiveIndex, SearchIndex, StoredIndex
+from atalaya.plans.news.results import Paging, highlighted
+from atalaya.session import materialise, output_folder, prepare
+from atalaya.sources.sinks import write_report, write_table
 from atalaya.sources.tables import Source, read_table
 
 # The standing searches on banking news, which run when the caller gives no others.
@@ -25,7 +29,7 @@ STANDING_CLAUSES = {
     "excluded": {"content": ["Banco Ulmeda"]},
 }
 STANDING_FIRST_DAY, STANDING_LAST_DAY = date(2025, 12, 15), date(2026, 1, 2)
-STANDING_VECTOR = (4.0, 3.0, 2.0, 1.0) + (0.0,) * 12
+STANDING_QUERY, STANDING_VECTOR = "banca finanzas", (4.0, 3.0, 2.0, 1.0) + (0.0,) * 12
 
 
 def _articles(spark: SparkSession, source: Source) -> DataFrame:
@@ -36,6 +40,11 @@ def _open_index(spark: SparkSession, source: Source, index: str | None) -> Searc
     return StoredIndex(spark, index) if index else LiveIndex(_articles(spark, source))
 
 
+def _title_vectors(articles: DataFrame, encoder: Encoder, output: str | None) -> DataFrame:
+    path = f"{output_folder(articles.sparkSession, output)}/title_vectors"
+    return write_table(semantic.encode_titles(articles, encoder), path)
+
+
 def news_boolean_search(
     spark: SparkSession,
     source: Source,
@@ -81,6 +90,7 @@ def news_search_page(
     size: int = 5,
     sort_by: str = "pub_date",
     direction: str = "desc",
+    fuzzy: bool = False,
     scores: bool = False,
     highlights: bool = False,
     suggestions: bool = False,
@@ -89,28 +99,26 @@ def news_search_page(
     """Serve pages of search results within a date range, with totals.
 
     Hits are sorted by an article's column or by `score`; any direction but `asc` is descending.
-    They can carry their score, highlighted passages and suggestions for the query's words.
+    They can carry their score, highlighted passages and suggestions for the query's words. With
+    `fuzzy`, matches despite typing errors are hits too, and their score is added.
     """
-    opened = _open_index(spark, source, index)
-    if sort_by not in (*opened.articles.columns, "score"):
-        raise ValueError(f"cannot sort by {sort_by}")
-    shown = ["file_id", "url", "title", "pub_date"]
-    if scores or sort_by == "score":
-        matches = search.ranked_search(opened, [query]).drop("query_text")
+    opened, shown = _open_index(spark, source, index), ["file_id", "url", "title", "pub_date"]
+    if fuzzy or suggestions:
+        opened = opened.analysed()
+    if fuzzy:
+        parts = {"exact": search.ranked_search(opened, [query]), "near": search.fuzzy_ranked_search(opened, [query])}
+        matches = semantic.blend(parts, dict.fromkeys(parts, 1.0))
+    elif scores or sort_by == "score":
+        matches = search.ranked_search(opened, [query])
     else:
         matches = search.matching_ids(opened, query)
-    hits = opened.articles.where(search.published_between(first_day, last_day)).join(matches, "file_id")
-    hits = materialise(hits.select(*dict.fromkeys([*shown, sort_by, *matches.columns])))
-    key = F.asc_nulls_last(sort_by) if direction.lower() == "asc" else F.desc_nulls_last(sort_by)
-    result = pages(hits, [key, "file_id"], page, size, n_pages).select(
-        "page_no", "place", *shown, "total_hits", "total_pages", *(["score"] if scores else [])
-    )
+    in_range = opened.articles.where(search.published_between(first_day, last_day))
+    result = Paging(page, n_pages, size, sort_by, direction).serve(in_range, matches, shown)
+    result = result.select("page_no", "place", *shown, "total_hits", "total_pages", *(["score"] if scores else []))
     if highlights:
-        texts = opened.articles.select("file_id", "content")
-        with_content = result.join(texts, "file_id").select(*result.columns, "content")
-        result = search.with_highlights(with_content, query).drop("content")
+        result = highlighted(result, in_range, query, fuzzy)
     if suggestions:
-        result = result.withColumn("suggestions", F.lit(search.corrections(opened, query)).cast("array<string>"))
+        result = result.withColumn("suggestions", search.suggestion_list(search.suggestions_for(opened, query)))
     return result
 
 
@@ -121,10 +129,11 @@ def news_best_matches(
     query: str = "hipotecas OR vivenda",
     page: int = 1,
     size: int = 10,
+    fuzzy: bool = False,
     index: str | None = None,
 ) -> DataFrame:
     """Serve one results page over all dates, most relevant first, with highlights and suggestions."""
-    extras = {"scores": True, "highlights": True, "suggestions": True}
+    extras = {"fuzzy": fuzzy, "scores": True, "highlights": True, "suggestions": True}
     paging = {"page": page, "n_pages": 1, "size": size, "sort_by": "score"}
     return news_search_page(spark, source, query=query, first_day=None, last_day=None, index=index, **paging, **extras)
 
@@ -137,7 +146,7 @@ def news_fuzzy_search(
     index: str | None = None,
 ) -> DataFrame:
     """Find articles despite typing errors in the queries."""
-    return search.fuzzy_search(_open_index(spark, source, index), queries)
+    return search.fuzzy_search(_open_index(spark, source, index).analysed(), queries)
 
 
 def news_term_suggestions(
@@ -185,20 +194,46 @@ def news_nearest_exact(
     return nearest.selectExpr("query_id AS query_file_id", "file_id", "cosine + 1 AS score", "place")
 
 
-def news_nearest_approx(spark: SparkSession, source: Source, *, k: int = 5, reach: float = 0.3) -> DataFrame:
+def news_nearest_approx(
+    spark: SparkSession, source: Source, output: str | None = None, *, k: int = 5, reach: float = 0.3
+) -> DataFrame:
     """Give every article `k` related ones by approximate nearest-neighbour search on title vectors.
 
-    `reach`, up to 1, trades work for recall; at 1 the search is exact.
+    `reach`, up to 1, trades work for recall; at 1 the search is exact. The share of all pairs that
+    were compared goes to `search.json`.
+    """
+    found = nearest_neighbours(semantic.embedded(_articles(spark, source)), "file_id", "title_embedding", k, reach)
+    write_report(spark, f"{output_folder(spark, output)}/search.json", share_of_pairs_compared=found.share_compared)
+    return found.rows
+
+
+def news_semantic_search(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    queries: Sequence[str] = ("bonos verdes", "aumento vivienda", "Zorvia crédito banca"),
+    k: int = 8,
+    encoder: Encoder = ARTICLE_ENCODER,
+    title_vectors: str | None = None,
+) -> DataFrame:
+    """Find the `k` titles closest in meaning to each typed query, with one `encoder` for titles and queries.
+
+    Writes the table `title_vectors`. Give its path, with the same encoder, to search without encoding again.
     """
-    return nearest_neighbours(semantic.embedded(_articles(spark, source)), "file_id", "title_embedding", k, reach)
+    if title_vectors:
+        titles = prepare(spark).read.parquet(title_vectors)
+    else:
+        titles = _title_vectors(_articles(spark, source), encoder, output)
+    return semantic.closest_titles(titles, queries, encoder, k)
 
 
 def news_hybrid_search(
     spark: SparkSession,
     source: Source,
     *,
-    query: str = "banca finanzas",
-    vector: Sequence[float] = STANDING_VECTOR,
+    query: str = STANDING_QUERY,
+    vector: Sequence[float] | None = None,
     first_day: date | None = STANDING_FIRST_DAY,
     last_day: date | None = STANDING_LAST_DAY,
     k: int = 50,
@@ -208,11 +243,72 @@ def news_hybrid_search(
     size: int = 10,
     index: str | None = None,
 ) -> DataFrame:
-    """Rank the articles of a date range by a blend of word match and title meaning.
+    """Rank the articles of a date range by a blend of word match and closeness to a given title vector.
 
-    All hits are returned, or with `page` one page of them, best score first.
+    Any query but the standing one needs its `vector`, from the model that embedded the titles. Word
+    statistics come from all dates. All hits are returned, or with `page` one page, best score first.
     """
-    in_range = search.published_between(first_day, last_day)
     opened = _open_index(spark, source, index)
-    hits = semantic.hybrid_scores(opened, query, vector, in_range, k, lexical_weight, vector_weight)
+    lexical = search.ranked_search(opened, [query])
+    if vector is None and query != STANDING_QUERY:
+        raise ValueError("give the query's vector, or let news_hybrid_results encode it")
+    vector = STANDING_VECTOR if vector is None else vector
+    in_range = opened.articles.where(search.published_between(first_day, last_day))
+    closest = nearest_to_queries(semantic.embedded(in_range, len(vector)), "file_id", "title_embedding", {0: vector}, k)
+    scores = {
+        "lexical_score": lexical.join(in_range.select("file_id"), "file_id"),
+        "vector_score": closest.selectExpr("file_id", "(1 + cosine) / 2 AS score"),
+    }
+    hits = semantic.blend(scores, {"lexical_score": lexical_weight, "vector_score": vector_weight})
     return hits if page is None else pages(materialise(hits), [F.desc("score"), "file_id"], page, size)
+
+
+def news_hybrid_results(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    query: str = "precio vivenda",
+    first_day: date | None = STANDING_FIRST_DAY,
+    last_day: date | None = STANDING_LAST_DAY,
+    page: int | None = None,
+    size: int = 10,
+    sort_by: str = "score",
+    direction: str = "desc",
+    lexical_weight: float = 0.7,
+    vector_weight: float = 0.3,
+    k: int = 50,
+    fuzzy: bool = True,
+    highlights: bool = True,
+    suggestions: bool = True,
+    encoder: Encoder = ARTICLE_ENCODER,
+    index: str | None = None,
+    title_vectors: str | None = None,
+) -> DataFrame:
+    """Answer a typed query with result pages that blend word match, typo-tolerant match and title meaning.
+
+    The `k` titles of the date range that are closest under `encoder` are hits too. All pages are
+    returned unless `page` names one. `title_vectors` is as in `news_semantic_search`.
+    """
+    search.require_searchable(query)
+    opened, in_range = _open_index(spark, source, index).analysed(), search.published_between(first_day, last_day)
+    scores = {"lexical_score": search.ranked_search(opened, [query])}
+    if fuzzy:
+        scores["fuzzy_score"] = search.fuzzy_ranked_search(opened, [query])
+    titles = spark.read.parquet(title_vectors) if title_vectors else _title_vectors(opened.articles, encoder, output)
+    closest = semantic.closest_titles(titles.where(in_range), [query], encoder, k)
+    scores["vector_score"] = closest.selectExpr("file_id", "score / 2 AS score")
+    weights = {"lexical_score": lexical_weight, "fuzzy_score": lexical_weight, "vector_score": vector_weight}
+
+    candidates = opened.articles.where(in_range)
+    paging = Paging(page or 1, None if page is None else 1, size, sort_by, direction)
+    result, text = paging.serve(candidates, semantic.blend(scores, weights), ["url", "pub_date", "title"]), ["title"]
+    if highlights:
+        result, text = highlighted(result, candidates, query, fuzzy), ["title_marked", "fragments"]
+    result = result.select(
+        "page_no", "place", "file_id", "url", "pub_date", *weights, "score", *text, "total_hits", "total_pages"
+    )
+    if suggestions:
+        suggested = search.suggestions_for(opened, query)
+        return result.withColumns({f"{name}_suggestions": search.suggestion_list(suggested, [name]) for name in FIELDS})
+    return result

@@ -1,20 +1,21 @@
-"""Cross-validated grid search for any MLlib classifier."""
+"""Cross-validated grid search for any model."""
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from itertools import product
+from itertools import batched, product
 from statistics import fmean, pstdev
 from typing import NamedTuple
 
-from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
-from atalaya.learning.estimators import accuracy
 from atalaya.session import run_together
 
+# Fits on its first argument with the settings given as keywords, and scores on its second; higher is better.
+Scorer = Callable[..., float | Sequence[float]]
+
 
 class Trial(NamedTuple):
-    """One combination of settings, with the mean and deviation of its accuracy over the folds."""
+    """One combination of settings, with the mean and deviation of its score over the folds."""
 
     settings: dict
     cv_mean: float
@@ -22,25 +23,24 @@ class Trial(NamedTuple):
 
 
 def grid_search(
-    rows: DataFrame, make_estimator: Callable[..., Estimator], grid: Mapping[str, Sequence], n_folds: int
+    rows: DataFrame, score: Scorer, grid: Mapping[str, Sequence], n_folds: int, staged: str | None = None
 ) -> list[Trial]:
-    """Try every combination on the same folds. `rows` has `features`, `label` and `fold_no`."""
-    combinations = [dict(zip(grid, values, strict=True)) for values in product(*grid.values())]
-
-    def score(settings: dict, fold_no: int) -> float:
-        model = make_estimator(**settings).fit(rows.where(f"fold_no != {fold_no}"))
-        result = accuracy(model, rows.where(f"fold_no = {fold_no}"))
-        if result is None:
-            raise ValueError(f"there are too few rows for {n_folds} folds")
-        return result
-
-    fits = (partial(score, settings, fold_no) for settings in combinations for fold_no in range(n_folds))
-    scores = run_together(rows.sparkSession, *fits)
-    per_combination = (scores[start : start + n_folds] for start in range(0, len(scores), n_folds))
-    return [
-        Trial(settings, fmean(folds), pstdev(folds))
-        for settings, folds in zip(combinations, per_combination, strict=True)
-    ]
+    """Try every combination on the same folds, which `rows` gives as `fold_no`.
+
+    All values of a `staged` setting, such as the number of boosting rounds, come from one fit: `score`
+    gets them together and returns a score for each.
+    """
+    if rows.select("fold_no").distinct().count() < n_folds:
+        raise ValueError(f"there are too few rows for {n_folds} folds")
+    fitted = {name: [values] if name == staged else values for name, values in grid.items()}
+    combinations = [dict(zip(grid, values, strict=True)) for values in product(*fitted.values())]
+    folds = [(rows.where(f"fold_no != {number}"), rows.where(f"fold_no = {number}")) for number in range(n_folds)]
+    fits = (partial(score, *fold, **settings) for settings in combinations for fold in folds)
+    trials = []
+    for settings, scores in zip(combinations, batched(run_together(rows.sparkSession, *fits), n_folds), strict=True):
+        stages = zip(({staged: value} for value in grid[staged]), zip(*scores)) if staged else [({}, scores)]
+        trials += [Trial(settings | stage, fmean(per_fold), pstdev(per_fold)) for stage, per_fold in stages]
+    return trials
 
 
 def near_best(trials: Sequence[Trial]) -> list[Trial]:

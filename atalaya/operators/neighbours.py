@@ -1,24 +1,27 @@
 """Nearest neighbours by cosine, for a few query vectors or for every row of a table.
 
-The table-wide search never forms all pairs. Space is cut into cells around pivot vectors. A row is
+The table-wide search works alike at every size. Space is cut into cells around pivot vectors. A row is
 searched in its own cell first; its k-th neighbour there gives a radius, and only the cells whose
 border lies within that radius are searched next. Cells are compared in blocks of bounded size by
-matrix products, and a block passes on at most k rows per query.
+matrix products, and a block passes on at most k rows per query, so no pair is shuffled.
+
+How much the cells spare depends on the data. An exact search of vectors that are spread evenly over
+many dimensions must still compare nearly all pairs, so each search reports the share that it compared.
 """
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atalaya.functions.vectors import as_matrix, cosine, unit_rows
+from atalaya.functions.vectors import as_matrix, dot, unit_rows
 from atalaya.operators.ranking import top_rows
-from atalaya.session import materialise
+from atalaya.session import materialise, small_frame
 
-CELL_ROWS = 1024
 BLOCK_ROWS = 8192
 MAX_PIVOT_VALUES = 1 << 22
 TILE_VALUES = 1 << 19
@@ -30,21 +33,34 @@ NO_FLOOR = -2.0
 _PAIRS = "id bigint, neighbour_id bigint, cosine double"
 
 
+class Neighbours(NamedTuple):
+    """The result of a table-wide search, and the share of all ordered pairs whose cosine it computed."""
+
+    rows: DataFrame
+    share_compared: float
+
+
 def nearest_to_queries(
-    rows: DataFrame, key: str, vector: str, queries: Mapping[int, Sequence[float]], k: int
+    rows: DataFrame, key: str, vector: str, queries: Mapping[int, Sequence[float]], k: int, decimals: int = DECIMALS
 ) -> DataFrame:
-    """For each of a few query vectors, the `k` rows of greatest `cosine`, found in one scan."""
+    """For each of a few query vectors, the `k` rows of greatest `cosine`, found in one scan.
+
+    The rows come without their vector and with `query_id` and `place`. Cosines that agree to `decimals` tie.
+    """
     if any(not any(query) or not all(map(math.isfinite, query)) for query in queries.values()):
         raise ValueError("query vectors must be finite and not all zero")
+    units = {query_id: (np.asarray(query, float) / math.hypot(*query)).tolist() for query_id, query in queries.items()}
     literals = ", ".join(
-        f"struct({query_id}L, array({', '.join(f'{float(x)!r}D' for x in query)}))"
-        for query_id, query in queries.items()
+        f"struct({query_id}L, array({', '.join(f'{x!r}D' for x in unit)}))" for query_id, unit in units.items()
     )
     each_query = f"inline(CAST(array({literals}) AS array<struct<query_id: bigint, _query: array<double>>>))"
-    scored = rows.selectExpr(key, vector, each_query).select(
-        "query_id", key, cosine(vector, "_query").alias("cosine")
+    scored = (
+        rows.withColumn("_length", F.sqrt(dot(vector, vector)))
+        .selectExpr("*", each_query)
+        .withColumn("cosine", dot(vector, "_query") / F.col("_length"))
+        .drop(vector, "_query", "_length")
     )
-    return top_rows(scored, ["query_id"], [F.desc("cosine"), key], k)
+    return top_rows(scored, ["query_id"], [F.round("cosine", decimals).desc(), key], k)
 
 
 def nearest_neighbours(
@@ -53,35 +69,35 @@ def nearest_neighbours(
     vector: str,
     k: int,
     reach: float = 1.0,
-    cell_rows: int = CELL_ROWS,
+    n_cells: int | None = None,
     block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
+) -> Neighbours:
     """Each row's `k` nearest other rows: `key`, `neighbour_id`, `cosine` and `place`; ties go by id.
 
     Vectors must be finite, non-zero and of one length. With `reach` 1 the result is exact. A smaller
-    value searches only cells within that share of the radius, which trades recall for work.
+    value searches only cells within that share of the radius, which trades recall for work. The
+    default number of cells grows with the root of the row count, so that finding a row's cell costs
+    about as much as searching it.
     """
     points = materialise(rows.selectExpr(f"bigint({key}) AS id", f"{vector} AS vector"))
     n_rows, n_dimensions = points.selectExpr("count(*)", "max(size(vector))").first()
-    unbounded = points.withColumn("floor", F.lit(NO_FLOOR))
-    if n_rows <= block_rows:
-        block = unbounded.withColumn("cell", F.lit(0)).groupBy("cell")
-        pairs = block.applyInArrow(lambda table: _compare_block(table, table, k), _PAIRS)
-        return _best(pairs, k).withColumnRenamed("id", key)
-
-    # Beyond a few times the root of the row count, finding a row's cell costs more than searching it.
-    n_cells = min(math.ceil(n_rows / cell_rows), 4 * math.isqrt(n_rows), MAX_PIVOT_VALUES // n_dimensions)
+    if not n_rows:
+        return Neighbours(_best(small_frame(rows.sparkSession, [], _PAIRS), k).withColumnRenamed("id", key), 0.0)
+    n_cells = min(n_cells or math.isqrt(n_rows) // 2 + 1, MAX_PIVOT_VALUES // n_dimensions)
     cells = _Cells(rows.sparkSession.sparkContext.broadcast(_choose_pivots(points, n_cells)), reach)
-    homed = materialise(unbounded.withColumn("cell", F.arrow_udf(cells.home, "int")("vector")))
+    home = F.arrow_udf(cells.home, "int")("vector")
+    homed = materialise(points.withColumns({"floor": F.lit(NO_FLOOR), "cell": home}))
     candidates = materialise(_first_copies(homed, k + 1))
-    at_home = materialise(_best(_search(homed, candidates, k, block_rows), k))
+    nearby, n_at_home = _search(homed, candidates, k, block_rows)
+    at_home = materialise(_best(nearby, k))
 
     radii = at_home.where(f"place = {k}").select("id", "cosine")
     bounded = homed.join(radii, "id", "left").withColumn("floor", F.coalesce("cosine", "floor"))
     others = F.arrow_udf(cells.within_reach, "array<int>")("vector", "cell", "floor")
     visitors = materialise(bounded.withColumn("cell", others)).withColumn("cell", F.explode("cell"))
-    pairs = at_home.drop("place").unionByName(_search(visitors, candidates, k, block_rows))
-    return _best(pairs, k).withColumnRenamed("id", key)
+    further, n_elsewhere = _search(visitors, candidates, k, block_rows)
+    best = _best(at_home.drop("place").unionByName(further), k)
+    return Neighbours(best.withColumnRenamed("id", key), (n_at_home + n_elsewhere) / n_rows**2)
 
 
 def _first_copies(points: DataFrame, n: int) -> DataFrame:
@@ -125,6 +141,7 @@ class _Cells:
         """
         units, pivots = unit_rows(as_matrix(vectors)), self._pivots.value
         radii = self._reach * np.sqrt(np.maximum(2 - 2 * floors.to_numpy(), 0) + SLACK)
+        radii[floors.to_numpy() == NO_FLOOR] = np.inf
         counts, cells = [[0]], []
         for tile in _tiles(len(units), len(pivots)):
             home = homes.to_numpy()[tile]
@@ -139,12 +156,13 @@ class _Cells:
         return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(cells), pa.int32()))
 
 
-def _search(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int) -> DataFrame:
-    """Compare queries with the candidates of their `cell`. A crowded cell becomes a grid of blocks."""
+def _search(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int) -> tuple[DataFrame, int]:
+    """Compare queries with the candidates of their `cell`, and count those pairs. A crowded cell becomes a grid."""
     roles = queries.selectExpr("cell", "true AS asks").unionByName(candidates.selectExpr("cell", "false AS asks"))
-    sides = (f"ceil(count_if(asks) / {block_rows}) AS n_across", f"ceil(count_if(NOT asks) / {block_rows}) AS n_down")
     # One row per cell, and the number of cells is bounded.
-    grid = F.broadcast(roles.groupBy("cell").agg(*map(F.expr, sides)).where("n_across * n_down > 0"))
+    sizes = roles.groupBy("cell").agg(F.count_if("asks"), F.count_if(~F.col("asks"))).collect()
+    sides = [(cell, -(-asking // block_rows), -(-held // block_rows)) for cell, asking, held in sizes if asking * held]
+    grid = F.broadcast(small_frame(queries.sparkSession, sides, "cell int, n_across bigint, n_down bigint"))
 
     def deal(rows: DataFrame, own: str, copied: str, *values: str):
         return (
@@ -161,11 +179,9 @@ def _search(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int)
     def compare(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
         return _compare_block(query_block, candidate_block, k)
 
-    return (
-        deal(queries, "across", "down", "id", "vector", "floor")
-        .cogroup(deal(candidates, "down", "across", "id", "vector"))
-        .applyInArrow(compare, _PAIRS)
-    )
+    blocks = deal(queries, "across", "down", "id", "vector", "floor")
+    blocks = blocks.cogroup(deal(candidates, "down", "across", "id", "vector"))
+    return blocks.applyInArrow(compare, _PAIRS), sum(asking * held for _, asking, held in sizes)
 
 
 def _compare_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:

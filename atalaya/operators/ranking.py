@@ -51,15 +51,14 @@ def percent_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     return rows.join(ranks.selectExpr(value, f"_smaller / {n_others} AS {name}"), value)
 
 
-def pages(rows: DataFrame, order: Order, page: int, size: int, n_pages: int = 1) -> DataFrame:
-    """`n_pages` pages from `page` on, with `page_no`, `place`, `total_hits` and `total_pages`.
+def pages(rows: DataFrame, order: Order, page: int, size: int, n_pages: int | None = 1) -> DataFrame:
+    """`n_pages` pages from `page` on, or all if None, with `page_no`, `place`, `total_hits` and `total_pages`.
 
     Numbers below 1 are read as 1. `rows` is evaluated twice, so it should be cheap or materialised.
     """
-    page, size, n_pages = max(1, page), max(1, size), max(1, n_pages)
-    total = rows.count()
+    page, size, total = max(1, page), max(1, size), rows.count()
     return (
-        top_rows(rows, [], order, (page - 1 + n_pages) * size)
+        top_rows(rows, [], order, max(1, total) if n_pages is None else (page - 1 + max(1, n_pages)) * size)
         .where(f"place > {(page - 1) * size}")
         .selectExpr(
             "*",

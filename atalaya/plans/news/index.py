@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from atalaya.functions.columns import computed_once
 from atalaya.functions.text import STOP_WORDS, fold, spell_out_hangul, stem, tokens
-from atalaya.session import materialise, prepare, run_together
+from atalaya.session import materialise, prepare, run_together, stage
 from atalaya.sources.files import Location
 from atalaya.sources.sinks import write_table
 
@@ -42,6 +42,31 @@ class SearchIndex(ABC):
     def hits(self, terms: Collection[str], fields: Collection[str]) -> tuple[DataFrame, Corpus]:
         """What ranking needs: `file_id`, `field`, `term`, `tf` and the field's `length`, and the totals."""
 
+    @abstractmethod
+    def analysed(self) -> "AnalysedIndex":
+        """This index in a form that can be searched again and again without analysing any text twice."""
+
+
+class AnalysedIndex(SearchIndex):
+    """An index whose postings are computed and carry their field's `length`, so ranking needs no join."""
+
+    def __init__(self, articles: DataFrame, postings: DataFrame):
+        self.articles, self.postings = articles, postings
+
+    @cached_property
+    def frequencies(self) -> DataFrame:
+        return _frequencies(self.postings)
+
+    @cached_property
+    def corpus(self) -> Corpus:
+        return Corpus(self.articles.count(), _field_lengths(self.postings))
+
+    def hits(self, terms: Collection[str], fields: Collection[str]) -> tuple[DataFrame, Corpus]:
+        return self.postings_of(terms, fields), self.corpus
+
+    def analysed(self) -> "AnalysedIndex":
+        return self
+
 
 class LiveIndex(SearchIndex):
     """Analyses the articles for each search. Only the search's terms are grouped, and no token is shuffled."""
@@ -77,9 +102,12 @@ class LiveIndex(SearchIndex):
         )
         return counted.where("term IS NOT NULL"), Corpus(n_articles, _field_lengths(counted))
 
+    def analysed(self) -> AnalysedIndex:
+        return AnalysedIndex(self.articles, stage(_with_length(self.postings)))
+
     def save(self, path: str) -> "StoredIndex":
         """Store the index in term order, so a search reads only the row groups of its terms."""
-        spark, postings = self.articles.sparkSession, materialise(_with_length(self.postings))
+        spark, postings = self.articles.sparkSession, self.analysed().postings
         n_articles, field_lengths, *_ = run_together(
             spark,
             lambda: write_table(self.articles, f"{path}/articles").count(),
@@ -92,8 +120,8 @@ class LiveIndex(SearchIndex):
         return StoredIndex(spark, path)
 
 
-class StoredIndex(SearchIndex):
-    """An index written by `LiveIndex.save`. Postings carry their field's length, so ranking needs no join."""
+class StoredIndex(AnalysedIndex):
+    """An index written by `LiveIndex.save`."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = prepare(spark), path
@@ -113,8 +141,9 @@ class StoredIndex(SearchIndex):
     def frequencies(self) -> DataFrame:
         return self._table("frequencies")
 
-    def hits(self, terms: Collection[str], fields: Collection[str]) -> tuple[DataFrame, Corpus]:
-        return self.postings_of(terms, fields), Corpus(**Location(self._spark, f"{self._path}/corpus.json").read_json())
+    @cached_property
+    def corpus(self) -> Corpus:
+        return Corpus(**Location(self._spark, f"{self._path}/corpus.json").read_json())
 
 
 def _is_in(fields: Collection[str]) -> Column:

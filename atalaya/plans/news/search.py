@@ -1,19 +1,21 @@
 """Word searches over the inverted index: Boolean, ranked, fuzzy, suggested and highlighted."""
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import reduce
+from itertools import chain, groupby
 
-from pyspark.sql import Column, DataFrame
+import regex
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from atalaya.functions.columns import looked_up
 from atalaya.functions.highlight import highlight
-from atalaya.functions.text import query_terms
+from atalaya.functions.text import TOKEN_PATTERN, query_terms
 from atalaya.functions.weights import bm25_saturation
 from atalaya.operators.ranking import number_rows, top_rows
-from atalaya.plans.news.index import SearchIndex
+from atalaya.plans.news.index import AnalysedIndex, Corpus, SearchIndex
 from atalaya.session import materialise, stage
 
 FIELD_WEIGHTS = {"title": 2.0, "content": 1.0}
@@ -24,14 +26,27 @@ MAX_FILTER_TERMS = 1000
 Clauses = Mapping[str, Sequence[str]]
 
 
+def _word_groups(query: str) -> list[list[str]]:
+    words = regex.findall(TOKEN_PATTERN, query)
+    if "NOT" in words:
+        raise ValueError("a query cannot hold NOT; exclude words with the clauses of news_boolean_search")
+    runs = groupby((word for word in words if word != "AND"), lambda word: word == "OR")
+    return [list(run) for is_separator, run in runs if not is_separator]
+
+
 def alternatives(query: str) -> list[list[str]]:
-    """The term lists of a query. All terms of one list are required; ` OR ` separates the lists."""
-    groups = [sorted(set(query_terms(part).values())) for part in query.split(" OR ")]
+    """The term lists of a query. `OR` separates the lists; all terms of one are required, with or without `AND`."""
+    groups = [sorted(set(query_terms(" ".join(words)).values())) for words in _word_groups(query)]
     if not any(groups):
         raise ValueError(f"the query {query!r} has no searchable words")
     return [group for group in groups if group]
 
 
+def require_searchable(query: str) -> None:
+    """Refuse an empty or unsupported query before any work is done for it."""
+    alternatives(query)
+
+
 def terms_of(query: str) -> list[str]:
     return sorted({term for group in alternatives(query) for term in group})
 
@@ -93,33 +108,47 @@ def matching_ids(index: SearchIndex, query: str) -> DataFrame:
     return found.where(_satisfies(query, "found")).select("file_id")
 
 
+def _bm25(corpus: Corpus, field_weights: Mapping[str, float]) -> Column:
+    """The weighted score of a posting that has its field's `length` and its term's `n_articles`."""
+    mean_lengths = {name: corpus.field_lengths.get(name, 0) / max(1, corpus.n_articles) for name in field_weights}
+    mean_length = " ".join(f"WHEN '{name}' THEN {length!r}D" for name, length in mean_lengths.items())
+    idf = F.expr(f"ln(1 + ({corpus.n_articles} - n_articles + 0.5D) / (n_articles + 0.5D))")
+    return looked_up("field", field_weights) * idf * bm25_saturation("tf", f"length / CASE field {mean_length} END")
+
+
+def _totals(per_term: DataFrame, queries: Sequence[str], *keys: str) -> DataFrame:
+    """Per `keys` and each `query_text` whose terms they have, the `total` of those terms' `value`."""
+    gathered = per_term.groupBy(*keys).agg(F.expr("map_from_entries(collect_list((term, value))) AS found"))
+
+    def result(query: str) -> Column:
+        total = F.expr(" + ".join(f"coalesce(found['{term}'], 0)" for term in terms_of(query)))
+        matched = _satisfies(query, F.map_keys("found"))
+        return F.struct(F.lit(query).alias("query_text"), *keys, F.when(matched, total).alias("total"))
+
+    return gathered.select(F.inline(F.array(*map(result, dict.fromkeys(queries))))).where("total IS NOT NULL")
+
+
+def _all_terms(queries: Sequence[str]) -> list[str]:
+    if not queries:
+        raise ValueError("give at least one query")
+    return sorted({term for query in queries for term in terms_of(query)})
+
+
 def ranked_search(
     index: SearchIndex, queries: Sequence[str], field_weights: Mapping[str, float] = FIELD_WEIGHTS
 ) -> DataFrame:
     """The BM25 `score` of every article that matches a query. Each term counts in its best field."""
-    if not queries or not field_weights:
-        raise ValueError("give at least one query and one field")
-    hits, corpus = index.hits({term for query in queries for term in terms_of(query)}, field_weights)
-    mean_lengths = {name: corpus.field_lengths.get(name, 0) / max(1, corpus.n_articles) for name in field_weights}
-    per_field_and_term = hits.groupBy("field", "term").agg(F.expr("count(*) AS df"))
-    idf = F.expr(f"ln(1 + ({corpus.n_articles} - df + 0.5D) / (df + 0.5D))")
-    score = looked_up("field", field_weights) * idf * bm25_saturation("tf", "length / mean_length")
+    if not field_weights:
+        raise ValueError("give at least one field")
+    hits, corpus = index.hits(_all_terms(queries), field_weights)
+    per_field_and_term = hits.groupBy("field", "term").agg(F.expr("count(*) AS n_articles"))
     term_scores = (
         hits.join(F.broadcast(per_field_and_term), ["field", "term"])
-        .withColumn("mean_length", looked_up("field", mean_lengths))
         .repartition("file_id")
         .groupBy("file_id", "term")
-        .agg(F.max(score).alias("score"))
-        .groupBy("file_id")
-        .agg(F.expr("map_from_entries(collect_list((term, score))) AS scores"))
+        .agg(F.max(_bm25(corpus, field_weights)).alias("value"))
     )
-
-    def result(query: str) -> Column:
-        total = F.expr(" + ".join(f"coalesce(scores['{term}'], 0)" for term in terms_of(query)))
-        matched = _satisfies(query, F.map_keys("scores"))
-        return F.struct(F.lit(query).alias("query_text"), "file_id", F.when(matched, total).alias("score"))
-
-    return term_scores.select(F.inline(F.array(*map(result, dict.fromkeys(queries))))).where("score IS NOT NULL")
+    return _totals(term_scores, queries, "file_id").withColumnRenamed("total", "score")
 
 
 def allowed_edits(term: str) -> int:
@@ -127,23 +156,14 @@ def allowed_edits(term: str) -> int:
     return 0 if len(term) <= 2 else 1 if len(term) <= 5 else 2
 
 
-def fuzzy_search(index: SearchIndex, queries: Sequence[str]) -> DataFrame:
-    """Articles with a field that holds a near match of every query term, and the fewest edits needed.
+def _fuzzy_totals(index: AnalysedIndex, queries: Sequence[str], best: Column) -> DataFrame:
+    """Per field with near matches of a query's terms, the `total` of the aggregate `best` over each one's matches.
 
     Edit distances are computed against the vocabulary, not against every posting.
     """
-    probes = [(query, term) for query in dict.fromkeys(queries) for term in terms_of(query)]
-    if not probes:
-        raise ValueError("give at least one query")
-    texts, terms = zip(*probes, strict=True)
-    each_probe = _each(
-        query_text=texts,
-        wanted=terms,
-        max_edits=[allowed_edits(term) for term in terms],
-        n_terms=[texts.count(text) for text in texts],
-    )
+    terms = _all_terms(queries)
     near = stage(
-        index.frequencies.select("field", "term", each_probe)
+        index.frequencies.select("*", _each(wanted=terms, max_edits=list(map(allowed_edits, terms))))
         .where("abs(length(term) - length(wanted)) <= max_edits")
         .withColumn("edits", F.levenshtein("term", "wanted"))
         .where("edits <= max_edits")
@@ -151,16 +171,20 @@ def fuzzy_search(index: SearchIndex, queries: Sequence[str]) -> DataFrame:
     # A short list of terms reaches the scan as a filter. A long one is left to the join alone.
     listed = [term for (term,) in near.select("term").take(MAX_FILTER_TERMS + 1)]
     postings = index.postings_of(listed) if len(listed) <= MAX_FILTER_TERMS else index.postings
-    return (
-        postings.join(near, ["field", "term"])
-        .groupBy("file_id", "query_text", "field", "n_terms", "wanted")
-        .agg(F.expr("min(edits) AS edits"))
-        .groupBy("file_id", "query_text", "field", "n_terms")
-        .agg(F.expr("sum(edits) AS edits"), F.expr("count(*) AS n_matched"))
-        .where("n_matched = n_terms")
-        .groupBy("query_text", "file_id")
-        .agg(F.expr("int(min(edits)) AS n_edits"))
-    )
+    per_term = postings.join(near, ["field", "term"]).repartition("file_id").groupBy("file_id", "field", "wanted")
+    return _totals(per_term.agg(best.alias("value")).withColumnRenamed("wanted", "term"), queries, "file_id", "field")
+
+
+def fuzzy_search(index: AnalysedIndex, queries: Sequence[str]) -> DataFrame:
+    """Articles with a field that holds a near match of every query term, and the fewest edits needed."""
+    costs = _fuzzy_totals(index, queries, F.min("edits"))
+    return costs.groupBy("query_text", "file_id").agg(F.expr("int(min(total)) AS n_edits"))
+
+
+def fuzzy_ranked_search(index: AnalysedIndex, queries: Sequence[str]) -> DataFrame:
+    """The same articles with a `score`: that of their best field, where each term counts by its best near match."""
+    scores = _fuzzy_totals(index, queries, F.max(_bm25(index.corpus, FIELD_WEIGHTS)))
+    return scores.groupBy("query_text", "file_id").agg(F.max("total").alias("score"))
 
 
 def suggest_terms(index: SearchIndex, query_words: Sequence[str], k: int = 5) -> DataFrame:
@@ -184,18 +208,25 @@ def suggest_terms(index: SearchIndex, query_words: Sequence[str], k: int = 5) ->
     return top_rows(candidates, ["query_word", "field"], ["distance", F.desc("n_articles"), "suggestion"], k)
 
 
-def corrections(index: SearchIndex, query: str) -> list[str]:
-    """The distinct suggestions for the words of one query, best first. There are a few per word at most."""
-    suggested = suggest_terms(index, [word for word in query.split() if word != "OR"])
-    best_first = suggested.orderBy("distance", F.desc("n_articles"), "suggestion").collect()
-    return list(dict.fromkeys(row.suggestion for row in best_first))
+def suggestions_for(index: SearchIndex, query: str) -> list[Row]:
+    """The rows of `suggest_terms` for one query, word by word and best first. There are ten per word at most."""
+    words = list(chain.from_iterable(_word_groups(query)))
+    found = suggest_terms(index, words).collect()
+    return sorted(found, key=lambda row: (words.index(row.query_word), row.distance, -row.n_articles, row.suggestion))
+
+
+def suggestion_list(suggested: Sequence[Row], fields: Collection[str] = FIELD_WEIGHTS) -> Column:
+    """The distinct suggestions from some fields, in their order, as a constant array."""
+    terms = dict.fromkeys(row.suggestion for row in suggested if row.field in fields)
+    return F.lit(list(terms)).cast("array<string>")
 
 
 def with_highlights(
-    articles: DataFrame, query: str, fragment_chars: int = 160, max_fragments: int = 3
+    articles: DataFrame, query: str, fragment_chars: int = 160, max_fragments: int = 3, fuzzy: bool = False
 ) -> DataFrame:
-    """Add `title_marked`, `n_content_hits` and `fragments` for the words of `query`."""
-    marks = highlight("title", "content", terms_of(query), fragment_chars, max_fragments)
+    """Add `title_marked`, `n_content_hits` and `fragments` for the words of `query`, if `fuzzy` also misspelt."""
+    terms = {term: allowed_edits(term) if fuzzy else 0 for term in terms_of(query)}
+    marks = highlight("title", "content", terms, fragment_chars, max_fragments)
     return articles.withColumn("marks", marks).select(*articles.columns, "marks.*")
 
 

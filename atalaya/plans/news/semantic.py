@@ -1,16 +1,20 @@
 """Search by the meaning of titles, alone or blended with word matches."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atalaya.functions.columns import computed_once
 from atalaya.functions.vectors import has_direction
+from atalaya.operators.inference import Encoder, encode
+from atalaya.operators.keys import union_all
 from atalaya.operators.neighbours import nearest_to_queries
-from atalaya.plans.news.index import SearchIndex
-from atalaya.plans.news.search import ranked_search
 
 TITLE_DIMENSIONS = 16
+# Scores of encoded titles are compared to this many decimals, so that equal meanings tie.
+SCORE_DECIMALS = 9
 
 
 def embedded(articles: DataFrame, dimensions: int = TITLE_DIMENSIONS) -> DataFrame:
@@ -24,26 +28,27 @@ def newest_vectors(articles: DataFrame, n: int) -> dict[int, list[float]]:
     return dict(newest.select("file_id", "title_embedding").collect())
 
 
-def hybrid_scores(
-    index: SearchIndex,
-    query: str,
-    vector: Sequence[float],
-    is_candidate: Column,
-    k: int,
-    lexical_weight: float,
-    vector_weight: float,
-) -> DataFrame:
-    """Blend BM25 with closeness to `vector`, for candidates that match the words or are among the `k` closest.
-
-    Word statistics come from all articles, so narrowing the candidates changes no lexical score.
-    """
-    candidates = index.articles.where(is_candidate)
-    lexical = ranked_search(index, [query]).join(candidates.select("file_id"), "file_id")
-    closest = nearest_to_queries(embedded(candidates, len(vector)), "file_id", "title_embedding", {0: vector}, k)
-    blend = F.col("lexical_score") * lexical_weight + F.col("vector_score") * vector_weight
-    return (
-        lexical.selectExpr("file_id", "score AS lexical_score")
-        .join(closest.selectExpr("file_id", "(1 + cosine) / 2 AS vector_score"), "file_id", "full")
-        .fillna(0.0)
-        .withColumn("score", blend)
+def encode_titles(articles: DataFrame, encoder: Encoder) -> DataFrame:
+    """The articles' `file_id`, `url`, `title` and `pub_date` with the title's `vector`, if that has a direction."""
+    encoded = articles.select("file_id", "url", "title", "pub_date", computed_once(vector=encode("title", encoder)))
+    return encoded.where(has_direction("vector"))
+
+
+def closest_titles(titles: DataFrame, queries: Sequence[str], encoder: Encoder, k: int) -> DataFrame:
+    """Per `query_text`, the `k` closest rows of `encode_titles`, with `place` and the cosine plus 1 as `score`."""
+    if not (queries := list(dict.fromkeys(queries))):
+        raise ValueError("give at least one query")
+    vectors = {number: vector for number, vector in enumerate(encoder(queries)) if np.any(vector)}
+    return nearest_to_queries(titles, "file_id", "vector", vectors, k, SCORE_DECIMALS).select(
+        F.lit(queries)[F.col("query_id").cast("int")].alias("query_text"),
+        *("place", "file_id", "url", "title", "pub_date"),
+        F.expr("cosine + 1 AS score"),
     )
+
+
+def blend(scores: Mapping[str, DataFrame], weights: Mapping[str, float]) -> DataFrame:
+    """One row per `file_id` with any of the named scores: each of them, 0 if absent, and their weighted `score`."""
+    stacked = union_all(rows.select("file_id", F.col("score").alias(name)) for name, rows in scores.items())
+    parts = (F.coalesce(F.max(name) if name in scores else F.lit(None), F.lit(0.0)).alias(name) for name in weights)
+    total = sum(F.col(name) * weight for name, weight in weights.items())
+    return stacked.groupBy("file_id").agg(*parts).withColumn("score", total)

@@ -10,7 +10,6 @@ from atalaya.functions.text import WORD_PATTERN, words
 from atalaya.functions.vectors import as_matrix, has_direction, unit_rows
 from atalaya.learning.moments import moments_of, principal_components
 from atalaya.operators.inference import Encoder, encode
-from atalaya.operators.neighbours import nearest_neighbours
 from atalaya.session import materialise, small_frame
 
 NEGLIGIBLE_VARIANCE = 1e-12
@@ -30,12 +29,11 @@ def channel_vectors(channels: DataFrame, encoder: Encoder) -> DataFrame:
     return materialise(vectors.where(has_direction("vector")))
 
 
-def most_similar(vectors: DataFrame, k: int) -> DataFrame:
-    """Each channel's exact `k` nearest others by cosine, and whether they share its topic."""
+def with_topic_match(neighbours: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Say for each channel and neighbour whether the two share their topic."""
     other_topics = vectors.selectExpr("channel_id AS neighbour_id", "topic AS other_topic")
     return (
-        nearest_neighbours(vectors, "channel_id", "vector", k)
-        .join(vectors.select("channel_id", "topic"), "channel_id")
+        neighbours.join(vectors.select("channel_id", "topic"), "channel_id")
         .join(other_topics, "neighbour_id")
         .selectExpr(
             "channel_id", "neighbour_id AS other_channel_id", "cosine", "topic = other_topic AS same_topic", "place"

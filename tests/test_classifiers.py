@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 
 from atalaya.jobs import health_classification as jobs
-from atalaya.learning import network
+from atalaya.learning import estimators, network
 from atalaya.learning.metrics import binary_metrics, class_report, confusion_matrix
 from atalaya.learning.network import Architecture, Network
-from atalaya.session import materialise, small_frame
+from atalaya.session import small_frame
 from tests import local_models as local
 from tests.rows import read_rows, report, tuples
 
@@ -96,8 +96,8 @@ def test_forest_tuning_chooses_the_simplest_model_near_the_best(spark, sample_da
 @pytest.mark.parametrize(
     ("job", "grid"),
     [
-        (jobs.gradient_boosting_tuning, {"n_rounds": (1, 4), "max_depth": (1,), "learning_rate": (0.5,)}),
-        (jobs.svm_tuning, {"cost": (1e-7, 0.1)}),
+        (jobs.gradient_boosting_tuning, {"n_rounds": (1, 8), "max_depth": [2], "max_bins": [16], "learning_rate": [0.3]}),
+        (jobs.svm_tuning, {"cost": (1e-7, 1.0), "gamma": [0.001]}),
     ],
 )
 def test_the_search_rejects_models_that_are_too_simple(spark, sample_data, job, grid):
@@ -122,12 +122,33 @@ def test_gradients_equal_finite_differences(architecture):
     assert penalised_loss(point)[1] == pytest.approx(differences, abs=1e-6)
 
 
-def test_averaging_partitions_learns_a_non_linear_rule(spark):
-    points = spark.range(0, 8000, 1, 4).selectExpr("int(id % 4 = 0) AS held_out", "randn(1) AS a", "randn(9) AS b")
-    rows = materialise(points.selectExpr("held_out", "int(a * b > 0) AS label", "a", "b"))
-    assert network.train(rows, Architecture((16,), learning_rate=0.01), 8, 3, 1).best.validation_auc > 0.98
+def test_each_svm_fold_is_penalised_by_its_own_number_of_rows(spark, sample_data, monkeypatch):
+    sizes, machine = [], estimators.support_vector_machine
+    monkeypatch.setattr(estimators, "support_vector_machine", lambda cost, n: sizes.append(n) or machine(cost, n, 1))
+    jobs.svm_tuning(spark, sample_data, cost=[1.0], gamma=[0.01], n_folds=2)
+    assert sizes[0] + sizes[1] == sizes[2]
+
+
+def test_averaged_shards_learn_the_same_non_linear_rule_on_any_number_of_tasks(spark):
+    points = spark.range(0, 8000, 1, 4).selectExpr("id", "int(id % 4 = 0) AS held_out", "randn(1) a", "randn(9) b")
+    labelled = points.selectExpr("id", "held_out", "int(a * b > 0) AS label", "a", "b")
+    one, several = (network.in_shards(labelled, "id", shard_rows=2000, n_tasks=n_tasks) for n_tasks in (1, 3))
+    runs = [network.train(rows, Architecture((16,), learning_rate=0.01), 8, 3, 1) for rows in (one, several)]
+    assert runs[0].best.validation_auc > 0.98
+    assert runs[0].network.parameters == pytest.approx(runs[1].network.parameters, abs=1e-5)
     with pytest.raises(FloatingPointError):
-        network.train(rows.withColumn("a", rows.a * float("inf")), Architecture((4,)), 3, 3, 1)
+        network.train(one.withColumn("a", one.a * float("inf")), Architecture((4,)), 3, 3, 1)
+
+
+def test_the_comparison_ranks_four_models_on_the_same_rows(spark, sample_data, yardstick, tmp_path):
+    labels, auc, accuracy, _ = yardstick
+    rows = jobs.classifier_model_comparison(spark, sample_data, str(tmp_path)).orderBy("place").collect()
+    assert [row.place for row in sorted(rows, key=lambda row: (-row.accuracy, row.model))] == [1, 2, 3, 4]
+    assert {row.model for row in rows} == set(report(tmp_path / "timings.json"))
+    for row in rows:
+        assert (row.n_test, row.n_positive) == (len(labels), labels.sum())
+        assert row.auc >= auc - 0.05 and row.accuracy >= accuracy - 0.05
+        assert row.test_error == pytest.approx((row.fp + row.fn) / row.n_test)
 
 
 def test_auc_of_continuous_scores_over_many_partitions(spark, like_a_cluster):

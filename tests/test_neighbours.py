@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 
 from atalaya.jobs.news_search import news_nearest_approx, news_nearest_exact
+from atalaya.jobs.video import similar_channels_approx
 from atalaya.operators.neighbours import nearest_neighbours
 from atalaya.session import small_frame
 from tests import awkward
-from tests.rows import story, tuples
+from tests.rows import report, story, tuples
 
 
 def clustered(n: int, dimensions: int, n_clusters: int) -> np.ndarray:
@@ -29,14 +30,14 @@ def brute_force(vectors: np.ndarray, k: int) -> list[tuple]:
 
 def search(spark, vectors: np.ndarray, k: int, **options) -> list[tuple]:
     rows = small_frame(spark, enumerate(vectors.tolist()), "id bigint, v array<double>")
-    return tuples(nearest_neighbours(rows, "id", "v", k, **options), "id", "place", "neighbour_id")
+    return tuples(nearest_neighbours(rows, "id", "v", k, **options).rows, "id", "place", "neighbour_id")
 
 
-@pytest.mark.parametrize("cell_rows", [3, 40, 1024])
-def test_exact_search_with_a_third_of_all_vectors_equal(spark, cell_rows):
+@pytest.mark.parametrize("n_cells", [150, None, 1])
+def test_exact_search_with_a_third_of_all_vectors_equal(spark, n_cells):
     vectors = clustered(450, 8, 6)
     vectors[::3] = vectors[0]
-    assert search(spark, vectors, 5, cell_rows=cell_rows, block_rows=64) == brute_force(vectors, 5)
+    assert search(spark, vectors, 5, n_cells=n_cells, block_rows=64) == brute_force(vectors, 5)
 
 
 @pytest.mark.parametrize("n", [0, 1, 3])
@@ -54,6 +55,14 @@ def test_approximate_search_finds_nine_in_ten(spark, source_of, n_clusters):
     assert len(found) == len(exact) and len(found & exact) >= 0.9 * len(exact)
 
 
+@pytest.mark.parametrize("job", [news_nearest_approx, similar_channels_approx])
+def test_the_sample_is_searched_in_cells_with_few_misses(spark, sample_data, tmp_path, job):
+    found = {row[:2] for row in job(spark, sample_data, str(tmp_path)).collect()}
+    exact = {row[:2] for row in job(spark, sample_data, reach=1).collect()}
+    assert len(found) == len(exact) and len(found & exact) >= 0.9 * len(exact)
+    assert report(tmp_path / "search.json")["share_of_pairs_compared"] < 0.9
+
+
 def test_unusable_vectors_take_no_part(spark, source_of):
     found = tuples(news_nearest_approx(spark, source_of(news_docs=awkward.STORIES)))
     assert {file_id for file_id, *_ in found} == {2, 3, 6}

@@ -1,5 +1,6 @@
 """Loading, embedding and searching articles."""
 
+import math
 import os
 import re
 from datetime import date
@@ -42,7 +43,7 @@ def test_overlapping_loads_equal_one_load(spark, source_of, tmp_path):
         source = source_of(news_docs=part)
         stored = news_loads.news_index_load(spark, source, str(tmp_path))
     assert_same_rows(stored, run_sql(SQL["news_index_load"], source))
-    assert report(tmp_path / "load.json") == {"n_files_read": 8, "n_articles_stored": 7}
+    assert report(tmp_path / "load.json") == {"n_files_read": 8, "n_files_skipped": 0, "n_articles_stored": 7}
     assert len(json_lines(tmp_path / "export")) == 7
 
 
@@ -124,6 +125,7 @@ def test_empty_queries_are_rejected(spark, sample_data, query):
         (news_search.news_ranked_search, {"queries": [query]}),
         (news_search.news_search_page, {"query": query}),
         (news_search.news_hybrid_search, {"query": query}),
+        (news_search.news_hybrid_results, {"query": query}),
     ]:
         with pytest.raises(ValueError, match="no searchable words"):
             job(spark, sample_data, **options)
@@ -154,3 +156,67 @@ def test_the_written_tfidf_matrix_has_rows_of_length_one(spark, sample_data, tmp
     news_loads.news_tfidf_top_terms(spark, sample_data, str(tmp_path))
     squares = spark.read.parquet(str(tmp_path / "tfidf")).selectExpr("file_id", "weight * weight AS square")
     assert {round(total, 9) for _, total in squares.groupBy("file_id").sum("square").collect()} == {1}
+
+
+def test_and_is_implied_and_not_is_refused():
+    assert search.alternatives("banca AND finanzas OR luz") == [["banc", "finanz"], ["luz"]]
+    with pytest.raises(ValueError, match="news_boolean_search"):
+        search.alternatives("banca NOT finanzas")
+
+
+def test_a_new_query_is_never_blended_with_the_standing_vector(spark, stored_index):
+    with pytest.raises(ValueError, match="give the query's vector"):
+        news_search.news_hybrid_search(spark, {}, index=stored_index, query="hipotecas")
+
+
+def test_a_page_can_tolerate_typing_errors(spark, source_of):
+    source = source_of(news_docs=[story(1, "Viviendas", "x"), story(2, "otro", "x")])
+    [hit] = news_search.news_best_matches(spark, source, query="vivenda", fuzzy=True).collect()
+    assert (hit.title_marked, hit.score) == ("<mark>Viviendas</mark>", pytest.approx(2 * math.log(2)))
+
+
+def test_stored_title_vectors_serve_later_queries_with_the_same_encoder(spark, source_of, tmp_path):
+    def by_initial(texts):
+        return [[float(text.startswith("a")), float(text.startswith("b"))] for text in texts]
+
+    source = source_of(news_docs=[story(1, "agua"), story(2, "banca"), story(3, "casa")])
+    assert news_search.news_semantic_search(spark, source, str(tmp_path), queries=["z"], encoder=by_initial).isEmpty()
+    options = {"queries": ["bono"], "encoder": by_initial, "title_vectors": str(tmp_path / "title_vectors")}
+    assert tuples(news_search.news_semantic_search(spark, {}, **options), "place", "file_id", "score") == [
+        (1, 2, 2.0),
+        (2, 1, 1.0),
+    ]
+
+
+def test_hybrid_results_worked_out_by_hand(spark, source_of):
+    def about_housing(texts):
+        return [[1.0, 0.0] if "viv" in text or "piso" in text else [0.0, 1.0] for text in texts]
+
+    def results(**options):
+        found = news_search.news_hybrid_results(spark, source, encoder=about_housing, k=2, size=2, **options)
+        return found.orderBy("place").collect()
+
+    # Every field has two terms, so a single occurrence scores just its term's rarity in that field.
+    source = source_of(
+        news_docs=[
+            story(1, "Precio vivienda", "sin nada"),
+            story(2, "sin nada", "precio de la vivenda"),
+            story(3, "piso caro", "sin nada"),
+            story(4, "precio viviendas", "sin nada", day="2025-01-01"),
+        ]
+    )
+    in_one, in_two = math.log(1 + 3.5 / 1.5), math.log(2)
+    hits = results()
+    assert [(hit.file_id, hit.page_no, hit.total_hits, hit.total_pages) for hit in hits] == [
+        (2, 1, 3, 2),
+        (1, 1, 3, 2),
+        (3, 2, 3, 2),
+    ]
+    assert hits[0][5:9] == pytest.approx((2 * in_one, 2 * in_one, 0, 2.8 * in_one))
+    assert hits[1][5:9] == pytest.approx((0, 4 * in_two, 1, 2.8 * in_two + 0.3))
+    assert hits[0].fragments == ["<mark>precio</mark> de la <mark>vivenda</mark>"]
+    assert hits[1].title_marked == "<mark>Precio</mark> <mark>vivienda</mark>"
+    assert (hits[2].title_suggestions, hits[2].content_suggestions) == (["viviend"], [])
+
+    plain = results(fuzzy=False, highlights=False, suggestions=False, page=2, sort_by="file_id", direction="desc")
+    assert [(hit.file_id, hit.fuzzy_score, hit.title) for hit in plain] == [(1, 0, "Precio vivienda")]

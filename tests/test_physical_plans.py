@@ -77,3 +77,7 @@ def test_the_answers_of_a_hot_question_are_joined_by_several_tasks(spark, tmp_pa
 def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(spark, plan_of, kilobytes_are_large):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, id % 500, 0) AS key", "id")
     assert "skew=true" in plan_of(join_aggregate(rows, rows.groupBy("key").count(), "key"))
+
+
+def test_sentiment_shares_read_no_titles_or_descriptions(spark, sample_data, plan_of):
+    assert not columns_read(plan_of(video.topic_sentiment_shares(spark, sample_data))) & {"title", "description"}
