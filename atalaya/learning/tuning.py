@@ -30,8 +30,6 @@ def grid_search(
     All values of a `staged` setting, such as the number of boosting rounds, come from one fit: `score`
     gets them together and returns a score for each.
     """
-    if rows.select("fold_no").distinct().count() < n_folds:
-        raise ValueError(f"there are too few rows for {n_folds} folds")
     fitted = {name: [values] if name == staged else values for name, values in grid.items()}
     combinations = [dict(zip(grid, values, strict=True)) for values in product(*fitted.values())]
     folds = [(rows.where(f"fold_no != {number}"), rows.where(f"fold_no = {number}")) for number in range(n_folds)]

@@ -7,7 +7,8 @@ from atalaya.jobs import health_classification as jobs
 from atalaya.learning import estimators, network
 from atalaya.learning.metrics import binary_metrics, class_report, confusion_matrix
 from atalaya.learning.network import Architecture, Network
-from atalaya.session import small_frame
+from atalaya.learning.svm_grid import SvmGrid
+from atalaya.session import materialise, small_frame
 from tests import local_models as local
 from tests.rows import read_rows, report, tuples
 
@@ -96,7 +97,7 @@ def test_forest_tuning_chooses_the_simplest_model_near_the_best(spark, sample_da
 @pytest.mark.parametrize(
     ("job", "grid"),
     [
-        (jobs.gradient_boosting_tuning, {"n_rounds": (1, 8), "max_depth": [2], "max_bins": [16], "learning_rate": [0.3]}),
+        (jobs.gradient_boosting_tuning, {"n_rounds": (1, 8), "max_depth": [2], "max_bins": [16]}),
         (jobs.svm_tuning, {"cost": (1e-7, 1.0), "gamma": [0.001]}),
     ],
 )
@@ -122,11 +123,14 @@ def test_gradients_equal_finite_differences(architecture):
     assert penalised_loss(point)[1] == pytest.approx(differences, abs=1e-6)
 
 
-def test_each_svm_fold_is_penalised_by_its_own_number_of_rows(spark, sample_data, monkeypatch):
-    sizes, machine = [], estimators.support_vector_machine
-    monkeypatch.setattr(estimators, "support_vector_machine", lambda cost, n: sizes.append(n) or machine(cost, n, 1))
-    jobs.svm_tuning(spark, sample_data, cost=[1.0], gamma=[0.01], n_folds=2)
-    assert sizes[0] + sizes[1] == sizes[2]
+def test_each_machine_of_a_grid_is_the_one_that_its_own_rows_and_cost_give(spark):
+    inputs = ["int(id % 2) AS fold_no", "randn(1) AS a", "randn(2) AS b", "randn(3) AS noise"]
+    points = spark.range(0, 600, 1, 2).selectExpr(*inputs)
+    rows = materialise(points.selectExpr("fold_no", "int(a * b + noise / 2 > 0) AS label", "a", "b"))
+    grid = SvmGrid.fit(rows, [0.5], [0.05, 1.0], n_folds=2, seed=1)
+    own_rows = rows.where("fold_no != 0").select("label", grid.kernels[0].features(["a", "b"]))
+    alone = estimators.support_vector_machine(1.0, 300, max_steps=50).fit(own_rows).coefficients.toArray()
+    assert np.linalg.norm(grid.weights[0, 1, 1:, 0] - alone) < 0.12 * np.linalg.norm(alone)
 
 
 def test_averaged_shards_learn_the_same_non_linear_rule_on_any_number_of_tasks(spark):
