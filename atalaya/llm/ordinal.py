@@ -4,30 +4,24 @@
 
 All ordered thresholds share one vector of weights. Weights are non-negative and lasso-penalised, so
 few features get one. The fit alternates between Newton's method on a small working set of features
-and a pass over all features that lets in those that would still lower the loss.
+and a Spark pass over all features that lets in those that would still lower the loss. Only the working
+set leaves the cluster.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 
-from atalaya.llm.batches import offsets_of, owners
+from atalaya.llm.batches import owners
+from atalaya.llm.feature_table import Columns, FeatureTable, SparseRows
 
-_ENTERING = 48
+_ENTERING = 96
 _MAX_PASSES = 60
+# How far a feature's gradient must exceed its penalty to be worth another pass.
+_TOLERANCE = 1.05
 _RIDGE = 0.02
 
 
-class SparseRows(NamedTuple):
-    """Some rows of a sparse matrix: the number of entries in each, and the entries' features and values."""
-
-    lengths: np.ndarray
-    features: np.ndarray
-    values: np.ndarray
-
-
 @dataclass(frozen=True)
 class OrdinalModel:
     """Sorted `features` with their `weights`, and one of the rising `thresholds` per grade above 0."""
@@ -46,63 +40,38 @@ class OrdinalModel:
         return _sigmoid(self.margins(rows)[:, None] - self.thresholds)
 
 
-def fit_ordinal(chunks: Sequence[SparseRows], n_features: int, grades: np.ndarray, penalty: float) -> OrdinalModel:
-    """Fit grades from 0 up on features that are numbered from 0.
+def fit_ordinal(
+    table: FeatureTable, grades: np.ndarray, penalty: float, start: Columns | None = None
+) -> tuple[OrdinalModel, Columns]:
+    """Fit grades from 0 up. Also gives the columns of the model's features, which can `start` another fit.
 
-    A feature's penalty grows with the spread of its values, as the noise in its gradient does. One
-    featureless row per grade is added, which keeps the thresholds finite when a grade does not occur.
+    A feature's penalty is in proportion to the noise in its gradient. One featureless row per grade is
+    added, which keeps the thresholds finite when a grade does not occur.
     """
-    n_rows, n_grades = len(grades), int(grades.max(initial=0)) + 1
-    grades = np.concatenate([grades, np.arange(n_grades)]).astype(np.intp)
-    at_most = np.cumsum(np.bincount(grades))[:-1] / len(grades)
-    active, weights, thresholds = np.empty(0, np.intp), np.empty(0), np.log(at_most / (1 - at_most))
-    if n_grades == 1:
-        return OrdinalModel(active, weights, thresholds)
-
-    squares = sum(np.bincount(rows.features, np.square(rows.values), n_features) for rows in chunks)
-    spread = np.sqrt(np.maximum(squares - _column_sums(chunks, np.ones(n_rows), n_features) ** 2 / n_rows, 0))
-    penalties = penalty * (2 + spread)
-    margins = np.zeros(len(grades))
-    for _ in range(_MAX_PASSES):
-        bounds = np.concatenate([[-np.inf], thresholds, [np.inf]])
+    n_grades = int(grades.max(initial=0)) + 1
+    padded = np.concatenate([grades, np.arange(n_grades)])
+    at_most = np.cumsum(np.bincount(padded))[:-1] / len(padded)
+    active = start or Columns(np.empty(0, int), np.empty(0), np.empty((0, len(grades))))
+    weights, thresholds = np.zeros(len(active.features)), np.log(at_most / (1 - at_most))
+    for _ in range(_MAX_PASSES if n_grades > 1 else 0):
+        columns = np.pad(active.values.T, ((0, n_grades), (0, 0)))
+        weights, thresholds = _newton(columns, padded, penalty * active.noise, weights, thresholds)
+        active, weights = Columns(*(part[weights > 0] for part in active)), weights[weights > 0]
+        margins, bounds = weights @ active.values, np.concatenate([[-np.inf], thresholds, [np.inf]])
         residuals = _sigmoid(bounds[grades] - margins) - _sigmoid(margins - bounds[grades + 1])
-        gains = _column_sums(chunks, residuals, n_features) / penalties
-        gains[active] = 0
-        eager = np.flatnonzero(gains > 1.02)
-        if not len(eager):
+        entering = table.steepest(residuals, _TOLERANCE * penalty, active.features, _ENTERING)
+        if not len(entering.features):
             break
-        entering = eager[np.argsort(-gains[eager], kind="stable")[:_ENTERING]]
-        active, weights = np.append(active, entering), np.append(weights, np.zeros(len(entering)))
-        columns = _dense_columns(chunks, active, n_features, len(grades))
-        weights, thresholds = _newton(columns, grades, penalties[active], weights, thresholds)
-        margins, active, weights = columns @ weights, active[weights > 0], weights[weights > 0]
-    return OrdinalModel(np.sort(active), weights[np.argsort(active)], thresholds)
+        active = Columns(*map(np.concatenate, zip(active, entering, strict=True)))
+        weights = np.pad(weights, (0, len(entering.features)))
+    order = np.argsort(active.features)
+    return OrdinalModel(active.features[order], weights[order], thresholds), Columns(*(part[order] for part in active))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
-def _column_sums(chunks: Sequence[SparseRows], row_weights: np.ndarray, n_features: int) -> np.ndarray:
-    sums, first = np.zeros(n_features), 0
-    for rows in chunks:
-        own, first = row_weights[first : first + len(rows.lengths)], first + len(rows.lengths)
-        np.add.at(sums, rows.features, np.repeat(own, rows.lengths) * rows.values)
-    return sums
-
-
-def _dense_columns(chunks: Sequence[SparseRows], features: np.ndarray, n_features: int, n_rows: int) -> np.ndarray:
-    column_of = np.full(n_features, -1, np.int32)
-    column_of[features] = np.arange(len(features))
-    wanted, dense, first = column_of >= 0, np.zeros((n_rows, len(features))), 0
-    for rows in chunks:
-        used = np.flatnonzero(wanted[rows.features])
-        own_rows = np.searchsorted(offsets_of(rows.lengths), used, side="right") - 1
-        dense[first + own_rows, column_of[rows.features[used]]] = rows.values[used]
-        first += len(rows.lengths)
-    return dense
-
-
 def _newton(
     columns: np.ndarray, grades: np.ndarray, penalties: np.ndarray, weights: np.ndarray, thresholds: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ severity. Each row is scored on its own, whatever its id. No rows give no rows.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +27,12 @@ from atalaya.llm.batches import (
     owners,
     split_words,
     text_slices,
+    text_spans,
 )
 from atalaya.llm.columns import doc_id
-from atalaya.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
-from atalaya.session import parallelism
+from atalaya.llm.feature_table import FeatureTable, SparseRows
+from atalaya.llm.ordinal import OrdinalModel, fit_ordinal
+from atalaya.session import parallelism, small_frame
 from atalaya.sources.files import Location
 
 MAX_LABELLED = 20_000
@@ -53,8 +55,7 @@ class ToxicityModel:
         Labels with a null or negative grade or an unknown `doc_id` are ignored, and of several for one
         document the highest counts. Without any grade above 0, the model finds everything clean.
         """
-        sample = _Sample.draw(docs, labels, grade, max_labelled)
-        return cls(sample.with_hashes(sample.fit(sample.grades, penalty)))
+        return cls(fit_ordinal(*_labelled_sample(docs, labels, grade, max_labelled), penalty)[0])
 
     @classmethod
     def fit_flags(
@@ -65,12 +66,13 @@ class ToxicityModel:
         A first fit finds the abusive wording. Flagged documents with more of it than their median
         count as severe in the second.
         """
-        sample = _Sample.draw(docs, labels, flag, max_labelled)
-        grades = (sample.grades > 0).astype(np.intp)
-        if grades.any():
-            abuse = np.concatenate(list(map(sample.fit(grades, penalty).margins, sample.chunks)))
-            grades *= 1 + (abuse > np.median(abuse[grades > 0]))
-        return cls(sample.with_hashes(sample.fit(grades, penalty)))
+        table, flags = _labelled_sample(docs, labels, flag, max_labelled)
+        flags = np.sign(flags)
+        first, columns = fit_ordinal(table, flags, penalty)
+        if not flags.any():
+            return cls(first)
+        abuse = first.weights @ columns.values
+        return cls(fit_ordinal(table, flags * (1 + (abuse > np.median(abuse[flags > 0]))), penalty, columns)[0])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
@@ -130,45 +132,19 @@ class _Features:
         return as_lists(per_term.values, per_term.offsets.to_numpy()[offsets_of(lengths_of(runs))])
 
 
-@dataclass(frozen=True)
-class _Sample:
-    """The features and `grades` of the labelled sample. Features are numbered by their place in `hashes`."""
+def _labelled_sample(docs: DataFrame, labels: DataFrame, grade: str, size: int) -> tuple[FeatureTable, np.ndarray]:
+    """The features and the grades of up to `size` labelled documents."""
 
-    chunks: list[SparseRows]
-    hashes: np.ndarray
-    grades: np.ndarray
+    def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, SparseRows]]:
+        features = _Features()
+        for part in (batch[start:end] for batch in batches for start, end in text_spans(batch["text"])):
+            yield part["row"].to_numpy(), features(part["text"])
 
-    @classmethod
-    def draw(cls, docs: DataFrame, labels: DataFrame, grade: str, max_labelled: int) -> "_Sample":
-        def featurise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for rows in map(_Features(), text_slices(batches)):
-                fields = [as_lists(entries, offsets_of(rows.lengths)) for entries in (rows.features, rows.values)]
-                yield pa.StructArray.from_arrays(fields, ["features", "values"])
-
-        texts = docs.select(doc_id(), "text")
-        graded = labels.select(doc_id(), F.col(grade).cast("int").alias("grade")).where("grade >= 0")
-        known = graded.groupBy("doc_id").agg(F.max("grade").alias("grade")).join(texts, "doc_id", "left_semi")
-        chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(max_labelled))
-        sample = (
-            texts.join(chosen, "doc_id")
-            .repartition(parallelism(docs.sparkSession), "doc_id")
-            .groupBy("doc_id", "grade")
-            .agg(F.max("text").alias("text"))
-            .select("grade", F.arrow_udf(featurise, "features array<int>, values array<float>")("text").alias("row"))
-            .select("grade", "row.*")
-            .toArrow()
-        )
-        entries = pc.list_flatten(sample["features"])
-        hashes = entries.unique().sort()
-        numbers, chunks, first = pc.index_in(entries, hashes), [], 0
-        for batch in sample.to_batches():
-            values = batch["values"].flatten().to_numpy()
-            chunks.append(SparseRows(lengths_of(batch["values"]), numbers.slice(first, len(values)).to_numpy(), values))
-            first += len(values)
-        return cls(chunks, hashes.to_numpy(), sample["grade"].to_numpy())
-
-    def fit(self, grades: np.ndarray, penalty: float) -> OrdinalModel:
-        return fit_ordinal(self.chunks, len(self.hashes), grades, penalty)
-
-    def with_hashes(self, model: OrdinalModel) -> OrdinalModel:
-        return replace(model, features=self.hashes[model.features])
+    spark, texts = docs.sparkSession, docs.select(doc_id(), "text")
+    graded = labels.select(doc_id(), F.col(grade).cast("int").alias("grade")).where("grade >= 0")
+    known = graded.groupBy("doc_id").agg(F.max("grade").alias("grade")).join(texts, "doc_id", "left_semi")
+    chosen = known.orderBy(F.xxhash64("doc_id")).take(size)
+    numbers = small_frame(spark, enumerate(row.doc_id for row in chosen), "row int, doc_id bigint")
+    spread = texts.join(F.broadcast(numbers), "doc_id").repartition(parallelism(spark), "row")
+    examples = spread.groupBy("row").agg(F.max("text").alias("text"))
+    return FeatureTable.of(examples, featurise, len(chosen)), np.array([row.grade for row in chosen], int)

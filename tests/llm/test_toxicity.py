@@ -3,7 +3,8 @@ import random
 import numpy as np
 import pytest
 
-from atalaya.llm.ordinal import SparseRows, fit_ordinal
+from atalaya.llm.feature_table import FeatureTable, SparseRows
+from atalaya.llm.ordinal import fit_ordinal
 from atalaya.llm.tables import read_corpus_table
 from atalaya.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
 from atalaya.session import small_frame
@@ -26,12 +27,16 @@ def model(spark):
     return ToxicityModel.fit(docs, labels, "grade", max_labelled=500)
 
 
-def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
+def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades(spark):
+    def featurise(batches):
+        for numbers in (batch["id"].to_numpy() for batch in batches):
+            rows = matrix[numbers]
+            yield numbers, SparseRows(rows.sum(axis=1), rows.nonzero()[1], np.ones(rows.sum()))
+
     rng = np.random.default_rng(0)
     matrix = rng.random((20_000, 60)) < 0.2
     grades = np.searchsorted([0.5, 2.0, 3.0], matrix[:, :3] @ [1.0, 2.0, 3.0] + rng.logistic(size=len(matrix)))
-    chunks = [SparseRows(part.sum(1), part.nonzero()[1], np.ones(part.sum())) for part in np.split(matrix, 4)]
-    fitted = fit_ordinal(chunks, 60, grades, penalty=0.1)
+    fitted, _ = fit_ordinal(FeatureTable.of(spark.range(len(matrix)), featurise, len(matrix)), grades, penalty=0.1)
     assert fitted.weights[:3] == pytest.approx([1, 2, 3], abs=0.1)
     assert fitted.weights[3:].max(initial=0) < 0.15
     assert np.diff(fitted.thresholds) == pytest.approx([1.5, 1.0], abs=0.1)
