@@ -5,7 +5,8 @@
 All ordered thresholds share one vector of weights. Weights are non-negative and lasso-penalised, so
 few features get one. The fit alternates between Newton's method on a small working set of features
 and a Spark pass over all features that lets in those that would still lower the loss. Only the working
-set leaves the cluster.
+set leaves the cluster. The chosen features are then refitted under a weaker penalty (Meinshausen, 2007),
+as the one that selects well shrinks weights too far for texts with only a word or two of evidence.
 """
 
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ _ENTERING = 96
 _MAX_PASSES = 60
 # How far a feature's gradient must exceed its penalty to be worth another pass.
 _TOLERANCE = 1.05
+_RELAXATION = 0.25
 _RIDGE = 0.02
 
 
@@ -53,9 +55,15 @@ def fit_ordinal(
     at_most = np.cumsum(np.bincount(padded))[:-1] / len(padded)
     active = start or Columns(np.empty(0, int), np.empty(0), np.empty((0, len(grades))))
     weights, thresholds = np.zeros(len(active.features)), np.log(at_most / (1 - at_most))
-    for _ in range(_MAX_PASSES if n_grades > 1 else 0):
+    if n_grades == 1:
+        return OrdinalModel(active.features, weights, thresholds), active
+
+    def solve(strength: float) -> tuple[np.ndarray, np.ndarray]:
         columns = np.pad(active.values.T, ((0, n_grades), (0, 0)))
-        weights, thresholds = _newton(columns, padded, penalty * active.noise, weights, thresholds)
+        return _newton(columns, padded, strength * active.noise, weights, thresholds)
+
+    for _ in range(_MAX_PASSES):
+        weights, thresholds = solve(penalty)
         active, weights = Columns(*(part[weights > 0] for part in active)), weights[weights > 0]
         margins, bounds = weights @ active.values, np.concatenate([[-np.inf], thresholds, [np.inf]])
         residuals = _sigmoid(bounds[grades] - margins) - _sigmoid(margins - bounds[grades + 1])
@@ -64,6 +72,7 @@ def fit_ordinal(
             break
         active = Columns(*map(np.concatenate, zip(active, entering, strict=True)))
         weights = np.pad(weights, (0, len(entering.features)))
+    weights, thresholds = solve(_RELAXATION * penalty)
     order = np.argsort(active.features)
     return OrdinalModel(active.features[order], weights[order], thresholds), Columns(*(part[order] for part in active))
 
