@@ -148,7 +148,7 @@ def _group(docs: DataFrame, rule: Resemblance, tile_rows: int) -> tuple[DataFram
     families = stage(connected_components(candidates).join(distinct, "id").selectExpr("root AS group", "id", "n_bytes"))
 
     family_texts = flag_listed(texts.toDF("id", "payload"), families.select("id"), "listed").where("listed")
-    family_texts = stage(family_texts.where(F.col("payload").rlike(r"[^\x20\x09-\x0D]")).drop("listed"))
+    family_texts = stage(family_texts.where(F.col("payload").rlike(r"[^\x20\x09-\x0D]")).drop("listed").distinct())
     confirmed = spanning_links(families, family_texts, rule.confirm, tile_rows)
     return sketches, connected_components(confirmed.unionByName(same_sets.select("id", "root")))
 

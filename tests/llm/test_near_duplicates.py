@@ -119,7 +119,7 @@ def test_rare_pairs_are_found_in_a_large_group_whose_pivots_match_nothing(spark)
 
 def test_groups_equal_those_of_all_pairs(spark, like_a_cluster):
     roots = near_duplicate_roots(ROWS)
-    expected = [(doc_id, len(shingles_of(text)), roots.get(doc_id), roots.get(doc_id) == doc_id) for doc_id, text in ROWS]
+    expected = [(key, len(shingles_of(text)), roots.get(key), roots.get(key) == key) for key, text in ROWS]
     assert (roots[31], roots[33], roots[70]) == (30, 33, 46)
     found = near_duplicate_groups(documents(spark, ROWS), tile_rows=16).collect()
     assert Counter(map(tuple, found)) == Counter(expected)

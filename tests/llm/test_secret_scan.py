@@ -37,7 +37,7 @@ def plain_spans(text, allow_list=ALLOW_LIST):
         "entropy_hex": ("[0-9a-fA-F]{20,}", lambda match: is_random(match[0], 3)),
         "entropy_base64": ("[A-Za-z0-9+/_-]{20,}", lambda match: is_random(match[0], 4)),
     }
-    found = [(kind, *m.span()) for kind, (form, test) in rules.items() for m in re.finditer(form, text or "") if test(m)]
+    found = [(kind, *m.span()) for kind, (form, ok) in rules.items() for m in re.finditer(form, text or "") if ok(m)]
     return sorted(found, key=lambda span: span[1])
 
 
