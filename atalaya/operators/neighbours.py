@@ -1,8 +1,9 @@
 """Nearest neighbours by cosine, for a few query vectors or for every row of a table.
 
-The table-wide search works alike at every size. Space is cut into cells around pivot vectors. A row is
+The table-wide search works alike at every size. Space is cut into regions around pivot vectors, and
+each region into cells around pivots of its own, so a row meets only a few of all pivots. A row is
 searched in its own cell first; its k-th neighbour there gives a radius, and only the cells whose
-border lies within that radius are searched next. Cells are compared in blocks of bounded size by
+borders lie within that radius are searched next. Cells are compared in blocks of bounded size by
 matrix products, and a block passes on at most k rows per query, so no pair is shuffled.
 
 How much the cells spare depends on the data. An exact search of vectors that are spread evenly over
@@ -75,15 +76,14 @@ def nearest_neighbours(
     """Each row's `k` nearest other rows: `key`, `neighbour_id`, `cosine` and `place`; ties go by id.
 
     Vectors must be finite, non-zero and of one length. With `reach` 1 the result is exact. A smaller
-    value searches only cells within that share of the radius, which trades recall for work. The
-    default number of cells grows with the root of the row count, so that finding a row's cell costs
-    about as much as searching it.
+    value searches only cells within that share of the radius, which trades recall for work. By default
+    the number of regions, of cells per region and of rows per cell all grow with the cube root of the rows.
     """
     points = materialise(rows.selectExpr(f"bigint({key}) AS id", f"{vector} AS vector"))
     n_rows, n_dimensions = points.selectExpr("count(*)", "max(size(vector))").first()
     if not n_rows:
         return Neighbours(_best(small_frame(rows.sparkSession, [], _PAIRS), k).withColumnRenamed("id", key), 0.0)
-    n_cells = min(n_cells or math.isqrt(n_rows) // 2 + 1, MAX_PIVOT_VALUES // n_dimensions)
+    n_cells = min(n_cells or math.ceil(n_rows ** (2 / 3) / 4), MAX_PIVOT_VALUES // n_dimensions)
     cells = _Cells(rows.sparkSession.sparkContext.broadcast(_choose_pivots(points, n_cells)), reach)
     home = F.arrow_udf(cells.home, "int")("vector")
     homed = materialise(points.withColumns({"floor": F.lit(NO_FLOOR), "cell": home}))
@@ -110,10 +110,13 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
     return top_rows(pairs, ["id"], [F.desc("cosine"), "neighbour_id"], k)
 
 
-def _choose_pivots(points: DataFrame, n_cells: int) -> np.ndarray:
-    """Random rows as unit vectors, so cells are small where the data is dense."""
-    sample = points.orderBy(F.xxhash64("id")).limit(n_cells).toArrow()
-    return np.unique(unit_rows(as_matrix(sample["vector"])), axis=0)
+def _choose_pivots(points: DataFrame, n_cells: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The pivots of the regions, and those of each one's cells. They are random rows, so dense parts get more."""
+    sample = unit_rows(as_matrix(points.orderBy(F.xxhash64("id")).limit(n_cells).toArrow()["vector"]))
+    regions, pivots = np.unique(sample[: math.isqrt(len(sample))], axis=0), np.unique(sample, axis=0)
+    region_of = _reached(pivots, None, regions)[1]
+    used = np.unique(region_of)
+    return regions[used], [pivots[region_of == region] for region in used]
 
 
 def _tiles(n_rows: int, n_columns: int) -> Iterator[slice]:
@@ -121,39 +124,53 @@ def _tiles(n_rows: int, n_columns: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, n_rows, step))
 
 
+def _reached(units: np.ndarray, radii: np.ndarray | None, pivots: np.ndarray) -> np.ndarray:
+    """Pairs of a row and a pivot: its nearest one, and those whose Voronoi cell may lie within its radius.
+
+    Cell j lies beyond the plane half-way between its pivot and the nearest pivot h, and a row q is
+    (q.h - q.j) / |h - j| away from that plane.
+    """
+    found = []
+    for tile in _tiles(len(units), len(pivots)):
+        closeness = units[tile] @ pivots.T
+        nearest = closeness.argmax(axis=1)
+        near = nearest[:, None] == np.arange(len(pivots))
+        if radii is not None:
+            apart = np.sqrt(np.maximum(2 - 2 * pivots[nearest] @ pivots.T, 0) + SLACK)
+            near |= closeness.max(axis=1, keepdims=True) - closeness <= radii[tile, None] * apart + SLACK
+        found.append(np.array(np.nonzero(near)) + [[tile.start], [0]])
+    return np.hstack(found)
+
+
 class _Cells:
-    """The Voronoi cells of broadcast pivots, as Arrow functions."""
+    """The cells of broadcast pivots, as Arrow functions."""
 
     def __init__(self, pivots, reach: float):
         self._pivots = pivots
         self._reach = reach
 
     def home(self, vectors: pa.Array) -> pa.Array:
-        units, pivots = unit_rows(as_matrix(vectors)), self._pivots.value
-        nearest = [(units[tile] @ pivots.T).argmax(axis=1) for tile in _tiles(len(units), len(pivots))]
-        return pa.array(np.concatenate(nearest), pa.int32())
+        return pa.array(self._visits(vectors, None)[1], pa.int32())
 
     def within_reach(self, vectors: pa.Array, homes: pa.Array, floors: pa.Array) -> pa.Array:
-        """The other cells that may hold a vector with a cosine of at least the floor.
-
-        Cell j lies beyond the plane half-way between its pivot and the home pivot h, and a query q
-        is (q.h - q.j) / |h - j| away from that plane.
-        """
-        units, pivots = unit_rows(as_matrix(vectors)), self._pivots.value
+        """The other cells that may hold a vector with a cosine of at least the floor; all, for a row without one."""
         radii = self._reach * np.sqrt(np.maximum(2 - 2 * floors.to_numpy(), 0) + SLACK)
-        radii[floors.to_numpy() == NO_FLOOR] = np.inf
-        counts, cells = [[0]], []
-        for tile in _tiles(len(units), len(pivots)):
-            home = homes.to_numpy()[tile]
-            own = np.arange(len(home)), home
-            closeness = units[tile] @ pivots.T
-            apart = np.sqrt(np.maximum(2 - 2 * pivots[home] @ pivots.T, 0) + SLACK)
-            near = closeness[own][:, None] - closeness <= radii[tile, None] * apart + SLACK
-            near[own] = False
-            counts.append(near.sum(axis=1))
-            cells.append(np.nonzero(near)[1])
-        offsets = pa.array(np.cumsum(np.concatenate(counts)), pa.int32())
-        return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(cells), pa.int32()))
+        rows, cells = self._visits(vectors, np.where(floors.to_numpy() == NO_FLOOR, np.inf, radii))
+        away = cells != homes.to_numpy()[rows]
+        offsets = np.searchsorted(rows[away], np.arange(len(vectors) + 1))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(cells[away], pa.int32()))
+
+    def _visits(self, vectors: pa.Array, radii: np.ndarray | None) -> np.ndarray:
+        """Pairs of a row and a cell that it reaches within a region that it reaches, in order of rows."""
+        units, (regions, pivots) = unit_rows(as_matrix(vectors)), self._pivots.value
+        rows, entered = _reached(units, radii, regions)
+        first_cell, found = np.cumsum([0, *map(len, pivots)]), []
+        for region in np.unique(entered):
+            own = rows[entered == region]
+            places, cells = _reached(units[own], None if radii is None else radii[own], pivots[region])
+            found.append([own[places], first_cell[region] + cells])
+        visits = np.hstack(found)
+        return visits[:, np.argsort(visits[0], kind="stable")]
 
 
 def _search(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int) -> tuple[DataFrame, int]:
