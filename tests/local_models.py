@@ -65,3 +65,16 @@ def partial_least_squares(x, y, n_components) -> np.ndarray:
         rest -= np.outer(scores, scores @ rest / (scores @ scores))
     basis = np.column_stack(directions)
     return basis @ np.linalg.lstsq(x @ basis, y)[0]
+
+
+def svm_weights(x: np.ndarray, y: np.ndarray, cost: float) -> np.ndarray:
+    """An exact soft-margin machine, by sequential minimal optimisation of its signed dual weights."""
+    signs, kernel, dual = 2 * y - 1, x @ x.T, np.zeros(len(y))
+    lowest, highest = cost * (y - 1), cost * y
+    while True:
+        slopes = signs - kernel @ dual
+        up, down = np.where(dual < highest, slopes, -np.inf).argmax(), np.where(dual > lowest, slopes, np.inf).argmin()
+        if slopes[up] - slopes[down] < 1e-4:
+            return dual @ x
+        best = (slopes[up] - slopes[down]) / np.square(x[up] - x[down]).sum()
+        dual[[up, down]] += min(best, highest[up] - dual[up], dual[down] - lowest[down]) * np.array([1, -1])

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from atalaya.jobs import health_classification as jobs
-from atalaya.learning import estimators, network
+from atalaya.learning import network
 from atalaya.learning.metrics import binary_metrics, class_report, confusion_matrix
 from atalaya.learning.network import Architecture, Network
 from atalaya.learning.svm_grid import SvmGrid
@@ -128,8 +128,8 @@ def test_each_machine_of_a_grid_is_the_one_that_its_own_rows_and_cost_give(spark
     points = spark.range(0, 600, 1, 2).selectExpr(*inputs)
     rows = materialise(points.selectExpr("fold_no", "int(a * b + noise / 2 > 0) AS label", "a", "b"))
     grid = SvmGrid.fit(rows, [0.5], [0.05, 1.0], n_folds=2, seed=1)
-    own_rows = rows.where("fold_no != 0").select("label", grid.kernels[0].features(["a", "b"]))
-    alone = estimators.support_vector_machine(1.0, 300, max_steps=50).fit(own_rows).coefficients.toArray()
+    own_rows = np.array(rows.where("fold_no != 0").collect())
+    alone = local.svm_weights(grid.kernels[0].project(own_rows[:, 2:]), own_rows[:, 1], cost=1.0)
     assert np.linalg.norm(grid.weights[0, 1, 1:, 0] - alone) < 0.12 * np.linalg.norm(alone)
 
 
