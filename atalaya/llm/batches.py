@@ -11,10 +11,10 @@ import xxhash
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 # Counted for every row, so that a slice of tiny texts is bounded too.
 ROW_BYTES = 256
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 32 << 20
 NEW_PIECES_AT_ONCE = 1 << 14
 
 
@@ -56,8 +56,10 @@ def spans(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 
 def text_spans(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Ranges of whole texts with a few megabytes each."""
-    return spans(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, SLICE_BYTES)
+    """Ranges of whole texts with a few megabytes each. What the work on one has freed goes back to the system."""
+    for span in spans(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, SLICE_BYTES):
+        yield span
+        pa.default_memory_pool().release_unused()
 
 
 def text_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:

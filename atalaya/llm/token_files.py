@@ -30,7 +30,7 @@ from atalaya.llm.columns import doc_id, doc_text
 from atalaya.llm.word_tokenizer import WordTokenizer
 
 BLOCK_IDS = 1 << 19
-BLOCKS_PER_TABLE = 8
+BLOCKS_PER_TABLE = 4
 
 _BLOCK = pa.schema(
     {
