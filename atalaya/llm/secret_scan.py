@@ -13,6 +13,7 @@ import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from atalaya.llm.columns import doc_id, doc_text, let, running_sums
 
 # Sums of count * log2(count) are kept in integers of this unit, so that sliding accumulates no error.
 _UNIT = 1 << 24
+# Windows examined at a time, which bounds memory and ends the work on a huge blob at its first random part.
+_STRETCH = 512
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,7 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of `alphabet` in which some `window` of characters has at least `min_bits` of entropy per character."""
+    """Runs of an ASCII `alphabet` in which some `window` has at least `min_bits` of entropy per character."""
 
     kind: str
     alphabet: str
@@ -51,10 +54,20 @@ class CharacterClass:
         return f"[{members}]{{{self.window},}}"
 
     def accepts(self, candidate: Column) -> Column:
+        def in_any_stretch(content: Column) -> Column:
+            def stretch(start: Column) -> Column:
+                return F.substring(content, start, _STRETCH + self.window - 1).cast("string")
+
+            starts = F.sequence(F.lit(1), F.length(content) - self.window + 1, F.lit(_STRETCH))
+            return F.exists(starts, lambda start: self._has_random_window(stretch(start)))
+
+        return let(candidate.cast("binary"), in_any_stretch)
+
+    def _has_random_window(self, candidate: Column) -> Column:
         """Entropy is log2(window) - sum / window. The window starts full of a filler, which is symbol 0."""
         terms = [round(count * math.log2(count or 1) * _UNIT) for count in range(self.window + 1)]
         max_sum = math.ceil(self.window * (math.log2(self.window) - self.min_bits) * _UNIT) + self.window
-        rise = F.lit([after - before for before, after in zip(terms, terms[1:])]).cast("array<bigint>")
+        rise = F.lit([after - before for before, after in pairwise(terms)]).cast("array<bigint>")
 
         def window(counts: Column, total: Column) -> Column:
             return F.struct(counts.alias("counts"), total.alias("total"))

@@ -17,6 +17,8 @@ TEXTS = [
     "secret=9f86d081884c7d659a2feaa0c55ad015a3bf4f1b",
     "A" * 3000 + KEY + "A" * 3000,
     " token=abcdef" * 700,
+    *("z" * before + KEY[:17] + "zzz" for before in range(490, 520)),
+    KEY * 200_000,
 ]
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
