@@ -45,6 +45,8 @@ _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3
 
 MEMO_ENTRIES = 1 << 17
 MEMO_BYTES = 64
+# Runs of one character merge in powers of two. Cut elsewhere, each seam would shift all the tokens after it.
+ALIGNMENT = 64
 
 Tokens = tuple[int, ...]
 
@@ -88,6 +90,8 @@ class MergeTree:
         if len(data) < 2:
             return self._merge(data)
         middle = len(data) // 2
+        if middle > ALIGNMENT:
+            middle -= middle % ALIGNMENT
         return self.join(self._half(data[:middle]), self._half(data[middle:]))
 
     def _half(self, data: bytes) -> Tokens:

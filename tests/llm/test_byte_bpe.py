@@ -68,7 +68,7 @@ def test_another_pattern_is_applied_to_whole_texts(ranks):
 
 
 def test_columns_of_odd_and_very_long_texts(spark, library):
-    texts = [*ODD_TEXTS, "one", prose(1, 20_000).replace(" ", ""), prose(2, 600_000)]
+    texts = [*ODD_TEXTS, "one", " " + "a" * 300_001, prose(1, 20_000).replace(" ", ""), prose(2, 600_000)]
     bpe = ByteBpe(spark, tokenizer_path(BYTE_RANKS))
     encoded = documents(spark, [(None, text) for text in texts]).select(bpe.encode("text").alias("ids"))
     result = encoded.withColumn("decoded", bpe.decode("ids")).toArrow()
