@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -139,8 +139,11 @@ class StoredTable:
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partitioning.column, F.expr(self.partitioning.expression))
 
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        names = rows.selectExpr(f"string({self.partitioning.expression})").dropna().distinct()
+    def _partition_name(self) -> Column:
+        return F.expr(self.partitioning.expression).cast("string")
+
+    def _partitions_of(self, rows: DataFrame, *further_names: Column) -> list[str]:
+        names = rows.select(F.explode(F.array(self._partition_name(), *further_names))).dropna().distinct()
         return sorted(name for (name,) in names.collect())
 
     def _finish_merge(self) -> None:
@@ -172,14 +175,15 @@ class KeyedTable(StoredTable):
         incoming = latest_per_key(rows, self.keys, self.version)
         if not self.exists():
             return Rewrite(incoming, None, incoming)
-        incoming, keys = materialise(incoming), list(self.keys)
-        held = self._matching(incoming.select(*keys)).select(*keys, F.struct(*incoming.columns).alias("_held"))
-        is_newer = F.isnull("_held") | (F.struct(*self.version) > F.struct(*(f"_held.{name}" for name in self.version)))
-        winners = materialise(incoming.join(held, keys, "left").where(is_newer))
-        newer = winners.select(*incoming.columns)
-        changed = newer.unionByName(winners.where("_held IS NOT NULL").select("_held.*"))
-        touched = self._partitions_of(changed)
-        return Rewrite(newer.unionByName(self.read(touched).join(newer, keys, "left_anti")), touched, changed)
+        incoming, keys, version = materialise(incoming), list(self.keys), F.struct(*self.version)
+        held = self._matching(incoming.select(*keys)).select(
+            *keys, version.alias("_held_version"), self._partition_name().alias("_held_in")
+        )
+        is_newer = F.coalesce(version > F.col("_held_version"), F.lit(True))
+        newer = materialise(incoming.join(held, keys, "left").where(is_newer))
+        touched, added = self._partitions_of(newer, F.col("_held_in")), newer.select(*incoming.columns)
+        kept, replaced = (self.read(touched).join(newer, keys, how) for how in ("left_anti", "left_semi"))
+        return Rewrite(added.unionByName(kept), touched, added.unionByName(replaced))
 
     def groups_after_upsert(self, rows: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
         """The groups that may gain or lose a row by merging `rows`, and all their rows afterwards."""

@@ -53,9 +53,12 @@ def merge_trips(reports: DataFrame, facts: KeyedTable, daily: StoredTable) -> Da
 
     def merge(batch: DataFrame) -> None:
         rewrite = facts.plan_upsert(batch)
-        touched = materialise(rewrite.changed.select(*daily.keys).distinct())
-        figures = trips.daily_punctuality(rewrite.rows.join(touched, touched.columns, "left_semi"))
-        daily.replace_groups(materialise(figures), touched)
+        if rewrite.partitions is None:
+            daily.overwrite(trips.daily_punctuality(rewrite.rows))
+        else:
+            touched = materialise(rewrite.changed.select(*daily.keys).distinct())
+            figures = trips.daily_punctuality(rewrite.rows.join(touched, touched.columns, "left_semi"))
+            daily.replace_groups(materialise(figures), touched)
         facts.apply(rewrite)
 
     if facts.exists() and not daily.exists():
