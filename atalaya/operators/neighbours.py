@@ -84,7 +84,7 @@ def nearest_neighbours(
     if not n_rows:
         return Neighbours(_best(small_frame(rows.sparkSession, [], _PAIRS), k).withColumnRenamed("id", key), 0.0)
     n_cells = min(n_cells or math.ceil(n_rows ** (2 / 3) / 4), MAX_PIVOT_VALUES // n_dimensions)
-    cells = _Cells(rows.sparkSession.sparkContext.broadcast(_choose_pivots(points, n_cells)), reach)
+    cells = _Cells(rows.sparkSession.sparkContext.broadcast(_choose_pivots(points, n_rows, n_cells)), reach)
     home = F.arrow_udf(cells.home, "int")("vector")
     homed = materialise(points.withColumns({"floor": F.lit(NO_FLOOR), "cell": home}))
     candidates = materialise(_first_copies(homed, k + 1))
@@ -110,9 +110,10 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
     return top_rows(pairs, ["id"], [F.desc("cosine"), "neighbour_id"], k)
 
 
-def _choose_pivots(points: DataFrame, n_cells: int) -> tuple[np.ndarray, list[np.ndarray]]:
+def _choose_pivots(points: DataFrame, n_rows: int, n_cells: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """The pivots of the regions, and those of each one's cells. They are random rows, so dense parts get more."""
-    sample = unit_rows(as_matrix(points.orderBy(F.xxhash64("id")).limit(n_cells).toArrow()["vector"]))
+    thinned = points.where(F.pmod(F.xxhash64("id"), F.lit(n_rows)) < 2 * n_cells + 50)
+    sample = unit_rows(as_matrix(thinned.orderBy(F.xxhash64("id")).limit(n_cells).toArrow()["vector"]))
     regions, pivots = np.unique(sample[: math.isqrt(len(sample))], axis=0), np.unique(sample, axis=0)
     region_of = _reached(pivots, None, regions)[1]
     used = np.unique(region_of)
