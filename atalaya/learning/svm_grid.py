@@ -38,24 +38,26 @@ class SvmGrid:
         width, cost = 2 * kernels[0].n_frequencies + 1, np.reshape(costs, (-1, 1, 1))
 
         def gram(matrix: np.ndarray) -> np.ndarray:
-            features = _features(matrix, kernels)
+            features = _features(matrix, kernels).astype(np.float64)
             return features.mT @ features
 
         def slopes_and_loss(matrix: np.ndarray) -> np.ndarray:
             features, signs = _features(matrix, kernels), 2 * matrix[:, 1:2] - 1
-            shortfall = (1 + CORNER / 2 - signs * (features @ ahead)) * (matrix[:, :1] != np.arange(n_folds + 1))
+            shortfall = (1 + CORNER / 2 - signs * _times(features, ahead)) * (matrix[:, :1] != np.arange(n_folds + 1))
             pull = np.clip(shortfall / CORNER, 0, 1)
             loss = (pull * (shortfall - pull * CORNER / 2)).sum(axis=-2, keepdims=True)
-            return np.concatenate([features.mT @ (-signs * pull), loss], axis=-2)
+            return np.concatenate([_times(features.mT, -signs * pull), loss], axis=-2)
 
-        ridge = np.diag(np.arange(width) > 0)
-        scale = np.linalg.inv(ridge + cost * sum_over_batches(rows, gram, (len(gammas), 1, width, width)) / CORNER)
+        is_penalised = np.arange(width) > 0
+        curvature = cost * sum_over_batches(rows, gram, (len(gammas), width, width))[:, None] / CORNER
+        # Not `inv`: OpenBLAS's threaded LU can deadlock in a process that has forked, as starting Spark does.
+        scale = np.linalg.pinv(np.diag(is_penalised) + curvature, hermitian=True)
         weights = ahead = np.zeros((len(gammas), len(costs), width, n_folds + 1))
         before = np.inf
         for step in range(MAX_PASSES):
             sums = cost * sum_over_batches(rows, slopes_and_loss, (*weights.shape[:2], width + 1, n_folds + 1))
             objective = sums[..., -1, :] + np.square(ahead[..., 1:, :]).sum(axis=-2) / 2
-            moved = ahead - scale @ (sums[..., :-1, :] + ridge @ ahead)
+            moved = ahead - scale @ (sums[..., :-1, :] + is_penalised[:, None] * ahead)
             weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
             if (abs(before - objective) <= TOLERANCE * objective).all():
                 break
@@ -66,7 +68,7 @@ class SvmGrid:
         """By gamma, cost and fold: the accuracy on that fold of the model that left it out; NaN without rows."""
 
         def count(matrix: np.ndarray) -> np.ndarray:
-            is_right = (_features(matrix, self.kernels) @ self.weights > 0) == matrix[:, 1:2]
+            is_right = (_times(_features(matrix, self.kernels), self.weights) > 0) == matrix[:, 1:2]
             in_fold = np.broadcast_to(matrix[:, :1] == np.arange(self.weights.shape[-1]), is_right.shape)
             return np.stack([is_right & in_fold, in_fold]).sum(axis=-2)
 
@@ -75,5 +77,14 @@ class SvmGrid:
 
 
 def _features(matrix: np.ndarray, kernels: Sequence[GaussianKernelMap]) -> np.ndarray:
-    """By kernel, one axis for all costs, row and feature. The first feature is the constant."""
-    return np.stack([np.insert(kernel.project(matrix[:, 2:]), 0, 1, axis=1) for kernel in kernels])[:, None]
+    """By kernel, row and feature. The first feature is the constant."""
+    features = np.ones((len(kernels), len(matrix), 2 * kernels[0].n_frequencies + 1), np.float32)
+    for own, kernel in zip(features, kernels, strict=True):
+        own[:, 1:] = kernel.project(matrix[:, 2:])
+    return features
+
+
+def _times(per_kernel: np.ndarray, per_model: np.ndarray) -> np.ndarray:
+    """Multiply each kernel's matrix with those of all its costs in one product."""
+    products = per_kernel @ np.concatenate(np.unstack(per_model, axis=1), axis=-1, dtype=np.float32)
+    return np.stack(np.split(products, per_model.shape[1], axis=-1), axis=1)
