@@ -123,7 +123,7 @@ def _bounded_step(gradient: np.ndarray, hessian: np.ndarray, least: np.ndarray)
     step, free = np.zeros(len(gradient)), least < 0
     for _ in range(10 * len(gradient)):
         move = np.zeros(len(step))
-        move[free] = -np.linalg.solve(hessian[np.ix_(free, free)], (gradient + hessian @ step)[free])
+        move[free] = -_solve_definite(hessian[np.ix_(free, free)], (gradient + hessian @ step)[free])
         room = np.divide(least - step, move, out=np.full(len(step), np.inf), where=move < 0)
         if room.min() < 1:
             step += room.min() * move
@@ -135,3 +135,13 @@ def _bounded_step(gradient: np.ndarray, hessian: np.ndarray, least: np.ndarray)
             break
         free[pull.argmin()] = True
     return step
+
+
+def _solve_definite(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Solve by Cholesky. OpenBLAS's threaded LU can deadlock in a process that has forked, as starting Spark does."""
+    lower, x = np.linalg.cholesky(matrix), target.copy()
+    for at in range(len(x)):
+        x[at] = (x[at] - lower[at, :at] @ x[:at]) / lower[at, at]
+    for at in reversed(range(len(x))):
+        x[at] = (x[at] - lower[at + 1 :, at] @ x[at + 1 :]) / lower[at, at]
+    return x
