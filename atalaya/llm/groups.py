@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from atalaya.session import stage
+
 # Two million words of 64 bits at most, whatever the number of keys.
 FILTER_BITS = 1 << 27
 
@@ -37,3 +39,16 @@ def with_group_totals(
     group = Window.partitionBy(*(f"_part.{key}" for key in keys))
     merged = parts.select("_part", *(merge(F.col(name)).over(group).alias(name) for name, (merge, _) in totals.items()))
     return salted.join(merged, "_part").drop("_part")
+
+
+def with_places(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add each row's `place` in its group, from 0 and in the order in which the rows lie.
+
+    Every partition must be sorted by `keys`. Only one count per partition of a group meets in one task.
+    """
+    part = F.struct(*keys, F.spark_partition_id().alias("_partition"))
+    marked = stage(rows.withColumns({"_part": part, "_row": F.monotonically_increasing_id()}))
+    parts = marked.groupBy("_part").agg(F.count("*").alias("n"), F.min("_row").alias("first"))
+    earlier = F.sum("n").over(Window.partitionBy(*(f"_part.{key}" for key in keys)).orderBy("first")) - F.col("n")
+    shifts = parts.select("_part", (earlier - F.col("first")).alias("_shift"))
+    return marked.join(shifts, "_part").select(*rows.columns, F.expr("_row + _shift AS place"))

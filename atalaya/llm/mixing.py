@@ -9,22 +9,26 @@ undecided members go on through a tree, so no source ever gathers in one task. T
 is rounded to the nearer side, so a source misses its target by at most half a document.
 
 Words are the runs between ASCII white space. A null or wordless text has size 0 and is never taken.
-A null source is a source, and a null id is an id. Rows equal in id, source and text share their fate.
-All chance comes from hashes of the rows and the seed, so reruns agree. No rows give no rows.
+A null source is a source, and a null id is an id. Rows equal in id, source and text pool their chances:
+the first of them get the whole copies in the pool, and the next one plays for the rest. All chance
+comes from hashes of the rows and the seed, so reruns agree. No rows give no rows.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atalaya.functions.columns import looked_up
 from atalaya.llm.columns import doc_id, doc_text, whole_row
+from atalaya.llm.groups import with_places
 from atalaya.operators.keys import union_all
 from atalaya.session import stage
 
 _WORD = r"[^\x20\x09-\x0D]+"
+# The extra copies that some equal rows expect between them.
+_POOL = "(n_rows * (rate - floor(rate)))"
 
 
 def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Column:
@@ -34,16 +38,17 @@ def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Column:
 
 def repeating_weights(*weights: float) -> Column:
     """Deal the weights in turn to the sources in code point order, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit(list(map(float, weights)))[place % len(weights)]
+    return F.lit(list(map(float, weights)))[F.col("place") % len(weights)]
 
 
 @dataclass(frozen=True)
 class Mix:
-    """Sources share `volume` times the corpus's words by `weight`, an expression over one row per `source`.
+    """Sources share `volume` times the corpus's words by `weight`.
 
-    No source is repeated more than `max_repeats` times; what it cannot take goes to the others by
-    weight. A source without a positive weight gets nothing. `fan_in` is the size of the tree's groups.
+    That is an expression over one row per `source`, with its `place` among the sources by name, its
+    `n_docs` and its `source_size`. No source is repeated more than `max_repeats` times; what it cannot
+    take goes to the others by weight. A source without a positive weight gets nothing. `fan_in` is the
+    size of the tree's groups.
     """
 
     weight: Column
@@ -83,10 +88,22 @@ def _measure(docs: DataFrame, seed: int) -> DataFrame:
 
 
 def _with_copies(rows: DataFrame, sized: DataFrame, mix: Mix) -> DataFrame:
-    sources = stage(_source_targets(sized, mix))
-    extras = _round_fractions(sized, sources, mix).withColumn("extra", F.lit(1))
-    copies = F.expr("int(if(has_words, floor(rate) + coalesce(extra, 0), 0))")
-    return _join_sources(rows.join(extras, "unit", "left"), sources).withColumn("copies", copies)
+    sources = _source_targets(sized, mix)
+    units = stage(sized.where("size > 0").groupBy("origin", "unit", "size").agg(F.count("*").alias("n_rows")))
+    extras = _round_fractions(units, sources, mix).withColumn("extra", F.lit(1))
+    copies = F.expr(f"int(if(has_words, floor(rate) + int(place < floor({_POOL}) + coalesce(extra, 0)), 0))")
+    decided = _number_repeats(rows, units).join(extras, "unit", "left")
+    return _join_sources(decided, sources).withColumn("copies", copies)
+
+
+def _number_repeats(rows: DataFrame, units: DataFrame) -> DataFrame:
+    """Add the number of rows that are equal to each, `n_rows`, and its `place` among them."""
+    repeated, alone = units.where("n_rows > 1"), {"n_rows": F.lit(1), "place": F.lit(0)}
+    if repeated.isEmpty():
+        return rows.withColumns(alone)
+    repeated = stage(repeated.select("unit", "n_rows"))
+    numbered = with_places(rows.join(repeated, "unit").sortWithinPartitions("unit"), ["unit"])
+    return rows.join(repeated, "unit", "left_anti").withColumns(alone).unionByName(numbered)
 
 
 def _join_sources(rows: DataFrame, sources: DataFrame, max_broadcast: int = 100_000) -> DataFrame:
@@ -95,37 +112,45 @@ def _join_sources(rows: DataFrame, sources: DataFrame, max_broadcast: int = 100_
 
 
 def _source_targets(sized: DataFrame, mix: Mix) -> DataFrame:
-    """Per source its `n_docs`, `source_size`, `target` and `rate`.
-
-    Sources fill up in the order of cap per weight. Supposing that all before some source are full gives
-    a level of words per weight for the rest, and the true level is the greatest of these.
-    """
-    sources = (
-        sized.groupBy("origin")
-        .agg(F.count("*").alias("n_docs"), F.sum("size").alias("source_size"))
-        .withColumn("source", F.col("origin.source"))
+    """Per source its `n_docs`, `source_size`, `target` and `rate`."""
+    sizes = sized.groupBy("origin").agg(F.count("*").alias("n_docs"), F.sum("size").alias("source_size"))
+    sources = stage(
+        with_places(sizes.withColumn("source", F.col("origin.source")).orderBy(F.asc_nulls_last("source")))
         .withColumn("weight", F.greatest(mix.weight.cast("double"), F.lit(0.0)))
         .withColumn("cap", F.expr("if(weight > 0, source_size, 0)") * float(mix.max_repeats))
     )
-    filling = Window.orderBy(F.try_divide("cap", "weight"), "source")
-    everyone = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-    rest = Window.orderBy(F.try_divide("cap", "weight").desc(), F.desc("source"))
-    words_left = F.sum("source_size").over(everyone) * mix.volume - F.coalesce(F.sum("cap").over(earlier), F.lit(0))
-    return (
-        sources.withColumn("level", F.try_divide(words_left, F.sum("weight").over(rest)))
-        .withColumn("target", F.least("cap", F.col("weight") * F.max("level").over(everyone)))
-        .selectExpr("origin", "n_docs", "source_size", "target", "coalesce(try_divide(target, source_size), 0) AS rate")
+    target = F.least("cap", F.col("weight") * _words_per_weight(sources, mix.volume))
+    return sources.withColumn("target", target).selectExpr(
+        "origin", "n_docs", "source_size", "target", "coalesce(try_divide(target, source_size), 0) AS rate"
     )
 
 
-def _round_fractions(sized: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:
+def _words_per_weight(sources: DataFrame, volume: float) -> float:
+    """Share out among the other sources what the full ones cannot take, until no more fill up.
+
+    These are Newton steps on a concave function, so a few are enough for any number of sources.
+    """
+
+    def total(values: Column) -> Column:
+        """Decimals add up to the same in any order."""
+        return F.sum(values.cast("decimal(38, 18)")).cast("double")
+
+    level = 0.0
+    while True:
+        is_full = F.col("cap") <= F.col("weight") * level
+        words_left = F.sum("source_size") * volume - total(F.when(is_full, F.col("cap")).otherwise(0))
+        raised = sources.select(F.try_divide(words_left, total(F.when(~is_full, F.col("weight"))))).first()[0]
+        if raised is None or raised <= level:
+            return level
+        level = raised
+
+
+def _round_fractions(units: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:
     """The `unit` of every document that wins an extra copy."""
-    units = stage(sized.where("size > 0").groupBy("origin", "unit").agg(F.sum("size").cast("double").alias("words")))
     players = _join_sources(units, sources.where("rate > floor(rate)")).selectExpr(
         "origin",
         f"pmod(unit.lot, ceil(n_docs / {mix.fan_in})) AS node",
-        "named_struct('words', words, 'unit', unit, 'mass', words * (rate - floor(rate))) AS player",
+        f"named_struct('words', double(size), 'unit', unit, 'mass', size * ({_POOL} - floor({_POOL}))) AS player",
     )
     winners, n_players = [], sources.agg(F.max("n_docs")).first()[0] or 0
     while n_players > 1:

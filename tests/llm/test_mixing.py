@@ -67,3 +67,18 @@ def test_sources_without_weight_get_nothing_even_if_the_others_are_full(spark):
 
 def test_the_sample_meets_its_targets(spark, sample_data):
     assert_meets_targets(source_mix_plan(spark, sample_data).collect())
+
+
+def test_rows_repeated_many_times_are_rounded_one_by_one(spark, like_a_cluster):
+    rows = [*[(1, "over and over again", "hot")] * 301, *[(None, "no id", "hot")] * 40, (2, "once only", "hot")]
+    mix, docs = Mix(repeating_weights(5, 2, 1), 1.5, 2), documents(spark, rows, COLUMNS).repartition(4)
+    plan = plan_mix(docs, mix).collect()
+    assert Counter(row.doc_id for row in plan) == Counter(row[0] for row in rows)
+    assert_meets_targets(plan)
+    mixed = mix_sources(docs, mix).collect()
+    assert Counter(row.doc_id for row in mixed) == Counter(row.doc_id for row in plan for _ in range(row.copies))
+
+
+def test_many_sources_are_weighed_in_turn_across_partitions(spark, like_a_cluster):
+    rows = [(at, "word " * (1 + at % 400) ** (at % 2), f"host{at % 400}" if at % 400 else None) for at in range(1200)]
+    assert_meets_targets(plan_mix(documents(spark, rows, COLUMNS), Mix(repeating_weights(5, 2, 1), 1.5, 2)).collect())
