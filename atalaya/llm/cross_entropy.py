@@ -18,7 +18,7 @@ Texts are shuffled once, into blocks of a few megabytes. Each block is read twic
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from atalaya.llm import ngram_counts
 from atalaya.llm.batches import hash_strings, lengths_of, offsets_of, owners, places, scramble, split_words
 from atalaya.llm.columns import doc_id, doc_text
-from atalaya.session import parallelism
+from atalaya.session import parallelism, stage
 
 BLOCK_BYTES = 6 << 20
 
@@ -46,8 +46,7 @@ def cross_entropy_difference(
     """
     if order < 1 or prior <= 0:
         raise ValueError("the order and the prior must be positive")
-    n_bytes = docs.select(F.sum(F.octet_length(doc_text()) + 32)).first()[0] or 0
-    n_blocks = max(parallelism(docs.sparkSession), -(-n_bytes // block_bytes))
+    dealt, targets, n_blocks = _deal(docs, target, block_bytes)
     no_requests, no_scores = _empty_table(ngram_counts.REQUEST), _empty_table(_SCORES)
 
     def ask(texts: pa.Table, targets: pa.Table) -> pa.Table:
@@ -65,12 +64,9 @@ def cross_entropy_difference(
         return pa.table([texts["doc_id"], block.in_target, block.lengths, *losses], schema=no_scores.schema)
 
     def blocks():
-        dealt_by = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
-        texts = docs.select(doc_id(), doc_text().alias("text"))
-        return texts.withColumn("block", F.pmod(dealt_by, F.lit(n_blocks))).groupBy("block")
+        """Fresh column names for each use, as a cogroup cannot have the same columns on both sides."""
+        return dealt.toDF(*dealt.columns).groupBy("block")
 
-    targets = target.select(doc_id()).dropna()
-    targets = targets.selectExpr(f"pmod(xxhash64(doc_id), {n_blocks}) AS block", "doc_id AS target_id")
     asked = blocks().cogroup(targets.groupBy("block")).applyInArrow(ask, ngram_counts.REQUEST)
     answered = ngram_counts.answer(asked).withColumn("sizes", ngram_counts.corpus_sizes(asked))
     inboxes = answered.unionByName(targets, allowMissingColumns=True).groupBy("block")
@@ -78,6 +74,29 @@ def cross_entropy_difference(
     return scored.withColumn("score", F.expr("target_loss - background_loss"))
 
 
+def _deal(docs: DataFrame, target: DataFrame, block_bytes: int) -> tuple[DataFrame, DataFrame, int]:
+    """The texts with their `block`, each `target_id` with every block that may hold it, and the number of blocks.
+
+    Both are dealt by id, so they meet without a join. The rows of an id that would overfill a block
+    are dealt one by one, and stored so that they keep their blocks when a task is repeated.
+    """
+    texts, targets = docs.select(doc_id(), doc_text().alias("text")), target.select(doc_id()).dropna().distinct()
+    sizes = stage(texts.groupBy("doc_id").agg(F.expr("count(*) n_rows"), F.expr("sum(octet_length(text) + 32) size")))
+    n_blocks = max(parallelism(docs.sparkSession), -(-(sizes.agg(F.sum("size")).first()[0] or 0) // block_bytes))
+
+    def in_blocks(rows: DataFrame, key: Column | str) -> DataFrame:
+        return rows.withColumn("block", F.pmod(F.xxhash64(key), F.lit(n_blocks)))
+
+    dealt, wanted = in_blocks(texts, "doc_id"), in_blocks(targets, "doc_id")
+    crowded = stage(sizes.where(f"n_rows > 1 AND size > {block_bytes}").selectExpr("doc_id AS crowded_id"))
+    if not crowded.isEmpty():
+        is_crowded = F.expr("doc_id <=> crowded_id")
+        singly = stage(in_blocks(texts.join(crowded, is_crowded, "left_semi"), F.monotonically_increasing_id()))
+        dealt = dealt.join(crowded, is_crowded, "left_anti").unionByName(singly)
+        wanted = wanted.unionByName(singly.select("doc_id", "block").distinct().join(targets, "doc_id", "left_semi"))
+    return dealt, wanted.selectExpr("block", "doc_id AS target_id"), n_blocks
+
+
 def _empty_table(columns: str) -> pa.Table:
     return to_arrow_schema(StructType.fromDDL(columns)).empty_table()
 

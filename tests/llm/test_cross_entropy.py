@@ -3,6 +3,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from atalaya.llm.cross_entropy import cross_entropy_difference
 from atalaya.llm.tables import read_corpus_table
@@ -50,6 +51,19 @@ def test_losses_equal_those_of_plainly_counted_models(spark, like_a_cluster, ord
         assert row[3:] == pytest.approx((target_loss, background_loss, target_loss - background_loss), abs=1e-9)
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_row_repeated_many_times_is_spread_and_scored_like_distinct_copies(spark, like_a_cluster, hot_id):
+    def scored(copy_ids, target_ids):
+        rows = [*((at, prose(at, 30, 12)) for at in range(5)), *((at, prose(9, 20, 12)) for at in copy_ids)]
+        target = small_frame(spark, [[doc_id] for doc_id in (1, *target_ids)], "doc_id bigint")
+        scores = cross_entropy_difference(documents(spark, rows), target, block_bytes=1500)
+        return scores.withColumn("task", F.spark_partition_id()).collect()
+
+    repeated, distinct = scored([hot_id] * 300, [hot_id]), scored(range(100, 400), range(100, 400) if hot_id else [])
+    assert sorted(row.score for row in repeated) == pytest.approx(sorted(row.score for row in distinct))
+    assert max(Counter(row.task for row in repeated).values()) < 150
+
+
 def test_no_documents_give_no_scores(spark):
     assert cross_entropy_difference(documents(spark, []), documents(spark, [(1, "a")])).collect() == []
 
