@@ -9,7 +9,8 @@ A token folder holds two Parquet tables, so Spark commits its files and any file
 * `shards` has one row per shard with the number of ids in all earlier shards.
 
 Null counts as the empty text, which is stored as the end id alone. Every row is stored, repeated ones
-too. Null ids come first, and rows with the same id are ordered by text. No rows give empty tables.
+too. Null ids come first. Rows with the same id are ordered by how their text opens and then by its
+hash, and may span shards, so no id overloads a task. No rows give empty tables.
 """
 
 import zlib
@@ -61,7 +62,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 place["offset"] += block["n_ids"]
 
     texts = docs.select(doc_id(), doc_text().alias("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # Short keys, as the bounds of the ranges are drawn from a sample of them.
+    ties = {"opening": F.substring("text", 1, 16), "hash": F.xxhash64("text"), "split": F.spark_partition_id()}
+    ranged = texts.withColumns(ties).repartitionByRange("doc_id", *ties)
+    ordered = ranged.sortWithinPartitions("doc_id", *ties).drop(*ties)
     # Entropy-coded bytes do not compress any further.
     ordered.mapInArrow(encode_shard, from_arrow_schema(_BLOCK)).write.parquet(f"{path}/blocks", compression="none")
     totals = _blocks(spark, path).groupBy("shard").agg(F.sum("n_ids").alias("n_ids"))
