@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atalaya.llm.batches import as_binary, as_lists, lengths_of, offsets_of, owners, scramble, text_spans
@@ -116,18 +116,14 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance(), ti
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance(), tile_rows: int = TILE_ROWS) -> DataFrame:
-    """The whole rows of `docs`, with one row left of each component: that of its smallest id."""
+    """The whole rows of `docs`, with one left of each component: of its smallest id, that with the greatest text."""
     components = stage(_group(docs, rule, tile_rows)[1].withColumnRenamed("id", "doc_id"))
     rows = flag_listed(docs.select(whole_row(), doc_id()), components.select("doc_id"), "listed")
     looked_up = F.expr("listed AND doc_id IS NOT NULL")
-    winners = (
-        rows.where(looked_up)
-        .join(components, "doc_id", "left")
-        .where("root IS NULL OR root = doc_id")
-        .withColumn("copy_no", F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text")))
-        .where("root IS NULL OR copy_no = 1")
-    )
-    return rows.where(~looked_up).select("row").union(winners.select("row")).select("row.*")
+    alone = rows.where(looked_up).join(components, "doc_id", "left_anti").unionByName(rows.where(~looked_up))
+    roots = rows.where(looked_up).join(components.where("root = doc_id"), "doc_id", "left_semi")
+    winners = roots.groupBy("doc_id").agg(F.max_by("row", F.struct("row.text")).alias("row"))
+    return alone.select("row").union(winners.select("row")).select("row.*")
 
 
 def _group(docs: DataFrame, rule: Resemblance, tile_rows: int) -> tuple[DataFrame, DataFrame]:

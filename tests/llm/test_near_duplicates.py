@@ -134,6 +134,12 @@ def test_one_whole_row_stays_per_group(spark):
     assert Counter(row.doc_id for row in kept.collect()) == expected
 
 
+def test_a_repeated_id_stays_with_its_text_and_not_with_a_null_one(spark):
+    text = prose(1, 40)
+    kept = drop_near_duplicates(documents(spark, [(1, None), *[(1, text)] * 50, (2, text)]))
+    assert kept.select("doc_id", "text").collect() == [(1, text)]
+
+
 def test_the_sample_equals_all_pairs(spark, sample_data):
     found = {row.doc_id: row.component_id for row in near_duplicate_report(spark, sample_data).collect()}
     assert found == near_duplicate_roots(sample_texts(sample_data))
