@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from atalaya.session import stage
 
-MAX_HOT_KEYS = 10_000
-
 
 def join_aggregate(rows: DataFrame, per_key: DataFrame, keys: str | list[str]) -> DataFrame:
     """Inner join of `rows` with an aggregate by the same keys.
@@ -25,13 +23,13 @@ def join_aggregate(rows: DataFrame, per_key: DataFrame, keys: str | list[str]) -
 def salted_join(left: DataFrame, right: DataFrame, key: str, rows_per_salt: int = 100) -> DataFrame:
     """Many-to-many inner join, in which a key's input may look modest while its output is huge.
 
-    The busiest keys of `left` are dealt over many tasks, and their rows in `right` are copied to
-    each of those. All other keys are joined as usual.
+    Every key with more than `rows_per_salt` rows in `left` is dealt over many tasks, and its rows in
+    `right` are copied to each of those. All other keys are joined as usual. The list of busy keys is
+    staged, so Spark knows its size and broadcasts it only while it is small.
     """
     n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_salts = f"least(ceil(`count` / {rows_per_salt}), 4 * {n_tasks})"
-    busiest = left.groupBy(key).count().where(f"`count` > {rows_per_salt}").orderBy(F.desc("count"), key)
-    hot = F.broadcast(busiest.limit(MAX_HOT_KEYS).selectExpr(key, f"{n_salts} AS _n_salts"))
+    hot = stage(left.groupBy(key).count().where(f"`count` > {rows_per_salt}").selectExpr(key, f"{n_salts} AS _n_salts"))
     salts = F.expr("coalesce(_n_salts, 1)")
     dealt = left.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), salts))
     copied = right.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

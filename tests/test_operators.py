@@ -95,6 +95,13 @@ def test_salted_join_equals_a_join_and_spreads_the_hot_key(spark, skewed):
     assert len({task for key, task in tasks if key == "hot"}) > 2
 
 
+def test_salted_join_spreads_the_least_busy_of_very_many_busy_keys(spark):
+    left = spark.range(10_100).selectExpr("id AS key", "explode(sequence(1, if(id < 10000, 21, 20))) AS n")
+    salted = salted_join(left, spark.range(10_100).toDF("key"), "key", rows_per_salt=2)
+    per_key = salted.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task").alias("n"))
+    assert per_key.where("n > 1").count() > 10_090
+
+
 def test_sample_is_sized_and_independent_of_partitioning(spark):
     def sample(n_partitions, seed):
         return tuples(bernoulli_sample(spark.range(0, 20_000, 1, n_partitions), "id", 0.1, seed))
