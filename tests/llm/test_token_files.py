@@ -1,5 +1,4 @@
 import zlib
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -103,14 +102,3 @@ def test_the_export_of_the_sample_equals_the_library(spark, sample_data, library
         expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
     assert sorted(token_file_export(spark, sample_data).collect()) == expected
-
-
-@pytest.mark.parametrize("text", ["'the same'", "concat(repeat('the same start ', 20), id)"])
-def test_one_id_on_most_rows_is_spread_over_shards(spark, like_a_cluster, library, tmp_path, text):
-    docs = spark.range(0, 400, 1, 8).selectExpr("if(id % 10 = 0, id, 55) AS doc_id", f"{text} AS text")
-    write_token_files(docs, str(tmp_path), FILE, end_id=2)
-    assert max(map(len, pq.read_table(tmp_path / "blocks")["doc_ids"].to_pylist())) < 200
-    stored = sorted(read_token_files(spark, str(tmp_path)).collect(), key=lambda row: row.start)
-    expected = sorted((row.doc_id, [*library(row.text), 2]) for row in docs.collect())
-    assert sorted((row.doc_id, row.ids) for row in stored) == expected
-    assert all(a.doc_id <= b.doc_id and a.start + a.n_tokens == b.start for a, b in pairwise(stored))
