@@ -23,21 +23,22 @@ class Trial(NamedTuple):
 
 
 def grid_search(
-    rows: DataFrame, score: Scorer, grid: Mapping[str, Sequence], n_folds: int, staged: str | None = None
+    rows: DataFrame, score: Scorer, grid: Mapping[str, Sequence], n_folds: int, staged: Sequence[str] = ()
 ) -> list[Trial]:
     """Try every combination on the same folds, which `rows` gives as `fold_no`.
 
-    All values of a `staged` setting, such as the number of boosting rounds, come from one fit: `score`
-    gets them together and returns a score for each.
+    All values of the `staged` settings, such as the number of boosting rounds, come from one fit: `score`
+    gets them together and returns a score for each of their combinations, the last setting varying fastest.
     """
-    fitted = {name: [values] if name == staged else values for name, values in grid.items()}
+    fitted = {name: [values] if name in staged else values for name, values in grid.items()}
     combinations = [dict(zip(grid, values, strict=True)) for values in product(*fitted.values())]
     folds = [(rows.where(f"fold_no != {number}"), rows.where(f"fold_no = {number}")) for number in range(n_folds)]
     fits = (partial(score, *fold, **settings) for settings in combinations for fold in folds)
+    stages = [dict(zip(staged, values, strict=True)) for values in product(*(grid[name] for name in staged))]
     trials = []
     for settings, scores in zip(combinations, batched(run_together(rows.sparkSession, *fits), n_folds), strict=True):
-        stages = zip(({staged: value} for value in grid[staged]), zip(*scores)) if staged else [({}, scores)]
-        trials += [Trial(settings | stage, fmean(per_fold), pstdev(per_fold)) for stage, per_fold in stages]
+        by_stage = zip(stages, zip(*scores) if staged else [scores], strict=True)
+        trials += [Trial(settings | stage, fmean(per_fold), pstdev(per_fold)) for stage, per_fold in by_stage]
     return trials
 
 
