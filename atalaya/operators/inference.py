@@ -26,7 +26,8 @@ def encode(text: Column | str, encoder: Encoder, batch_size: int = BATCH_SIZE) -
     """The encoder's vector for each text. Null is encoded as the empty text."""
 
     def run(texts: pa.Array) -> pa.Array:
-        vectors = _in_batches(encoder, texts.fill_null("").to_pylist(), batch_size)
+        batches = (texts[at : at + batch_size].fill_null("").to_pylist() for at in range(0, len(texts), batch_size))
+        vectors = (vector for batch in batches for vector in _in_batches(encoder, batch, batch_size))
         return pa.array([np.asarray(vector, np.float64) for vector in vectors], pa.list_(pa.float64()))
 
     return F.arrow_udf(run, "array<double>")(text)

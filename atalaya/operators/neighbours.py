@@ -3,15 +3,16 @@
 The table-wide search works alike at every size. Space is cut into regions around pivot vectors, and
 each region into cells around pivots of its own, so a row meets only a few of all pivots. A row is
 searched in its own cell first; its k-th neighbour there gives a radius, and only the cells whose
-borders lie within that radius are searched next. Cells are compared in blocks of bounded size by
-matrix products, and a block passes on at most k rows per query, so no pair is shuffled.
+borders lie within that radius are searched next. A row travels once to each region that holds such
+cells, not to every cell. Rows are compared in blocks of bounded size by matrix products, and a block
+passes on at most k rows per query, so no pair is shuffled.
 
 How much the cells spare depends on the data. An exact search of vectors that are spread evenly over
 many dimensions must still compare nearly all pairs, so each search reports the share that it compared.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,8 @@ from atalaya.functions.vectors import as_matrix, dot, unit_rows
 from atalaya.operators.ranking import top_rows
 from atalaya.session import materialise, small_frame
 
-BLOCK_ROWS = 8192
+BLOCK_ROWS = 1 << 15
+BLOCK_VALUES = 1 << 21
 MAX_PIVOT_VALUES = 1 << 22
 TILE_VALUES = 1 << 19
 # Cosines are rounded, so that equal vectors tie whatever the order of floating-point sums.
@@ -33,6 +35,9 @@ NO_FLOOR = -2.0
 
 _PAIRS = "id bigint, neighbour_id bigint, cosine double"
 
+# From an area's number and a block's queries and unit vectors: each cell to search, and the queries that search it.
+_Visits = Callable[[int, pa.Table, np.ndarray], Iterable[tuple[int, np.ndarray]]]
+
 
 class Neighbours(NamedTuple):
     """The result of a table-wide search, and the share of all ordered pairs whose cosine it computed."""
@@ -88,14 +93,24 @@ def nearest_neighbours(
     home = F.arrow_udf(cells.home, "int")("vector")
     homed = materialise(points.withColumns({"floor": F.lit(NO_FLOOR), "cell": home}))
     candidates = materialise(_first_copies(homed, k + 1))
-    nearby, n_at_home = _search(homed, candidates, k, block_rows)
+    block_rows = min(block_rows, max(1, BLOCK_VALUES // n_dimensions))
+    nearby, sizes = _search(homed, candidates, "cell", _at_home, k, block_rows)
     at_home = materialise(_best(nearby, k))
 
     radii = at_home.where(f"place = {k}").select("id", "cosine")
     bounded = homed.join(radii, "id", "left").withColumn("floor", F.coalesce("cosine", "floor"))
-    others = F.arrow_udf(cells.within_reach, "array<int>")("vector", "cell", "floor")
-    visitors = materialise(bounded.withColumn("cell", others)).withColumn("cell", F.explode("cell"))
-    further, n_elsewhere = _search(visitors, candidates, k, block_rows)
+    cell_sizes = np.zeros(n_cells, np.int64)
+    cell_sizes[sizes[:, 0]] = sizes[:, 2]
+
+    def itinerary(vectors: pa.Array, homes: pa.Array, floors: pa.Array) -> pa.Array:
+        return cells.itinerary(vectors, homes, floors, cell_sizes)
+
+    trip = F.arrow_udf(itinerary, "struct<regions: array<int>, n_pairs: bigint>")("vector", "cell", "floor")
+    travellers = materialise(bounded.withColumn("trip", trip))
+    visitors = travellers.withColumn("region", F.explode("trip.regions"))
+    hosts = candidates.join(F.broadcast(small_frame(rows.sparkSession, cells.listed(), "cell int, region int")), "cell")
+    further, _ = _search(visitors, hosts, "region", cells.visits, k, block_rows)
+    n_at_home, n_elsewhere = int(sizes[:, 1] @ sizes[:, 2]), travellers.agg(F.sum("trip.n_pairs")).first()[0]
     best = _best(at_home.drop("place").unionByName(further), k)
     return Neighbours(best.withColumnRenamed("id", key), (n_at_home + n_elsewhere) / n_rows**2)
 
@@ -115,7 +130,7 @@ def _choose_pivots(points: DataFrame, n_rows: int, n_cells: int) -> tuple[np.nda
     thinned = points.where(F.pmod(F.xxhash64("id"), F.lit(n_rows)) < 2 * n_cells + 50)
     sample = unit_rows(as_matrix(thinned.orderBy(F.xxhash64("id")).limit(n_cells).toArrow()["vector"]))
     regions, pivots = np.unique(sample[: math.isqrt(len(sample))], axis=0), np.unique(sample, axis=0)
-    region_of = _reached(pivots, None, regions)[1]
+    region_of = _reached(pivots, None, regions).argmax(axis=1)
     used = np.unique(region_of)
     return regions[used], [pivots[region_of == region] for region in used]
 
@@ -126,12 +141,12 @@ def _tiles(n_rows: int, n_columns: int) -> Iterator[slice]:
 
 
 def _reached(units: np.ndarray, radii: np.ndarray | None, pivots: np.ndarray) -> np.ndarray:
-    """Pairs of a row and a pivot: its nearest one, and those whose Voronoi cell may lie within its radius.
+    """By row and pivot: whether it is the nearest one, or its Voronoi cell may lie within the row's radius.
 
     Cell j lies beyond the plane half-way between its pivot and the nearest pivot h, and a row q is
     (q.h - q.j) / |h - j| away from that plane.
     """
-    found = []
+    found = np.empty((len(units), len(pivots)), bool)
     for tile in _tiles(len(units), len(pivots)):
         closeness = units[tile] @ pivots.T
         nearest = closeness.argmax(axis=1)
@@ -139,87 +154,127 @@ def _reached(units: np.ndarray, radii: np.ndarray | None, pivots: np.ndarray) ->
         if radii is not None:
             apart = np.sqrt(np.maximum(2 - 2 * pivots[nearest] @ pivots.T, 0) + SLACK)
             near |= closeness.max(axis=1, keepdims=True) - closeness <= radii[tile, None] * apart + SLACK
-        found.append(np.array(np.nonzero(near)) + [[tile.start], [0]])
-    return np.hstack(found)
+        found[tile] = near
+    return found
 
 
 class _Cells:
-    """The cells of broadcast pivots, as Arrow functions."""
+    """The cells of broadcast pivots, as Arrow functions. They take one region at a time, which bounds their memory."""
 
     def __init__(self, pivots, reach: float):
         self._pivots = pivots
         self._reach = reach
+        self._first_cell = np.cumsum([0, *map(len, pivots.value[1])]).tolist()
+
+    def listed(self) -> Iterator[tuple[int, int]]:
+        """Every cell with its region."""
+        return ((cell, region) for region in range(len(self._first_cell) - 1) for cell in self._cells_of(region))
 
     def home(self, vectors: pa.Array) -> pa.Array:
-        return pa.array(self._visits(vectors, None)[1], pa.int32())
-
-    def within_reach(self, vectors: pa.Array, homes: pa.Array, floors: pa.Array) -> pa.Array:
-        """The other cells that may hold a vector with a cosine of at least the floor; all, for a row without one."""
-        radii = self._reach * np.sqrt(np.maximum(2 - 2 * floors.to_numpy(), 0) + SLACK)
-        rows, cells = self._visits(vectors, np.where(floors.to_numpy() == NO_FLOOR, np.inf, radii))
-        away = cells != homes.to_numpy()[rows]
-        offsets = np.searchsorted(rows[away], np.arange(len(vectors) + 1))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(cells[away], pa.int32()))
-
-    def _visits(self, vectors: pa.Array, radii: np.ndarray | None) -> np.ndarray:
-        """Pairs of a row and a cell that it reaches within a region that it reaches, in order of rows."""
         units, (regions, pivots) = unit_rows(as_matrix(vectors)), self._pivots.value
-        rows, entered = _reached(units, radii, regions)
-        first_cell, found = np.cumsum([0, *map(len, pivots)]), []
+        entered, homes = _reached(units, None, regions).argmax(axis=1), np.empty(len(units), np.int32)
         for region in np.unique(entered):
-            own = rows[entered == region]
-            places, cells = _reached(units[own], None if radii is None else radii[own], pivots[region])
-            found.append([own[places], first_cell[region] + cells])
-        visits = np.hstack(found)
-        return visits[:, np.argsort(visits[0], kind="stable")]
+            own = entered == region
+            homes[own] = self._first_cell[region] + _reached(units[own], None, pivots[region]).argmax(axis=1)
+        return pa.array(homes)
+
+    def itinerary(self, vectors: pa.Array, homes: pa.Array, floors: pa.Array, cell_sizes: np.ndarray) -> pa.Array:
+        """The regions in which each row has other cells to search, and the number of rows that those cells hold."""
+        units, radii, homes = unit_rows(as_matrix(vectors)), self._radii(floors.to_numpy()), homes.to_numpy()
+        entered, n_pairs = _reached(units, radii, self._pivots.value[0]), np.zeros(len(units), np.int64)
+        for region in range(entered.shape[1]):
+            own = np.flatnonzero(entered[:, region])
+            searched = self._searched(region, units[own], radii[own], homes[own])
+            entered[own, region] = searched.any(axis=1)
+            n_pairs[own] += np.einsum("rc,c->r", searched, cell_sizes[self._cells_of(region)])
+        offsets = pa.array(np.cumsum([0, *entered.sum(axis=1)]), pa.int32())
+        regions = pa.ListArray.from_arrays(offsets, pa.array(np.nonzero(entered)[1], pa.int32()))
+        return pa.StructArray.from_arrays([regions, pa.array(n_pairs)], ["regions", "n_pairs"])
+
+    def visits(self, region: int, queries: pa.Table, units: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        searched = self._searched(region, units, self._radii(queries["floor"].to_numpy()), queries["cell"].to_numpy())
+        return zip(self._cells_of(region), map(np.flatnonzero, searched.T), strict=True)
+
+    def _cells_of(self, region: int) -> range:
+        return range(*self._first_cell[region : region + 2])
+
+    def _radii(self, floors: np.ndarray) -> np.ndarray:
+        """How far to look for a vector with a cosine of at least the floor; everywhere, for a row without one."""
+        return np.where(floors == NO_FLOOR, np.inf, self._reach * np.sqrt(np.maximum(2 - 2 * floors, 0) + SLACK))
 
+    def _searched(self, region: int, units: np.ndarray, radii: np.ndarray, homes: np.ndarray) -> np.ndarray:
+        """By row and cell of a region: whether it is within reach and not the row's home."""
+        return _reached(units, radii, self._pivots.value[1][region]) & (homes[:, None] != self._cells_of(region))
 
-def _search(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int) -> tuple[DataFrame, int]:
-    """Compare queries with the candidates of their `cell`, and count those pairs. A crowded cell becomes a grid."""
-    roles = queries.selectExpr("cell", "true AS asks").unionByName(candidates.selectExpr("cell", "false AS asks"))
-    # One row per cell, and the number of cells is bounded.
-    sizes = roles.groupBy("cell").agg(F.count_if("asks"), F.count_if(~F.col("asks"))).collect()
-    sides = [(cell, -(-asking // block_rows), -(-held // block_rows)) for cell, asking, held in sizes if asking * held]
-    grid = F.broadcast(small_frame(queries.sparkSession, sides, "cell int, n_across bigint, n_down bigint"))
+
+def _at_home(cell: int, queries: pa.Table, units: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    return [(cell, np.arange(len(queries)))]
+
+
+def _search(
+    queries: DataFrame, candidates: DataFrame, area: str, visits: _Visits, k: int, block_rows: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Compare queries with candidates of the same `area`. A crowded area becomes a grid.
+
+    Also returns one row per area: its number, and its counts of queries and of candidates.
+    """
+    roles = queries.selectExpr(area, "true AS asks").unionByName(candidates.selectExpr(area, "false AS asks"))
+    # One row per cell or region, and their number is bounded.
+    sizes = roles.groupBy(area).agg(F.count_if("asks"), F.count_if(~F.col("asks"))).collect()
+    sides = [(at, -(-asking // block_rows), -(-held // block_rows)) for at, asking, held in sizes if asking * held]
+    grid = F.broadcast(small_frame(queries.sparkSession, sides, f"{area} int, n_across bigint, n_down bigint"))
 
     def deal(rows: DataFrame, own: str, copied: str, *values: str):
         return (
-            rows.join(grid, "cell")
+            rows.join(grid, area)
             .selectExpr(
-                "bigint(cell) AS cell",
+                f"bigint({area}) AS area",
                 f"pmod(xxhash64(id), n_{own}) AS {own}",
                 f"explode(sequence(0L, n_{copied} - 1)) AS {copied}",
                 *(f"{name} AS {name}" for name in values),
             )
-            .groupBy("cell", "across", "down")
+            .groupBy("area", "across", "down")
         )
 
     def compare(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
-        return _compare_block(query_block, candidate_block, k)
-
-    blocks = deal(queries, "across", "down", "id", "vector", "floor")
-    blocks = blocks.cogroup(deal(candidates, "down", "across", "id", "vector"))
-    return blocks.applyInArrow(compare, _PAIRS), sum(asking * held for _, asking, held in sizes)
-
-
-def _compare_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """Each query's best `k` candidates, other than itself, among those that reach its floor."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(queries) and len(candidates):
-        query_ids, candidate_ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
-        left, right = unit_rows(as_matrix(queries["vector"])), unit_rows(as_matrix(candidates["vector"]))
-        floors = queries["floor"].to_numpy()
-        for tile in _tiles(len(left), len(right)):
-            ids, floor, cosines = query_ids[tile], floors[tile].copy(), left[tile] @ right.T
+        return _compare_block(query_block, candidate_block, visits, k)
+
+    blocks = deal(queries, "across", "down", "id", "vector", "cell", "floor")
+    blocks = blocks.cogroup(deal(candidates, "down", "across", "id", "vector", "cell"))
+    return blocks.applyInArrow(compare, _PAIRS), np.array(sizes, np.int64)
+
+
+def _compare_block(queries: pa.Table, candidates: pa.Table, visits: _Visits, k: int) -> pa.Table:
+    """Each query's best `k` candidates, other than itself, among those that it visits and that reach its floor."""
+    found, n_waiting = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
+    if not (len(queries) and len(candidates)):
+        return pa.table(list(found[0]), names=["id", "neighbour_id", "cosine"])
+    query_ids, floors = queries["id"].to_numpy(), queries["floor"].to_numpy().copy()
+    candidate_ids, homes = candidates["id"].to_numpy(), candidates["cell"].to_numpy()
+    left, units = unit_rows(as_matrix(queries["vector"])), unit_rows(as_matrix(candidates["vector"]))
+    for cell, visitors in visits(queries["area"][0].as_py(), queries, left):
+        ids, right = candidate_ids[homes == cell], units[homes == cell]
+        for tile in _tiles(len(visitors), len(right)) if len(right) else ():
+            own = visitors[tile]
+            floor, cosines = floors[own], left[own] @ right.T
             unbounded = floor == NO_FLOOR
             if len(right) > k:
                 floor[unbounded] = np.partition(cosines[unbounded], -k - 1, axis=1)[:, -k - 1]
             row, column = np.divmod(np.flatnonzero(cosines >= floor[:, None] - SLACK), len(right))
-            other = ids[row] != candidate_ids[column]
+            other = query_ids[own[row]] != ids[column]
             row, column = row[other], column[other]
-            score = cosines[row, column].round(DECIMALS)
-            order = np.lexsort((candidate_ids[column], -score, row))
-            best = order[np.arange(len(row)) - np.searchsorted(row, row) < k]
-            found.append((ids[row[best]], candidate_ids[column[best]], score[best]))
-    columns = [np.concatenate(part) for part in zip(*found, strict=True)]
-    return pa.table(columns, names=["id", "neighbour_id", "cosine"])
+            found.append((own[row], ids[column], cosines[row, column].round(DECIMALS)))
+            if (n_waiting := n_waiting + len(row)) > k * len(left):
+                found, n_waiting = [_leading(found, k, floors)], 0
+    rows, neighbours, cosines = _leading(found, k, floors)
+    return pa.table([query_ids[rows], neighbours, cosines], names=["id", "neighbour_id", "cosine"])
+
+
+def _leading(found: list[tuple], k: int, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's best `k` of the triples of row, neighbour and cosine. The last of a full list becomes its floor."""
+    rows, neighbours, cosines = (np.concatenate(part) for part in zip(*found, strict=True))
+    order = np.lexsort((neighbours, -cosines, rows))
+    places = np.arange(len(rows)) - np.searchsorted(rows[order], rows[order])
+    best, last = order[places < k], order[places == k - 1]
+    floors[rows[last]] = cosines[last]
+    return rows[best], neighbours[best], cosines[best]

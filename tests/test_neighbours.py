@@ -1,11 +1,16 @@
 """Nearest-neighbour search against brute force."""
 
+import tracemalloc
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from atalaya.functions.vectors import unit_rows
 from atalaya.jobs.news_search import news_nearest_approx, news_nearest_exact
 from atalaya.jobs.video import similar_channels_approx
-from atalaya.operators.neighbours import nearest_neighbours
+from atalaya.operators.neighbours import NO_FLOOR, _Cells, nearest_neighbours
 from atalaya.session import small_frame
 from tests import awkward
 from tests.rows import report, story, tuples
@@ -75,3 +80,15 @@ def test_given_query_vectors(spark, source_of):
     assert tuples(nearest) == [(7, 2, 1.0, 2), (7, 3, 2.0, 1)]
     with pytest.raises(ValueError):
         news_nearest_exact(spark, source, vectors={1: [0] * 16})
+
+
+def test_rows_that_reach_every_cell_travel_once_per_region_in_little_memory():
+    pivots = unit_rows(clustered(1600, 16, 1600))
+    cells = _Cells(SimpleNamespace(value=(pivots[::40], np.split(pivots, 40))), reach=1.0)
+    vectors = pa.array(clustered(2000, 16, 2000).tolist())
+    tracemalloc.start()
+    trips = cells.itinerary(vectors, cells.home(vectors), pa.array([NO_FLOOR] * 2000), np.full(1600, 3))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert trips.to_pylist() == [{"regions": list(range(40)), "n_pairs": 3 * 1599}] * 2000
+    assert peak < 10e6
