@@ -172,3 +172,23 @@ def test_class_report(spark):
         ("b", 1, 1 / 3, 1, 0.5, 0.6),
         ("c", 1, None, 0, 0, 0.6),
     ]
+
+
+def in_this_process(monkeypatch, module, matrix):
+    """Make the module's passes run here, on one batch of rows."""
+    monkeypatch.setattr(module, "sum_over_partitions", lambda rows, statistic, shape: statistic(iter([matrix])))
+
+
+def test_stacked_shards_share_their_steps_and_learn_what_they_would_alone(monkeypatch):
+    draw, shards = np.random.default_rng(0), np.repeat(np.arange(5), [300, 257, 3, 340, 64])
+    matrix = np.column_stack([shards, draw.random((len(shards), 2)) < [0.25, 0.5], draw.normal(size=(len(shards), 3))])
+    in_this_process(monkeypatch, network, matrix)
+    start, steps, step = Network.initial(Architecture((8, 4), batch_size=32), 3, seed=1), [], network._adam_step
+    adam = network._Adam(np.zeros((2, len(start.parameters)), np.float32), 0)
+    monkeypatch.setattr(network, "_adam_step", lambda *arguments: steps.append(step(*arguments)))
+    stacked, _, *figures = network._run_epoch(None, start, adam, (1, 0))
+    assert len(steps) == np.ceil(np.bincount(shards, 1 - matrix[:, 1]).max() / 32)
+
+    monkeypatch.setattr(network, "SHARDS_PER_TASK", 1)
+    alone, _, *expected = network._run_epoch(None, start, adam, (1, 0))
+    assert stacked.parameters == pytest.approx(alone.parameters, abs=1e-6) and figures == pytest.approx(expected)
