@@ -5,19 +5,22 @@ hinge's corner rounded. That bounds the curvature by the features' Gram matrix,
 then scales every step of accelerated gradient descent. A few dozen passes fit the whole grid.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from atalaya.learning.estimators import GaussianKernelMap
-from atalaya.learning.sums import sum_over_batches
+from atalaya.learning.sums import sum_over_partitions
 
 # The width of the range of margins over which the hinge bends.
 CORNER = 0.25
 MAX_PASSES = 200
 TOLERANCE = 1e-4
+# The features of this many rows stay in a core's cache between their making and their use.
+TILE_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -37,25 +40,28 @@ class SvmGrid:
         kernels = [GaussianKernelMap(gamma, seed) for gamma in gammas]
         width, cost = 2 * kernels[0].n_frequencies + 1, np.reshape(costs, (-1, 1, 1))
 
-        def gram(matrix: np.ndarray) -> np.ndarray:
-            features = _features(matrix, kernels).astype(np.float64)
-            return features.mT @ features
+        def gram(_: int, features: np.ndarray, rows: np.ndarray) -> np.ndarray:
+            exact = features.astype(np.float64)
+            return exact @ exact.T
 
-        def slopes_and_loss(matrix: np.ndarray) -> np.ndarray:
-            features, signs = _features(matrix, kernels), 2 * matrix[:, 1:2] - 1
-            shortfall = (1 + CORNER / 2 - signs * _times(features, ahead)) * (matrix[:, :1] != np.arange(n_folds + 1))
+        def slopes_and_loss(kernel: int, features: np.ndarray, rows: np.ndarray) -> np.ndarray:
+            signs, is_used = 2 * rows[:, 1] - 1, rows[:, 0] != np.arange(n_folds + 1)[:, None]
+            margins = (features.T @ models[kernel].T).T.copy().reshape(len(costs), *is_used.shape)
+            shortfall = (1 + CORNER / 2 - signs * margins) * is_used
             pull = np.clip(shortfall / CORNER, 0, 1)
-            loss = (pull * (shortfall - pull * CORNER / 2)).sum(axis=-2, keepdims=True)
-            return np.concatenate([_times(features.mT, -signs * pull), loss], axis=-2)
+            loss = np.vecdot(pull, shortfall) - np.vecdot(pull, pull) * CORNER / 2
+            slopes = features @ (-signs * pull).astype(np.float32).reshape(-1, len(rows)).T
+            return np.column_stack([slopes.T, loss.ravel()]).reshape(*loss.shape, -1)
 
         is_penalised = np.arange(width) > 0
-        curvature = cost * sum_over_batches(rows, gram, (len(gammas), width, width))[:, None] / CORNER
+        curvature = cost * _sum_by_kernel(rows, kernels, gram, (width, width))[:, None] / CORNER
         # Not `inv`: OpenBLAS's threaded LU can deadlock in a process that has forked, as starting Spark does.
         scale = np.linalg.pinv(np.diag(is_penalised) + curvature, hermitian=True)
         weights = ahead = np.zeros((len(gammas), len(costs), width, n_folds + 1))
         before = np.inf
         for step in range(MAX_PASSES):
-            sums = cost * sum_over_batches(rows, slopes_and_loss, (*weights.shape[:2], width + 1, n_folds + 1))
+            models = _by_model(ahead)
+            sums = cost * _sum_by_kernel(rows, kernels, slopes_and_loss, (len(costs), n_folds + 1, width + 1)).mT
             objective = sums[..., -1, :] + np.square(ahead[..., 1:, :]).sum(axis=-2) / 2
             moved = ahead - scale @ (sums[..., :-1, :] + is_penalised[:, None] * ahead)
             weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
@@ -66,25 +72,46 @@ class SvmGrid:
 
     def accuracies(self, rows: DataFrame) -> np.ndarray:
         """By gamma, cost and fold: the accuracy on that fold of the model that left it out; NaN without rows."""
+        models, (_, n_costs, _, n_folds) = _by_model(self.weights), self.weights.shape
 
-        def count(matrix: np.ndarray) -> np.ndarray:
-            is_right = (_times(_features(matrix, self.kernels), self.weights) > 0) == matrix[:, 1:2]
-            in_fold = np.broadcast_to(matrix[:, :1] == np.arange(self.weights.shape[-1]), is_right.shape)
-            return np.stack([is_right & in_fold, in_fold]).sum(axis=-2)
+        def count(kernel: int, features: np.ndarray, rows: np.ndarray) -> np.ndarray:
+            is_right = (models[kernel] @ features > 0).reshape(n_costs, n_folds, -1) == rows[:, 1]
+            in_fold = np.broadcast_to(rows[:, 0] == np.arange(n_folds)[:, None], is_right.shape)
+            return np.stack([is_right & in_fold, in_fold]).sum(axis=-1)
 
-        n_right, n_rows = sum_over_batches(rows, count, (2, *self.weights[..., 0, :].shape))
+        n_right, n_rows = np.unstack(_sum_by_kernel(rows, self.kernels, count, (2, n_costs, n_folds)), axis=1)
         return n_right / np.where(n_rows, n_rows, np.nan)
 
 
-def _features(matrix: np.ndarray, kernels: Sequence[GaussianKernelMap]) -> np.ndarray:
-    """By kernel, row and feature. The first feature is the constant."""
-    features = np.ones((len(kernels), len(matrix), 2 * kernels[0].n_frequencies + 1), np.float32)
-    for own, kernel in zip(features, kernels, strict=True):
-        own[:, 1:] = kernel.project(matrix[:, 2:])
-    return features
+def _by_model(weights: np.ndarray) -> np.ndarray:
+    """Per kernel, one row of weights for each cost and fold, so that a single product serves them all."""
+    return np.ascontiguousarray(weights.mT, np.float32).reshape(len(weights), -1, weights.shape[2])
 
 
-def _times(per_kernel: np.ndarray, per_model: np.ndarray) -> np.ndarray:
-    """Multiply each kernel's matrix with those of all its costs in one product."""
-    products = per_kernel @ np.concatenate(np.unstack(per_model, axis=1), axis=-1, dtype=np.float32)
-    return np.stack(np.split(products, per_model.shape[1], axis=-1), axis=1)
+def _sum_by_kernel(
+    rows: DataFrame,
+    kernels: Sequence[GaussianKernelMap],
+    statistic: Callable[[int, np.ndarray, np.ndarray], np.ndarray],
+    shape: tuple[int, ...],
+) -> np.ndarray:
+    """Per kernel, sum a statistic of its number, a tile's features and the tile's rows.
+
+    The features have a column per row, and the first is the constant.
+    """
+    n_waves = kernels[0].n_frequencies
+    frequencies = [kernel.frequencies(len(rows.columns) - 2).T.copy() for kernel in kernels]
+
+    def on_partition(matrices: Iterator[np.ndarray]) -> np.ndarray:
+        totals, space = np.zeros((len(kernels), *shape)), np.ones((2 * n_waves + 1, TILE_ROWS), np.float32)
+        tiles = (tile for matrix in matrices for tile in np.split(matrix, range(TILE_ROWS, len(matrix), TILE_ROWS)))
+        for tile in tiles:
+            features, inputs = space[:, : len(tile)], tile[:, 2:].T.copy()
+            for kernel, own in enumerate(frequencies):
+                angles = (own @ inputs).astype(np.float32)
+                np.cos(angles, out=features[1:-n_waves])
+                np.sin(angles, out=features[-n_waves:])
+                features[1:] *= 1 / math.sqrt(n_waves)
+                totals[kernel] += statistic(kernel, features, tile)
+        return totals
+
+    return sum_over_partitions(rows, on_partition, (len(kernels), *shape))

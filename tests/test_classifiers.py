@@ -1,10 +1,12 @@
 """Forests, boosting, support vector machines and networks, judged on held-out respondents."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
 from atalaya.jobs import health_classification as jobs
-from atalaya.learning import network
+from atalaya.learning import network, svm_grid
 from atalaya.learning.metrics import binary_metrics, class_report, confusion_matrix
 from atalaya.learning.network import Architecture, Network
 from atalaya.learning.svm_grid import SvmGrid
@@ -192,3 +194,17 @@ def test_stacked_shards_share_their_steps_and_learn_what_they_would_alone(monkey
     monkeypatch.setattr(network, "SHARDS_PER_TASK", 1)
     alone, _, *expected = network._run_epoch(None, start, adam, (1, 0))
     assert stacked.parameters == pytest.approx(alone.parameters, abs=1e-6) and figures == pytest.approx(expected)
+
+
+def test_kernel_features_are_never_held_for_a_whole_batch(spark, monkeypatch):
+    inputs = np.random.default_rng(0).normal(size=(10_000, 2))
+    in_this_process(monkeypatch, svm_grid, np.column_stack([np.arange(10_000) % 2, inputs[:, 0] > 0, inputs]))
+    kernel, weights = svm_grid.GaussianKernelMap(0.5, 1), np.random.default_rng(1).normal(size=(1, 1, 513, 2))
+    rows = small_frame(spark, [], "fold_no int, label int, a double, b double")
+    tracemalloc.start()
+    accuracies = SvmGrid([kernel], weights).accuracies(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    is_right = (weights[0, 0, 0] + kernel.project(inputs) @ weights[0, 0, 1:] > 0) == (inputs[:, :1] > 0)
+    assert accuracies[0, 0] == pytest.approx([is_right[fold::2, fold].mean() for fold in (0, 1)])
+    assert peak < 5e6
