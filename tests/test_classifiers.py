@@ -208,3 +208,13 @@ def test_kernel_features_are_never_held_for_a_whole_batch(spark, monkeypatch):
     is_right = (weights[0, 0, 0] + kernel.project(inputs) @ weights[0, 0, 1:] > 0) == (inputs[:, :1] > 0)
     assert accuracies[0, 0] == pytest.approx([is_right[fold::2, fold].mean() for fold in (0, 1)])
     assert peak < 5e6
+
+
+def test_the_moments_of_idle_weights_never_become_subnormal(monkeypatch):
+    flags = np.random.default_rng(0).random((400, 2)) < [0.25, 0.5]
+    in_this_process(monkeypatch, network, np.column_stack([np.zeros(400), flags, np.zeros(400)]))
+    trained = Network.initial(Architecture((2,), batch_size=3), 1, seed=1)
+    adam = network._Adam(np.full((2, len(trained.parameters)), 1e-3, np.float32), 0)
+    for epoch in range(10):
+        trained, adam, *_ = network._run_epoch(None, trained, adam, (1, epoch))
+    assert np.abs(adam.moments[adam.moments != 0]).min() >= np.finfo(np.float32).smallest_normal
