@@ -14,6 +14,15 @@ from atalaya.session import run_together
 Scorer = Callable[..., float | Sequence[float]]
 
 
+class JointScorer(NamedTuple):
+    """A scorer whose fits share their passes over the rows.
+
+    `score_all` gets the rows, all combinations and the number of folds, and scores by combination and then by fold.
+    """
+
+    score_all: Callable[..., Sequence]
+
+
 class Trial(NamedTuple):
     """One combination of settings, with the mean and deviation of its score over the folds."""
 
@@ -23,20 +32,29 @@ class Trial(NamedTuple):
 
 
 def grid_search(
-    rows: DataFrame, score: Scorer, grid: Mapping[str, Sequence], n_folds: int, staged: Sequence[str] = ()
+    rows: DataFrame,
+    score: Scorer | JointScorer,
+    grid: Mapping[str, Sequence],
+    n_folds: int,
+    staged: Sequence[str] = (),
+    **fixed,
 ) -> list[Trial]:
-    """Try every combination on the same folds, which `rows` gives as `fold_no`.
+    """Try every combination, along with the `fixed` settings, on the same folds, which `rows` gives as `fold_no`.
 
     All values of the `staged` settings, such as the number of boosting rounds, come from one fit: `score`
     gets them together and returns a score for each of their combinations, the last setting varying fastest.
     """
     fitted = {name: [values] if name in staged else values for name, values in grid.items()}
     combinations = [dict(zip(grid, values, strict=True)) for values in product(*fitted.values())]
-    folds = [(rows.where(f"fold_no != {number}"), rows.where(f"fold_no = {number}")) for number in range(n_folds)]
-    fits = (partial(score, *fold, **settings) for settings in combinations for fold in folds)
+    if isinstance(score, JointScorer):
+        results = score.score_all(rows, combinations, n_folds, **fixed)
+    else:
+        folds = [(rows.where(f"fold_no != {number}"), rows.where(f"fold_no = {number}")) for number in range(n_folds)]
+        fits = (partial(score, *fold, **settings, **fixed) for settings in combinations for fold in folds)
+        results = run_together(rows.sparkSession, *fits)
     stages = [dict(zip(staged, values, strict=True)) for values in product(*(grid[name] for name in staged))]
     trials = []
-    for settings, scores in zip(combinations, batched(run_together(rows.sparkSession, *fits), n_folds), strict=True):
+    for settings, scores in zip(combinations, batched(results, n_folds), strict=True):
         by_stage = zip(stages, zip(*scores) if staged else [scores], strict=True)
         trials += [Trial(settings | stage, fmean(per_fold), pstdev(per_fold)) for stage, per_fold in by_stage]
     return trials
